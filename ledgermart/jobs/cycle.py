@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgermart.constants import CROSS_EXCHANGE, DEFAULT_AS_OF, PAIRS_EXCHANGE, SPOT_EXCHANGE
 from ledgermart.functions.times import as_utc, instant
 from ledgermart.jobs import nft, quality, tickers, top_list, tvl
+from ledgermart.parallel import side_by_side
 from ledgermart.plans.marts import Marts
 from ledgermart.plans.published import QUOTE_TABLES, with_stored_marts
 from ledgermart.relational.frames import literal_rows
@@ -36,6 +37,8 @@ from ledgermart.sources.schemas import INPUT_SCHEMAS
 
 log = logging.getLogger(__name__)
 
+LEASE_FOLDER = "_cycles/lease"
+
 
 @dataclass(frozen=True)
 class Task:
@@ -51,42 +54,40 @@ def _collector(name: str, exchange: str) -> Task:
     return Task(name, partial(tickers.collect_quotes, exchange=exchange), EXCHANGE_QUOTES[exchange])
 
 
-def _read_pools(marts: Marts, warehouse: Warehouse) -> DataFrame:
-    readings = tvl.store_readings(marts, warehouse)
-    tvl.request_recheck(marts, warehouse)
-    return readings
-
-
-# Every task stands after those whose tables it reads.
-TASKS = (
-    _collector("pairs_ticker_job", PAIRS_EXCHANGE),
-    _collector("cross_ticker_job", CROSS_EXCHANGE),
-    _collector("spot_ticker_job", SPOT_EXCHANGE),
-    Task("dex_swaps", top_list.publish_swaps, DEX_SWAPS),
-    Task("jetton_balances", top_list.publish_balances, JETTON_BALANCES),
-    Task(
-        "top_jettons_job",
-        top_list.add_top_list,
-        TOP_JETTONS_HISTORY,
-        reads=(DEX_SWAPS, JETTON_BALANCES, *QUOTE_TABLES),
-    ),
-    Task(
-        "platform_volume_24h",
-        top_list.add_platform_volumes,
-        PLATFORM_VOLUME_HISTORY,
-        reads=(DEX_SWAPS, *QUOTE_TABLES),
+# The tasks of a wave run side by side, and read only the tables of earlier waves.
+WAVES = (
+    (
+        _collector("pairs_ticker_job", PAIRS_EXCHANGE),
+        _collector("cross_ticker_job", CROSS_EXCHANGE),
+        _collector("spot_ticker_job", SPOT_EXCHANGE),
+        Task("dex_swaps", top_list.publish_swaps, DEX_SWAPS),
+        Task("jetton_balances", top_list.publish_balances, JETTON_BALANCES),
+        Task("pool_readings_append", tvl.take_in_readings, POOL_READINGS),
+        Task("nft_marts_job", nft.publish_owners, NFT_OWNERS),
+        Task("nft_deals", nft.publish_deals, NFT_DEALS),
     ),
-    Task("pool_readings_append", _read_pools, POOL_READINGS),
-    Task(
-        "dex_pool_balances",
-        tvl.publish_reserves,
-        DEX_POOL_BALANCES,
-        reads=(POOL_READINGS, JETTON_BALANCES),
+    (
+        Task(
+            "top_jettons_job",
+            top_list.add_top_list,
+            TOP_JETTONS_HISTORY,
+            reads=(DEX_SWAPS, JETTON_BALANCES, *QUOTE_TABLES),
+        ),
+        Task(
+            "platform_volume_24h",
+            top_list.add_platform_volumes,
+            PLATFORM_VOLUME_HISTORY,
+            reads=(DEX_SWAPS, *QUOTE_TABLES),
+        ),
+        Task(
+            "dex_pool_balances",
+            tvl.publish_reserves,
+            DEX_POOL_BALANCES,
+            reads=(POOL_READINGS, JETTON_BALANCES),
+        ),
+        Task("watchdog_job", quality.post_alerts, ALERT_OUTBOX, reads=(DEX_SWAPS, *QUOTE_TABLES)),
     ),
-    Task("tvl_job", tvl.add_pool_values, TVL_HISTORY, reads=(DEX_POOL_BALANCES, DEX_SWAPS)),
-    Task("nft_marts_job", nft.publish_owners, NFT_OWNERS),
-    Task("nft_deals", nft.publish_deals, NFT_DEALS),
-    Task("watchdog_job", quality.post_alerts, ALERT_OUTBOX, reads=(DEX_SWAPS, *QUOTE_TABLES)),
+    (Task("tvl_job", tvl.add_pool_values, TVL_HISTORY, reads=(DEX_POOL_BALANCES, DEX_SWAPS)),),
 )
 
 
@@ -101,43 +102,55 @@ def scheduled_cycle(
     """
     inputs, warehouse = Inputs.of(spark, source), Warehouse.of(spark, output)
     inputs.check(*INPUT_SCHEMAS)
-    with exclusive_run(warehouse.location / "_cycles/lease") as confirm_lease:
-        row_counts = _run_tasks(inputs, warehouse, as_utc(as_of), confirm_lease)
-    report = literal_rows(spark, "output_name string, row_count bigint", list(row_counts.items()))
+    cycle = _Cycle(inputs, warehouse, as_utc(as_of))
+    with exclusive_run(warehouse.location / LEASE_FOLDER) as confirm_lease:
+        for wave in WAVES:
+            confirm_lease()
+            side_by_side(spark, (partial(cycle.attempt, task) for task in wave))
+    if cycle.errors:
+        raise ExceptionGroup("tasks of the cycle failed", cycle.errors)
+    counts = [(task.name, cycle.row_counts[task.name]) for wave in WAVES for task in wave]
+    report = literal_rows(spark, "output_name string, row_count bigint", counts)
     return report.select("output_name", instant(as_of).alias("as_of"), "row_count")
 
 
-def _run_tasks(
-    inputs: Inputs, warehouse: Warehouse, as_of: datetime, confirm_lease: Callable[[], None]
-) -> dict[str, int]:
-    journal = VersionLog(warehouse.location / f"_cycles/{as_of:%Y%m%dT%H%M%S.%f}")
-    finished = journal.current()
-    row_counts = dict(finished.content)
-    unpublished: dict[str, DataFrame] = {}
-    unavailable: set[Layout] = set()
-    errors = []
-    for task in TASKS:
-        if task.name in finished.content:
-            continue
-        if unavailable.intersection(task.reads):
+@dataclass
+class _Cycle:
+    """What has become of the tasks of one run."""
+
+    inputs: Inputs
+    warehouse: Warehouse
+    as_of: datetime
+    row_counts: dict[str, int] = field(default_factory=dict)
+    unpublished: dict[str, DataFrame] = field(default_factory=dict)
+    not_built: set[Layout] = field(default_factory=set)
+    errors: list[Exception] = field(default_factory=list)
+
+    def attempt(self, task: Task) -> None:
+        if self.not_built.intersection(task.reads):
             log.error("%s is skipped, because a table that it reads was not built", task.name)
-            unavailable.add(task.writes)
-            continue
-        confirm_lease()
+            self.not_built.add(task.writes)
+            return
         try:
-            upstream = with_stored_marts(inputs, warehouse, task.reads).supplying(**unpublished)
-            rows = task.run(Marts(inputs.spark, upstream, as_of), warehouse)
-            row_counts[task.name] = rows.count()
+            self.row_counts[task.name] = self._finish(task)
         except Exception as error:
             error.add_note(f"in the task {task.name}")
-            errors.append(error)
-            unavailable.add(task.writes)
-            continue
-        if task.writes.name in warehouse.blocked:
-            unpublished[task.writes.name] = rows
+            self.errors.append(error)
+            self.not_built.add(task.writes)
+
+    def _finish(self, task: Task) -> int:
+        """The task's row count: as recorded, or from running it now."""
+        folder = self.warehouse.location / f"_cycles/{self.as_of:%Y%m%dT%H%M%S.%f}/{task.name}"
+        journal = VersionLog(folder)
+        record = journal.current()
+        if record.content:
+            return record.content["row_count"]
+        stored = with_stored_marts(self.inputs, self.warehouse, task.reads)
+        marts = Marts(stored.spark, stored.supplying(**self.unpublished), self.as_of)
+        rows = task.run(marts, self.warehouse)
+        row_count = rows.count()
+        if task.writes.name in self.warehouse.blocked:
+            self.unpublished[task.writes.name] = rows
         else:
-            record = {**finished.content, task.name: row_counts[task.name]}
-            finished = journal.commit(finished, record)
-    if errors:
-        raise ExceptionGroup("tasks of the cycle failed", errors)
-    return row_counts
+            journal.commit(record, {"row_count": row_count})
+        return row_count

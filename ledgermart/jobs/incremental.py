@@ -128,7 +128,8 @@ def advance_swaps(inputs: Inputs, table: Table, cutoff: datetime) -> None:
     stored_cutoff, mark = _cutoff_of(table), as_utc(cutoff).isoformat()
 
     def swaps_of(operations: DataFrame) -> DataFrame:
-        return Marts(inputs.spark, inputs.supplying(jetton_operations=operations)).checked_swaps.rows
+        marts = Marts(inputs.spark, inputs.supplying(jetton_operations=operations))
+        return marts.checked_swaps.rows
 
     if stored_cutoff is None:
         table.replace(swaps_of(known), cutoff=mark)

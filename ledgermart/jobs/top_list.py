@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.constants import DEFAULT_AS_OF
 from ledgermart.plans.marts import BALANCE_INPUTS, QUOTE_INPUTS, SWAP_INPUTS, Marts
-from ledgermart.relational.keys import check_key
 from ledgermart.sinks.layouts import (
     DEX_SWAPS,
     JETTON_BALANCES,
@@ -29,9 +28,11 @@ def top_jettons_job(
     marts.inputs.check(*SWAP_INPUTS, *BALANCE_INPUTS, *QUOTE_INPUTS, "jetton_master")
     warehouse.create(DEX_SWAPS, JETTON_BALANCES, TOP_JETTONS_HISTORY, PLATFORM_VOLUME_HISTORY)
 
-    marts.dex_swaps = publish_swaps(marts, warehouse)
+    marts.prepare("volume_ranks", "checked_balances")
+    marts.jetton_balances = marts.checked_balances.rows
+    publish_swaps(marts, warehouse)
     if warehouse.may_write(JETTON_BALANCES, after=[DEX_SWAPS]):
-        marts.jetton_balances = publish_balances(marts, warehouse)
+        publish_balances(marts, warehouse)
     build = add_top_list(marts, warehouse)
     add_platform_volumes(marts, warehouse)
     return build
@@ -68,9 +69,8 @@ def publish_swaps(marts: Marts, warehouse: Warehouse) -> DataFrame:
 
 def publish_balances(marts: Marts, warehouse: Warehouse) -> DataFrame:
     """Publish the balances after checking that each wallet has one."""
-    checked = check_key(marts.rebuilt_balances, "wallet_address")
-    warehouse.publish(JETTON_BALANCES, checked)
-    return checked.rows
+    warehouse.publish(JETTON_BALANCES, marts.checked_balances)
+    return marts.checked_balances.rows
 
 
 def add_top_list(marts: Marts, warehouse: Warehouse) -> DataFrame:

@@ -1,6 +1,7 @@
 """The hourly build of pool readings, reserves and total value locked."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgermart.constants import DEFAULT_AS_OF, EXECUTOR
 from ledgermart.functions.times import instant
 from ledgermart.operators import readings
+from ledgermart.parallel import side_by_side
 from ledgermart.plans.marts import BALANCE_INPUTS, SWAP_INPUTS, Marts
 from ledgermart.sinks.layouts import (
     CHAIN_ACCOUNTS,
@@ -40,9 +42,9 @@ def tvl_job(
     marts.inputs.check(*_RESERVE_INPUTS, *_REQUEST_INPUTS, "chain_accounts")
     warehouse.create(POOL_READINGS, DEX_POOL_BALANCES, TVL_HISTORY)
 
-    store_readings(marts, warehouse)
+    from_chain = partial(marts.prepare, "dex_swaps", "jetton_balances", "pool_coins")
+    side_by_side(spark, [partial(take_in_readings, marts, warehouse), from_chain])
     marts.pool_readings = warehouse[POOL_READINGS].read()
-    request_recheck(marts, warehouse)
     marts.dex_pool_balances = publish_reserves(marts, warehouse)
     return add_pool_values(marts, warehouse)
 
@@ -102,6 +104,13 @@ def dex_pool_balances(spark: SparkSession, source: Source, output: Output = None
     return publish_reserves(marts, Warehouse.of(spark, output))
 
 
+def take_in_readings(marts: Marts, warehouse: Warehouse) -> DataFrame:
+    """`store_readings`, and then ask the indexer for the states that the next ones need."""
+    decoded = store_readings(marts, warehouse)
+    request_recheck(marts, warehouse)
+    return decoded
+
+
 def store_readings(marts: Marts, warehouse: Warehouse) -> DataFrame:
     """Store new readings and unusable answers, and return the readings of the input."""
     answers = readings.read_executor_answers(marts.inputs["http_responses"])
@@ -113,8 +122,8 @@ def store_readings(marts: Marts, warehouse: Warehouse) -> DataFrame:
 
 def request_recheck(marts: Marts, warehouse: Warehouse) -> DataFrame:
     """Publish the accounts with the pools' check times cleared."""
-    accounts = readings.with_recheck(marts.inputs["chain_accounts"], marts.state_requests)
-    accounts = materialize(accounts)
+    pools = materialize(marts.state_requests.select("address"))
+    accounts = readings.with_recheck(marts.inputs["chain_accounts"], pools)
     warehouse[CHAIN_ACCOUNTS].replace(accounts)
     return accounts
 

@@ -71,7 +71,8 @@ def series_moves(builds: DataFrame) -> DataFrame:
     """
     values = union_all(
         once_per_build(addressed_rows(builds, mart), *metrics)
-        .withColumns({"mart": F.lit(mart), **{name: F.col(name).cast("double") for name in metrics}})
+        .withColumns({name: F.col(name).cast("double") for name in metrics})
+        .withColumn("mart", F.lit(mart))
         .unpivot(["mart", "address", "build_time"], list(metrics), "metric", "value")
         for mart, metrics in METRICS.items()
     )
@@ -109,7 +110,8 @@ def score_moves(moves: DataFrame, model: DataFrame, threshold: float) -> DataFra
 
     usual = F.coalesce("own", "market")
     # All figures but the price are whole numbers, for which a step of one is never unusual.
-    one_step = F.when(F.col("metric") != "price", 1 / F.greatest("value", "previous_value", F.lit(1)))
+    size = F.greatest("value", "previous_value", F.lit(1))
+    one_step = F.when(F.col("metric") != "price", 1 / size)
     spread = F.greatest(usual["spread"], one_step, F.lit(MIN_SPREAD))
     score = F.abs(F.col("change") - or_zero(usual["typical_change"])) / spread
     return judged.select(*moves.columns, score.alias("score"), (score > threshold).alias("unusual"))

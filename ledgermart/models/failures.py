@@ -75,8 +75,9 @@ def transfer_examples(operations: DataFrame, wallets: DataFrame, messages: DataF
     Most failures come from too few coins attached to pay for processing. That is a threshold, so
     the message's value enters both as a number and as one of many narrow bands.
     """
-    known = ["utime", "successful", "wallet", "source_owner", "destination_owner", "amount", "sub_op"]
-    attempts = transfer_attempts(operations.where(F.col("successful").isNotNull()), *known)
+    decided = operations.where(F.col("successful").isNotNull())
+    terms = ["wallet", "source_owner", "destination_owner", "amount", "sub_op"]
+    attempts = transfer_attempts(decided, "utime", "successful", *terms)
     return (
         with_token(attempts, wallets, "left")
         .join(messages.select("msg_id", "value"), "msg_id", "left")

@@ -113,9 +113,11 @@ def _shrunk_effects(residuals: DataFrame, level: str) -> DataFrame:
     noise = F.coalesce(F.try_divide(F.sum("scatter"), F.sum(deals - 1)), F.avg(mean * mean) / 2)
     signal = F.greatest(F.avg(mean * mean) - noise * F.avg(1 / deals), F.lit(0.0))
     noise, signal = map(F.lit, members.agg(or_zero(noise), signal).first())
-    return members.withColumn("effect", mean * or_zero(F.try_divide(signal, signal + noise / deals)))
+    trust = or_zero(F.try_divide(signal, signal + noise / deals))
+    return members.withColumn("effect", trust * mean)
 
 
 def _with_effect(rows: DataFrame, model: DataFrame, level: str) -> DataFrame:
     effects = model.where(F.col("level") == level).select("member", "effect", "plain_effect")
-    return skew_join(rows, effects.toDF(level, f"{level}_effect", f"{level}_plain_effect"), [level], "left")
+    named = effects.toDF(level, f"{level}_effect", f"{level}_plain_effect")
+    return skew_join(rows, named, [level], "left")

@@ -1,12 +1,16 @@
 """Segments of traders, learnt by k-means from how often, how widely and how much they trade."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.constants import NANO
+from ledgermart.functions.amounts import or_zero
 from ledgermart.functions.times import utc_date
+from ledgermart.parallel import side_by_side
 from ledgermart.plans.marts import Marts
 from ledgermart.relational.frames import literal_rows
 from ledgermart.sinks.scratch import materialize
@@ -46,20 +50,21 @@ def trader_profiles(trades: DataFrame) -> DataFrame:
 
 def fit_segments(profiles: DataFrame, segments: int, starts: int = 3) -> DataFrame:
     """The rows of a `SEGMENT_MODEL`: the best of several k-means runs on standardised features."""
-    logs = [F.log1p(name) for name in FEATURES]
+    spark, logs = profiles.sparkSession, [F.log1p(name) for name in FEATURES]
     traders, means, factors = profiles.agg(
         F.count("*"),
-        F.array(*(F.coalesce(F.avg(log), F.lit(0.0)) for log in logs)),
-        F.array(*(F.when(F.min(log) < F.max(log), 1 / F.stddev_pop(log)).otherwise(0.0) for log in logs)),
+        F.array(*(or_zero(F.avg(log)) for log in logs)),
+        F.array(*(or_zero(F.when(F.min(log) < F.max(log), 1 / F.stddev_pop(log))) for log in logs)),
     ).first()
     centres = [[0.0] * len(FEATURES)]
     if traders:
-        points = profiles.select(array_to_vector(F.array(*_point(means, factors))).alias("features"))
-        runs = (KMeans(k=segments, seed=seed, maxIter=50).fit(points) for seed in range(starts))
+        points = profiles.select(array_to_vector(F.array(*_point(means, factors)))).toDF("features")
+        trainers = (KMeans(k=segments, seed=seed, maxIter=50) for seed in range(starts))
+        runs = side_by_side(spark, (partial(trainer.fit, points) for trainer in trainers))
         best = min(runs, key=lambda run: run.summary.trainingCost)
         centres = sorted(centre.tolist() for centre in best.clusterCenters())
     rows = [(segment, centre, means, factors) for segment, centre in enumerate(centres)]
-    return literal_rows(profiles.sparkSession, SEGMENT_MODEL.schema, rows)
+    return literal_rows(spark, SEGMENT_MODEL.schema, rows)
 
 
 def assign_segments(profiles: DataFrame, model: DataFrame) -> DataFrame:

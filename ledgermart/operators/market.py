@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgermart.functions.amounts import or_zero, per_whole_token, ratio, total, whole_ton
 from ledgermart.functions.times import instant
-from ledgermart.relational.joins import skew_join
 from ledgermart.relational.keys import last_parsed
 from ledgermart.relational.running import with_descending_rank
 from ledgermart.sinks.scratch import materialize

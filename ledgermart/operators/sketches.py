@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermart.functions.amounts import AMOUNT
+from ledgermart.functions.amounts import AMOUNT, total
 from ledgermart.functions.times import DAY, period_number, period_start, utc_date
 from ledgermart.operators.transfers import participants
 from ledgermart.relational.joins import null_safe_join, skew_join, with_membership
@@ -28,7 +28,7 @@ TRADE_QUANTILES = {
 # Whole numbers up to this survive the quantile sketch, which keeps doubles.
 _EXACT_IN_DOUBLE = 2**53
 
-# The frequent-items sketches of the scan tasks are merged in this many groups, and then once more.
+# The frequent-items sketches of the scan tasks are merged in this many groups, side by side.
 _MERGE_GROUPS = 256
 
 
@@ -86,24 +86,23 @@ def trade_size_quantiles(trades: DataFrame, accuracy: int = 2000) -> DataFrame:
 def busiest_accounts(messages: DataFrame, registry: DataFrame, share: float = 0.001) -> DataFrame:
     """The accounts that receive at least `share` of all messages, and none below half of that.
 
-    One scan and no shuffle of addresses: the frequent-items sketch is sized so that a count is off
-    by less than a quarter of `share`, and the cut lies midway between the two bounds.
+    One scan, after which only frequent-items sketches are shuffled. They are sized so that a count
+    is off by less than a quarter of `share`, and the cut lies midway between the two bounds.
     """
-    tracked, reported = F.lit(round(12 / share)), F.lit(round(2 / share))
-    sketch = F.call_function("approx_top_k_accumulate", F.col("destination"), tracked)
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
-    busiest = (
+    reported, tracked = F.lit(round(8 / share)), F.lit(round(24 / share))
+    leaders = F.call_function("approx_top_k", F.col("destination"), reported, tracked)
+    summaries, received = materialize_measuring(
         messages.where(F.col("destination").isNotNull())
         .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
-        .agg(sketch.alias("sketch"), F.count("*").alias("messages"))
-        .agg(
-            F.call_function("approx_top_k_estimate", merged, reported).alias("leaders"),
-            F.sum("messages").alias("messages"),
-        )
-        .select(F.inline("leaders"), "messages")
-        .where(F.col("count") >= 0.75 * share * F.col("messages"))
-        .select(F.col("item").alias("address"), F.col("count").alias("message_count"))
+        .agg(leaders.alias("leaders"), F.count("*").alias("messages")),
+        total("messages"),
+    )
+    busiest = (
+        summaries.select(F.inline("leaders"))
+        .groupBy(F.col("item").alias("address"))
+        .agg(F.sum("count").alias("message_count"))
+        .where(F.col("message_count") >= 0.75 * share * received)
     )
     return with_membership(busiest, "address", registry.select("address"), "registered")
 

@@ -1,8 +1,8 @@
 """The intermediate tables that queries and jobs share, each built on first use."""
 
-from collections.abc import Callable
 from datetime import datetime
-from functools import cached_property, wraps
+from functools import cached_property, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +23,8 @@ from ledgermart.operators import (
     transfers,
     valuation,
 )
-from ledgermart.relational.keys import KeyChecked
+from ledgermart.parallel import side_by_side
+from ledgermart.relational.keys import KeyChecked, check_key
 from ledgermart.sinks.scratch import materialize
 from ledgermart.sources.inputs import Inputs, Source
 
@@ -39,15 +40,16 @@ BALANCE_INPUTS = ("account_state", "jetton_operations", "jetton_wallets")
 QUOTE_INPUTS = ("http_responses", "market_registry", "earlier_builds")
 
 
-def suppliable(build: Callable[["Marts"], DataFrame]) -> cached_property:
-    """A mart that is built only if the inputs do not supply a table of its name."""
+class mart(cached_property):
+    """A table of `Marts`: the one that the inputs supply under its name, or else built once."""
 
-    @wraps(build)
-    def supplied_or_built(marts: "Marts") -> DataFrame:
-        supplied = marts.inputs.supplied.get(build.__name__)
-        return build(marts) if supplied is None else supplied
-
-    return cached_property(supplied_or_built)
+    def __get__(self, marts, owner=None):
+        if marts is None:
+            return self
+        if self.attrname in marts.inputs.supplied:
+            return marts.inputs.supplied[self.attrname]
+        with marts.build_locks.setdefault(self.attrname, Lock()):
+            return super().__get__(marts, owner)
 
 
 class Marts:
@@ -60,101 +62,113 @@ class Marts:
     def __init__(self, spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF):
         self.inputs = Inputs.of(spark, source)
         self.as_of = as_utc(as_of)
+        self.build_locks: dict[str, Lock] = {}
+
+    def prepare(self, *names: str) -> None:
+        """Build some marts at the same time."""
+        side_by_side(self.inputs.spark, (partial(getattr, self, name) for name in names))
 
-    @cached_property
+    @mart
     def registry(self) -> DataFrame:
         return self.inputs["market_registry"]
 
-    @cached_property
+    @mart
     def operations(self) -> DataFrame:
         return self.inputs["jetton_operations"]
 
-    @cached_property
+    @mart
     def wallets(self) -> DataFrame:
         return self.inputs["jetton_wallets"]
 
-    @cached_property
+    @mart
     def chain(self) -> tuple[DataFrame, DataFrame]:
         """The messages and the transactions."""
         return self.inputs["chain_messages"], self.inputs["chain_transactions"]
 
     # Transfers, swaps and trades
 
-    @cached_property
+    @mart
     def transfers(self) -> DataFrame:
         return transfers.token_transfers(self.operations, self.wallets)
 
-    @cached_property
+    @mart
     def pool_legs(self) -> DataFrame:
         return materialize(swaps.pool_legs(self.transfers, self.registry))
 
-    @cached_property
+    @mart
     def checked_swaps(self) -> KeyChecked:
         return swaps.all_swaps(self.pool_legs, *self.chain, self.registry)
 
-    @suppliable
+    @mart
     def dex_swaps(self) -> DataFrame:
         return self.checked_swaps.rows
 
-    @cached_property
+    @mart
     def direct_trades(self) -> DataFrame:
         return trades.direct_trades(trades.trade_sides(self.dex_swaps, self.registry))
 
-    @cached_property
+    @mart
     def last_day_sides(self) -> DataFrame:
         return trades.trade_sides(trades.last_day(self.dex_swaps, self.as_of), self.registry)
 
-    @cached_property
+    @mart
     def last_prices(self) -> DataFrame:
         return materialize(prices.last_trade_prices(trades.direct_trades(self.last_day_sides)))
 
-    @cached_property
+    @mart
     def last_day_trades(self) -> DataFrame:
         return trades.valued_trades(self.last_day_sides, self.last_prices)
 
     # Balances
 
-    @cached_property
+    @mart
     def wallet_states(self) -> DataFrame:
         return balances.wallet_states(self.wallets, self.inputs["account_state"])
 
-    @cached_property
+    @mart
     def latest_states(self) -> DataFrame:
         return materialize(balances.latest_states(self.wallet_states))
 
-    @cached_property
+    @mart
     def movements(self) -> DataFrame:
         return balances.movements(self.operations, self.wallets, self.latest_states)
 
-    @cached_property
+    @mart
     def rebuilt_balances(self) -> DataFrame:
         return balances.current_balances(self.latest_states, self.movements)
 
-    @suppliable
+    @mart
+    def checked_balances(self) -> KeyChecked:
+        return check_key(self.rebuilt_balances, "wallet_address")
+
+    @mart
     def jetton_balances(self) -> DataFrame:
         return self.rebuilt_balances
 
     # Exchanges and the market
 
-    @suppliable
+    @mart
     def exchange_quotes(self) -> DataFrame:
         responses, builds = self.inputs["http_responses"], self.inputs["earlier_builds"]
         return materialize(tickers.all_quotes(responses, self.registry, builds))
 
-    @cached_property
+    @mart
     def latest_quotes(self) -> DataFrame:
         return tickers.latest_quotes(self.exchange_quotes)
 
-    @cached_property
+    @mart
     def volume_ranks(self) -> DataFrame:
+        self.prepare("last_day_trades", "latest_quotes")
         return market.volume_ranks(self.last_day_trades, self.latest_quotes)
 
-    @cached_property
+    @mart
     def platform_volumes(self) -> DataFrame:
+        self.prepare("last_day_trades", "latest_quotes")
         return market.platform_volumes(self.last_day_trades, self.latest_quotes, self.as_of)
 
-    @cached_property
+    @mart
     def top_jettons(self) -> DataFrame:
+        self.prepare("volume_ranks", "jetton_balances")
         priced_tokens = self.last_prices.withColumnRenamed("token", "address")
         return market.top_tokens(
             self.volume_ranks,
@@ -168,46 +182,50 @@ class Marts:
 
     # Pools
 
-    @cached_property
+    @mart
     def state_requests(self) -> DataFrame:
         states, masters = self.inputs["account_state"], self.inputs["jetton_master"]
         return readings.state_requests(states, masters, self.registry)
 
-    @suppliable
+    @mart
     def pool_readings(self) -> DataFrame:
         answers = readings.read_executor_answers(self.inputs["http_responses"])
         return readings.pool_readings(answers, self.inputs["account_state"])
 
-    @cached_property
+    @mart
     def pool_pairs(self) -> DataFrame:
         return materialize(reserves.token_pairs(self.operations, self.wallets, self.registry))
 
-    @cached_property
+    @mart
     def pool_coins(self) -> DataFrame:
         return reserves.coin_balances(self.pool_pairs, self.inputs["account_state"], *self.chain)
 
-    @cached_property
+    @mart
+    def read_reserves(self) -> DataFrame:
+        return reserves.read_reserves(self.pool_readings, self.wallets)
+
+    @mart
     def checked_reserves(self) -> KeyChecked:
-        return reserves.pool_reserves(
-            reserves.read_reserves(self.pool_readings, self.wallets),
-            reserves.chain_reserves(self.pool_pairs, self.jetton_balances, self.pool_coins),
-        )
+        self.prepare("read_reserves", "jetton_balances", "pool_coins")
+        from_chain = reserves.chain_reserves(self.pool_pairs, self.jetton_balances, self.pool_coins)
+        return reserves.pool_reserves(self.read_reserves, from_chain)
 
-    @suppliable
+    @mart
     def dex_pool_balances(self) -> DataFrame:
         return self.checked_reserves.rows
 
-    @cached_property
+    @mart
     def pair_swap_counts(self) -> DataFrame:
         return valuation.pair_swap_counts(self.dex_swaps, self.as_of)
 
-    @cached_property
+    @mart
     def pool_prices(self) -> DataFrame:
+        self.prepare("dex_pool_balances", "pair_swap_counts")
         return materialize(
             valuation.reserve_prices(self.dex_pool_balances, self.pair_swap_counts, self.registry)
         )
 
-    @cached_property
+    @mart
     def pool_values(self) -> DataFrame:
         return valuation.pool_values(
             self.dex_pool_balances, self.pool_prices, self.registry, self.as_of
@@ -215,23 +233,24 @@ class Marts:
 
     # NFTs
 
-    @cached_property
+    @mart
     def checked_nft_owners(self) -> KeyChecked:
         contracts, moves = self.inputs["nft_contracts"], self.inputs["nft_transfers"]
         return nft.current_owners(contracts, moves, self.inputs["account_state"])
 
-    @suppliable
+    @mart
     def nft_owners(self) -> DataFrame:
         return self.checked_nft_owners.rows
 
-    @suppliable
+    @mart
     def nft_deals(self) -> DataFrame:
         return materialize(nft.deals(self.inputs["nft_contracts"], self.inputs["nft_transfers"]))
 
     # Monitoring
 
-    @cached_property
+    @mart
     def freshness(self) -> DataFrame:
+        self.prepare("exchange_quotes", "dex_swaps")
         messages, transactions = self.chain
         return monitoring.freshness(
             quotes=self.exchange_quotes,

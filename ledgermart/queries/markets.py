@@ -55,6 +55,7 @@ def token_candles_hourly(spark: SparkSession, source: Source) -> DataFrame:
 def cex_dex_price_spread(spark: SparkSession, source: Source) -> DataFrame:
     """Every exchange quote against the last on-chain trade, to show price gaps and bad quotes."""
     marts = Marts(spark, source)
+    marts.prepare("exchange_quotes", "direct_trades")
     masters = marts.inputs["jetton_master"]
     return prices.quote_spreads(marts.exchange_quotes, marts.direct_trades, masters)
 
@@ -69,6 +70,7 @@ def dex_platform_overview(
 ) -> DataFrame:
     """Volume, locked value and traders of the decentralised platforms side by side."""
     marts = Marts(spark, source, as_of)
+    marts.prepare("last_day_trades", "pool_values")
     return market.platform_overview(marts.last_day_trades, marts.pool_values)
 
 

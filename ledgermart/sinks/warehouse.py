@@ -19,13 +19,13 @@ class Warehouse:
     """The tables and exports under one folder.
 
     Without a folder they go to scratch space and last only as long as the application, which suits
-    a trial run. `blocked` lists the tables that this object refused to publish.
+    a trial run. `blocked` names the tables whose last write through this object was refused.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.location = Location(spark, str(folder) if folder else scratch_path(spark))
-        self.blocked: list[str] = []
+        self.blocked: set[str] = set()
 
     @classmethod
     def of(cls, spark: SparkSession, output: "Output") -> "Warehouse":
@@ -50,10 +50,11 @@ class Warehouse:
         report = self.conflicts(layout)
         if not checked.conflicts.isEmpty():
             report.replace(checked.conflicts)
-            self.blocked.append(layout.name)
+            self.blocked.add(layout.name)
             log.error("%s was not published; see the table %s", layout.name, report.layout.name)
             return False
         self[layout].replace(checked.rows)
+        self.blocked.discard(layout.name)
         if report.folders():
             report.clear()
         return True
@@ -62,9 +63,11 @@ class Warehouse:
         """Whether none of the tables that must come first is blocked. If one is, so is this."""
         causes = [source.name for source in after if source.name in self.blocked]
         if causes:
-            self.blocked.append(layout.name)
+            self.blocked.add(layout.name)
             log.error("%s was not written, because %s is blocked", layout.name, causes[0])
-        return not causes
+            return False
+        self.blocked.discard(layout.name)
+        return True
 
     @contextmanager
     def new_edition(self, name: str) -> Iterator[str]:

@@ -2,10 +2,12 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgermart.parallel import side_by_side
 from ledgermart.sources.schemas import INPUT_SCHEMAS, SchemaMismatch, schema_problems
 
 
@@ -47,20 +49,17 @@ class Inputs:
         Reading with a declared schema turns a missing column into nulls, so jobs call this before
         they write anything.
         """
-        problems = [
-            f"{name}.{problem}"
-            for name in sorted(set(names))
-            for problem in schema_problems(
-                StructType.fromDDL(INPUT_SCHEMAS[name]), self._stored_schema(name)
-            )
-        ]
+        checks = (partial(self._problems, name) for name in sorted(set(names)))
+        problems = [problem for found in side_by_side(self.spark, checks) for problem in found]
         if problems:
             raise SchemaMismatch("; ".join(problems))
 
-    def _stored_schema(self, name: str) -> StructType:
-        if name in self.supplied:
-            return self.supplied[name].schema
-        return self.spark.read.parquet(self._path(f"{name}.parquet")).schema
+    def _problems(self, name: str) -> list[str]:
+        stored = self.supplied.get(name)
+        if stored is None:
+            stored = self.spark.read.parquet(self._path(f"{name}.parquet"))
+        declared = StructType.fromDDL(INPUT_SCHEMAS[name])
+        return [f"{name}.{problem}" for problem in schema_problems(declared, stored.schema)]
 
     def _path(self, entry: str) -> str:
         if self.folder is None:

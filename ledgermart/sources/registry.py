@@ -12,6 +12,8 @@ from ledgermart.relational.frames import literal_rows
 from ledgermart.relational.joins import with_membership
 from ledgermart.relational.keys import first_per_key
 
+MAX_INLINED_WRAPPERS = 1000
+
 
 def entries(registry: DataFrame, kind: str) -> DataFrame:
     """The entries of one kind."""
@@ -42,16 +44,22 @@ def listed_pairs(registry: DataFrame, exchange: str) -> DataFrame:
 def coin_tokens(registry: DataFrame) -> DataFrame:
     """The coin and the tokens that wrap it, as `token`."""
     coin = literal_rows(registry.sparkSession, "token string", [(COIN,)])
-    return _wrappers(registry).toDF("token").dropna().union(coin).distinct()
+    return _wrappers(registry).toDF("token").union(coin).distinct()
 
 
 def with_coin_flags(rows: DataFrame, registry: DataFrame, **flags: str) -> DataFrame:
-    """For each `flag=column`, add whether that column names the coin or one of its wrappers."""
+    """For each `flag=column`, add whether that column names the coin or one of its wrappers.
+
+    The wrappers are usually so few that they go into the plan as a list; otherwise they are joined.
+    """
+    wrappers = [address for (address,) in _wrappers(registry).take(MAX_INLINED_WRAPPERS + 1)]
+    if len(wrappers) <= MAX_INLINED_WRAPPERS:
+        is_coin = {flag: F.col(column).isin(COIN, *wrappers) for flag, column in flags.items()}
+        return rows.withColumns({flag: test.eqNullSafe(True) for flag, test in is_coin.items()})
     for flag, column in flags.items():
-        rows = with_membership(rows, column, _wrappers(registry), flag)
-        rows = rows.withColumn(flag, F.col(flag) | F.col(column).eqNullSafe(COIN))
+        rows = with_membership(rows, column, coin_tokens(registry), flag)
     return rows
 
 
 def _wrappers(registry: DataFrame) -> DataFrame:
-    return entries(registry, "ton_alias").select("address")
+    return entries(registry, "ton_alias").select("address").dropna()

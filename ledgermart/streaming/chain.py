@@ -94,8 +94,8 @@ def stream_wallet_balances(
     marts, warehouse = Marts(spark, source), Warehouse.of(spark, output)
     table, latest = warehouse[LIVE_BALANCES], marts.latest_states
     if not table.exists():
-        opening = {"balance_newest": F.col("balance"), "movements": F.lit(0), "last_lt": F.lit(None)}
-        table.replace(latest.withColumns(opening))
+        opening = latest.withColumnRenamed("balance", "balance_newest")
+        table.replace(opening.withColumns({"movements": F.lit(0), "last_lt": F.lit(None)}))
     combine = [
         F.sum("balance_newest").alias("balance_newest"),
         F.sum("movements").alias("movements"),
@@ -103,8 +103,9 @@ def stream_wallet_balances(
     ]
 
     def handle(operations: DataFrame, number: int) -> None:
-        changes = balances.changes_since_state(balances.movements(operations, marts.wallets, latest))
-        fold_batch(table, changes.withColumnRenamed("delta", "balance_newest"), combine, number)
+        moved = balances.movements(operations, marts.wallets, latest)
+        changes = balances.changes_since_state(moved).withColumnRenamed("delta", "balance_newest")
+        fold_batch(table, changes, combine, number)
 
     operations = read_stream(marts.inputs, "jetton_operations", options).where("successful")
     new_operations = without_repeats(operations, F.timestamp_seconds("utime"), options)
@@ -120,7 +121,8 @@ def stream_nft_holders(
     holders, contracts = warehouse[LIVE_NFT_HOLDERS], inputs["nft_contracts"]
     fields = ["last_lt", "last_msg_id", "holder", "on_sale"]
     latest = F.max(F.struct(*fields))
-    combine = [*(latest[name].alias(name) for name in fields), total("deal_count").alias("deal_count")]
+    combine = [latest[name].alias(name) for name in fields]
+    combine.append(total("deal_count").alias("deal_count"))
 
     def handle(moves: DataFrame, number: int) -> None:
         deals = nft.deals(contracts, moves)

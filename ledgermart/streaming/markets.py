@@ -10,6 +10,7 @@ from ledgermart.functions.times import DAY, period_start, time_steps
 from ledgermart.operators import reports, sketches, tickers, trades, transfers
 from ledgermart.plans.marts import Marts
 from ledgermart.relational.frames import union_all
+from ledgermart.relational.joins import skew_join
 from ledgermart.sinks.layouts import QUOTE_SCHEMA, SWAP_SCHEMA, UNUSABLE_SCHEMA
 from ledgermart.sinks.scratch import materialize
 from ledgermart.sinks.table import Layout
@@ -78,10 +79,9 @@ def stream_tickers(
             union_all(unusable(tickers.read_answers(arrived, name)) for name in EXCHANGES)
         )
         polls = arrived.select("source", "fetch_time").distinct()
-        answers = materialize(kept.read(kept.days_of(polls)).join(polls, polls.columns, "left_semi"))
-        quotes.merge(
-            tickers.all_quotes(answers, registry, builds), cleared=polls.toDF(*LIVE_QUOTES.key)
-        )
+        answers = skew_join(kept.read(kept.days_of(polls)), polls, polls.columns, "left_semi")
+        converted = tickers.all_quotes(materialize(answers), registry, builds)
+        quotes.merge(converted, cleared=polls.toDF(*LIVE_QUOTES.key))
 
     landed = read_stream(inputs, "http_responses", options).where(F.col("source").isin(*EXCHANGES))
     run_stream(landed, handle, warehouse, LIVE_QUOTES.name, options)

@@ -87,7 +87,9 @@ def feed_status(warehouse: Warehouse, as_of: datetime) -> DataFrame:
 
     The lag is worked out on reading, because a feed that has stalled sets off no write.
     """
-    limits = literal_rows(warehouse.spark, "feed string, max_allowed bigint", [*FEED_MAX_AGES.items()])
+    limits = literal_rows(
+        warehouse.spark, "feed string, max_allowed bigint", list(FEED_MAX_AGES.items())
+    )
     lag = age_seconds("newest_time", as_of)
     return limits.join(warehouse[LIVE_FEEDS].read(), "feed", "left").select(
         "feed",

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from ledgermart.relational.frames import union_all
 from ledgermart.relational.joins import null_safe_join
 from ledgermart.sinks.scratch import materialize, scratch_scope
 from ledgermart.sinks.table import Table
@@ -111,12 +110,14 @@ def fold_batch(table: Table, partials: DataFrame, combine: Sequence[Column], num
     """
     if _has_batch(table, number):
         return
-    key, pieces = table.layout.key, [partials]
+    key = table.layout.key
+    changed = partials.groupBy(*key).agg(*combine)
     if table.folders():
-        touched = materialize(partials.select(*key).distinct())
-        stored = table.read(table.days_of(touched))
-        pieces.append(null_safe_join(stored, touched, key, "left_semi"))
-    table.merge(union_all(pieces).groupBy(*key).agg(*combine), batch=number)
+        arrived = materialize(changed)
+        stored = table.read(table.days_of(arrived))
+        touched = null_safe_join(stored, arrived.select(*key), key, "left_semi")
+        changed = arrived.unionByName(touched).groupBy(*key).agg(*combine)
+    table.merge(changed, batch=number)
 
 
 def _has_batch(table: Table, number: int) -> bool:
