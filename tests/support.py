@@ -84,9 +84,9 @@ class Definitions:
         return records(self.table(name))
 
 
-def assert_matches_definition(result: DataFrame, expected: pa.Table) -> None:
+def assert_matches_definition(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Check the columns, their types and the rows, in any order."""
-    actual = result.toArrow()
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     assert _column_types(actual) == _column_types(expected)
     assert_same_rows(records(actual), records(expected))
 
