@@ -25,7 +25,6 @@ from ledgermart.functions.times import (
 from ledgermart.operators import balances
 from ledgermart.operators.monitoring import OPERATION_MAX_AGE
 from ledgermart.plans.marts import BALANCE_INPUTS, SWAP_INPUTS, Marts
-from ledgermart.relational.frames import union_all
 from ledgermart.relational.joins import skew_join, with_membership
 from ledgermart.sinks.layouts import DEX_SWAPS, JETTON_BALANCES, JETTON_OPERATIONS
 from ledgermart.sinks.scratch import materialize
@@ -157,7 +156,7 @@ def advance_balances(inputs: Inputs, table: Table, cutoff: datetime) -> None:
         return materialize(balances.latest_states(balances.wallet_states(some_wallets, states)))
 
     def balances_of(latest: DataFrame, relevant: DataFrame) -> DataFrame:
-        return balances.current_balances(latest, balances.movements(relevant, wallets, latest))
+        return balances.current_balances(latest, balances.postings(relevant, wallets))
 
     if stored_cutoff is None:
         table.replace(balances_of(latest_of(wallets), operations), cutoff=mark)
@@ -170,14 +169,11 @@ def advance_balances(inputs: Inputs, table: Table, cutoff: datetime) -> None:
 
 def _affected_wallets(wallets: DataFrame, operations: DataFrame, states: DataFrame) -> DataFrame:
     """All rows of the wallets that some new operations or account states may have changed."""
-    receiver = ["owner", "jetton_master"]
-    receivers = balances.incoming_transfers(operations, wallets).select(*receiver).distinct()
-    affected = [
-        operations.where("successful").select(F.col("wallet").alias("address")),
-        skew_join(wallets, receivers, receiver, "left_semi").select("address"),
-        wallets.join(states.select("state_id"), "state_id").select("address"),
-    ]
-    return skew_join(wallets, union_all(affected).distinct(), ["address"], "left_semi")
+    addressed = wallets.withColumnRenamed("address", "wallet_address")
+    posted_to = balances.posted_wallets(addressed, balances.postings(operations, wallets))
+    read_again = addressed.join(states.select("state_id"), "state_id").select("wallet_address")
+    affected = posted_to.union(read_again).distinct().toDF("address")
+    return skew_join(wallets, affected, ["address"], "left_semi")
 
 
 def _operations_touching(operations: DataFrame, latest: DataFrame) -> DataFrame:

@@ -1,19 +1,23 @@
 """Token balances: a wallet's last read state, rolled forward through the operations since."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.functions.amounts import or_zero, total
-from ledgermart.operators.transfers import transfer_attempts, with_token
-from ledgermart.relational.frames import union_all
+from ledgermart.functions.amounts import or_zero
+from ledgermart.operators.transfers import with_token
+from ledgermart.relational.frames import one_row_each
 from ledgermart.relational.joins import skew_join
-from ledgermart.relational.running import in_integer_blocks, with_preceding
+from ledgermart.relational.keys import last_per_key
+from ledgermart.relational.running import in_integer_blocks, with_following, with_preceding
 from ledgermart.sinks.scratch import materialize
 
 _WALLET = "wallet_address"
 
-# The ledger's name for what each kind of operation does to the wallet that it names.
-_OWN_MOVEMENTS = {"transfer": "transfer_out", "mint": "mint", "burn": "burn"}
+# What postings are addressed to. A transfer does not name the receiving wallet: it goes to the
+# inbox of an owner and a token, and from there to every wallet with these two.
+ACCOUNT = ["party", "is_inbox", "inbox_token"]
+
+_KINDS = ("transfer", "mint", "burn")
 
 
 def wallet_states(wallets: DataFrame, account_states: DataFrame) -> DataFrame:
@@ -34,43 +38,46 @@ def latest_states(states: DataFrame) -> DataFrame:
     )
 
 
-def incoming_transfers(operations: DataFrame, wallets: DataFrame) -> DataFrame:
-    """Successful transfers under their receiver's `owner` and `jetton_master`.
+def postings(operations: DataFrame, wallets: DataFrame) -> DataFrame:
+    """The successful operations as signed changes: `ACCOUNT`, type, delta, ref_id, lt, utime.
 
-    A transfer does not name the receiving wallet; these two columns identify it.
+    An operation posts to the wallet that it names, and a transfer also to its receiver's inbox.
     """
-    columns = ["created_lt", "utime", "wallet", "destination_owner", "amount"]
-    sent = transfer_attempts(operations.where("successful"), *columns)
-    return with_token(sent, wallets).withColumnRenamed("destination_owner", "owner").drop("wallet")
-
-
-def movements(operations: DataFrame, wallets: DataFrame, latest: DataFrame) -> DataFrame:
-    """Every signed change to the wallets in `latest`; `after_state` marks those not in a state."""
-    own = (
-        operations.where(F.col("successful") & F.col("kind").isin(*_OWN_MOVEMENTS))
-        .select("msg_id", "created_lt", "utime", "amount", "kind", F.col("wallet").alias(_WALLET))
-        .distinct()
-        .withColumnRenamed("kind", "type")
-        .replace(_OWN_MOVEMENTS, subset="type")
-    )
-    received = incoming_transfers(operations, wallets).withColumn("type", F.lit("transfer_in"))
-    moved = union_all(
-        [skew_join(own, latest, [_WALLET]), skew_join(received, latest, ["owner", "jetton_master"])]
-    )
-    is_credit = F.col("type").isin("mint", "transfer_in")
-    return moved.select(
-        _WALLET,
-        "type",
-        F.col("msg_id").alias("ref_id"),
-        "owner",
-        F.col("created_lt").alias("lt"),
-        F.when(is_credit, F.col("amount")).otherwise(-F.col("amount")).alias("delta"),
-        "utime",
-        (F.col("created_lt") > F.col("last_tx_lt")).alias("after_state"),
+    columns = ["msg_id", "kind", "created_lt", "utime", "wallet", "destination_owner", "amount"]
+    kind, amount = F.col("kind"), F.col("amount")
+    once = operations.where(F.col("successful") & kind.isin(*_KINDS)).select(*columns).distinct()
+    is_transfer = kind == "transfer"
+    own = {
+        **_own_account("wallet"),
+        "type": F.when(is_transfer, "transfer_out").otherwise(kind),
+        "delta": F.when(kind == "mint", amount).otherwise(-amount),
+    }
+    received = {
+        **_inbox(F.when(is_transfer, F.col("destination_owner"))),
+        "type": F.lit("transfer_in"),
+        "delta": amount,
+    }
+    return (
+        with_token(once, wallets, "left")
+        .withColumnsRenamed({"msg_id": "ref_id", "created_lt": "lt"})
+        .select(one_row_each(own, received), "ref_id", "lt", "utime")
+        .dropna(subset=ACCOUNT)
     )
 
 
-def ledger(states: DataFrame, latest: DataFrame, moved: DataFrame) -> DataFrame:
+def by_account(wallet_rows: DataFrame) -> DataFrame:
+    """Each wallet's row under the accounts whose `postings` change it: its own and its inbox."""
+    accounts = one_row_each(_own_account(_WALLET), _inbox("owner"))
+    return wallet_rows.select("*", accounts).dropna(subset=ACCOUNT)
+
+
+def posted_wallets(wallet_rows: DataFrame, posted: DataFrame) -> DataFrame:
+    """The `wallet_address` of the wallets that some postings reach, once each."""
+    reached = skew_join(by_account(wallet_rows), posted.select(*ACCOUNT).distinct(), ACCOUNT)
+    return reached.select(_WALLET).distinct()
+
+
+def ledger(states: DataFrame, latest: DataFrame, posted: DataFrame) -> DataFrame:
     """The rows that add up to each wallet's balance: its states and the movements since."""
     opening = skew_join(states.drop("owner"), latest.select(_WALLET, "owner"), [_WALLET]).select(
         _WALLET,
@@ -80,29 +87,35 @@ def ledger(states: DataFrame, latest: DataFrame, moved: DataFrame) -> DataFrame:
         F.col("last_tx_lt").alias("lt"),
         F.col("balance").alias("delta"),
     )
-    return opening.unionByName(moved.where("after_state").select(*opening.columns))
-
-
-def changes_since_state(moved: DataFrame) -> DataFrame:
-    """wallet_address, delta, movements, last_lt: what each wallet's state does not include yet."""
-    return (
-        moved.where("after_state")
-        .groupBy(_WALLET)
-        .agg(
-            F.sum("delta").alias("delta"),
-            F.count("*").alias("movements"),
-            F.max("lt").alias("last_lt"),
-        )
+    movements = posted.join(by_account(latest), ACCOUNT).where(F.col("lt") > F.col("last_tx_lt"))
+    return opening.unionByName(movements.select(*opening.columns))
+
+
+def changes_since(states: DataFrame, posted: DataFrame) -> DataFrame:
+    """wallet_address, last_tx_lt, delta, movements, last_lt for the states that postings follow."""
+    followed = with_following(
+        by_account(states).select(*ACCOUNT, _WALLET, F.col("last_tx_lt").alias("lt")),
+        posted,
+        ACCOUNT,
+        "lt",
+        delta=(F.sum, "delta"),
+        movements=(F.sum, F.lit(1)),
+        last_lt=(F.max, "lt"),
+    )
+    return followed.groupBy(_WALLET, F.col("lt").alias("last_tx_lt")).agg(
+        F.sum("delta").alias("delta"),
+        F.sum("movements").alias("movements"),
+        F.max("last_lt").alias("last_lt"),
     )
 
 
-def current_balances(latest: DataFrame, moved: DataFrame) -> DataFrame:
+def current_balances(latest: DataFrame, posted: DataFrame) -> DataFrame:
     """Each wallet's balance now, in two readings.
 
     `balance` is the total of its `ledger`, which adds up all stored states; holder counts and pool
     reserves are defined on it. `balance_newest` starts from the newest state alone.
     """
-    return latest.join(changes_since_state(moved), _WALLET, "left").select(
+    return latest.join(changes_since(latest, posted), [_WALLET, "last_tx_lt"], "left").select(
         _WALLET,
         "owner",
         "jetton_master",
@@ -111,42 +124,41 @@ def current_balances(latest: DataFrame, moved: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_states(states: DataFrame, moved: DataFrame) -> DataFrame:
+def reconcile_states(states: DataFrame, latest: DataFrame, posted: DataFrame) -> DataFrame:
     """Compare the change between each two consecutive states with the movements between them.
 
-    States and movements share one timeline per wallet, on which every entry looks up the state
-    before it. So a wallet's movements are never joined to all of its states.
+    Those are the movements since the earlier state less the movements since the later one.
     """
-    readings = states.select(_WALLET, F.col("last_tx_lt").alias("lt"), "state_id", "balance")
-    timeline = materialize(
-        union_all([readings, moved.select(_WALLET, "lt", "delta")])
-        .groupBy(_WALLET, "lt")
-        .agg(
-            F.max_by("balance", "state_id").alias("balance"),
-            F.count("delta").alias("movements"),
-            F.sum("delta").alias("delta"),
-        )
-    )
-    state = F.when(F.col("balance").isNotNull(), F.struct("lt", "balance"))
-    scanned = with_preceding(
-        in_integer_blocks(timeline, "lt"), [_WALLET], ["lt"], opening=(F.max, state)
+    state = [_WALLET, "last_tx_lt"]
+    read_twice = latest.where(F.col("state_count") > 1).select(_WALLET, "owner", "jetton_master")
+    their_states = skew_join(states.drop("owner", "jetton_master"), read_twice, [_WALLET])
+    readings = materialize(last_per_key(their_states, state, ["state_id"]))
+    figures = ["last_tx_lt", "balance", "movements", "delta"]
+    readings = materialize(
+        readings.join(changes_since(readings, posted), state, "left").select(_WALLET, *figures)
     )
-    spans = (
-        scanned.dropna(subset=["opening"])
-        .groupBy(_WALLET, "opening")
-        .agg(
-            F.max(state).alias("closing"),
-            F.sum("movements").alias("movements"),
-            total("delta").alias("ledger_change"),
-        )
+    spans = with_preceding(
+        in_integer_blocks(readings.fillna(0), "last_tx_lt"),
+        [_WALLET],
+        ["last_tx_lt"],
+        earlier=(F.max, F.struct(*figures)),
     )
-    state_change = F.col("closing.balance") - F.col("opening.balance")
-    return spans.dropna(subset=["closing"]).select(
+    state_change = F.col("balance") - F.col("earlier.balance")
+    ledger_change = F.col("earlier.delta") - F.col("delta")
+    return spans.dropna(subset=["earlier"]).select(
         _WALLET,
-        F.col("opening.lt").alias("from_lt"),
-        F.col("closing.lt").alias("to_lt"),
+        F.col("earlier.last_tx_lt").alias("from_lt"),
+        F.col("last_tx_lt").alias("to_lt"),
         state_change.alias("state_change"),
-        "movements",
-        "ledger_change",
-        (state_change - F.col("ledger_change")).alias("unexplained"),
+        (F.col("earlier.movements") - F.col("movements")).alias("movements"),
+        ledger_change.alias("ledger_change"),
+        (state_change - ledger_change).alias("unexplained"),
     )
+
+
+def _own_account(wallet: str) -> dict[str, Column | str]:
+    return {"party": wallet, "is_inbox": F.lit(False), "inbox_token": F.lit("")}
+
+
+def _inbox(owner: Column | str) -> dict[str, Column | str]:
+    return {"party": owner, "is_inbox": F.lit(True), "inbox_token": "jetton_master"}

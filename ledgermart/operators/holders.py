@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from ledgermart.constants import NANO
 from ledgermart.functions.amounts import clamp, or_zero, ratio
 from ledgermart.functions.times import utc_date
+from ledgermart.operators.balances import ACCOUNT, by_account
 from ledgermart.relational.frames import union_all
 from ledgermart.relational.joins import skew_join
 from ledgermart.relational.running import in_range_blocks, with_preceding
+from ledgermart.sinks.scratch import materialize
 from ledgermart.sources.registry import with_coin_flags
 
 # The days on which an owner held a token are the bits of one long.
@@ -38,7 +40,7 @@ def holdings(balances: DataFrame) -> DataFrame:
     )
 
 
-def holder_history(balances: DataFrame, moved: DataFrame, last_date: date, days: int) -> DataFrame:
+def holder_history(balances: DataFrame, posted: DataFrame, last_date: date, days: int) -> DataFrame:
     """The holders of each token at the end of each day, found by winding balances back.
 
     A wallet has one row per day on which it moved, not per day of the period. The days on which it
@@ -50,22 +52,19 @@ def holder_history(balances: DataFrame, moved: DataFrame, last_date: date, days:
 
     # Day 0 opens the period, and all that came after the period is booked on the day after it.
     day = F.least(F.datediff(utc_date(F.timestamp_seconds("utime")), first_date), F.lit(days))
-    daily = (
-        moved.groupBy("wallet_address", day.alias("day"))
-        .agg(F.sum("delta").alias("delta"))
-        .where(F.col("day") > 0)
+    account_days = (
+        posted.where(day > 0).groupBy(*ACCOUNT, day.alias("day")).agg(F.sum("delta").alias("delta"))
     )
-    wallets = balances.dropna(subset=["owner", "jetton_master"]).withColumn("day", F.lit(0))
+    wallets = materialize(balances.dropna(subset=["owner", "jetton_master"]).drop("balance"))
+    moves = by_account(wallets).join(account_days, ACCOUNT).drop(*ACCOUNT)
 
-    wallet = Window.partitionBy("wallet_address")
-    backwards = wallet.orderBy(F.desc("day"))
+    backwards = Window.partitionBy("wallet_address").orderBy(F.desc("day"))
     moved_later = F.sum("delta").over(backwards.rowsBetween(Window.unboundedPreceding, -1))
-    was_positive = F.max("balance_newest").over(wallet) > or_zero(moved_later)
-    next_day = F.lag("day", default=days).over(backwards)
-    spans = union_all([daily, wallets]).select(
-        F.max("jetton_master").over(wallet).alias("token"),
-        F.max("owner").over(wallet).alias("owner"),
-        F.when(was_positive, _days_before(next_day) - _days_before(F.col("day"))).alias("mask"),
+    until_next = _days_before(F.lag("day", 1, days).over(backwards)) - _days_before(F.col("day"))
+    spans = union_all([moves, wallets.withColumn("day", F.lit(0))]).select(
+        F.col("jetton_master").alias("token"),
+        "owner",
+        F.when(F.col("balance_newest") > or_zero(moved_later), until_next).alias("mask"),
     )
     owner_masks = spans.dropna().groupBy("token", "owner").agg(F.bit_or("mask").alias("mask"))
     return (

@@ -132,7 +132,7 @@ def direct_buys(
     payable = swap_pools(registry).select(
         F.col("address").alias("destination"), F.col("sub_op").alias("op"), "platform"
     )
-    payments = messages.join(payable, ["destination", "op"]).select(
+    payments = messages.join(payable.distinct(), ["destination", "op"]).select(
         F.col("in_tx_id").alias("tx_id"), F.col("source").alias("trader"), "platform", "value"
     )
     paid = F.col("value").cast(AMOUNT) - purchase_fee

@@ -130,12 +130,12 @@ class Marts:
         return materialize(balances.latest_states(self.wallet_states))
 
     @mart
-    def movements(self) -> DataFrame:
-        return balances.movements(self.operations, self.wallets, self.latest_states)
+    def postings(self) -> DataFrame:
+        return balances.postings(self.operations, self.wallets)
 
     @mart
     def rebuilt_balances(self) -> DataFrame:
-        return balances.current_balances(self.latest_states, self.movements)
+        return balances.current_balances(self.latest_states, self.postings)
 
     @mart
     def checked_balances(self) -> KeyChecked:

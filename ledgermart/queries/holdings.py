@@ -20,7 +20,7 @@ def wallet_latest_states(spark: SparkSession, source: Source) -> DataFrame:
 def balance_changes(spark: SparkSession, source: Source) -> DataFrame:
     """The signed ledger that explains each balance: stored states and the movements since."""
     marts = Marts(spark, source)
-    return balances.ledger(marts.wallet_states, marts.latest_states, marts.movements)
+    return balances.ledger(marts.wallet_states, marts.latest_states, marts.postings)
 
 
 def token_holder_counts(spark: SparkSession, source: Source) -> DataFrame:
@@ -33,9 +33,8 @@ def holder_backfill_daily(
 ) -> DataFrame:
     """Each token's holders at the end of past days, for history that no build recorded."""
     marts = Marts(spark, source)
-    moved = materialize(marts.movements.drop("type", "ref_id", "owner"))
-    current = balances.current_balances(marts.latest_states, moved)
-    return holders.holder_history(current, moved, last_full_date(as_of), days)
+    posted = marts.postings = materialize(marts.postings.drop("type", "ref_id"))
+    return holders.holder_history(marts.jetton_balances, posted, last_full_date(as_of), days)
 
 
 def holder_concentration(spark: SparkSession, source: Source) -> DataFrame:

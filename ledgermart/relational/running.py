@@ -21,7 +21,7 @@ from ledgermart.sinks.scratch import materialize
 BLOCK = "_block"
 
 Order = Sequence[Column | str]
-Measure = tuple[Callable[[str], Column], Column | str]
+Measure = tuple[Callable[[Column | str], Column], Column | str]
 
 
 def in_range_blocks(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -67,6 +67,39 @@ def with_preceding(
     )
 
 
+def with_following(
+    points: DataFrame, events: DataFrame, keys: Sequence[str], at: str, **measures: Measure
+) -> DataFrame:
+    """The `points` that events follow, with aggregates over their key's events at a greater `at`.
+
+    `at` is an integer. No event meets more than one row, however many points its key has: all
+    events after the key's last point are added up as one step, and only those that lie between its
+    points go through an ordered scan.
+    """
+    spans = points.groupBy(*keys).agg(F.min(at).alias("_first"), F.max(at).alias("_last"))
+    steps = materialize(
+        skew_join(events, spans, keys)
+        .where(F.col(at) > F.col("_first"))
+        .groupBy(*keys, "_first", "_last", F.least(at, F.col("_last") + 1).alias("_step"))
+        .agg(*(aggregate(value).alias(name) for name, (aggregate, value) in measures.items()))
+    )
+    one_point = F.col("_first") == F.col("_last")
+    totals = [steps.where(one_point).select(*keys, F.col("_first").alias(at), *measures)]
+    spread = steps.where(~one_point).select(*keys, F.col("_step").alias(at), *measures)
+    if not spread.isEmpty():
+        asking = skew_join(points.select(*keys, at), spread.select(*keys).distinct(), keys)
+        timeline = (
+            union_all([spread, asking])
+            .groupBy(*keys, at)
+            .agg(*(aggregate(name).alias(name) for name, (aggregate, _) in measures.items()))
+        )
+        backwards = in_integer_blocks(timeline.withColumn("_back", -F.col(at)), "_back")
+        folds = {name: (aggregate, name) for name, (aggregate, _) in measures.items()}
+        totals.append(with_preceding(backwards, keys, ["_back"], **folds).drop("_back", BLOCK))
+    followed = union_all(totals).dropna(how="all", subset=list(measures))
+    return skew_join(points, followed, [*keys, at])
+
+
 def with_descending_rank(rows: DataFrame, column: str, rank: str) -> DataFrame:
     """Add `rank`: 1 + the number of rows with a greater value. Rows with null are left out."""
     order = [F.desc(column)]

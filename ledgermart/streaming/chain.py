@@ -103,9 +103,10 @@ def stream_wallet_balances(
     ]
 
     def handle(operations: DataFrame, number: int) -> None:
-        moved = balances.movements(operations, marts.wallets, latest)
-        changes = balances.changes_since_state(moved).withColumnRenamed("delta", "balance_newest")
-        fold_batch(table, changes, combine, number)
+        posted = materialize(balances.postings(operations, marts.wallets))
+        touched = latest.join(balances.posted_wallets(latest, posted), "wallet_address")
+        changes = balances.changes_since(materialize(touched), posted)
+        fold_batch(table, changes.withColumnRenamed("delta", "balance_newest"), combine, number)
 
     operations = read_stream(marts.inputs, "jetton_operations", options).where("successful")
     new_operations = without_repeats(operations, F.timestamp_seconds("utime"), options)
