@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.constants import EXCHANGES, TOP_MART, TVL_MART
@@ -12,6 +12,7 @@ from ledgermart.functions.times import age_seconds, instant, seconds_between
 from ledgermart.operators.reports import addressed_rows
 from ledgermart.relational.frames import one_row_each, union_all
 from ledgermart.relational.joins import skew_join
+from ledgermart.relational.running import with_previous_time
 
 # The greatest age, in seconds, that the newest row of each feed may have.
 EXCHANGE_MAX_AGE = 400
@@ -82,23 +83,25 @@ def freshness(
 
 
 def silent_periods(quotes: DataFrame, builds: DataFrame, as_of: datetime) -> DataFrame:
-    """The gaps between the runs of a collector or the top-list build that exceeded its limit.
-
-    The window sees one row per run, so it grows with the calendar and not with the data.
-    """
+    """The gaps between the runs of a collector or the top-list build that exceeded its limit."""
     polls = quotes.select("platform", "check_time", F.lit(EXCHANGE_MAX_AGE))
     top_lists = builds.where(F.col("mart") == TOP_MART).select(
         "mart", "build_time", F.lit(TOP_LIST_MAX_AGE)
     )
-    runs = polls.union(top_lists).toDF("feed", "gap_start", "max_age").distinct()
-    next_run = F.lead("gap_start").over(Window.partitionBy("feed").orderBy("gap_start"))
+    # Every run ends a gap, and so does `as_of` for a feed that has run at all.
+    ends = (
+        polls.union(top_lists)
+        .toDF("feed", "gap_end", "max_age")
+        .where(F.col("gap_end") < instant(as_of))
+        .withColumn("gap_end", F.explode(F.array("gap_end", instant(as_of))))
+        .distinct()
+    )
     return (
-        runs.where(F.col("gap_start") < instant(as_of))
-        .withColumn("gap_end", F.coalesce(next_run, instant(as_of)))
+        with_previous_time(ends, ["feed", "max_age"], "gap_end", "gap_start")
         .withColumn("gap_seconds", seconds_between("gap_start", "gap_end"))
         .withColumn("ongoing", F.col("gap_end") == instant(as_of))
         .where(F.col("gap_seconds") > F.col("max_age"))
-        .drop("max_age")
+        .select("feed", "gap_start", "gap_end", "gap_seconds", "ongoing")
     )
 
 

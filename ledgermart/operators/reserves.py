@@ -1,6 +1,6 @@
 """The current reserves of every pool, from contract readings or worked out from the chain."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.constants import COIN, ROUTER_PLATFORM
@@ -9,36 +9,49 @@ from ledgermart.operators.transfers import transfer_attempts, wallet_tokens, wit
 from ledgermart.relational.frames import one_row_each
 from ledgermart.relational.joins import skew_join
 from ledgermart.relational.keys import KeyChecked, check_key, last_per_key
+from ledgermart.relational.running import in_range_blocks, with_preceding
 from ledgermart.sinks.scratch import materialize
 from ledgermart.sources.registry import chain_pools
 
 _RESERVES = ["address", "platform", "type", "jetton_a", "jetton_b", "balance_a", "balance_b"]
 
 
-def token_pairs(operations: DataFrame, wallets: DataFrame, registry: DataFrame) -> DataFrame:
-    """The two assets of each listed pool, taken to be the tokens most often sent to it."""
-    pools = chain_pools(registry)
+def received_tokens(operations: DataFrame, wallets: DataFrame, registry: DataFrame) -> DataFrame:
+    """address, token, transfers: the attempts to send each token to each listed pool."""
     addressed = operations.withColumnRenamed("destination_owner", "address")
-    to_pools = skew_join(addressed, pools, ["address"], "left_semi")
-    busiest_first = Window.partitionBy("address").orderBy(F.desc("count"), F.desc("jetton_master"))
-    leaders = (
+    to_pools = skew_join(addressed, chain_pools(registry), ["address"], "left_semi")
+    return (
         with_token(transfer_attempts(to_pools, "address", "wallet"), wallets)
-        .groupBy("address", "jetton_master")
-        .count()
-        .withColumn("place", F.row_number().over(busiest_first))
+        .groupBy("address", F.col("jetton_master").alias("token"))
+        .agg(F.count("*").alias("transfers"))
+    )
+
+
+def with_activity_rank(received: DataFrame) -> DataFrame:
+    """Number each pool's `received_tokens` from the most sent to the least."""
+    ordered = in_range_blocks(received, ["address"], _busiest_first())
+    counted = with_preceding(ordered, ["address"], _busiest_first(), ahead=(F.sum, F.lit(1)))
+    return counted.select(*received.columns, (or_zero("ahead") + 1).alias("activity_rank"))
+
+
+def token_pairs(received: DataFrame, registry: DataFrame) -> DataFrame:
+    """The two assets of each listed pool, taken to be the first of its `received_tokens`."""
+    busiest_first = Window.partitionBy("address").orderBy(*_busiest_first())
+    leaders = (
+        received.withColumn("place", F.row_number().over(busiest_first))
         .where(F.col("place") <= 2)
         .groupBy("address")
         .agg(
-            F.min_by("jetton_master", "place").alias("busiest"),
-            F.max("jetton_master").alias("greater"),
-            F.min("jetton_master").alias("smaller"),
+            F.min_by("token", "place").alias("busiest"),
+            F.max("token").alias("greater"),
+            F.min("token").alias("smaller"),
         )
     )
     has_two_tokens = (F.col("type") == "token2token") & (F.col("greater") != F.col("smaller"))
     pair = F.when(F.col("type") == "ton2token", F.array("busiest", F.lit(COIN))).when(
         has_two_tokens, F.array("greater", "smaller")
     )
-    return pools.join(leaders, "address").select(
+    return leaders.join(chain_pools(registry), "address").select(
         "address", "platform", "type", pair[0].alias("jetton_a"), pair[1].alias("jetton_b")
     )
 
@@ -127,3 +140,7 @@ def pool_reserves(from_readings: DataFrame, from_chain: DataFrame) -> KeyChecked
     """All pools with two known tokens and two positive reserves, one row per address."""
     pools = from_readings.unionByName(from_chain).dropna(subset=["jetton_a", "jetton_b"])
     return check_key(pools.where((F.col("balance_a") > 0) & (F.col("balance_b") > 0)), "address")
+
+
+def _busiest_first() -> list[Column]:
+    return [F.desc("transfers"), F.desc("token")]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgermart.functions.amounts import AMOUNT, total
 from ledgermart.functions.times import DAY, period_number, period_start, utc_date
 from ledgermart.operators.transfers import participants
-from ledgermart.relational.joins import null_safe_join, skew_join, with_membership
+from ledgermart.relational.joins import null_safe_join, skew_join, tiled_join, with_membership
 from ledgermart.relational.running import exact_quantiles
 from ledgermart.sinks.scratch import materialize, materialize_measuring
 
@@ -112,19 +112,11 @@ def holder_overlaps(
 ) -> DataFrame:
     """The pairs of tokens whose holder sets have an estimated Jaccard overlap of `min_overlap`.
 
-    A token is summarised by the `sketch_size` smallest hashes of its holders, which Spark picks
-    before the shuffle. The estimate is exact while two tokens have no more holders than that
-    together, and has a standard error under 0.016 beyond.
+    A token is summarised by the `sketch_size` smallest hashes of its holders. The estimate is exact
+    while two tokens have no more holders than that together, and has a standard error under 0.016
+    beyond.
     """
-    hashed = materialize(held.select("token", F.xxhash64("owner").alias("holder")))
-    sizes = hashed.groupBy("token").agg(F.count("*").alias("holders"))
-    smallest_first = Window.partitionBy("token").orderBy("holder")
-    members = materialize(
-        hashed.withColumn("place", F.row_number().over(smallest_first))
-        .where(F.col("place") <= sketch_size)
-        .join(sizes.where(F.col("holders") >= min_holders), "token")
-        .drop("place")
-    )
+    members = materialize(_smallest_hashes(held, min_holders, sketch_size))
     sketches = members.groupBy("token").agg(F.collect_list("holder"))
     pairs = _overlap_candidates(members, min_overlap, sketch_size)
     for side in "ab":
@@ -136,6 +128,24 @@ def holder_overlaps(
     return overlaps.where(F.col("overlap") >= min_overlap)
 
 
+def _smallest_hashes(held: DataFrame, min_holders: int, sketch_size: int) -> DataFrame:
+    """token, holder, holders: the hashes in each token's sketch, and its number of holders.
+
+    Hashes are spread evenly, so a token's size says how small its sketch's are. Only those under a
+    generous bound are ranked, which are a few thousand however many holders there are.
+    """
+    hashed = materialize(held.select("token", F.xxhash64("owner").alias("holder")))
+    sizes = hashed.groupBy("token").agg(F.count("*").alias("holders"))
+    expected_place = (F.col("holder") / 2.0**64 + 0.5) * F.col("holders")
+    return (
+        skew_join(hashed, sizes.where(F.col("holders") >= min_holders), ["token"])
+        .where(expected_place <= 2 * sketch_size + 100)
+        .withColumn("place", F.row_number().over(Window.partitionBy("token").orderBy("holder")))
+        .where(F.col("place") <= sketch_size)
+        .drop("place")
+    )
+
+
 def _overlap_candidates(members: DataFrame, min_overlap: float, sketch_size: int) -> DataFrame:
     """The pairs of sketches that can reach the overlap, by prefix filtering.
 
@@ -153,10 +163,11 @@ def _overlap_candidates(members: DataFrame, min_overlap: float, sketch_size: int
         kept = shared.where(F.col("from_end") >= F.round(must_share, 6))
         return kept.select("holder", F.struct("holders", "token").alias(name))
 
+    as_smaller = prefix("smaller", 2 * F.col("holders") / (1 + min_overlap))
+    as_larger = prefix("larger", F.col("holders"))
     tokens = ["smaller.token", "larger.token"]
     return (
-        prefix("smaller", 2 * F.col("holders") / (1 + min_overlap))
-        .join(prefix("larger", F.col("holders")), "holder")
+        tiled_join(as_smaller, as_larger, ["holder"])
         .where(F.col("smaller") < F.col("larger"))
         .where(F.col("smaller.holders") >= min_overlap * F.col("larger.holders"))
         .select(F.least(*tokens).alias("token_a"), F.greatest(*tokens).alias("token_b"))

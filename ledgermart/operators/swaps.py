@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.constants import COIN
-from ledgermart.functions.amounts import AMOUNT, as_column
+from ledgermart.functions.amounts import AMOUNT, as_column, or_zero
 from ledgermart.relational.frames import one_row_each, union_all
+from ledgermart.relational.joins import tiled_join
 from ledgermart.relational.keys import KeyChecked, check_key
 from ledgermart.relational.running import in_integer_blocks, with_preceding
+from ledgermart.sinks.scratch import materialize
 from ledgermart.sources.registry import swap_pools
 
 # The part of a buyer's payment, in nano, that pays for processing and is not swapped.
@@ -79,15 +81,25 @@ def leg_pairs(legs: DataFrame) -> DataFrame:
     """
     gated = _gated(legs)
     return (
-        gated.where(F.col("role") == "in")
-        .join(_out_legs(gated), _MATCH)
+        tiled_join(gated.where(F.col("role") == "in"), _out_legs(gated), _MATCH)
         .where((F.col("token") != F.col("out_token")) & (F.col("created_lt") < F.col("out_lt")))
         .select("platform", _TRACE, F.col("msg_id").alias("in_msg_id"), "out_msg_id")
     )
 
 
+def ranked_legs(legs: DataFrame) -> DataFrame:
+    """The legs that are in some pair, with their `position` in the trace; tied legs share one."""
+    moment = [_TRACE, "created_lt"]
+    paired = materialize(_paired_legs(_gated(legs)).select(*moment, "msg_id").distinct())
+    steps = in_integer_blocks(paired.groupBy(*moment).count(), "created_lt")
+    counted = with_preceding(steps, [_TRACE], ["created_lt"], earlier=(F.sum, "count"))
+    return paired.join(counted, moment).select(
+        _TRACE, "msg_id", "created_lt", (or_zero("earlier") + 1).alias("position")
+    )
+
+
 def routed_swaps(legs: DataFrame) -> DataFrame:
-    """The `leg_pairs` whose legs directly follow each other among their trace's paired legs.
+    """The `leg_pairs` whose legs have consecutive positions in `ranked_legs`.
 
     An out-leg has just one candidate, the leg before it, so the work is linear in the legs.
     """

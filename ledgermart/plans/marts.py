@@ -68,6 +68,12 @@ class Marts:
         """Build some marts at the same time."""
         side_by_side(self.inputs.spark, (partial(getattr, self, name) for name in names))
 
+    def create_views(self, *names: str) -> None:
+        """Make some marts available to `spark.sql` under their own names."""
+        self.prepare(*names)
+        for name in names:
+            getattr(self, name).createOrReplaceTempView(name)
+
     @mart
     def registry(self) -> DataFrame:
         return self.inputs["market_registry"]
@@ -192,9 +198,13 @@ class Marts:
         answers = readings.read_executor_answers(self.inputs["http_responses"])
         return readings.pool_readings(answers, self.inputs["account_state"])
 
+    @mart
+    def received_tokens(self) -> DataFrame:
+        return reserves.received_tokens(self.operations, self.wallets, self.registry)
+
     @mart
     def pool_pairs(self) -> DataFrame:
-        return materialize(reserves.token_pairs(self.operations, self.wallets, self.registry))
+        return materialize(reserves.token_pairs(self.received_tokens, self.registry))
 
     @mart
     def pool_coins(self) -> DataFrame:

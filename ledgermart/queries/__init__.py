@@ -34,6 +34,7 @@ from ledgermart.queries.pools import (
     pair_swap_counts,
     pool_reserves_daily,
     pool_state_requests,
+    pool_token_activity,
     pool_token_pairs,
     pool_token_prices,
     pool_ton_balances,
@@ -58,6 +59,7 @@ from ledgermart.queries.traders import (
 from ledgermart.queries.transfers import (
     direct_buy_swaps,
     direct_sell_swaps,
+    ranked_swap_legs,
     routed_swaps,
     swap_leg_pairs,
     token_active_owners_24h,
@@ -92,11 +94,13 @@ __all__ = [
     "pair_swap_counts",
     "pool_reserves_daily",
     "pool_state_requests",
+    "pool_token_activity",
     "pool_token_pairs",
     "pool_token_prices",
     "pool_ton_balances",
     "pool_tvl_by_symbol",
     "price_history_hourly",
+    "ranked_swap_legs",
     "round_trip_volume",
     "routed_swaps",
     "swap_attempt_outcomes",

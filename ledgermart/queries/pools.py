@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.constants import DEFAULT_AS_OF
 from ledgermart.functions.times import last_full_date
-from ledgermart.operators import readings, valuation
+from ledgermart.operators import readings, reserves, valuation
 from ledgermart.plans.marts import Marts
 from ledgermart.sources.inputs import Source
 
@@ -23,6 +23,11 @@ def pool_reserves_daily(
     return readings.daily_reserves(Marts(spark, source).pool_readings, last_full_date(as_of))
 
 
+def pool_token_activity(spark: SparkSession, source: Source) -> DataFrame:
+    """All tokens sent to each listed pool, ranked, to show where junk nears its real assets."""
+    return reserves.with_activity_rank(Marts(spark, source).received_tokens)
+
+
 def pool_token_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """The two assets that each listed pool trades, inferred from what is sent to it."""
     return Marts(spark, source).pool_pairs

@@ -1,13 +1,7 @@
 -- Each listed pool's assets, by the tokens most often sent to it.
-WITH received AS (
-    SELECT destination_owner AS address, jetton_master, count(DISTINCT msg_id) AS times
-    FROM jetton_operations
-    JOIN wallet_tokens USING (wallet)
-    WHERE kind = 'transfer'
-    GROUP BY ALL
-), ordered AS (
-    SELECT address, list(jetton_master ORDER BY times DESC, jetton_master DESC) AS tokens
-    FROM received
+WITH ordered AS (
+    SELECT address, list(token ORDER BY activity_rank) AS tokens
+    FROM pool_token_activity
     GROUP BY address
 )
 SELECT address, platform, type, pair[1] AS jetton_a, pair[2] AS jetton_b

@@ -34,6 +34,11 @@ def swap_leg_pairs(spark: SparkSession, source: Source) -> DataFrame:
     return swaps.leg_pairs(Marts(spark, source).pool_legs)
 
 
+def ranked_swap_legs(spark: SparkSession, source: Source) -> DataFrame:
+    """The paired legs of every trace in order, which shows why a pair is or is not a swap."""
+    return swaps.ranked_legs(Marts(spark, source).pool_legs)
+
+
 def routed_swaps(spark: SparkSession, source: Source) -> DataFrame:
     """Token-for-token swaps, from adjacent legs; a trace with several hops gives several."""
     return swaps.routed_swaps(Marts(spark, source).pool_legs)

@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgermart.sinks.scratch import materialize
+
 
 def skew_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -21,6 +23,26 @@ def skew_join(
     return _with_fresh_keys(joined, keys)
 
 
+def tiled_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], rows_per_tile: int = 1000
+) -> DataFrame:
+    """An inner equi-join for keys that can have many rows on both sides.
+
+    Adaptive execution goes by bytes read, and so misses a key whose few megabytes make billions of
+    pairs. Here a crowded key's `rows` are dealt into tiles, each of which meets its `other` rows.
+    """
+    tiles = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_tile).alias("_tiles"))
+    crowded = materialize(tiles.where(F.col("_tiles") > 1))
+
+    def in_tiles(side: DataFrame, tile: Column) -> DataFrame:
+        counted = side.join(crowded, list(keys), "left").fillna(1, ["_tiles"])
+        return counted.withColumn("_tile", tile).drop("_tiles")
+
+    dealt = in_tiles(rows, F.pmod(F.xxhash64(*rows.columns), "_tiles"))
+    copied = in_tiles(other, F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)))
+    return dealt.join(copied, [*keys, "_tile"]).drop("_tile")
+
+
 def null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null keys match each other. The keys are taken from `rows`."""
     twins = {key: f"_other_{key}" for key in keys}

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.functions.amounts import as_column, or_zero
-from ledgermart.functions.times import HOUR, period_number
+from ledgermart.functions.times import DAY, HOUR, period_number
 from ledgermart.relational.frames import union_all
 from ledgermart.relational.joins import skew_join
 from ledgermart.relational.keys import last_per_key
@@ -67,6 +67,12 @@ def with_preceding(
     )
 
 
+def with_previous_time(times: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
+    """For rows with distinct timestamps per key, add the one before as `name`."""
+    by_day = times.withColumn(BLOCK, period_number(column, DAY))
+    return with_preceding(by_day, keys, [column], **{name: (F.max, column)}).drop(BLOCK)
+
+
 def with_following(
     points: DataFrame, events: DataFrame, keys: Sequence[str], at: str, **measures: Measure
 ) -> DataFrame:

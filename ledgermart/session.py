@@ -12,6 +12,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default, INT96, has no Parquet statistics, so time filters could not skip anything.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

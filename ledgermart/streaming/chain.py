@@ -40,6 +40,12 @@ LIVE_TRACE_DAYS = Layout(
     "live_trace_days", "originated_msg_id bigint, transfer_time timestamp", key=(_TRACE,)
 )
 LIVE_SWAPS = Layout("live_routed_swaps", f"{SWAP_SCHEMA}, out_msg_id bigint", key=(_TRACE,))
+LIVE_WALLET_STATES = Layout(
+    "live_wallet_states",
+    """wallet_address string, owner string, jetton_master string, last_tx_lt bigint,
+    balance decimal(38,0)""",
+    key=("wallet_address",),
+)
 LIVE_BALANCES = Layout(
     "live_balances",
     "wallet_address string, balance_newest decimal(38,0), movements bigint, last_lt bigint",
@@ -92,7 +98,10 @@ def stream_wallet_balances(
     The wallet states are those at the first start; a stream for newer ones needs a new output.
     """
     marts, warehouse = Marts(spark, source), Warehouse.of(spark, output)
-    table, latest = warehouse[LIVE_BALANCES], marts.latest_states
+    table, states = warehouse[LIVE_BALANCES], warehouse[LIVE_WALLET_STATES]
+    if not states.exists():
+        states.replace(balances.latest_states(marts.wallet_states))
+    latest = states.read()
     if not table.exists():
         opening = latest.withColumnRenamed("balance", "balance_newest")
         table.replace(opening.withColumns({"movements": F.lit(0), "last_lt": F.lit(None)}))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.constants import EXCHANGES, TOP_MART
-from ledgermart.functions.times import DAY, period_start, time_steps
+from ledgermart.functions.times import DAY, period_number, period_start, time_steps
 from ledgermart.operators import reports, sketches, tickers, trades, transfers
 from ledgermart.plans.marts import Marts
 from ledgermart.relational.frames import union_all
@@ -71,7 +71,6 @@ def stream_tickers(
     """
     inputs, warehouse = Inputs.of(spark, source), Warehouse.of(spark, output)
     kept, quotes = warehouse[LIVE_ANSWERS], warehouse[LIVE_QUOTES]
-    registry, builds = inputs["market_registry"], inputs["earlier_builds"]
 
     def handle(arrived: DataFrame, number: int) -> None:
         append_batch(kept, arrived, number)
@@ -80,6 +79,7 @@ def stream_tickers(
         )
         polls = arrived.select("source", "fetch_time").distinct()
         answers = skew_join(kept.read(kept.days_of(polls)), polls, polls.columns, "left_semi")
+        registry, builds = inputs["market_registry"], inputs["earlier_builds"]
         converted = tickers.all_quotes(materialize(answers), registry, builds)
         quotes.merge(converted, cleared=polls.toDF(*LIVE_QUOTES.key))
 
@@ -168,6 +168,11 @@ def stream_active_owners_24h(
 
 
 def _in_windows(steps: DataFrame) -> DataFrame:
-    """Copy the summary of each `step` to every window that contains it, as `window_end`."""
+    """Copy the summary of each `step` to every window that contains it, as `window_end`.
+
+    A token's steps of one day are brought together first, so that their copies are combined again
+    before they are shuffled.
+    """
     window_ends = time_steps(F.col("step") + WINDOW_STEP, WINDOW_STEP, DAY // WINDOW_STEP)
-    return steps.withColumn("window_end", F.explode(window_ends)).drop("step")
+    together = steps.repartition("token", period_number("step", DAY))
+    return together.withColumn("window_end", F.explode(window_ends)).drop("step")

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.constants import DEFAULT_AS_OF, TOP_MART, TVL_MART
@@ -10,6 +10,7 @@ from ledgermart.functions.amounts import or_zero
 from ledgermart.functions.times import age_seconds
 from ledgermart.operators import monitoring, reports
 from ledgermart.relational.frames import literal_rows, union_all
+from ledgermart.relational.running import with_previous_time
 from ledgermart.sinks.scratch import materialize
 from ledgermart.sinks.table import Layout
 from ledgermart.sinks.warehouse import Output, Warehouse
@@ -38,9 +39,7 @@ LIVE_POOL_VALUES = Layout(
     key=("row_id",),
     dated_by="build_time",
 )
-LIVE_BUILD_TIMES = Layout(
-    "live_build_times", "mart string, build_time timestamp", key=("mart", "build_time")
-)
+LIVE_BUILD_TIMES = Layout("live_build_times", "build_time timestamp", key=("build_time",))
 LIVE_POOL_ALERTS = Layout(
     "live_pool_alerts",
     """build_time timestamp, address string, type string, platform string, symbol_a string,
@@ -116,19 +115,17 @@ def stream_tvl_alerts(
     """
     warehouse = Warehouse.of(spark, output)
     kept, build_times = warehouse[LIVE_POOL_VALUES], warehouse[LIVE_BUILD_TIMES]
-    previous_time = F.lag("build_time").over(Window.partitionBy("mart").orderBy("build_time"))
     either_time = F.explode(F.array("build_time", "previous_time"))
 
     def handle(arrived: DataFrame, number: int) -> None:
         append_batch(kept, arrived, number)
-        touched = arrived.select("mart", "build_time").distinct()
+        touched = arrived.select("build_time").distinct()
         build_times.insert_new(touched)
         steps = materialize(
-            build_times.read()
-            .select("build_time", previous_time.alias("previous_time"))
+            with_previous_time(build_times.read(), [], "build_time", "previous_time")
             .dropna()
             .withColumn("either", either_time)
-            .join(touched.toDF("mart", "either"), "either", "left_semi")
+            .join(touched.toDF("either"), "either", "left_semi")
             .drop("either")
             .distinct()
         )

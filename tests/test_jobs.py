@@ -108,6 +108,13 @@ def test_stored_pool_values_reach_the_alerts_with_their_symbols(spark, resumed_c
     assert_same_rows(records(alerts), [{**pool, "type": "new pool"} for pool in pools])
 
 
+def test_marts_can_be_queried_in_sql(spark, sample):
+    session = spark.newSession()
+    Marts(session, sample).create_views("nft_deals", "nft_owners")
+    sold = session.sql("SELECT * FROM nft_deals")
+    assert_matches_definition(sold, Definitions(sample).table("nft_deals"))
+
+
 def test_a_second_cycle_is_refused_while_one_is_active(spark, sample):
     warehouse = Warehouse(spark)
     with exclusive_run(warehouse.location / cycle.LEASE_FOLDER), pytest.raises(RunInProgress):

@@ -100,6 +100,14 @@ def test_skew_join_gets_a_hot_key_split_where_a_plain_join_does_not(spread_out):
     assert not is_split(rows.join(sizes, "key"))
 
 
+def test_tiled_join_spreads_the_pairs_of_one_key_and_loses_none(spread_out, lopsided):
+    rows = frame(spread_out, "key string, at bigint, value bigint", lopsided).drop("value")
+    other = rows.toDF("key", "other_at")
+    pairs = joins.tiled_join(rows, other, ["key"], rows_per_tile=10)
+    assert tuples(pairs) == tuples(rows.join(other, "key"))
+    assert pairs.where("key = 'hot'").select(F.spark_partition_id()).distinct().count() > 2
+
+
 def groups_of(components) -> set[frozenset]:
     groups = brute_force.grouped(records(components), "component").values()
     return {frozenset(row["node"] for row in group) for group in groups}
