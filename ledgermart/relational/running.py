@@ -45,7 +45,7 @@ def with_preceding(
 
     `rows` must have been cut into blocks. The aggregate is `F.sum`, `F.min` or `F.max`; the maximum
     of a struct that starts with the order columns gives the previous row. A key's first row gets
-    null.
+    null. Without keys Spark warns of an unpartitioned window; that one sees one row per block.
     """
     valued = rows.withColumns({name: as_column(value) for name, (_, value) in measures.items()})
     folded = {name: aggregate(name) for name, (aggregate, _) in measures.items()}
