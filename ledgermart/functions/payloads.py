@@ -4,7 +4,7 @@
 into Spark's VARIANT type instead, which keeps the difference, and give null for a wrong type.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgermart.functions.amounts import AMOUNT
@@ -13,16 +13,14 @@ _DECIMAL_NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _INTEGER = r"\A-?[0-9]+\z"
 
 
-def with_document(answers: DataFrame) -> DataFrame:
-    """Add `document`: the parsed `body`, or null unless that is exactly one JSON value.
+def parse_strictly(body: Column | str) -> Column:
+    """The document in a body, or null unless that is exactly one JSON value.
 
-    The parser stops after the first value, so the body is parsed as the first of two list
-    elements, which makes trailing text an error. The value passes through a generator, so that
-    later filters use it and do not parse the body again.
+    Spark's parser stops after the first value. So the body is parsed as the first of two list
+    elements, which makes any trailing text an error.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",0]")))
-    parsed = answers.withColumn("document", F.explode(F.array(list_at(listed, "$"))))
-    return parsed.withColumn("document", F.when(F.size("document") == 2, F.get("document", 0)))
+    listed = list_at(F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]"))), "$")
+    return F.transform(F.array(listed), lambda both: F.when(F.size(both) == 2, F.get(both, 0)))[0]
 
 
 def list_at(document: Column | str, path: str) -> Column:

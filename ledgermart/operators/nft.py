@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgermart.functions.amounts import or_zero
 from ledgermart.relational.joins import skew_join
 from ledgermart.relational.keys import KeyChecked, check_key, last_parsed, last_per_key
-from ledgermart.relational.running import exact_quantiles, in_range_blocks, with_preceding
+from ledgermart.relational.running import Scan, exact_quantiles, scan_groups
 from ledgermart.sinks.scratch import materialize
 
 
@@ -78,19 +78,21 @@ def ownership_periods(contracts: DataFrame, transfers: DataFrame) -> DataFrame:
         .withColumnsRenamed({"nft_item": "address", "new_owner": "holder"})
     )
     item, order = ["address"], ["created_lt", "msg_id"]
-    owned = _with_owner(moves, contracts).select(*item, *order, "utime", "owner")
-    ordered = in_range_blocks(owned, item, order)
-    linked = with_preceding(ordered, item, order, previous=(F.max, F.struct(*order, "owner")))
-    opens_period = (~F.col("owner").eqNullSafe(F.col("previous.owner"))).cast("bigint")
-    marked = materialize(linked.withColumn("opens", opens_period).drop("previous"))
-    periods = materialize(
-        with_preceding(marked, item, order, opened=(F.sum, "opens"))
-        .groupBy(*item, (or_zero("opened") + F.col("opens")).alias("period_no"), "owner")
-        .agg(
-            F.timestamp_seconds(F.max_by("utime", "opens")).alias("valid_from"),
-            F.count("*").alias("transfers"),
+
+    def as_periods(owned: DataFrame, scan: Scan) -> DataFrame:
+        linked = scan(owned, item, order, previous=(F.max, F.struct(*order, "owner")))
+        opens = (~F.col("owner").eqNullSafe(F.col("previous.owner"))).cast("bigint")
+        return (
+            scan(linked, item, order, opened=(F.sum, opens))
+            .groupBy(*item, (or_zero("opened") + opens).alias("period_no"), "owner")
+            .agg(
+                F.timestamp_seconds(F.max_by("utime", opens)).alias("valid_from"),
+                F.count("*").alias("transfers"),
+            )
         )
-    )
+
+    history = materialize(_with_owner(moves, contracts).select(*item, *order, "utime", "owner"))
+    periods = materialize(scan_groups(history, item, as_periods))
     period = [*item, "period_no"]
     ends = periods.select(*item, F.col("period_no") - 1, "valid_from").toDF(*period, "valid_to")
     return periods.join(ends, period, "left").select(

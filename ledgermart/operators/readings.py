@@ -13,7 +13,7 @@ from ledgermart.functions.payloads import integer_at, list_at, string_at
 from ledgermart.functions.times import utc_date
 from ledgermart.relational.frames import one_row_each
 from ledgermart.relational.joins import skew_join, with_membership
-from ledgermart.sources.answers import answers_of, first_problem, usable
+from ledgermart.sources.answers import read_fields, usable
 from ledgermart.sources.registry import entries, swap_pools
 
 # The router platform's pools are tokens whose name starts with this.
@@ -113,18 +113,17 @@ def read_executor_answers(responses: DataFrame) -> DataFrame:
     def given(field: str) -> Column:
         return _by_getter(lambda getter: getter.read(field))
 
-    length = _by_getter(lambda getter: len(getter.returns))
+    length = F.array_size(list_at("document", "$.result"))
+    length_due = _by_getter(lambda getter: len(getter.returns))
     fields_read = sum(F.col(field).isNotNull().cast("int") for field in READING_FIELDS)
-    problem = first_problem(
-        unknown_method=length.isNull(),
-        wrong_length=~F.array_size(list_at("document", "$.result")).eqNullSafe(length),
+    return read_fields(
+        responses,
+        EXECUTOR,
+        {"length": length, **{field: given(field) for field in READING_FIELDS}},
+        unknown_method=length_due.isNull(),
+        wrong_length=~F.col("length").eqNullSafe(length_due),
         wrong_type=fields_read < _by_getter(lambda getter: len(getter.positions)),
     )
-    return (
-        answers_of(responses, EXECUTOR)
-        .withColumns({field: given(field) for field in READING_FIELDS})
-        .withColumn("problem", problem)
-    )
 
 
 def pool_readings(answers: DataFrame, account_states: DataFrame) -> DataFrame:

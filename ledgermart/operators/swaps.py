@@ -9,12 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.constants import COIN
-from ledgermart.functions.amounts import AMOUNT, as_column, or_zero
+from ledgermart.functions.amounts import AMOUNT, as_column
+from ledgermart.operators.routing import TRACE, adjacent_pairs
 from ledgermart.relational.frames import one_row_each, union_all
-from ledgermart.relational.joins import tiled_join
 from ledgermart.relational.keys import KeyChecked, check_key
-from ledgermart.relational.running import in_integer_blocks, with_preceding
-from ledgermart.sinks.scratch import materialize
 from ledgermart.sources.registry import swap_pools
 
 # The part of a buyer's payment, in nano, that pays for processing and is not swapped.
@@ -23,11 +21,6 @@ PURCHASE_FEE = 140_000_000
 # Messages between a seller's transfer request and the payout: to the pool's wallet, to the pool.
 MESSAGES_BEFORE_PAYOUT = 2
 
-_TRACE = "originated_msg_id"
-
-# What the two legs of a routed swap have in common.
-_MATCH = [_TRACE, "query_id", "trader", "platform", "gate"]
-
 
 def all_swaps(
     legs: DataFrame,
@@ -67,50 +60,10 @@ def pool_legs(transfers: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def routing_legs(legs: DataFrame) -> DataFrame:
-    """The `pool_legs` that could be part of a routed swap."""
-    routing = legs.where(F.col("role").isin("in", "out"))
-    return routing.dropna(subset=[_TRACE, "query_id", "platform"])
-
-
-def leg_pairs(legs: DataFrame) -> DataFrame:
-    """Every in-leg with every later out-leg that could complete it.
-
-    This is for inspecting traces: the result itself can be quadratic in a trace's legs, which is
-    why `routed_swaps` does not build on it.
-    """
-    gated = _gated(legs)
-    return (
-        tiled_join(gated.where(F.col("role") == "in"), _out_legs(gated), _MATCH)
-        .where((F.col("token") != F.col("out_token")) & (F.col("created_lt") < F.col("out_lt")))
-        .select("platform", _TRACE, F.col("msg_id").alias("in_msg_id"), "out_msg_id")
-    )
-
-
-def ranked_legs(legs: DataFrame) -> DataFrame:
-    """The legs that are in some pair, with their `position` in the trace; tied legs share one."""
-    moment = [_TRACE, "created_lt"]
-    paired = materialize(_paired_legs(_gated(legs)).select(*moment, "msg_id").distinct())
-    steps = in_integer_blocks(paired.groupBy(*moment).count(), "created_lt")
-    counted = with_preceding(steps, [_TRACE], ["created_lt"], earlier=(F.sum, "count"))
-    return paired.join(counted, moment).select(
-        _TRACE, "msg_id", "created_lt", (or_zero("earlier") + 1).alias("position")
-    )
-
-
 def routed_swaps(legs: DataFrame) -> DataFrame:
-    """The `leg_pairs` whose legs have consecutive positions in `ranked_legs`.
-
-    An out-leg has just one candidate, the leg before it, so the work is linear in the legs.
-    """
-    gated = _gated(legs)
-    proposals = _out_legs(gated).join(_previous_legs(_paired_legs(gated)), [_TRACE, "out_lt"])
-    return (
-        gated.where(F.col("role") == "in")
-        .join(proposals, ["msg_id", *_MATCH])
-        .where(F.col("token") != F.col("out_token"))
-        .select(*_swap(gave=("token", "amount"), got=("out_token", "out_amount")), "out_msg_id")
-    )
+    """Token-for-token swaps, under the message of their first leg and with that of the second."""
+    swap = _swap(gave=("token", "amount"), got=("out_token", "out_amount"))
+    return adjacent_pairs(legs).select(*swap, "out_msg_id")
 
 
 def direct_sells(legs: DataFrame, messages: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -171,73 +124,9 @@ def _pool_roles(registry: DataFrame) -> DataFrame:
     )
 
 
-def _gated(legs: DataFrame) -> DataFrame:
-    """Routing legs with a `gate`, which turns the wildcard rule into an equality.
-
-    The paying pool's entry must have no operation code or that of the in-leg. So an out-leg stands
-    at the gate of its entry, and an in-leg both at the gate of its own code and at the open one.
-    """
-
-    def gate(code: str) -> Column:
-        return F.coalesce(F.col(code).cast("string"), F.lit("open"))
-
-    gates = F.when(F.col("role") == "out", F.array(gate("pool_op"))).otherwise(
-        F.array_distinct(F.array(gate("sub_op"), F.lit("open")))
-    )
-    return routing_legs(legs).withColumn("gate", F.explode(gates))
-
-
-def _out_legs(gated: DataFrame) -> DataFrame:
-    return gated.where(F.col("role") == "out").select(
-        *_MATCH,
-        F.col("msg_id").alias("out_msg_id"),
-        F.col("created_lt").alias("out_lt"),
-        F.col("token").alias("out_token"),
-        F.col("amount").alias("out_amount"),
-    )
-
-
-def _paired_legs(gated: DataFrame) -> DataFrame:
-    """The legs that are in some pair, found without listing the pairs.
-
-    The likeliest partner of an in-leg is its group's latest out-leg, and that of an out-leg the
-    earliest in-leg. It may have the same token, so each side puts forward two tokens' best legs.
-    """
-    reach = F.when(F.col("role") == "in", -F.col("created_lt")).otherwise(F.col("created_lt"))
-    furthest_first = Window.partitionBy(*_MATCH, "role").orderBy(F.desc("partner_reach"))
-    partners = (
-        gated.groupBy(*_MATCH, "role", F.col("token").alias("partner_token"))
-        .agg(F.max(reach).alias("partner_reach"))
-        .withColumn("place", F.row_number().over(furthest_first))
-        .where(F.col("place") <= 2)
-        .withColumnsRenamed({name: f"partner_{name}" for name in [*_MATCH, "role"]})
-    )
-    completes = [
-        *(F.col(name) == F.col(f"partner_{name}") for name in _MATCH),
-        F.col("role") != F.col("partner_role"),
-        F.col("token") != F.col("partner_token"),
-        -reach < F.col("partner_reach"),
-    ]
-    return gated.join(partners, completes, "left_semi")
-
-
-def _previous_legs(paired: DataFrame) -> DataFrame:
-    """For each logical time of a trace (`out_lt`), the leg before it, unless that leg is tied."""
-    steps = paired.groupBy(_TRACE, "created_lt").agg(
-        F.when(F.min("msg_id") == F.max("msg_id"), F.min("msg_id")).alias("msg_id")
-    )
-    scanned = with_preceding(
-        in_integer_blocks(steps, "created_lt"),
-        [_TRACE],
-        ["created_lt"],
-        previous=(F.max, F.struct("created_lt", "msg_id")),
-    )
-    return scanned.select(_TRACE, F.col("created_lt").alias("out_lt"), "previous.msg_id")
-
-
 def _swap(gave: tuple[Column | str, ...], got: tuple[Column | str, ...]) -> list[Column | str]:
     """The columns of a swap, from a leg and the (token, amount) that its trader gave and got."""
-    columns = ["msg_id", _TRACE, "platform", F.col("transfer_time").alias("swap_time")]
+    columns = ["msg_id", TRACE, "platform", F.col("transfer_time").alias("swap_time")]
     for side, (token, amount) in {"src": gave, "dst": got}.items():
         columns += [
             F.col("trader").alias(f"swap_{side}_owner"),

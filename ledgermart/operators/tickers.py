@@ -1,39 +1,49 @@
 """Exchange answers turned into quotes: a token's price and 24-hour volume in TON."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.constants import CROSS_EXCHANGE, EXCHANGES, PAIRS_EXCHANGE, SPOT_EXCHANGE, TOP_MART
 from ledgermart.functions.amounts import AMOUNT
 from ledgermart.functions.payloads import decimal_at, is_true_at, list_at, number_at, string_at
-from ledgermart.relational.frames import union_all
+from ledgermart.relational.frames import computed_once, union_all
 from ledgermart.relational.joins import skew_join
 from ledgermart.relational.keys import first_per_key
 from ledgermart.relational.running import as_of_join
-from ledgermart.sources.answers import answers_of, first_problem, usable
+from ledgermart.sources.answers import read_fields, usable
 from ledgermart.sources.registry import entries, listed_pairs
 
 # The pair under which the cross exchange quotes the coin in dollars.
 COIN_PAIR = "TONUSDT"
 
+# Where the exchanges that quote in dollars put a ticker's figures.
+_TICKER_PATHS = {
+    CROSS_EXCHANGE: {"price": "$.lastPrice", "volume": "$.quoteVolume"},
+    SPOT_EXCHANGE: {"price": "$[0].last", "volume": "$[0].quote_volume"},
+}
+
 _POLLED_PAIR = ["fetch_time", "pair_name"]
 _FIGURES = ["price", "volume"]
 
 
 def read_answers(responses: DataFrame, exchange: str) -> DataFrame:
     """One exchange's answers, parsed; `problem` says why an answer is unusable."""
-    answers = answers_of(responses, exchange)
     if exchange == PAIRS_EXCHANGE:
-        problem = first_problem(
-            refused=~is_true_at("document", "$.success"), no_pair_list=F.col("pairs").isNull()
+        return read_fields(
+            responses,
+            exchange,
+            {"ok": is_true_at("document", "$.success"), "pairs": list_at("document", "$.data")},
+            refused=~F.col("ok"),
+            no_pair_list=F.isnull("pairs"),
         )
-        listed = answers.withColumn("pairs", list_at("document", "$.data"))
-        return listed.withColumn("problem", problem)
-    if exchange == CROSS_EXCHANGE:
-        return _with_ticker(answers, "$.lastPrice", "$.quoteVolume", F.col("request") != COIN_PAIR)
-    if exchange == SPOT_EXCHANGE:
-        return _with_ticker(answers, "$[0].last", "$[0].quote_volume", F.lit(True))
-    raise ValueError(f"unknown exchange: {exchange}")
+    is_coin_rate = (F.col("source") == CROSS_EXCHANGE) & (F.col("request") == COIN_PAIR)
+    return read_fields(
+        responses,
+        exchange,
+        {name: decimal_at("document", path) for name, path in _TICKER_PATHS[exchange].items()},
+        no_price=F.isnull("price"),
+        no_volume=F.isnull("volume") & ~is_coin_rate,
+    )
 
 
 def exchange_quotes(
@@ -90,19 +100,6 @@ def unknown_pairs(answers: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def _with_ticker(
-    answers: DataFrame, price_path: str, volume_path: str, needs_volume: Column
-) -> DataFrame:
-    problem = first_problem(
-        no_price=F.col("price").isNull(), no_volume=needs_volume & F.col("volume").isNull()
-    )
-    return (
-        answers.withColumn("price", decimal_at("document", price_path))
-        .withColumn("volume", decimal_at("document", volume_path))
-        .withColumn("problem", problem)
-    )
-
-
 def _pair_entries(answers: DataFrame) -> DataFrame:
     return (
         usable(answers)
@@ -124,9 +121,9 @@ def _from_pair_lists(answers: DataFrame, listings: DataFrame) -> DataFrame:
         skew_join(_pair_entries(answers), listings, ["pair_name"])
         .withColumns({"price": price, "volume": volume})
         .select(*_POLLED_PAIR, "response_id", "position", "address", "symbol", *_FIGURES)
-        .dropna(subset=_FIGURES)
     )
-    return first_per_key(candidates, _POLLED_PAIR, ["response_id", "position"])
+    complete = computed_once(candidates).dropna(subset=_FIGURES)
+    return first_per_key(complete, _POLLED_PAIR, ["response_id", "position"])
 
 
 def _dollar_tickers(answers: DataFrame) -> DataFrame:

@@ -7,12 +7,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermart.functions.amounts import clamp, ratio, total
+from ledgermart.functions.amounts import clamp, or_zero, ratio, total
 from ledgermart.functions.times import seconds, week_start
 from ledgermart.operators.trades import priced_trades
 from ledgermart.relational.frames import union_all
 from ledgermart.relational.joins import skew_join
-from ledgermart.relational.running import BLOCK, in_range_blocks, with_preceding
+from ledgermart.relational.running import BLOCK, Scan, in_range_blocks, scan_groups
 from ledgermart.sinks.scratch import materialize
 
 # A buy and a sell undo each other if they are this close in time and in percent of the larger.
@@ -102,35 +102,39 @@ def realized_gains(trades: DataFrame) -> DataFrame:
     """
     order = ["swap_time", "msg_id"]
     units, is_buy = F.col("amount_token"), F.col("direction") == "buy"
-    counted = with_preceding(
-        in_range_blocks(priced_trades(trades).drop("platform"), _POSITION, order),
-        _POSITION,
-        order,
-        bought_before=(F.sum, F.when(is_buy, units)),
-        sold_before=(F.sum, F.when(~is_buy, units)),
-    ).fillna(0, ["bought_before", "sold_before"])
-    oversold = F.when(~is_buy, F.col("sold_before") + units - F.col("bought_before"))
-    counted = materialize(counted.withColumn("shortfall", F.greatest(oversold, F.lit(0))))
-
-    matched = total(units, ~is_buy) - F.max("shortfall")
-    outcomes = counted.groupBy(*_POSITION).agg(
+
+    def with_cover(positions: DataFrame, scan: Scan) -> DataFrame:
+        bought, sold = F.when(is_buy, units), F.when(~is_buy, units)
+        counted = scan(positions, _POSITION, order, bought=(F.sum, bought), sold=(F.sum, sold))
+        shortfall = F.greatest(or_zero("sold") + sold - or_zero("bought"), F.lit(0))
+        scanned = scan(counted, _POSITION, order, worst_shortfall=(F.max, shortfall))
+        return scanned.select(
+            *_POSITION,
+            "direction",
+            "amount_token",
+            "amount_ton",
+            or_zero("bought").alias("bought_before"),
+            F.greatest(shortfall - or_zero("worst_shortfall"), F.lit(0)).alias("uncovered"),
+        )
+
+    covered = materialize(scan_groups(priced_trades(trades), _POSITION, with_cover))
+    matched = total(units - F.col("uncovered"), ~is_buy)
+    outcomes = covered.groupBy(*_POSITION).agg(
         matched.alias("matched_units"),
-        F.max("shortfall").alias("unmatched_units"),
+        F.sum("uncovered").alias("unmatched_units"),
         (total(units, is_buy) - matched).alias("open_units"),
     )
-    scanned = with_preceding(counted, _POSITION, order, uncovered_before=(F.max, "shortfall"))
-    used_of_buy = clamp(F.col("matched_units") - F.col("bought_before"), F.lit(0), units)
-    covered_of_sell = units - F.greatest(F.col("shortfall") - F.col("uncovered_before"), F.lit(0))
 
     def worth(part: Column) -> Column:
         return ratio(part, units) * F.col("amount_ton")
 
+    used_of_buy = clamp(F.col("matched_units") - F.col("bought_before"), F.lit(0), units)
     return (
-        skew_join(scanned.fillna(0, ["uncovered_before"]), outcomes, _POSITION)
+        skew_join(covered, outcomes, _POSITION)
         .groupBy(*outcomes.columns)
         .agg(
             total(worth(used_of_buy), is_buy).alias("cost_nano"),
-            total(worth(covered_of_sell), ~is_buy).alias("proceeds_nano"),
+            total(worth(units - F.col("uncovered")), ~is_buy).alias("proceeds_nano"),
         )
     )
 

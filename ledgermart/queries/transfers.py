@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.constants import DEFAULT_AS_OF
-from ledgermart.operators import swaps, transfers
+from ledgermart.operators import routing, swaps, transfers
 from ledgermart.plans.marts import Marts
 from ledgermart.sources.inputs import Source
 
@@ -31,12 +31,12 @@ def token_supply_daily(spark: SparkSession, source: Source) -> DataFrame:
 
 def swap_leg_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """Every transfer into a pool and later transfer out that could be the legs of one swap."""
-    return swaps.leg_pairs(Marts(spark, source).pool_legs)
+    return routing.leg_pairs(Marts(spark, source).pool_legs)
 
 
 def ranked_swap_legs(spark: SparkSession, source: Source) -> DataFrame:
     """The paired legs of every trace in order, which shows why a pair is or is not a swap."""
-    return swaps.ranked_legs(Marts(spark, source).pool_legs)
+    return routing.ranked_legs(Marts(spark, source).pool_legs)
 
 
 def routed_swaps(spark: SparkSession, source: Source) -> DataFrame:

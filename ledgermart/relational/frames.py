@@ -24,6 +24,15 @@ def one_row_each(*variants: Mapping[str, Column | str]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows, passed through a generator that later filters cannot cross.
+
+    The optimizer pushes a filter down by copying the expressions that it tests, and so would repeat
+    a costly one, such as parsing JSON, for every use.
+    """
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+
+
 def literal_rows(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
     """A few constant rows. Unlike `createDataFrame`, this needs no Python workers."""
     structs = F.array(*(F.struct(*map(F.lit, row)) for row in rows))

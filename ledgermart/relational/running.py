@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 from ledgermart.functions.amounts import as_column, or_zero
 from ledgermart.functions.times import DAY, HOUR, period_number
 from ledgermart.relational.frames import union_all
-from ledgermart.relational.joins import skew_join
+from ledgermart.relational.joins import null_safe_join, skew_join
 from ledgermart.relational.keys import last_per_key
-from ledgermart.sinks.scratch import materialize
+from ledgermart.sinks.scratch import materialize, materialize_measuring
 
 BLOCK = "_block"
 
+# The most rows of one group that `scan_groups` leaves to a single task.
+MAX_WHOLE_GROUP = 50_000
+
 Order = Sequence[Column | str]
 Measure = tuple[Callable[[Column | str], Column], Column | str]
+Scan = Callable[..., DataFrame]
 
 
 def in_range_blocks(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -48,23 +52,30 @@ def with_preceding(
     null. Without keys Spark warns of an unpartitioned window; that one sees one row per block.
     """
     valued = rows.withColumns({name: as_column(value) for name, (_, value) in measures.items()})
-    folded = {name: aggregate(name) for name, (aggregate, _) in measures.items()}
+    folds = {name: (aggregate, name) for name, (aggregate, _) in measures.items()}
+    summaries = valued.groupBy(*keys, BLOCK).agg(*_aggregates(folds))
+    openers = _scan_whole(summaries, keys, [BLOCK], **folds).withColumn("_opener", F.lit(True))
+    opener_first = [F.desc_nulls_last("_opener"), *order]
+    scanned = _scan_whole(union_all([valued, openers]), [*keys, BLOCK], opener_first, **folds)
+    return scanned.where(F.col("_opener").isNull()).drop("_opener")
 
-    def over_earlier(partition: Sequence[str], *sort: Column | str) -> dict[str, Column]:
-        window = Window.partitionBy(*partition).orderBy(*sort)
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return {name: column.over(earlier) for name, column in folded.items()}
 
-    summaries = valued.groupBy(*keys, BLOCK).agg(
-        *(column.alias(name) for name, column in folded.items())
-    )
-    openers = summaries.withColumns({**over_earlier(keys, BLOCK), "_opener": F.lit(True)})
-    return (
-        union_all([valued, openers])
-        .withColumns(over_earlier([*keys, BLOCK], F.desc_nulls_last("_opener"), *order))
-        .where(F.col("_opener").isNull())
-        .drop("_opener")
-    )
+def scan_groups(
+    rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame, Scan], DataFrame]
+) -> DataFrame:
+    """Apply `steps`, which chain several scans within each group, to groups of any size.
+
+    `steps` gets rows and a function that works like `with_preceding` on `keys` or a finer grouping.
+    Groups are counted first. The small ones are shuffled once and all their scans are plain
+    windows; only those above `MAX_WHOLE_GROUP` rows pay for being cut into blocks at every scan.
+    """
+    sizes = rows.groupBy(*keys).count()
+    large = sizes.where(F.col("count") > MAX_WHOLE_GROUP).select(*keys)
+    large, any_large = materialize_measuring(large, F.count("*"))
+    if not any_large:
+        return steps(rows.repartition(*keys), _scan_whole)
+    whole = steps(null_safe_join(rows, large, keys, "left_anti").repartition(*keys), _scan_whole)
+    return whole.unionByName(steps(null_safe_join(rows, large, keys, "left_semi"), _scan_in_blocks))
 
 
 def with_previous_time(times: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
@@ -87,20 +98,16 @@ def with_following(
         skew_join(events, spans, keys)
         .where(F.col(at) > F.col("_first"))
         .groupBy(*keys, "_first", "_last", F.least(at, F.col("_last") + 1).alias("_step"))
-        .agg(*(aggregate(value).alias(name) for name, (aggregate, value) in measures.items()))
+        .agg(*_aggregates(measures))
     )
     one_point = F.col("_first") == F.col("_last")
     totals = [steps.where(one_point).select(*keys, F.col("_first").alias(at), *measures)]
     spread = steps.where(~one_point).select(*keys, F.col("_step").alias(at), *measures)
     if not spread.isEmpty():
         asking = skew_join(points.select(*keys, at), spread.select(*keys).distinct(), keys)
-        timeline = (
-            union_all([spread, asking])
-            .groupBy(*keys, at)
-            .agg(*(aggregate(name).alias(name) for name, (aggregate, _) in measures.items()))
-        )
-        backwards = in_integer_blocks(timeline.withColumn("_back", -F.col(at)), "_back")
         folds = {name: (aggregate, name) for name, (aggregate, _) in measures.items()}
+        timeline = union_all([spread, asking]).groupBy(*keys, at).agg(*_aggregates(folds))
+        backwards = in_integer_blocks(timeline.withColumn("_back", -F.col(at)), "_back")
         totals.append(with_preceding(backwards, keys, ["_back"], **folds).drop("_back", BLOCK))
     followed = union_all(totals).dropna(how="all", subset=list(measures))
     return skew_join(points, followed, [*keys, at])
@@ -156,3 +163,22 @@ def as_of_join(
     )
     matches = scanned.where(F.col("_change").isNull()).select(*keys, at, "_newest.*")
     return skew_join(rows, matches, [*keys, at], "left")
+
+
+def _aggregates(measures: Mapping[str, Measure]) -> list[Column]:
+    return [aggregate(value).alias(name) for name, (aggregate, value) in measures.items()]
+
+
+def _scan_whole(
+    rows: DataFrame, keys: Sequence[str], order: Order, **measures: Measure
+) -> DataFrame:
+    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns(
+        {name: aggregate(value).over(earlier) for name, (aggregate, value) in measures.items()}
+    )
+
+
+def _scan_in_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Order, **measures: Measure
+) -> DataFrame:
+    return with_preceding(in_range_blocks(rows, keys, order), keys, order, **measures).drop(BLOCK)

@@ -1,20 +1,33 @@
 """The raw answers of outside services, as landed in `http_responses`."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.functions.payloads import with_document
+from ledgermart.functions.payloads import parse_strictly
+from ledgermart.relational.frames import computed_once
 
+_ORIGIN = ["response_id", "source", "fetch_time", "request"]
 
-def answers_of(responses: DataFrame, source: str) -> DataFrame:
-    """One source's answers, with the parsed body as `document`."""
-    return with_document(responses.where(F.col("source") == source))
 
+def read_fields(
+    responses: DataFrame, source: str, fields: Mapping[str, Column], **faults: Column
+) -> DataFrame:
+    """One source's answers with some `fields` in place of the body, and their `problem`.
 
-def first_problem(**checks: Column) -> Column:
-    """The name of the first thing that is wrong with an answer, null if nothing is."""
-    checks = {"no_body": F.col("body").isNull(), "not_json": F.col("document").isNull(), **checks}
-    return F.coalesce(*(F.when(failed, name) for name, failed in checks.items()))
+    The fields are expressions over `body` and its parsed `document`. `problem` is the name of the
+    first of the `faults`, which are conditions on the fields, that an answer has.
+    """
+    parsed = responses.where(F.col("source") == source).select(
+        *_ORIGIN, "state_id", "body", parse_strictly("body").alias("document")
+    )
+    unreadable = F.when(F.isnull("body"), "no_body").when(F.isnull("document"), "not_json")
+    read = computed_once(parsed).withColumns({**fields, "problem": unreadable})
+    found = (F.when(fault, name) for name, fault in faults.items())
+    return computed_once(read.drop("body", "document")).withColumn(
+        "problem", F.coalesce("problem", *found)
+    )
 
 
 def usable(answers: DataFrame) -> DataFrame:
@@ -24,5 +37,4 @@ def usable(answers: DataFrame) -> DataFrame:
 
 def unusable(answers: DataFrame) -> DataFrame:
     """One report row for each answer with a `problem`."""
-    columns = ["response_id", "source", "fetch_time", "request", "problem"]
-    return answers.where(F.col("problem").isNotNull()).select(*columns).distinct()
+    return answers.where(F.col("problem").isNotNull()).select(*_ORIGIN, "problem").distinct()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgermart.functions.amounts import total
 from ledgermart.functions.times import DAY, period_start
 from ledgermart.operators import balances, nft, swaps, transfers
+from ledgermart.operators.routing import TRACE, routing_legs
 from ledgermart.plans.marts import Marts
 from ledgermart.relational.frames import union_all
 from ledgermart.relational.joins import skew_join, with_membership
@@ -26,20 +27,18 @@ from ledgermart.streaming.runner import (
     without_repeats,
 )
 
-_TRACE = "originated_msg_id"
-
 LIVE_LEGS = Layout(
     "live_legs",
     """msg_id bigint, originated_msg_id bigint, query_id bigint, created_lt bigint,
     transfer_time timestamp, token string, amount decimal(38,0), sub_op bigint, trader string,
     platform string, role string, pool_op bigint""",
-    key=(_TRACE,),
+    key=(TRACE,),
     dated_by="transfer_time",
 )
 LIVE_TRACE_DAYS = Layout(
-    "live_trace_days", "originated_msg_id bigint, transfer_time timestamp", key=(_TRACE,)
+    "live_trace_days", "originated_msg_id bigint, transfer_time timestamp", key=(TRACE,)
 )
-LIVE_SWAPS = Layout("live_routed_swaps", f"{SWAP_SCHEMA}, out_msg_id bigint", key=(_TRACE,))
+LIVE_SWAPS = Layout("live_routed_swaps", f"{SWAP_SCHEMA}, out_msg_id bigint", key=(TRACE,))
 LIVE_WALLET_STATES = Layout(
     "live_wallet_states",
     """wallet_address string, owner string, jetton_master string, last_tx_lt bigint,
@@ -73,17 +72,17 @@ def stream_routed_swaps(
 
     def handle(operations: DataFrame, number: int) -> None:
         sent = transfers.token_transfers(operations, inputs["jetton_wallets"])
-        arrived = materialize(swaps.routing_legs(swaps.pool_legs(sent, inputs["market_registry"])))
-        touched, legs = arrived.select(_TRACE).distinct(), arrived
-        earlier_days = kept.days_of(trace_days.read().join(touched, _TRACE, "left_semi"))
+        arrived = materialize(routing_legs(swaps.pool_legs(sent, inputs["market_registry"])))
+        touched, legs = arrived.select(TRACE).distinct(), arrived
+        earlier_days = kept.days_of(trace_days.read().join(touched, TRACE, "left_semi"))
         if earlier_days:
-            earlier = skew_join(kept.read(earlier_days), touched, [_TRACE], "left_semi")
+            earlier = skew_join(kept.read(earlier_days), touched, [TRACE], "left_semi")
             legs = materialize(arrived.unionByName(earlier).distinct())
         warehouse[LIVE_SWAPS].merge(swaps.routed_swaps(legs), cleared=touched)
 
         append_batch(kept, arrived, number)
         day = period_start("transfer_time", DAY).alias("transfer_time")
-        append_batch(trace_days, arrived.select(_TRACE, day).distinct(), number)
+        append_batch(trace_days, arrived.select(TRACE, day).distinct(), number)
 
     operations = read_stream(inputs, "jetton_operations", options)
     run_stream(operations, handle, warehouse, LIVE_SWAPS.name, options)

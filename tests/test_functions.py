@@ -14,6 +14,11 @@ def values(rows, column) -> list:
     return [row["value"] for row in records(rows.select(column.alias("value")))]
 
 
+def parsed(spark, bodies: list):
+    rows = frame(spark, "body string", zip(bodies))
+    return rows.withColumn("document", payloads.parse_strictly("body"))
+
+
 def test_whole_ton_rounds_once_and_away_from_zero(spark):
     nano = [499_999_999, 500_000_000, -500_000_000, 2_500_000_000, 10**30 + 500_000_000, None]
     rows = frame(spark, "nano decimal(38,0)", zip(nano))
@@ -60,7 +65,7 @@ def test_ages_round_half_away_from_zero_and_accept_any_zone(spark):
 
 def test_json_fields_keep_their_type(spark):
     fields = ["7", '"7"', "7.0", "7e0", '"7e0"', "true", '"true"', "1e999", '"NaN"', "9" * 30]
-    rows = payloads.with_document(frame(spark, "body string", [(f'{{"x": {x}}}',) for x in fields]))
+    rows = parsed(spark, [f'{{"x": {field}}}' for field in fields])
 
     def readable(column) -> dict:
         return {field: got for field, got in zip(fields, values(rows, column)) if got}
@@ -78,7 +83,7 @@ def test_json_fields_keep_their_type(spark):
 def test_only_a_whole_json_value_is_a_document(spark):
     # Deliberately broken bodies, made up for the test.
     bodies = [None, "", "{", "[{}", "{} x", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}', "<html>"]
-    rows = payloads.with_document(frame(spark, "body string", zip([*bodies, " {}\n"])))
+    rows = parsed(spark, [*bodies, " {}\n"])
     assert values(rows, F.col("document").isNotNull()) == [False] * len(bodies) + [True]
 
 

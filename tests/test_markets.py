@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgermart import queries
 from ledgermart.constants import DEFAULT_AS_OF, NANO
 from ledgermart.operators import holders, market, prices, sketches, traders, valuation
+from ledgermart.relational import running
 from ledgermart.sources import registry as registry_lists
 from tests import brute_force, tolerances
 from tests.support import assert_same_rows, frame, records, tuples
@@ -113,7 +114,9 @@ def test_pools_are_valued_by_the_first_rule_that_applies(spark, registry):
     assert dict(tuples(values, "address", "tvl_ton")) == expected
 
 
-def test_realized_gains_equal_a_queue_of_lots(busy_trades):
+@pytest.mark.parametrize("max_whole_group", [200, 2000])
+def test_realized_gains_equal_a_queue_of_lots(busy_trades, monkeypatch, max_whole_group):
+    monkeypatch.setattr(running, "MAX_WHOLE_GROUP", max_whole_group)
     expected = brute_force.first_in_first_out(records(busy_trades))
     assert any(row["unmatched_units"] for row in expected)
     assert_same_rows(records(traders.realized_gains(busy_trades)), expected)

@@ -14,6 +14,7 @@ import pytest
 from ledgermart.cli import COMMANDS
 from ledgermart.plans import definitions
 from ledgermart.plans.marts import Marts
+from ledgermart.relational import running
 from ledgermart.sources.inputs import Inputs
 from tests import brute_force, tolerances
 from tests.support import (
@@ -39,14 +40,25 @@ class Run:
 
 
 @pytest.fixture(scope="module", params=["sample", "tangled", "empty"])
-def run(request, spark, spread_out, tangled, tmp_path_factory) -> Iterator[Run]:
-    """The selected results on one folder, computed several at a time."""
-    if request.param == "sample":
-        inputs = Inputs(spark, sample_folder("sf0.01"))
-    elif request.param == "tangled":
-        inputs = Inputs(spread_out, tangled)
+def kind(request) -> str:
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def inputs(kind, spark, spread_out, tangled, tmp_path_factory) -> Iterator[Inputs]:
+    if kind == "sample":
+        yield Inputs(spark, sample_folder("sf0.01"))
+    elif kind == "empty":
+        yield Inputs(spark, land(tmp_path_factory.mktemp("empty")))
     else:
-        inputs = Inputs(spark, land(tmp_path_factory.mktemp("empty")))
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(running, "MAX_WHOLE_GROUP", 6)
+            yield Inputs(spread_out, tangled)
+
+
+@pytest.fixture(scope="module")
+def run(request, kind, inputs) -> Iterator[Run]:
+    """The selected results on one folder, computed several at a time."""
     marts = Marts(inputs.spark, inputs)
     marts.prepare(*SHARED_MARTS)
     inputs = inputs.supplying(**{name: getattr(marts, name) for name in SHARED_MARTS})
@@ -55,7 +67,7 @@ def run(request, spark, spread_out, tangled, tmp_path_factory) -> Iterator[Run]:
         return COMMANDS[name](inputs.spark, inputs).toArrow()
 
     selected = {item.name for item in request.session.items}
-    wanted = [name for name in NAMES if f"test_result[{request.param}-{name}]" in selected]
+    wanted = [name for name in NAMES if f"test_result[{kind}-{name}]" in selected]
     threads = ThreadPoolExecutor(max_workers=5)
     yield Run({name: threads.submit(compute, name) for name in wanted}, Definitions(inputs.folder))
     threads.shutdown(cancel_futures=True)
