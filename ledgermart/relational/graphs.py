@@ -4,6 +4,7 @@ Every pass stores its result, so plans stay short and a lost executor costs part
 step gathers a node's neighbours: they are only ever folded by aggregates that combine map-side.
 """
 
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,9 @@ from ledgermart.sinks.scratch import materialize, materialize_measuring
 # A node with more outgoing edges than this has them spread over several tasks by `page_rank`.
 EDGES_PER_SHARD = 10_000
 
+# The n-th search of `strong_components` stops after n times this many passes to merge what it has.
+PASSES_PER_SEARCH = 12
+
 
 def forest_roots(parents: DataFrame) -> DataFrame:
     """node, root, depth for a forest given as (node, parent), where roots have a null parent.
@@ -66,45 +70,43 @@ def connected_components(edges: DataFrame) -> DataFrame:
         neighbours = edges.select(
             one_row_each({"node": "src", "other": "dst"}, {"node": "dst", "other": "src"})
         )
-        winner = F.least(F.min(_ticket("other", seed)), _ticket("node", seed))["node"]
+        other, own = (
+            F.struct(_draw(name, seed).alias("draw"), F.col(name).alias("node"))
+            for name in ("other", "node")
+        )
+        winner = F.least(F.min(other), own)["node"]
         merges.append(materialize(neighbours.groupBy("node").agg(winner.alias("component"))))
-        for end in ("src", "dst"):
-            merged = skew_join(edges, merges[-1].toDF(end, "merged"), [end])
-            edges = merged.drop(end).withColumnRenamed("merged", end)
-        edges, remaining = materialize_measuring(_simple_undirected(edges), F.count("*"))
+        contracted = _simple_undirected(_contract(edges, merges[-1]))
+        edges, remaining = materialize_measuring(contracted, F.count("*"))
         if not remaining:
             break
-    components = merges.pop()
-    for earlier in reversed(merges):
-        followed = earlier.join(components.toDF("component", "later"), "component", "left")
-        components = followed.select("node", F.coalesce("later", "component").alias("component"))
-    return materialize(components)
+    return _replay(merges)
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
     """node, component for the nodes that lie on a cycle of the directed (src, dst) edges.
 
-    Each node learns the smallest ticket that can reach it and the smallest that it can reach. Where
-    the two agree, it shares a component with that ticket's node. An edge between nodes that differ
-    in either is on no cycle and is dropped. The rest is searched again with new tickets.
+    Nodes are put in a random order, and each learns the first node that reaches it and the first
+    that it reaches. Where these are the same, it merges into that node. Once the search has
+    settled, an edge between nodes that differ in either is on no cycle and is dropped. The rest is
+    searched again in a new order. Long chains of interlocking cycles take the most passes.
     """
-    found = []
-    edges = edges.where(F.col("src") != F.col("dst")).distinct()
-    for seed in count():
-        edges, remaining = _without_dead_ends(edges)
-        if found and not remaining:
+    edges = materialize(edges.distinct())
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    merges = [materialize(nodes.withColumn("component", F.monotonically_increasing_id()))]
+    for search in count(1):
+        edges, remaining = _without_dead_ends(_contract(edges, merges[-1]))
+        if not remaining:
             break
-        labels = _smallest_tickets(edges, seed)
-        closed = F.col("upstream") == F.col("downstream")
-        found.append(labels.where(closed).select("node", F.col("upstream.node").alias("component")))
-        undecided = labels.where(~closed).select("node", F.struct("upstream", "downstream"))
-        edges = (
-            edges.join(undecided.toDF("src", "region"), "src")
-            .join(undecided.toDF("dst", "region"), ["dst", "region"])
-            .select("src", "dst")
-        )
-    members = union_all(found)
-    with_company = members.where(F.col("node") != F.col("component")).select("component").distinct()
+        labels, settled = _first_reached(edges, search, max_passes=search * PASSES_PER_SEARCH)
+        if settled:
+            edges = edges.join(labels.withColumnRenamed("node", "src"), "src").join(
+                labels.withColumnRenamed("node", "dst"), ["dst", "upstream", "downstream"]
+            )
+        on_cycle_with = F.when(F.col("upstream") == F.col("downstream"), F.col("upstream"))
+        merges.append(labels.select("node", F.coalesce(on_cycle_with, "node").alias("component")))
+    members = _replay(merges)
+    with_company = members.groupBy("component").count().where(F.col("count") > 1)
     return materialize(skew_join(members, with_company, ["component"], "left_semi"))
 
 
@@ -166,9 +168,27 @@ def _sharded_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def _ticket(node: str, seed: int) -> Column:
-    """A node's place in a random order, with the node itself to settle equal hashes."""
-    return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), F.col(node).alias("node"))
+def _draw(node: str, seed: int) -> Column:
+    """A node's place in a random order. Nodes that are longs never share one."""
+    return F.xxhash64(F.lit(seed), node)
+
+
+def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    """The edges with both ends replaced as (node, component) says."""
+    edges = edges.select("src", "dst")
+    for end in ("src", "dst"):
+        merged = skew_join(edges, merge.toDF(end, "merged"), [end])
+        edges = merged.drop(end).withColumnRenamed("merged", end)
+    return edges
+
+
+def _replay(merges: Sequence[DataFrame]) -> DataFrame:
+    """Where each node of the first merge ends up, starting from the last and smallest merge."""
+    components = merges[-1]
+    for earlier in reversed(merges[:-1]):
+        followed = earlier.join(components.toDF("component", "later"), "component", "left")
+        components = followed.select("node", F.coalesce("later", "component").alias("component"))
+    return materialize(components)
 
 
 def _simple_undirected(edges: DataFrame) -> DataFrame:
@@ -180,45 +200,53 @@ def _simple_undirected(edges: DataFrame) -> DataFrame:
 
 
 def _without_dead_ends(edges: DataFrame) -> tuple[DataFrame, int]:
-    """The edges that something leads to and that lead further, and their number."""
-    edges = materialize(edges)
+    """The distinct edges that another leads to and that lead on to another, and their number."""
+    edges = materialize(edges.where(F.col("src") != F.col("dst")).distinct())
     entered = edges.select(F.col("dst").alias("src")).distinct()
     exited = edges.select(F.col("src").alias("dst")).distinct()
     kept = skew_join(skew_join(edges, entered, ["src"], "left_semi"), exited, ["dst"], "left_semi")
     return materialize_measuring(kept, F.count("*"))
 
 
-def _smallest_tickets(edges: DataFrame, seed: int) -> DataFrame:
-    """node, upstream, downstream: the smallest ticket that reaches a node and that it reaches.
+def _first_reached(edges: DataFrame, seed: int, max_passes: int) -> tuple[DataFrame, bool]:
+    """node, upstream, downstream after some passes, and whether they have stopped changing.
 
-    A node hears from its neighbours and also from the node whose ticket it holds. That shortcut
-    carries a ticket along a path in far fewer passes than the path has edges.
+    A node hears from its neighbours and also from the nodes that it has found so far. That shortcut
+    crosses a one-way path in far fewer passes than the path has edges.
     """
+    sides = ("upstream", "downstream")
+
+    def best_of(offers: DataFrame) -> DataFrame:
+        def first(side: str) -> Column:
+            return F.min_by(side, F.when(F.isnotnull(side), _draw(side, seed)))
+
+        improved = [first(side) != F.max(F.when(F.col("is_own"), F.col(side))) for side in sides]
+        return offers.groupBy("node").agg(
+            *(first(side).alias(side) for side in sides), F.greatest(*improved).alias("improved")
+        )
+
+    def passed_on(*columns: str) -> list[Column]:
+        offered = zip(sides, columns, strict=True)
+        return [F.when(F.col("side") == side, F.col(name)).alias(side) for side, name in offered]
+
     channels = edges.select(
         one_row_each(
-            {"forward": F.lit(True), "sender": "src", "node": "dst"},
-            {"forward": F.lit(False), "sender": "dst", "node": "src"},
+            {"node": "dst", "side": F.lit("upstream"), "sender": "src"},
+            {"node": "src", "side": F.lit("downstream"), "sender": "dst"},
         )
     )
-    ends = channels.select("forward", "sender", F.explode(F.array("sender", "node")).alias("node"))
-    first_heard = F.least(F.min(_ticket("sender", seed)), _ticket("node", seed))
-    labels = materialize(ends.groupBy("forward", "node").agg(first_heard.alias("ticket")))
-    improved = True
-    while improved:
-        shortcuts = labels.select("forward", F.col("ticket.node").alias("sender"), "node")
-        heard = union_all([channels, shortcuts]).join(
-            labels.withColumnRenamed("node", "sender"), ["forward", "sender"]
+    labels = channels.select("node", *(F.col("node").alias(side) for side in sides))
+    heard = channels.select("node", *passed_on("sender", "sender"))
+    for _ in range(max_passes):
+        offers = union_all([heard, labels.withColumn("is_own", F.lit(True))])
+        labels, changes = materialize_measuring(best_of(offers), F.count_if("improved"))
+        labels = labels.drop("improved")
+        if not changes:
+            return labels, True
+        shortcuts = one_row_each(*({"side": F.lit(side), "sender": side} for side in sides))
+        heard = (
+            channels.union(labels.select("node", shortcuts))
+            .join(labels.withColumnRenamed("node", "sender"), "sender")
+            .select("node", *passed_on(*sides))
         )
-        best = (
-            union_all([heard.drop("sender"), labels.withColumn("held", F.col("ticket"))])
-            .groupBy("forward", "node")
-            .agg(F.min("ticket").alias("ticket"), (F.min("ticket") < F.min("held")).alias("is_new"))
-        )
-        labels, improved = materialize_measuring(best, F.count_if("is_new"))
-        labels = labels.drop("is_new")
-    return materialize(
-        labels.groupBy("node").agg(
-            F.min(F.when(F.col("forward"), F.col("ticket"))).alias("upstream"),
-            F.min(F.when(~F.col("forward"), F.col("ticket"))).alias("downstream"),
-        )
-    )
+    return labels, False

@@ -131,11 +131,12 @@ def test_connected_components_of_a_long_path_a_star_and_pairs(spark):
     assert groups_of(components) == set(map(frozenset, [range(300), range(500, 600), (700, 701)]))
 
 
-def test_strong_components_of_a_long_ring_and_rings_in_a_row(spark):
-    ring = [*pairwise(range(120)), (119, 0)]
-    one_way = [(119, 200), *pairwise(range(200, 230)), (300, 300)]
-    back = [(node + 1, node) for node in range(200, 229, 3)]
-    edges = ring + one_way + back
+def test_strong_components_of_a_long_ring_a_two_way_chain_and_rings_in_a_row(spark):
+    ring = [*pairwise(range(60)), (59, 0)]
+    two_way = [*pairwise(range(1000, 1400)), *pairwise(range(1399, 999, -1))]
+    one_way = [(59, 200), *pairwise(range(200, 215)), (214, 1000), (300, 300)]
+    back = [(node + 1, node) for node in range(200, 214, 3)]
+    edges = ring + two_way + one_way + back
     components = graphs.strong_components(frame(spark, "src int, dst int", edges))
     assert groups_of(components) == brute_force.mutually_reachable(edges)
 
