@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.functions.amounts import or_zero, per_whole_token, ratio, total, whole_ton
 from ledgermart.functions.times import instant
+from ledgermart.relational.joins import skew_join
 from ledgermart.relational.keys import last_parsed
 from ledgermart.relational.running import with_descending_rank
 from ledgermart.sinks.scratch import materialize
@@ -45,7 +46,7 @@ def creation_times(tokens: DataFrame, messages: DataFrame, transactions: DataFra
     """token, creation_time: when the first message to each `address` in `tokens` was sent."""
     sent = messages.select(F.col("destination").alias("address"), F.col("out_tx_id").alias("tx_id"))
     return (
-        sent.join(tokens.select("address"), "address", "left_semi")
+        skew_join(sent, tokens.select("address").distinct(), ["address"], "left_semi")
         .join(transactions, "tx_id")
         .groupBy(F.col("address").alias("token"))
         .agg(F.timestamp_seconds(F.min("utime")).alias("creation_time"))

@@ -102,7 +102,7 @@ def read_reserves(readings: DataFrame, wallets: DataFrame) -> DataFrame:
     pools = materialize(last_per_key(readings, ["platform", "address"], ["last_update_time"]))
     sides, names_wallets = ["jetton_a", "jetton_b"], F.col("platform") == ROUTER_PLATFORM
     named = pools.where(names_wallets).select(F.explode(F.array(*sides)).alias("address"))
-    tokens = wallet_tokens(wallets.join(named, "address", "left_semi"))
+    tokens = wallet_tokens(skew_join(wallets, named.distinct(), ["address"], "left_semi"))
     for side in sides:
         pools = (
             skew_join(pools, tokens.toDF(side, "token"), [side], "left")

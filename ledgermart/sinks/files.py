@@ -24,6 +24,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        return self._file_system.exists(self._hadoop_path)
+
     def names(self, pattern: str) -> list[str]:
         """The names in this folder that match a glob, in order."""
         return [status.getPath().getName() for status in self._matches(pattern)]
@@ -49,8 +53,8 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        taken = self._file_system.exists(target._hadoop_path)
-        if not taken and self._file_system.rename(draft._hadoop_path, target._hadoop_path):
+        is_free = not target.exists()
+        if is_free and self._file_system.rename(draft._hadoop_path, target._hadoop_path):
             return True
         self._file_system.delete(draft._hadoop_path, False)
         return False

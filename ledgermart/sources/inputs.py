@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgermart.parallel import side_by_side
+from ledgermart.sinks.files import Location
 from ledgermart.sources.schemas import INPUT_SCHEMAS, SchemaMismatch, schema_problems
 
+# The formats that a table may have, in order of preference, with the options for reading each.
+FORMATS = {"parquet": {}, "orc": {}, "json": {"mode": "FAILFAST"}}
+
 
 @dataclass(frozen=True)
 class Inputs:
-    """Tables by name, read from `<folder>/<name>.parquet` (a file or a folder of files).
+    """Tables by name, read from `<folder>/<name>.<format>` (a file or a folder of files).
 
     A DataFrame in `supplied` takes the place of the table of that name, so a table can come from
     any source that Spark reads. A mart that is already built can be supplied in the same way.
@@ -31,7 +35,9 @@ class Inputs:
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.supplied:
             return self.supplied[name]
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self._path(f"{name}.parquet"))
+        kind = self._format(name)
+        path = f"{self.folder}/{name}.{kind}"
+        return self.spark.read.load(path, kind, INPUT_SCHEMAS[name], **FORMATS[kind])
 
     def supplying(self, **tables: DataFrame) -> "Inputs":
         """These inputs with some tables added or replaced."""
@@ -39,15 +45,17 @@ class Inputs:
 
     def stream(self, name: str, options: Mapping[str, str]) -> DataFrame:
         """A table as a stream of the files that land in it."""
+        kind = self._format(name)
         # The file source refuses a plain path to a single file, but takes a glob that matches it.
-        glob = self._path(f"{{{name}.parquet}}")
-        return self.spark.readStream.schema(INPUT_SCHEMAS[name]).options(**options).parquet(glob)
+        glob = f"{self.folder}/{{{name}.{kind}}}"
+        reader = self.spark.readStream.options(**FORMATS[kind], **options)
+        return reader.load(glob, kind, INPUT_SCHEMAS[name])
 
     def check(self, *names: str) -> None:
         """Raise `SchemaMismatch` unless the tables hold all their declared columns.
 
         Reading with a declared schema turns a missing column into nulls, so jobs call this before
-        they write anything.
+        they write anything. JSON has no schema to check; a row of the wrong shape fails its read.
         """
         checks = (partial(self._problems, name) for name in sorted(set(names)))
         problems = [problem for found in side_by_side(self.spark, checks) for problem in found]
@@ -57,14 +65,19 @@ class Inputs:
     def _problems(self, name: str) -> list[str]:
         stored = self.supplied.get(name)
         if stored is None:
-            stored = self.spark.read.parquet(self._path(f"{name}.parquet"))
+            kind = self._format(name)
+            if kind == "json":
+                return []
+            stored = self.spark.read.load(f"{self.folder}/{name}.{kind}", kind)
         declared = StructType.fromDDL(INPUT_SCHEMAS[name])
         return [f"{name}.{problem}" for problem in schema_problems(declared, stored.schema)]
 
-    def _path(self, entry: str) -> str:
-        if self.folder is None:
-            raise KeyError(f"{entry} is not supplied and there is no input folder")
-        return f"{self.folder.rstrip('/')}/{entry}"
+    def _format(self, name: str) -> str:
+        if self.folder is not None:
+            for kind in FORMATS:
+                if Location(self.spark, f"{self.folder}/{name}.{kind}").exists():
+                    return kind
+        raise FileNotFoundError(f"the table {name} is neither supplied nor in {self.folder}")
 
 
 Source = str | Inputs

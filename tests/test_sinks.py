@@ -3,6 +3,7 @@
 import time
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -146,6 +147,16 @@ def test_a_scope_frees_only_its_own_scratch_space(spark):
     assert not inside.exists()
 
 
+def test_a_cluster_must_name_its_checkpoint_folder():
+    cluster = Mock(conf={}, **{"sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(cluster)
+    cluster.conf["spark.checkpoint.dir"] = "hdfs:///shared"
+    assert checkpoint_root(cluster) == "hdfs:///shared"
+    cluster.sparkContext.setCheckpointDir.assert_not_called()
+
+
 def test_a_lease_is_renewed_while_held_and_released_on_failure(warehouse):
     term = timedelta(seconds=2)
     with pytest.raises(OSError), exclusive_run(warehouse.location, term):
