@@ -38,7 +38,8 @@ def top_list_with_trends(
     """
     inputs = Inputs.of(spark, source)
     inputs.check("earlier_builds")
-    tokens = materialize(reports.top_list(inputs["earlier_builds"], as_of, min_volume))
+    listed = reports.top_list(inputs["earlier_builds"], as_of, min_volume)
+    tokens = materialize(listed).orderBy("market_volume_rank", "address")
     platforms = reports.latest_platform_volumes(inputs["earlier_builds"]).select(
         F.col("platform").alias("name"), F.col("market_volume_ton").alias("marketVolume")
     )
@@ -47,7 +48,7 @@ def top_list_with_trends(
         for figure, name in _EXPORTED_FIGURES.items()
     }
     sections = {
-        "jettons": tokens.orderBy("market_volume_rank", "address").select(
+        "jettons": tokens.select(
             "name", "address", *(figure.alias(name) for name, figure in figures.items())
         ),
         "platforms": platforms,

@@ -80,12 +80,13 @@ def dex_swaps_incremental(
 
     A table that does not exist yet is first built as it stood a day before `as_of`.
     """
-    inputs, table = Inputs.of(spark, source), Warehouse.of(spark, output)[MERGED_SWAPS]
+    inputs, warehouse = Inputs.of(spark, source), Warehouse.of(spark, output)
+    table = warehouse[MERGED_SWAPS]
     inputs.check(*SWAP_INPUTS)
     if not table.exists():
-        advance_swaps(inputs, table, as_of - DAY)
+        advance_swaps(inputs, warehouse, as_of - DAY)
     before = table.read()
-    advance_swaps(inputs, table, _just_after(inputs["jetton_operations"].select("parsed_at")))
+    advance_swaps(inputs, warehouse, _just_after(inputs["jetton_operations"].select("parsed_at")))
     changes = _changes(before, table.read(), "msg_id")
     return changes.withColumn("row", F.coalesce("new", "old")).select(
         "msg_id", "row.*", "change_type"
@@ -99,15 +100,16 @@ def jetton_balances_incremental(
 
     A table that does not exist yet is first built as it stood a day before `as_of`.
     """
-    inputs, table = Inputs.of(spark, source), Warehouse.of(spark, output)[MERGED_BALANCES]
+    inputs, warehouse = Inputs.of(spark, source), Warehouse.of(spark, output)
+    table = warehouse[MERGED_BALANCES]
     inputs.check(*BALANCE_INPUTS)
     if not table.exists():
-        advance_balances(inputs, table, as_of - DAY)
+        advance_balances(inputs, warehouse, as_of - DAY)
     figures = ["wallet_address", "balance", "balance_newest"]
     before = table.read().select(*figures)
     parsed = inputs["jetton_operations"].select("parsed_at")
     read = inputs["account_state"].select(_read_at())
-    advance_balances(inputs, table, _just_after(parsed.union(read)))
+    advance_balances(inputs, warehouse, _just_after(parsed.union(read)))
     return _changes(before, table.read().select(*figures), "wallet_address").select(
         "wallet_address",
         "new.*",
@@ -117,18 +119,22 @@ def jetton_balances_incremental(
     )
 
 
-def advance_swaps(inputs: Inputs, table: Table, cutoff: datetime) -> None:
-    """Make a table hold the swaps of all operations parsed before `cutoff`.
+def advance_swaps(inputs: Inputs, warehouse: Warehouse, cutoff: datetime) -> None:
+    """Make `MERGED_SWAPS` hold the swaps of all operations parsed before `cutoff`.
 
     A late leg can complete, change or undo any swap of its trace but of no other, so just the
     traces with new operations are detected again. An operation without a trace stands alone.
+    Messages with conflicting swaps are left out and added to the table's conflict report.
     """
+    table = warehouse[MERGED_SWAPS]
     known = inputs["jetton_operations"].where(F.col("parsed_at") < instant(cutoff))
     stored_cutoff, mark = _cutoff_of(table), as_utc(cutoff).isoformat()
 
     def swaps_of(operations: DataFrame) -> DataFrame:
-        marts = Marts(inputs.spark, inputs.supplying(jetton_operations=operations))
-        return marts.checked_swaps.rows
+        checked = Marts(inputs.spark, inputs.supplying(jetton_operations=operations)).checked_swaps
+        if not checked.conflicts.isEmpty():
+            warehouse.conflicts(MERGED_SWAPS).merge(checked.conflicts)
+        return checked.rows
 
     if stored_cutoff is None:
         table.replace(swaps_of(known), cutoff=mark)
@@ -141,13 +147,13 @@ def advance_swaps(inputs: Inputs, table: Table, cutoff: datetime) -> None:
         table.merge(swaps_of(redone), cleared=outdated, cutoff=mark)
 
 
-def advance_balances(inputs: Inputs, table: Table, cutoff: datetime) -> None:
-    """Make a table hold the balances of all operations parsed and states read before `cutoff`.
+def advance_balances(inputs: Inputs, warehouse: Warehouse, cutoff: datetime) -> None:
+    """Make `MERGED_BALANCES` include all operations parsed and states read before `cutoff`.
 
     The affected wallets are worked out afresh and not adjusted by a difference, because a new state
     can absorb operations that were already applied.
     """
-    wallets = inputs["jetton_wallets"]
+    table, wallets = warehouse[MERGED_BALANCES], inputs["jetton_wallets"]
     operations = inputs["jetton_operations"].where(F.col("parsed_at") < instant(cutoff))
     states = inputs["account_state"].where(_read_at() < instant(cutoff))
     stored_cutoff, mark = _cutoff_of(table), as_utc(cutoff).isoformat()

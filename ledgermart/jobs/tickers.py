@@ -8,7 +8,6 @@ from ledgermart.plans.marts import Marts
 from ledgermart.sinks.layouts import EXCHANGE_QUOTES, UNKNOWN_PAIRS, UNUSABLE_ANSWERS
 from ledgermart.sinks.scratch import materialize
 from ledgermart.sinks.warehouse import Output, Warehouse
-from ledgermart.sources.answers import unusable
 from ledgermart.sources.inputs import Source
 
 
@@ -35,10 +34,11 @@ def collect_quotes(marts: Marts, warehouse: Warehouse, exchange: str) -> DataFra
         inputs.check("earlier_builds")
         builds = inputs["earlier_builds"]
 
-    answers = tickers.read_answers(inputs["http_responses"], exchange)
+    answers = materialize(tickers.read_answers(inputs["http_responses"], exchange))
     quotes = materialize(tickers.exchange_quotes(exchange, answers, marts.registry, builds))
     warehouse[EXCHANGE_QUOTES[exchange]].insert_new(quotes)
-    warehouse[UNUSABLE_ANSWERS[exchange]].insert_new(unusable(answers))
+    problems = tickers.problems(exchange, answers, marts.registry)
+    warehouse[UNUSABLE_ANSWERS[exchange]].insert_new(problems)
     if exchange == PAIRS_EXCHANGE:
         warehouse[UNKNOWN_PAIRS].replace(tickers.unknown_pairs(answers, marts.registry))
     return quotes

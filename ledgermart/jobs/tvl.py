@@ -113,7 +113,7 @@ def take_in_readings(marts: Marts, warehouse: Warehouse) -> DataFrame:
 
 def store_readings(marts: Marts, warehouse: Warehouse) -> DataFrame:
     """Store new readings and unusable answers, and return the readings of the input."""
-    answers = readings.read_executor_answers(marts.inputs["http_responses"])
+    answers = materialize(readings.read_executor_answers(marts.inputs["http_responses"]))
     decoded = materialize(readings.pool_readings(answers, marts.inputs["account_state"]))
     warehouse[POOL_READINGS].insert_new(decoded)
     warehouse[UNUSABLE_ANSWERS[EXECUTOR]].insert_new(unusable(answers))

@@ -1,16 +1,16 @@
 """Exchange answers turned into quotes: a token's price and 24-hour volume in TON."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.constants import CROSS_EXCHANGE, EXCHANGES, PAIRS_EXCHANGE, SPOT_EXCHANGE, TOP_MART
 from ledgermart.functions.amounts import AMOUNT
 from ledgermart.functions.payloads import decimal_at, is_true_at, list_at, number_at, string_at
-from ledgermart.relational.frames import computed_once, union_all
+from ledgermart.relational.frames import union_all
 from ledgermart.relational.joins import skew_join
 from ledgermart.relational.keys import first_per_key
 from ledgermart.relational.running import as_of_join
-from ledgermart.sources.answers import read_fields, usable
+from ledgermart.sources.answers import ORIGIN, read_fields, unusable, usable
 from ledgermart.sources.registry import entries, listed_pairs
 
 # The pair under which the cross exchange quotes the coin in dollars.
@@ -29,10 +29,11 @@ _FIGURES = ["price", "volume"]
 def read_answers(responses: DataFrame, exchange: str) -> DataFrame:
     """One exchange's answers, parsed; `problem` says why an answer is unusable."""
     if exchange == PAIRS_EXCHANGE:
+        pairs = F.transform(list_at("document", "$.data"), _read_pair)
         return read_fields(
             responses,
             exchange,
-            {"ok": is_true_at("document", "$.success"), "pairs": list_at("document", "$.data")},
+            {"ok": is_true_at("document", "$.success"), "pairs": pairs},
             refused=~F.col("ok"),
             no_pair_list=F.isnull("pairs"),
         )
@@ -86,6 +87,17 @@ def latest_quotes(quotes: DataFrame) -> DataFrame:
     return quotes.join(F.broadcast(one_row_per_exchange), ["platform", "check_time"], "left_semi")
 
 
+def problems(exchange: str, answers: DataFrame, registry: DataFrame) -> DataFrame:
+    """The report of an exchange's unusable answers, and of listed pairs without usable figures."""
+    if exchange != PAIRS_EXCHANGE:
+        return unusable(answers)
+    figures = _pair_figures(answers, listed_pairs(registry, exchange))
+    incomplete = figures.where(F.isnull("price") | F.isnull("volume")).select(
+        *ORIGIN, F.concat(F.lit("no_figures: "), "pair_name").alias("problem")
+    )
+    return unusable(union_all([answers, incomplete]))
+
+
 def unknown_pairs(answers: DataFrame, registry: DataFrame) -> DataFrame:
     """The names in the pair lists that the registry lacks, and when they were seen."""
     sightings = _pair_entries(answers).select(*_POLLED_PAIR).dropna().distinct()
@@ -100,30 +112,38 @@ def unknown_pairs(answers: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def _pair_entries(answers: DataFrame) -> DataFrame:
-    return (
-        usable(answers)
-        .select("response_id", "fetch_time", F.posexplode("pairs").alias("position", "entry"))
-        .withColumn("pair_name", string_at("entry", "$.name"))
+def _read_pair(entry: Column) -> Column:
+    return F.struct(
+        string_at(entry, "$.name").alias("pair_name"),
+        ((number_at(entry, "$.buyPrice") + number_at(entry, "$.sellPrice")) / 2).alias("middle"),
+        number_at(entry, "$.quoteVolume24h").alias("second_asset_volume"),
+        number_at(entry, "$.mainVolume24h").alias("first_asset_volume"),
     )
 
 
-def _from_pair_lists(answers: DataFrame, listings: DataFrame) -> DataFrame:
-    """These pairs are quoted in the coin, which is their first or their second asset."""
+def _pair_entries(answers: DataFrame) -> DataFrame:
+    numbered = usable(answers).select(*ORIGIN, F.posexplode("pairs").alias("position", "entry"))
+    return numbered.select(*ORIGIN, "position", "entry.*")
+
+
+def _pair_figures(answers: DataFrame, listings: DataFrame) -> DataFrame:
+    """The listed entries with `price` and `volume` in the coin, which is the pair's other asset."""
     token_position = F.col("token_position")
-    middle = (number_at("entry", "$.buyPrice") + number_at("entry", "$.sellPrice")) / 2
-    scaled = middle * F.coalesce("price_multiplier", F.lit(1.0))
+    scaled = F.col("middle") * F.coalesce("price_multiplier", F.lit(1.0))
     price = F.when(token_position == 1, F.try_divide(F.lit(1.0), scaled)).otherwise(scaled)
-    volume = F.when(token_position == 0, number_at("entry", "$.quoteVolume24h")).otherwise(
-        number_at("entry", "$.mainVolume24h")
-    )
-    candidates = (
-        skew_join(_pair_entries(answers), listings, ["pair_name"])
-        .withColumns({"price": price, "volume": volume})
-        .select(*_POLLED_PAIR, "response_id", "position", "address", "symbol", *_FIGURES)
+    volume = F.when(token_position == 0, F.col("second_asset_volume")).otherwise(
+        F.col("first_asset_volume")
     )
-    complete = computed_once(candidates).dropna(subset=_FIGURES)
-    return first_per_key(complete, _POLLED_PAIR, ["response_id", "position"])
+    listed = skew_join(_pair_entries(answers), listings, ["pair_name"])
+    return listed.withColumns({"price": price, "volume": volume})
+
+
+def _from_pair_lists(answers: DataFrame, listings: DataFrame) -> DataFrame:
+    """The first usable entry for each poll and pair."""
+    order = ["response_id", "position"]
+    complete = _pair_figures(answers, listings).dropna(subset=_FIGURES)
+    quotes = complete.select(*_POLLED_PAIR, *order, "address", "symbol", *_FIGURES)
+    return first_per_key(quotes, _POLLED_PAIR, order)
 
 
 def _dollar_tickers(answers: DataFrame) -> DataFrame:

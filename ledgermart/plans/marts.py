@@ -56,7 +56,9 @@ class Marts:
     """The marts of one set of inputs at one time.
 
     Those that several others read are computed once and kept in scratch space; the rest stay lazy
-    plans, so that a reader's filters and columns reach the scan.
+    plans, so that a reader's filters and columns reach the scan. Assigning to a mart changes what
+    the marts built afterwards read. A `checked_` mart is always rebuilt from the inputs, for
+    publishing, and holds the key conflicts beside the rows.
     """
 
     def __init__(self, spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF):
@@ -141,6 +143,7 @@ class Marts:
 
     @mart
     def rebuilt_balances(self) -> DataFrame:
+        """The balances from the inputs, even where `jetton_balances` is supplied."""
         return balances.current_balances(self.latest_states, self.postings)
 
     @mart

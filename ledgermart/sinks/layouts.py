@@ -97,7 +97,7 @@ EXCHANGE_QUOTES = {
 }
 
 UNUSABLE_ANSWERS = {
-    source: Layout(f"{source}_unusable_answers", UNUSABLE_SCHEMA, key=("response_id",))
+    source: Layout(f"{source}_unusable_answers", UNUSABLE_SCHEMA, key=("response_id", "problem"))
     for source in (*EXCHANGES, EXECUTOR)
 }
 

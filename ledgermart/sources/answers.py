@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgermart.functions.payloads import parse_strictly
 from ledgermart.relational.frames import computed_once
 
-_ORIGIN = ["response_id", "source", "fetch_time", "request"]
+ORIGIN = ["response_id", "source", "fetch_time", "request"]
 
 
 def read_fields(
@@ -20,7 +20,7 @@ def read_fields(
     first of the `faults`, which are conditions on the fields, that an answer has.
     """
     parsed = responses.where(F.col("source") == source).select(
-        *_ORIGIN, "state_id", "body", parse_strictly("body").alias("document")
+        *ORIGIN, "state_id", "body", parse_strictly("body").alias("document")
     )
     unreadable = F.when(F.isnull("body"), "no_body").when(F.isnull("document"), "not_json")
     read = computed_once(parsed).withColumns({**fields, "problem": unreadable})
@@ -36,5 +36,5 @@ def usable(answers: DataFrame) -> DataFrame:
 
 
 def unusable(answers: DataFrame) -> DataFrame:
-    """One report row for each answer with a `problem`."""
-    return answers.where(F.col("problem").isNotNull()).select(*_ORIGIN, "problem").distinct()
+    """One report row for each answer and `problem`."""
+    return answers.where(F.col("problem").isNotNull()).select(*ORIGIN, "problem").distinct()

@@ -1,6 +1,7 @@
 """Quotes, charts and rolling market figures, kept current as their input lands."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgermart.constants import EXCHANGES, TOP_MART
 from ledgermart.functions.times import DAY, period_number, period_start, time_steps
 from ledgermart.operators import reports, sketches, tickers, trades, transfers
+from ledgermart.parallel import side_by_side
 from ledgermart.plans.marts import Marts
 from ledgermart.relational.frames import union_all
 from ledgermart.relational.joins import skew_join
@@ -15,7 +17,6 @@ from ledgermart.sinks.layouts import QUOTE_SCHEMA, SWAP_SCHEMA, UNUSABLE_SCHEMA
 from ledgermart.sinks.scratch import materialize
 from ledgermart.sinks.table import Layout
 from ledgermart.sinks.warehouse import Output, Warehouse
-from ledgermart.sources.answers import unusable
 from ledgermart.sources.inputs import Inputs, Source
 from ledgermart.sources.schemas import INPUT_SCHEMAS
 from ledgermart.streaming.runner import (
@@ -34,7 +35,9 @@ WINDOW_STEP = timedelta(minutes=20)
 LIVE_ANSWERS = Layout(
     "live_answers", INPUT_SCHEMAS["http_responses"], key=("response_id",), dated_by="fetch_time"
 )
-LIVE_UNUSABLE_ANSWERS = Layout("live_unusable_answers", UNUSABLE_SCHEMA, key=("response_id",))
+LIVE_UNUSABLE_ANSWERS = Layout(
+    "live_unusable_answers", UNUSABLE_SCHEMA, key=("response_id", "problem")
+)
 LIVE_QUOTES = Layout(
     "live_quotes",
     f"platform string, {QUOTE_SCHEMA}",
@@ -72,17 +75,24 @@ def stream_tickers(
     inputs, warehouse = Inputs.of(spark, source), Warehouse.of(spark, output)
     kept, quotes = warehouse[LIVE_ANSWERS], warehouse[LIVE_QUOTES]
 
-    def handle(arrived: DataFrame, number: int) -> None:
-        append_batch(kept, arrived, number)
-        warehouse[LIVE_UNUSABLE_ANSWERS].insert_new(
-            union_all(unusable(tickers.read_answers(arrived, name)) for name in EXCHANGES)
+    def report(arrived: DataFrame) -> None:
+        problems = (
+            tickers.problems(name, tickers.read_answers(arrived, name), inputs["market_registry"])
+            for name in EXCHANGES
         )
+        warehouse[LIVE_UNUSABLE_ANSWERS].insert_new(union_all(problems))
+
+    def convert(arrived: DataFrame) -> None:
         polls = arrived.select("source", "fetch_time").distinct()
         answers = skew_join(kept.read(kept.days_of(polls)), polls, polls.columns, "left_semi")
         registry, builds = inputs["market_registry"], inputs["earlier_builds"]
         converted = tickers.all_quotes(materialize(answers), registry, builds)
         quotes.merge(converted, cleared=polls.toDF(*LIVE_QUOTES.key))
 
+    def handle(arrived: DataFrame, number: int) -> None:
+        append_batch(kept, arrived, number)
+        side_by_side(spark, [partial(report, arrived), partial(convert, arrived)])
+
     landed = read_stream(inputs, "http_responses", options).where(F.col("source").isin(*EXCHANGES))
     run_stream(landed, handle, warehouse, LIVE_QUOTES.name, options)
     return quotes.read()

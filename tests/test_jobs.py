@@ -158,9 +158,33 @@ def test_a_collector_appends_each_quote_once_and_reports_the_rest(spark, tangled
     unknown = warehouse[layouts.UNKNOWN_PAIRS].read()
     assert_matches_definition(unknown, expected.table("unknown_pair_alerts"))
     listing = {row["response_id"] for row in expected["pair_list_entries"]}
-    reported = tuples(warehouse[layouts.UNUSABLE_ANSWERS["cex_pairs"]].read(), "response_id")
-    assert reported
-    assert reported == sorted(zip({row["response_id"] for row in answers} - listing))
+    report = warehouse[layouts.UNUSABLE_ANSWERS["cex_pairs"]].read()
+    wholly_unusable = tuples(report.where("problem NOT LIKE 'no_figures%'"), "response_id")
+    assert wholly_unusable
+    assert wholly_unusable == sorted(zip({row["response_id"] for row in answers} - listing))
+
+
+def test_pair_lists_are_scaled_inverted_and_rounded_to_even(spark, tmp_path):
+    def entry(name: str, price) -> dict:
+        volumes = {"quoteVolume24h": 2.5, "mainVolume24h": 3.5}
+        return {"name": name, "buyPrice": price, "sellPrice": 3, **volumes}
+
+    entries = [entry("A-TON", "1"), entry("A-TON", 1), entry("TON-B", -3), entry("TON-B", 5)]
+    body = json.dumps({"success": True, "data": [*entries, entry("C-TON", None)]})
+    origin = {"response_id": 1, "source": "cex_pairs", "fetch_time": DEFAULT_AS_OF, "request": "1"}
+    listing = {"kind": "cex_pair", "platform": "cex_pairs", "price_multiplier": 10.0}
+    registry = [
+        {"entry_id": position, "pair_name": name, "token_position": position, **listing}
+        for position, name in enumerate(["A-TON", "TON-B"])
+    ]
+    folder = land(tmp_path, http_responses=[{**origin, "body": body}], market_registry=registry)
+
+    warehouse = Warehouse(spark)
+    quotes = jobs.pairs_ticker_job(spark, folder, warehouse)
+    figures = tuples(quotes, "pair_name", "price", "market_volume_ton_24")
+    assert figures == [("A-TON", 20.0, 2), ("TON-B", 1 / 40, 4)]
+    report = warehouse[layouts.UNUSABLE_ANSWERS["cex_pairs"]].read()
+    assert tuples(report, "problem") == [("no_figures: A-TON",), ("no_figures: TON-B",)]
 
 
 def test_a_cached_picture_is_left_untouched(spark, tmp_path):
@@ -220,15 +244,17 @@ def test_a_delivery_file_that_lacks_a_column_is_rejected(spark, tangled, tmp_pat
     ids=["swaps", "balances"],
 )
 def test_small_steps_arrive_at_the_full_rebuild(spark, tangled, advance, layout, definition):
-    inputs, table = Inputs(spark, tangled), Warehouse(spark)[layout]
+    inputs, warehouse = Inputs(spark, tangled), Warehouse(spark)
+    table = warehouse[layout]
     for days in (-2, 0, 9):
-        advance(inputs, table, DEFAULT_AS_OF + days * DAY)
+        advance(inputs, warehouse, DEFAULT_AS_OF + days * DAY)
     folders = table.folders()
     for days in (0, 9):
-        advance(inputs, table, DEFAULT_AS_OF + days * DAY)
+        advance(inputs, warehouse, DEFAULT_AS_OF + days * DAY)
     assert table.folders() == folders
     assert table.marks() == {"cutoff": (DEFAULT_AS_OF + 9 * DAY).isoformat()}
     assert_matches_definition(table.read(), Definitions(tangled).table(definition))
+    assert warehouse.conflicts(layout).exists() == (definition == "dex_swaps")
 
 
 def test_a_backfill_of_some_dates_rewrites_only_those(spark, resumed_cycle, sample):
