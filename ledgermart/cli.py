@@ -5,12 +5,14 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart import jobs, models, queries, streaming
 from ledgermart.plans.published import with_own_history, with_published_marts
+from ledgermart.rules import Rules
 from ledgermart.session import build_session
 from ledgermart.sinks.warehouse import Warehouse
 from ledgermart.sources.inputs import Inputs
@@ -32,6 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command in a session of its own and return the exit status."""
     parsed = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("ledgermart").setLevel(logging.INFO)
     with build_session(f"ledgermart {parsed.command}") as spark:
         return run(spark, parsed)
 
@@ -50,7 +53,8 @@ def build_parser() -> argparse.ArgumentParser:
 def run(spark: SparkSession, parsed: argparse.Namespace) -> int:
     """Run a parsed command. The status is `EXIT_BLOCKED` if a key check stopped a write."""
     function = COMMANDS[parsed.command]
-    inputs, warehouse = Inputs(spark, parsed.input), Warehouse(spark, parsed.output)
+    rules = Rules(**{rule.name: getattr(parsed, rule.name) for rule in fields(Rules)})
+    inputs, warehouse = Inputs(spark, parsed.input, rules=rules), Warehouse(spark, parsed.output)
     if parsed.marts_from:
         inputs = with_published_marts(inputs, Warehouse(spark, parsed.marts_from))
     if parsed.history_from:
@@ -84,19 +88,23 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable[..., DataFr
         add("--max-delay", help="bound the state, ignoring rows later than, say, '5 days'")
     for name, parameter in parameters.items():
         if name not in _SHARED_PARAMETERS:
-            _add_parameter(parser, parameter)
-    add("--marts-from", metavar="FOLDER", help="read the marts published there, not rebuild them")
+            _add_parameter(add, parameter)
+    add("--marts-from", metavar="FOLDER", help="reuse the marts that are published there")
     add("--history-from", metavar="FOLDER", help="add the builds and answers stored there")
-    add("--save", metavar="PATH", help="write the result to this new path, not print its start")
+    add("--save", metavar="PATH", help="write the whole result to this new path")
     add("--format", default="parquet", help="the format for --save; default: parquet")
+    rules = parser.add_argument_group("thresholds of the marts, as described in ledgermart.rules")
+    for rule in inspect.signature(Rules).parameters.values():
+        _add_parameter(rules.add_argument, rule)
 
 
-def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+def _add_parameter(add: Callable[..., argparse.Action], parameter: inspect.Parameter) -> None:
     kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
     required = parameter.default is parameter.empty
-    parser.add_argument(
+    add(
         f"--{parameter.name.replace('_', '-')}",
         type=_PARSERS.get(kind, kind),
+        metavar=kind.__name__.upper(),
         required=required,
         default=None if required else parameter.default,
         help=None if required else f"default: {parameter.default}",

@@ -29,9 +29,9 @@ def market_backfill_hourly(
     marts, dates = Marts(spark, source), DateRange(first_date, last_date)
     marts.inputs.check(*SWAP_INPUTS)
     trades = marts.direct_trades.where(dates.holds(F.col("swap_time"), lookback=DAY))
-    history = prices.hourly_last_trade_prices(trades, as_of).where(dates.holds(F.col("as_of")))
+    history = prices.hourly_last_trade_prices(trades, as_of, marts.rules.recent_trades)
     table = Warehouse.of(spark, output)[MARKET_HISTORY]
-    table.replace(history, dates)
+    table.replace(history.where(dates.holds(F.col("as_of"))), dates)
     return table.read(dates)
 
 

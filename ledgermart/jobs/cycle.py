@@ -144,11 +144,13 @@ class _Cycle:
         journal = VersionLog(folder)
         record = journal.current()
         if record.content:
+            log.info("%s was finished by an earlier run", task.name)
             return record.content["row_count"]
         stored = with_stored_marts(self.inputs, self.warehouse, task.reads)
         marts = Marts(stored.spark, stored.supplying(**self.unpublished), self.as_of)
         rows = task.run(marts, self.warehouse)
         row_count = rows.count()
+        log.info("%s built %d rows", task.name, row_count)
         if task.writes.name in self.warehouse.blocked:
             self.unpublished[task.writes.name] = rows
         else:

@@ -10,12 +10,9 @@ from ledgermart.functions.times import instant
 from ledgermart.relational.joins import skew_join
 from ledgermart.relational.keys import last_parsed
 from ledgermart.relational.running import with_descending_rank
+from ledgermart.rules import Rules
 from ledgermart.sinks.scratch import materialize
 
-# A token is listed if its volume, in TON, is above the first or its rank number above the second.
-LISTED_ABOVE_VOLUME = 10
-LISTED_ABOVE_RANK = 100
-
 
 def volume_ranks(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """The tokens traded on chain, ranked by their volume there and on the exchanges together."""
@@ -61,8 +58,8 @@ def top_tokens(
     holders: DataFrame,
     active_owners: DataFrame,
     as_of: datetime,
-    above_volume: int = LISTED_ABOVE_VOLUME,
-    above_rank: int = LISTED_ABOVE_RANK,
+    above_volume: int = Rules.listed_above_volume,
+    above_rank: int = Rules.listed_above_rank,
 ) -> DataFrame:
     """One build of the token list. A token that lacks one of its figures is left out."""
     details = last_parsed(masters, "symbol", "decimals").withColumnRenamed("address", "token")

@@ -21,18 +21,13 @@ from ledgermart.relational.frames import union_all
 from ledgermart.relational.joins import skew_join
 from ledgermart.relational.keys import last_parsed
 from ledgermart.relational.running import as_of_join
-
-# The price comes from this many last buys and as many last sells.
-RECENT_TRADES = 3
-
-# A price values other tokens' trades if its token's direct volume, in TON, is above this.
-SIGNIFICANT_VOLUME = 100
+from ledgermart.rules import Rules
 
 
 def last_trade_prices(
     trades: DataFrame,
-    recent_trades: int = RECENT_TRADES,
-    significant_volume: int = SIGNIFICANT_VOLUME,
+    recent_trades: int = Rules.recent_trades,
+    significant_volume: int = Rules.significant_volume,
 ) -> DataFrame:
     """Each token's price over its last buys and sells, in nano per raw unit, and its volume."""
     ticks = _ticks(trades)
@@ -41,7 +36,7 @@ def last_trade_prices(
 
 
 def hourly_last_trade_prices(
-    trades: DataFrame, until: datetime, recent_trades: int = RECENT_TRADES
+    trades: DataFrame, until: datetime, recent_trades: int = Rules.recent_trades
 ) -> DataFrame:
     """`last_trade_prices` over the day up to every full hour (`as_of`), as far as `until`.
 

@@ -13,11 +13,9 @@ from ledgermart.functions.amounts import AMOUNT, as_column
 from ledgermart.operators.routing import TRACE, adjacent_pairs
 from ledgermart.relational.frames import one_row_each, union_all
 from ledgermart.relational.keys import KeyChecked, check_key
+from ledgermart.rules import Rules
 from ledgermart.sources.registry import swap_pools
 
-# The part of a buyer's payment, in nano, that pays for processing and is not swapped.
-PURCHASE_FEE = 140_000_000
-
 # Messages between a seller's transfer request and the payout: to the pool's wallet, to the pool.
 MESSAGES_BEFORE_PAYOUT = 2
 
@@ -27,7 +25,7 @@ def all_swaps(
     messages: DataFrame,
     transactions: DataFrame,
     registry: DataFrame,
-    purchase_fee: int = PURCHASE_FEE,
+    purchase_fee: int = Rules.purchase_fee,
 ) -> KeyChecked:
     """The swaps of all `pool_legs`, one per message, and the messages that gave differing ones."""
     swaps = [
@@ -91,7 +89,7 @@ def direct_buys(
     messages: DataFrame,
     transactions: DataFrame,
     registry: DataFrame,
-    purchase_fee: int = PURCHASE_FEE,
+    purchase_fee: int = Rules.purchase_fee,
 ) -> DataFrame:
     """Purchases with the coin, once per payment that set off the pool's transfer to the buyer."""
     payable = swap_pools(registry).select(

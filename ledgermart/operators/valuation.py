@@ -6,31 +6,25 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.constants import COIN, NANO
+from ledgermart.constants import COIN
 from ledgermart.functions.amounts import ratio, whole_ton
 from ledgermart.functions.times import instant
 from ledgermart.relational.frames import one_row_each, union_all
 from ledgermart.relational.joins import skew_join
 from ledgermart.relational.keys import last_parsed
+from ledgermart.rules import Rules
 from ledgermart.sinks.scratch import materialize, materialize_measuring
 from ledgermart.sources.registry import coin_tokens, with_coin_flags
 
-# A pair is liquid if more than this many traces swapped it within the period.
-LIQUID_SWAPS = 100
-LIQUIDITY_PERIOD = timedelta(days=30)
-
-# Pools set a price only if their priced side is worth more than this, in nano.
-MIN_PRICING_WORTH = 100 * NANO
-
 
 def pair_swap_counts(
-    swaps: DataFrame, as_of: datetime, period: timedelta = LIQUIDITY_PERIOD
+    swaps: DataFrame, as_of: datetime, days: int = Rules.liquidity_days
 ) -> DataFrame:
     """The traces that swapped each pair of tokens, counted once and reported in both orders."""
     tokens = ["swap_src_token", "swap_dst_token"]
     other = F.when(F.col("jetton_a") == F.col("low"), F.col("high")).otherwise(F.col("low"))
     return (
-        swaps.where(F.col("swap_time") > instant(as_of - period))
+        swaps.where(F.col("swap_time") > instant(as_of - timedelta(days=days)))
         .groupBy(F.least(*tokens).alias("low"), F.greatest(*tokens).alias("high"))
         .agg(F.count_distinct("originated_msg_id").alias("swaps_cnt"))
         .withColumn("jetton_a", F.explode(F.array_distinct(F.array("low", "high"))))
@@ -42,8 +36,8 @@ def reserve_prices(
     reserves: DataFrame,
     swap_counts: DataFrame,
     registry: DataFrame,
-    liquid_swaps: int = LIQUID_SWAPS,
-    min_worth: int = MIN_PRICING_WORTH,
+    liquid_swaps: int = Rules.liquid_swaps,
+    min_worth: int = Rules.min_pricing_worth,
 ) -> DataFrame:
     """Price the first token of liquid pools: against the coin, or else through one such price."""
     busy_pairs = swap_counts.where(F.col("swaps_cnt") > liquid_swaps)
@@ -108,7 +102,7 @@ def with_symbols(pools: DataFrame, masters: DataFrame) -> DataFrame:
 
 
 def propagate_prices(
-    reserves: DataFrame, registry: DataFrame, min_worth: int = MIN_PRICING_WORTH
+    reserves: DataFrame, registry: DataFrame, min_worth: int = Rules.min_pricing_worth
 ) -> DataFrame:
     """Spread prices outwards from the coin through any number of pools, nearest tokens first."""
 

@@ -63,6 +63,7 @@ class Marts:
 
     def __init__(self, spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF):
         self.inputs = Inputs.of(spark, source)
+        self.rules = self.inputs.rules
         self.as_of = as_utc(as_of)
         self.build_locks: dict[str, Lock] = {}
 
@@ -97,48 +98,63 @@ class Marts:
 
     @mart
     def transfers(self) -> DataFrame:
+        """Successful transfers with their token."""
         return transfers.token_transfers(self.operations, self.wallets)
 
     @mart
     def pool_legs(self) -> DataFrame:
+        """The transfers into and out of registered pools."""
         return materialize(swaps.pool_legs(self.transfers, self.registry))
 
     @mart
     def checked_swaps(self) -> KeyChecked:
-        return swaps.all_swaps(self.pool_legs, *self.chain, self.registry)
+        return swaps.all_swaps(self.pool_legs, *self.chain, self.registry, self.rules.purchase_fee)
 
     @mart
     def dex_swaps(self) -> DataFrame:
+        """All swaps, one per message."""
         return self.checked_swaps.rows
 
     @mart
     def direct_trades(self) -> DataFrame:
+        """The swaps against the coin, as buys and sells."""
         return trades.direct_trades(trades.trade_sides(self.dex_swaps, self.registry))
 
     @mart
     def last_day_sides(self) -> DataFrame:
+        """Both sides of each of the last day's swaps."""
         return trades.trade_sides(trades.last_day(self.dex_swaps, self.as_of), self.registry)
 
     @mart
     def last_prices(self) -> DataFrame:
-        return materialize(prices.last_trade_prices(trades.direct_trades(self.last_day_sides)))
+        """Each token's price from its last trades."""
+        priced = prices.last_trade_prices(
+            trades.direct_trades(self.last_day_sides),
+            self.rules.recent_trades,
+            self.rules.significant_volume,
+        )
+        return materialize(priced)
 
     @mart
     def last_day_trades(self) -> DataFrame:
+        """The last day's trades that can be valued in the coin."""
         return trades.valued_trades(self.last_day_sides, self.last_prices)
 
     # Balances
 
     @mart
     def wallet_states(self) -> DataFrame:
+        """Every known state of every wallet."""
         return balances.wallet_states(self.wallets, self.inputs["account_state"])
 
     @mart
     def latest_states(self) -> DataFrame:
+        """Each wallet's newest state."""
         return materialize(balances.latest_states(self.wallet_states))
 
     @mart
     def postings(self) -> DataFrame:
+        """The successful operations as signed changes."""
         return balances.postings(self.operations, self.wallets)
 
     @mart
@@ -152,31 +168,37 @@ class Marts:
 
     @mart
     def jetton_balances(self) -> DataFrame:
+        """Each wallet's current balance."""
         return self.rebuilt_balances
 
     # Exchanges and the market
 
     @mart
     def exchange_quotes(self) -> DataFrame:
+        """All quotes of all exchanges."""
         responses, builds = self.inputs["http_responses"], self.inputs["earlier_builds"]
         return materialize(tickers.all_quotes(responses, self.registry, builds))
 
     @mart
     def latest_quotes(self) -> DataFrame:
+        """The quotes of each exchange's newest poll."""
         return tickers.latest_quotes(self.exchange_quotes)
 
     @mart
     def volume_ranks(self) -> DataFrame:
+        """The traded tokens ranked by 24-hour volume."""
         self.prepare("last_day_trades", "latest_quotes")
         return market.volume_ranks(self.last_day_trades, self.latest_quotes)
 
     @mart
     def platform_volumes(self) -> DataFrame:
+        """One build of 24-hour volumes by platform."""
         self.prepare("last_day_trades", "latest_quotes")
         return market.platform_volumes(self.last_day_trades, self.latest_quotes, self.as_of)
 
     @mart
     def top_jettons(self) -> DataFrame:
+        """One build of the token list."""
         self.prepare("volume_ranks", "jetton_balances")
         priced_tokens = self.last_prices.withColumnRenamed("token", "address")
         return market.top_tokens(
@@ -187,34 +209,42 @@ class Marts:
             holders.holder_counts(self.jetton_balances),
             transfers.active_owner_counts(self.operations, self.wallets, self.as_of),
             self.as_of,
+            self.rules.listed_above_volume,
+            self.rules.listed_above_rank,
         )
 
     # Pools
 
     @mart
     def state_requests(self) -> DataFrame:
+        """The pool states that the executor must run."""
         states, masters = self.inputs["account_state"], self.inputs["jetton_master"]
         return readings.state_requests(states, masters, self.registry)
 
     @mart
     def pool_readings(self) -> DataFrame:
+        """All reserves decoded from the executor's answers."""
         answers = readings.read_executor_answers(self.inputs["http_responses"])
         return readings.pool_readings(answers, self.inputs["account_state"])
 
     @mart
     def received_tokens(self) -> DataFrame:
+        """How often each token was sent to each listed pool."""
         return reserves.received_tokens(self.operations, self.wallets, self.registry)
 
     @mart
     def pool_pairs(self) -> DataFrame:
+        """The two assets of each listed pool."""
         return materialize(reserves.token_pairs(self.received_tokens, self.registry))
 
     @mart
     def pool_coins(self) -> DataFrame:
+        """The coins in each coin pool."""
         return reserves.coin_balances(self.pool_pairs, self.inputs["account_state"], *self.chain)
 
     @mart
     def read_reserves(self) -> DataFrame:
+        """The newest reserves of the pools that the executor reads."""
         return reserves.read_reserves(self.pool_readings, self.wallets)
 
     @mart
@@ -225,21 +255,30 @@ class Marts:
 
     @mart
     def dex_pool_balances(self) -> DataFrame:
+        """The current reserves of all pools."""
         return self.checked_reserves.rows
 
     @mart
     def pair_swap_counts(self) -> DataFrame:
-        return valuation.pair_swap_counts(self.dex_swaps, self.as_of)
+        """The traces that recently swapped each pair of tokens."""
+        return valuation.pair_swap_counts(self.dex_swaps, self.as_of, self.rules.liquidity_days)
 
     @mart
     def pool_prices(self) -> DataFrame:
+        """Token prices from the reserves of liquid pools."""
         self.prepare("dex_pool_balances", "pair_swap_counts")
-        return materialize(
-            valuation.reserve_prices(self.dex_pool_balances, self.pair_swap_counts, self.registry)
+        priced = valuation.reserve_prices(
+            self.dex_pool_balances,
+            self.pair_swap_counts,
+            self.registry,
+            self.rules.liquid_swaps,
+            self.rules.min_pricing_worth,
         )
+        return materialize(priced)
 
     @mart
     def pool_values(self) -> DataFrame:
+        """One build of the value locked in each pool."""
         return valuation.pool_values(
             self.dex_pool_balances, self.pool_prices, self.registry, self.as_of
         )
@@ -253,16 +292,19 @@ class Marts:
 
     @mart
     def nft_owners(self) -> DataFrame:
+        """Each item's owner and asking price."""
         return self.checked_nft_owners.rows
 
     @mart
     def nft_deals(self) -> DataFrame:
+        """All completed sales of items."""
         return materialize(nft.deals(self.inputs["nft_contracts"], self.inputs["nft_transfers"]))
 
     # Monitoring
 
     @mart
     def freshness(self) -> DataFrame:
+        """The age of every feed and the length of every queue."""
         self.prepare("exchange_quotes", "dex_swaps")
         messages, transactions = self.chain
         return monitoring.freshness(

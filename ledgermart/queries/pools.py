@@ -55,7 +55,8 @@ def pool_token_prices(
 def token_price_propagation(spark: SparkSession, source: Source) -> DataFrame:
     """Token prices from reserves, through as many pools as it takes to reach the coin."""
     marts = Marts(spark, source)
-    return valuation.propagate_prices(marts.dex_pool_balances, marts.registry)
+    min_worth = marts.rules.min_pricing_worth
+    return valuation.propagate_prices(marts.dex_pool_balances, marts.registry, min_worth)
 
 
 def pool_tvl_by_symbol(

@@ -53,4 +53,5 @@ def direct_sell_swaps(spark: SparkSession, source: Source) -> DataFrame:
 def direct_buy_swaps(spark: SparkSession, source: Source) -> DataFrame:
     """Purchases of a token with the coin, found by going back to the buyer's payment."""
     marts = Marts(spark, source)
-    return swaps.direct_buys(marts.pool_legs, *marts.chain, marts.registry).distinct()
+    fee = marts.rules.purchase_fee
+    return swaps.direct_buys(marts.pool_legs, *marts.chain, marts.registry, fee).distinct()

@@ -4,6 +4,7 @@ Every pass stores its result, so plans stay short and a lost executor costs part
 step gathers a node's neighbours: they are only ever folded by aggregates that combine map-side.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import count
 
@@ -115,7 +116,7 @@ def page_rank(edges: DataFrame, passes: int, damping: float) -> DataFrame:
 
     The edges are partitioned once, a hub's into several shards, and only scores move per pass.
     """
-    edges = materialize(edges)
+    edges, edge_count = materialize_measuring(edges, F.count("*"))
     ends = edges.select(
         one_row_each({"node": "src", "sent": "weight"}, {"node": "dst", "sent": F.lit(None)})
     )
@@ -127,7 +128,7 @@ def page_rank(edges: DataFrame, passes: int, damping: float) -> DataFrame:
     if not size:
         return nodes.select("node", F.lit(0.0).alias("score"))
 
-    links = _sharded_links(edges, nodes).persist()
+    links = _sharded_links(edges, nodes, edge_count).persist()
     # A score is the node's own inflow plus a base that all nodes share and that makes the sum 1.
     idle = nodes.select("id", "shards", F.lit(0.0).alias("inflow"))
     inflows, base = idle, 1 / size
@@ -152,8 +153,11 @@ def page_rank(edges: DataFrame, passes: int, damping: float) -> DataFrame:
     return nodes.join(inflows, "id").select("node", (F.col("inflow") + base).alias("score"))
 
 
-def _sharded_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def _sharded_links(edges: DataFrame, nodes: DataFrame, edge_count: int) -> DataFrame:
     """id, shard, receiver, share: the edges between numbered nodes, laid out for a merge join."""
+    # Adaptive execution does not merge the partitions of a cached plan, so they are sized here.
+    configured = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(configured, math.ceil(edge_count / EDGES_PER_SHARD))
     return (
         edges.join(nodes.withColumnRenamed("node", "src"), "src")
         .join(nodes.select(F.col("node").alias("dst"), F.col("id").alias("receiver")), "dst")
@@ -163,7 +167,7 @@ def _sharded_links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
             "receiver",
             (F.col("weight") / F.col("sent")).alias("share"),
         )
-        .repartition("id", "shard")
+        .repartition(partitions, "id", "shard")
         .sortWithinPartitions("id", "shard")
     )
 

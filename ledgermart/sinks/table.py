@@ -5,6 +5,7 @@ write that stops midway is never listed. Nothing is overwritten or deleted, so a
 version that it started with.
 """
 
+import logging
 from collections import Counter
 from collections.abc import Container
 from dataclasses import asdict, dataclass
@@ -21,6 +22,8 @@ from ledgermart.relational.frames import empty_frame, union_all
 from ledgermart.relational.joins import null_safe_join
 from ledgermart.sinks.files import Location, Version, VersionLog
 
+log = logging.getLogger(__name__)
+
 # A day that has gathered more folders than this is rewritten as one.
 MAX_FOLDERS_PER_DAY = 48
 
@@ -64,20 +67,20 @@ class Table:
         self.layout = layout
         self._spark = parent.spark
         self._location = parent / layout.name
-        self._log = VersionLog(self._location)
+        self._versions = VersionLog(self._location)
         self._schema = StructType.fromDDL(layout.schema)
 
     def exists(self) -> bool:
         """Whether any version was committed."""
-        return self._log.current().number > 0
+        return self._versions.current().number > 0
 
     def marks(self) -> dict[str, Any]:
         """The newest value of every mark."""
-        return self._log.current().content.get("marks", {})
+        return self._versions.current().content.get("marks", {})
 
     def folders(self, days: Days = None) -> list[str]:
         """The Parquet folders of the current version. Others under `data` are free to expire."""
-        return self._paths(_parts(self._log.current(), days))
+        return self._paths(_parts(self._versions.current(), days))
 
     def days_of(self, rows: DataFrame) -> set[date] | None:
         """The days that some rows fall on, or None if the table is not dated."""
@@ -87,7 +90,7 @@ class Table:
 
     def read(self, days: Days = None) -> DataFrame:
         """The current rows, of all days or only some. A missing table reads as empty."""
-        return self._read(_parts(self._log.current(), days))
+        return self._read(_parts(self._versions.current(), days))
 
     def create(self) -> None:
         """Commit an empty version unless the table exists."""
@@ -96,11 +99,11 @@ class Table:
 
     def clear(self) -> None:
         """Commit a version without rows."""
-        self._commit(self._log.current(), [], {})
+        self._commit(self._versions.current(), [], {})
 
     def replace(self, rows: DataFrame, days: Days = None, **marks: Any) -> None:
         """Replace the whole table, or only the given days, on which all `rows` must then fall."""
-        version = self._log.current()
+        version = self._versions.current()
         kept = [part for part in _parts(version) if not part.is_within(days)]
         written = self._write(rows, version)
         if not all(part.is_within(days) for part in written):
@@ -109,12 +112,12 @@ class Table:
 
     def append(self, rows: DataFrame, **marks: Any) -> None:
         """Add rows."""
-        version = self._log.current()
+        version = self._versions.current()
         self._commit(version, _parts(version) + self._write(rows, version), marks)
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet. Only the days they fall on are searched."""
-        version, key = self._log.current(), self.layout.key
+        version, key = self._versions.current(), self.layout.key
         if _parts(version):
             stored = self._read(_parts(version, self.days_of(rows)))
             rows = null_safe_join(rows, stored.select(*key), key, "left_anti")
@@ -122,7 +125,7 @@ class Table:
 
     def add_build(self, rows: DataFrame, build_time: datetime) -> None:
         """Append a build to a history, unless one with that time is stored already."""
-        version = self._log.current()
+        version = self._versions.current()
         stored = self._read(_parts(version, [as_utc(build_time).date()]))
         if stored.where(F.col(self.layout.dated_by) == instant(build_time)).isEmpty():
             self._commit(version, _parts(version) + self._write(rows, version), {})
@@ -135,7 +138,7 @@ class Table:
         changes = [rows.withColumn("_cleared", F.lit(False))]
         if cleared is not None:
             changes.append(cleared.select(*self.layout.key, F.lit(True).alias("_cleared")))
-        version = self._log.current()
+        version = self._versions.current()
         written = self._write(union_all(changes), version, supersedes=True)
         self._commit(version, _parts(version) + written, marks)
 
@@ -194,7 +197,8 @@ class Table:
             "marks": {**after.content.get("marks", {}), **marks},
         }
         if content != after.content:
-            self._log.commit(after, content)
+            version = self._versions.commit(after, content)
+            log.info("%s is at version %d", self.layout.name, version.number)
 
 
 def _parts(version: Version, days: Days = None) -> list[_Part]:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgermart.parallel import side_by_side
+from ledgermart.rules import Rules
 from ledgermart.sinks.files import Location
 from ledgermart.sources.schemas import INPUT_SCHEMAS, SchemaMismatch, schema_problems
 
@@ -21,11 +22,13 @@ class Inputs:
 
     A DataFrame in `supplied` takes the place of the table of that name, so a table can come from
     any source that Spark reads. A mart that is already built can be supplied in the same way.
+    `rules` apply to all marts that are built from these inputs.
     """
 
     spark: SparkSession
     folder: str | None = None
     supplied: Mapping[str, DataFrame] = field(default_factory=dict)
+    rules: Rules = field(default_factory=Rules)
 
     @classmethod
     def of(cls, spark: SparkSession, source: "Source") -> "Inputs":

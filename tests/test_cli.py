@@ -5,7 +5,8 @@ from datetime import UTC, datetime
 import pytest
 
 from ledgermart import cli
-from tests.support import sample_folder, tuples
+from ledgermart.rules import Rules
+from tests.support import Definitions, sample_folder, tuples
 
 
 def run(spark, *arguments) -> int:
@@ -20,6 +21,14 @@ def test_parameters_become_options_and_the_result_can_be_saved(spark, tangled, t
     assert tuples(hours) == [(datetime(2024, 1, 30, tzinfo=UTC).timestamp(),)]
 
 
+def test_a_threshold_reaches_the_marts(spark, tangled, tmp_path):
+    options = ["--purchase-fee", 0, "--save", tmp_path / "buys"]
+    assert run(spark, "direct_buy_swaps", "--input", tangled, *options) == 0
+    paid = tuples(spark.read.parquet(str(tmp_path / "buys")), "swap_src_amount")
+    usual = Definitions(tangled)["direct_buy_swaps"]
+    assert paid == sorted((swap["swap_src_amount"] + Rules.purchase_fee,) for swap in usual)
+
+
 def test_a_blocked_table_shows_in_the_exit_status(spark, tangled, tmp_path):
     for folder, status in {tangled: cli.EXIT_BLOCKED, sample_folder("sf0.001"): 0}.items():
         assert run(spark, "nft_marts_job", "--input", folder, "--output", tmp_path) == status
