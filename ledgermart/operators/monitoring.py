@@ -13,6 +13,7 @@ from ledgermart.operators.reports import addressed_rows
 from ledgermart.relational.frames import one_row_each, union_all
 from ledgermart.relational.joins import skew_join
 from ledgermart.relational.running import with_previous_time
+from ledgermart.sinks.scratch import materialize
 
 # The greatest age, in seconds, that the newest row of each feed may have.
 EXCHANGE_MAX_AGE = 400
@@ -111,11 +112,11 @@ def latest_pool_alerts(
     """The `pool_alerts` of the newest build. In a very first build every pool is new."""
     history = addressed_rows(builds, TVL_MART)
     newest_two = history.select("build_time").distinct().orderBy(F.desc("build_time")).limit(2)
-    step = newest_two.agg(
-        F.max("build_time").alias("build_time"),
-        F.when(F.count("*") == 2, F.min("build_time")).alias("previous_time"),
-    )
-    return pool_alerts(history, step, min_percent, min_pool).drop("build_time")
+    previous_time = F.when(F.count("*") == 2, F.min("build_time")).alias("previous_time")
+    step = materialize(newest_two.agg(F.max("build_time").alias("build_time"), previous_time))
+    since = step.select(F.least("build_time", "previous_time")).scalar()
+    compared = history.where(F.col("build_time") >= since)
+    return pool_alerts(compared, step, min_percent, min_pool).drop("build_time")
 
 
 def pool_alerts(

@@ -40,7 +40,7 @@ def current_owners(
     moment = ["address", "created_lt"]
     moves = transfers.withColumnRenamed("nft_item", "address")
     last_success = moves.where("successful").groupBy("address").agg(F.max("created_lt"))
-    last_moves = moves.select(*moment, "new_owner").join(last_success.toDF(*moment), moment)
+    last_moves = skew_join(moves.select(*moment, "new_owner"), last_success.toDF(*moment), moment)
     moved_to = F.when(F.col("created_lt") > F.col("last_tx_lt"), F.col("new_owner"))
     held = (
         items(contracts)

@@ -12,6 +12,7 @@ from ledgermart.constants import COIN
 from ledgermart.functions.amounts import AMOUNT, as_column
 from ledgermart.operators.routing import TRACE, adjacent_pairs
 from ledgermart.relational.frames import one_row_each, union_all
+from ledgermart.relational.joins import skew_join
 from ledgermart.relational.keys import KeyChecked, check_key
 from ledgermart.rules import Rules
 from ledgermart.sources.registry import swap_pools
@@ -76,9 +77,9 @@ def direct_sells(legs: DataFrame, messages: DataFrame, transactions: DataFrame)
     sales = legs.where(F.col("role") == "token2ton")
     paths = enter_transaction(sales.join(messages.select("msg_id", "in_tx_id"), "msg_id"))
     for _ in range(MESSAGES_BEFORE_PAYOUT):
-        paths = enter_transaction(paths.join(relays, "tx_id"))
+        paths = enter_transaction(skew_join(paths, relays, ["tx_id"]))
     return (
-        paths.join(payouts, "tx_id")
+        skew_join(paths, payouts, ["tx_id"])
         .where(F.col("destination") == F.col("trader"))
         .select(*_swap(gave=("token", "amount"), got=(F.lit(COIN), "value")))
     )

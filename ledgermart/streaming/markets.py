@@ -90,7 +90,7 @@ def stream_tickers(
         quotes.merge(converted, cleared=polls.toDF(*LIVE_QUOTES.key))
 
     def handle(arrived: DataFrame, number: int) -> None:
-        append_batch(kept, arrived, number)
+        append_batch(kept, arrived.distinct(), number)
         side_by_side(spark, [partial(report, arrived), partial(convert, arrived)])
 
     landed = read_stream(inputs, "http_responses", options).where(F.col("source").isin(*EXCHANGES))

@@ -1,5 +1,6 @@
 """Streams end at the batch result, whatever the order, the batches and the stops in between."""
 
+import time
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import timedelta
@@ -22,6 +23,7 @@ from tests.support import (
     Definitions,
     arrow_table,
     assert_matches_definition,
+    frame,
     input_rows,
     land,
     records,
@@ -102,6 +104,27 @@ def test_a_stream_ends_at_the_batch_result(results, tangled, name):
         getattr(tolerances, name)(records(result), expected)
 
 
+def test_a_stream_with_an_interval_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
+    session = spark.newSession()
+    folder, options = land(tmp_path), StreamOptions(interval="200 milliseconds")
+    with ThreadPoolExecutor(max_workers=1) as thread:
+        running = thread.submit(streaming.stream_freshness, session, folder, options=options)
+        while not (session.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = session.streams.active
+        try:
+            for utime in (50, 20):
+                rows = frame(session, "tx_id bigint, utime bigint", [(utime, utime)])
+                rows.write.mode("append").parquet(f"{folder}/chain_transactions.parquet")
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    status = running.result().where("rows_seen > 0")
+    assert tuples(status, "feed", "rows_seen", "lag_seconds") == [
+        ("chain_transactions", 2, DEFAULT_AS_OF.timestamp() - 50)
+    ]
+
+
 def test_a_maximum_delay_drops_repeats_and_only_what_is_later_than_it(spark, tmp_path):
     def move(msg_id: int, day: int) -> dict:
         moment = {"created_lt": day, "utime": day * 86400, "parsed_at": DEFAULT_AS_OF}
