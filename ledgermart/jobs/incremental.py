@@ -1,11 +1,12 @@
 """Bringing stored tables up to date from what has arrived since, without a full rebuild.
 
-Each table is committed together with its cutoff: the arrival time before which it includes all
-input. A run that stops midway therefore changes neither, and a repeated run finds nothing to do.
+Each table is committed together with a cutoff per feed: the arrival time before which it includes
+all that feed's rows. A run that stops midway therefore changes neither, and a repeated run finds
+nothing to do. A feed must land its rows in the order of their arrival times.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -86,7 +87,7 @@ def dex_swaps_incremental(
     if not table.exists():
         advance_swaps(inputs, warehouse, as_of - DAY)
     before = table.read()
-    advance_swaps(inputs, warehouse, _just_after(inputs["jetton_operations"].select("parsed_at")))
+    advance_swaps(inputs, warehouse, _just_after(inputs["jetton_operations"], F.col("parsed_at")))
     changes = _changes(before, table.read(), "msg_id")
     return changes.withColumn("row", F.coalesce("new", "old")).select(
         "msg_id", "row.*", "change_type"
@@ -104,12 +105,12 @@ def jetton_balances_incremental(
     table = warehouse[MERGED_BALANCES]
     inputs.check(*BALANCE_INPUTS)
     if not table.exists():
-        advance_balances(inputs, warehouse, as_of - DAY)
+        advance_balances(inputs, warehouse, as_of - DAY, as_of - DAY)
     figures = ["wallet_address", "balance", "balance_newest"]
     before = table.read().select(*figures)
-    parsed = inputs["jetton_operations"].select("parsed_at")
-    read = inputs["account_state"].select(_read_at())
-    advance_balances(inputs, warehouse, _just_after(parsed.union(read)))
+    all_parsed = _just_after(inputs["jetton_operations"], F.col("parsed_at"))
+    all_read = _just_after(inputs["account_state"], _read_at())
+    advance_balances(inputs, warehouse, all_parsed, all_read)
     return _changes(before, table.read().select(*figures), "wallet_address").select(
         "wallet_address",
         "new.*",
@@ -119,16 +120,16 @@ def jetton_balances_incremental(
     )
 
 
-def advance_swaps(inputs: Inputs, warehouse: Warehouse, cutoff: datetime) -> None:
-    """Make `MERGED_SWAPS` hold the swaps of all operations parsed before `cutoff`.
+def advance_swaps(inputs: Inputs, warehouse: Warehouse, parsed_before: datetime) -> None:
+    """Make `MERGED_SWAPS` hold the swaps of all operations parsed before a time.
 
     A late leg can complete, change or undo any swap of its trace but of no other, so just the
     traces with new operations are detected again. An operation without a trace stands alone.
     Messages with conflicting swaps are left out and added to the table's conflict report.
     """
     table = warehouse[MERGED_SWAPS]
-    known = inputs["jetton_operations"].where(F.col("parsed_at") < instant(cutoff))
-    stored_cutoff, mark = _cutoff_of(table), as_utc(cutoff).isoformat()
+    parsed = _Progress.of(table, "parsed_before", F.col("parsed_at"), parsed_before)
+    known = parsed.included(inputs["jetton_operations"])
 
     def swaps_of(operations: DataFrame) -> DataFrame:
         checked = Marts(inputs.spark, inputs.supplying(jetton_operations=operations)).checked_swaps
@@ -136,27 +137,29 @@ def advance_swaps(inputs: Inputs, warehouse: Warehouse, cutoff: datetime) -> Non
             warehouse.conflicts(MERGED_SWAPS).merge(checked.conflicts)
         return checked.rows
 
-    if stored_cutoff is None:
-        table.replace(swaps_of(known), cutoff=mark)
-    elif stored_cutoff < as_utc(cutoff):
+    if not table.exists():
+        table.replace(swaps_of(known), **parsed.mark)
+    elif parsed.advances:
         trace = F.coalesce("originated_msg_id", "msg_id")
-        arrived = known.where(F.col("parsed_at") >= instant(stored_cutoff))
-        touched = materialize(arrived.select(trace.alias("touched")).distinct())
+        touched = materialize(parsed.arrivals(known).select(trace.alias("touched")).distinct())
         redone = known.join(touched, trace == F.col("touched"), "left_semi")
         outdated = table.read().join(touched, trace == F.col("touched"), "left_semi")
-        table.merge(swaps_of(redone), cleared=outdated, cutoff=mark)
+        table.merge(swaps_of(redone), cleared=outdated, **parsed.mark)
 
 
-def advance_balances(inputs: Inputs, warehouse: Warehouse, cutoff: datetime) -> None:
-    """Make `MERGED_BALANCES` include all operations parsed and states read before `cutoff`.
+def advance_balances(
+    inputs: Inputs, warehouse: Warehouse, parsed_before: datetime, read_before: datetime
+) -> None:
+    """Make `MERGED_BALANCES` include all operations parsed and states read before two times.
 
     The affected wallets are worked out afresh and not adjusted by a difference, because a new state
     can absorb operations that were already applied.
     """
     table, wallets = warehouse[MERGED_BALANCES], inputs["jetton_wallets"]
-    operations = inputs["jetton_operations"].where(F.col("parsed_at") < instant(cutoff))
-    states = inputs["account_state"].where(_read_at() < instant(cutoff))
-    stored_cutoff, mark = _cutoff_of(table), as_utc(cutoff).isoformat()
+    parsed = _Progress.of(table, "parsed_before", F.col("parsed_at"), parsed_before)
+    read = _Progress.of(table, "read_before", _read_at(), read_before)
+    operations = parsed.included(inputs["jetton_operations"])
+    states = read.included(inputs["account_state"])
 
     def latest_of(some_wallets: DataFrame) -> DataFrame:
         return materialize(balances.latest_states(balances.wallet_states(some_wallets, states)))
@@ -164,13 +167,43 @@ def advance_balances(inputs: Inputs, warehouse: Warehouse, cutoff: datetime) ->
     def balances_of(latest: DataFrame, relevant: DataFrame) -> DataFrame:
         return balances.current_balances(latest, balances.postings(relevant, wallets))
 
-    if stored_cutoff is None:
-        table.replace(balances_of(latest_of(wallets), operations), cutoff=mark)
-    elif stored_cutoff < as_utc(cutoff):
-        since = instant(stored_cutoff)
-        arrived = operations.where(F.col("parsed_at") >= since)
-        latest = latest_of(_affected_wallets(wallets, arrived, states.where(_read_at() >= since)))
-        table.merge(balances_of(latest, _operations_touching(operations, latest)), cutoff=mark)
+    if not table.exists():
+        table.replace(balances_of(latest_of(wallets), operations), **parsed.mark, **read.mark)
+    elif parsed.advances or read.advances:
+        affected = _affected_wallets(wallets, parsed.arrivals(operations), read.arrivals(states))
+        latest = latest_of(affected)
+        updated = balances_of(latest, _operations_touching(operations, latest))
+        table.merge(updated, **parsed.mark, **read.mark)
+
+
+@dataclass(frozen=True)
+class _Progress:
+    """One feed's cutoff: as a table has stored it, and as this run will leave it."""
+
+    name: str
+    arrival_time: Column
+    stored: datetime
+    target: datetime
+
+    @classmethod
+    def of(cls, table: Table, name: str, arrival_time: Column, wanted: datetime) -> "_Progress":
+        stored = datetime.fromisoformat(table.marks().get(name, EPOCH.isoformat()))
+        return cls(name, arrival_time, stored, max(stored, as_utc(wanted)))
+
+    @property
+    def advances(self) -> bool:
+        return self.target > self.stored
+
+    @property
+    def mark(self) -> dict[str, str]:
+        return {self.name: self.target.isoformat()}
+
+    def included(self, feed: DataFrame) -> DataFrame:
+        return feed.where(self.arrival_time < instant(self.target))
+
+    def arrivals(self, included: DataFrame) -> DataFrame:
+        """The new rows, and those of the last stored instant, which may have been incomplete."""
+        return included.where(self.arrival_time >= instant(self.stored - MICROSECOND))
 
 
 def _affected_wallets(wallets: DataFrame, operations: DataFrame, states: DataFrame) -> DataFrame:
@@ -210,14 +243,9 @@ def _read_at() -> Column:
     return F.timestamp_seconds("check_time")
 
 
-def _cutoff_of(table: Table) -> datetime | None:
-    mark = table.marks().get("cutoff")
-    return datetime.fromisoformat(mark) if mark else None
-
-
-def _just_after(arrivals: DataFrame) -> datetime:
-    """The earliest cutoff that includes all times of a one-column frame."""
-    (newest,) = arrivals.toDF("time").agg(F.unix_micros(F.max("time"))).first()
+def _just_after(feed: DataFrame, arrival_time: Column) -> datetime:
+    """The earliest cutoff that includes all of a feed."""
+    (newest,) = feed.agg(F.unix_micros(F.max(arrival_time))).first()
     return EPOCH + ((newest or 0) + 1) * MICROSECOND
 
 

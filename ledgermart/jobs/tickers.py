@@ -1,4 +1,7 @@
-"""The five-minute collectors, which turn an exchange's landed answers into its quote history."""
+"""The five-minute collectors, which turn an exchange's landed answers into its quote history.
+
+Each run reads all answers in its input. `stream_tickers` does the same work on new files only.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -14,7 +14,7 @@ from ledgermart.sinks.layouts import (
 )
 from ledgermart.sinks.scratch import materialize
 from ledgermart.sinks.warehouse import Output, Warehouse
-from ledgermart.sources.inputs import Source
+from ledgermart.sources.inputs import Inputs, Source
 
 
 def top_jettons_job(
@@ -24,8 +24,9 @@ def top_jettons_job(
 
     Returns the new list. A failed key check stops all later writes, but not the build itself.
     """
-    marts, warehouse = Marts(spark, source, as_of), Warehouse.of(spark, output)
-    marts.inputs.check(*SWAP_INPUTS, *BALANCE_INPUTS, *QUOTE_INPUTS, "jetton_master")
+    inputs = Inputs.of(spark, source).without(DEX_SWAPS.name)
+    marts, warehouse = Marts(spark, inputs, as_of), Warehouse.of(spark, output)
+    inputs.check(*SWAP_INPUTS, *BALANCE_INPUTS, *QUOTE_INPUTS, "jetton_master")
     warehouse.create(DEX_SWAPS, JETTON_BALANCES, TOP_JETTONS_HISTORY, PLATFORM_VOLUME_HISTORY)
 
     marts.prepare("volume_ranks", "checked_balances")

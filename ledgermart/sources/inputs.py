@@ -46,6 +46,10 @@ class Inputs:
         """These inputs with some tables added or replaced."""
         return replace(self, supplied={**self.supplied, **tables})
 
+    def without(self, name: str) -> "Inputs":
+        """These inputs with a table no longer supplied."""
+        return replace(self, supplied={n: rows for n, rows in self.supplied.items() if n != name})
+
     def stream(self, name: str, options: Mapping[str, str]) -> DataFrame:
         """A table as a stream of the files that land in it."""
         kind = self._format(name)

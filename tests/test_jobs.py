@@ -235,26 +235,34 @@ def test_a_delivery_file_that_lacks_a_column_is_rejected(spark, tangled, tmp_pat
         jobs.jetton_operations_merge(spark, folder)
 
 
-@pytest.mark.parametrize(
-    ("advance", "layout", "definition"),
-    [
-        (incremental.advance_swaps, incremental.MERGED_SWAPS, "dex_swaps"),
-        (incremental.advance_balances, incremental.MERGED_BALANCES, "jetton_balances"),
-    ],
-    ids=["swaps", "balances"],
-)
-def test_small_steps_arrive_at_the_full_rebuild(spark, tangled, advance, layout, definition):
+def test_swaps_merged_in_steps_equal_the_full_rebuild(spark, tangled):
     inputs, warehouse = Inputs(spark, tangled), Warehouse(spark)
-    table = warehouse[layout]
+    table = warehouse[incremental.MERGED_SWAPS]
     for days in (-2, 0, 9):
-        advance(inputs, warehouse, DEFAULT_AS_OF + days * DAY)
+        incremental.advance_swaps(inputs, warehouse, DEFAULT_AS_OF + days * DAY)
     folders = table.folders()
-    for days in (0, 9):
-        advance(inputs, warehouse, DEFAULT_AS_OF + days * DAY)
+    for days in (9, 0):
+        incremental.advance_swaps(inputs, warehouse, DEFAULT_AS_OF + days * DAY)
     assert table.folders() == folders
-    assert table.marks() == {"cutoff": (DEFAULT_AS_OF + 9 * DAY).isoformat()}
-    assert_matches_definition(table.read(), Definitions(tangled).table(definition))
-    assert warehouse.conflicts(layout).exists() == (definition == "dex_swaps")
+    assert table.marks() == {"parsed_before": (DEFAULT_AS_OF + 9 * DAY).isoformat()}
+    assert_matches_definition(table.read(), Definitions(tangled).table("dex_swaps"))
+    assert warehouse.conflicts(incremental.MERGED_SWAPS).exists()
+
+
+def test_balances_catch_up_with_states_that_lag_behind_the_operations(spark, tangled, tmp_path):
+    states = sorted(input_rows(tangled, "account_state"), key=lambda row: row["check_time"])
+    half = len(states) // 2
+    assert states[half - 1]["check_time"] == states[half]["check_time"]
+    complete = {name: input_rows(tangled, name) for name in ("jetton_operations", "jetton_wallets")}
+    land(tmp_path, **complete)
+
+    warehouse = Warehouse(spark)
+    for landed in (states[:half], states[half:], []):
+        folder = land(tmp_path, account_state=landed)
+        changes = jobs.jetton_balances_incremental(spark, folder, warehouse)
+    assert tuples(changes.select("change_type").distinct()) == [("same",)]
+    stored = warehouse[incremental.MERGED_BALANCES].read()
+    assert_matches_definition(stored, Definitions(tangled).table("jetton_balances"))
 
 
 def test_a_backfill_of_some_dates_rewrites_only_those(spark, resumed_cycle, sample):
