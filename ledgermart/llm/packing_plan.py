@@ -11,6 +11,7 @@ for mixed packing and covering".
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Mapping
+from typing import NamedTuple
 
 import numpy as np
 
@@ -28,22 +29,34 @@ Pattern = tuple[int, ...]
 _Run = tuple[int, Pattern, int]
 
 
+class LengthClass(NamedTuple):
+    """Neighbouring lengths, which the linear program takes to be all of their mean size."""
+
+    size: int
+    shortest: int
+    longest: int
+
+
+# The classes of the pieces in one sequence, longest first.
+Configuration = tuple[LengthClass, ...]
+
+
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> dict[Pattern, int]:
     """The number of sequences of each pattern. Together they hold exactly the given pieces."""
     if not all(0 < length <= capacity for length in histogram):
         raise ValueError(f"the length of a piece must be between 1 and {capacity}")
     partial = {length: count for length, count in histogram.items() if length < capacity}
-    stock, filled = _Stock(partial), []
+    stock, filled = np.array([partial.get(length, 0) for length in range(capacity + 1)]), []
     for configuration, amount in sorted(fractional_cover(partial, capacity).items(), reverse=True):
-        filled += _fill(configuration, int(amount + 1e-9), stock, capacity)
+        filled += _fill(configuration, int(amount + 1e-9), stock)
     plan = Counter({(capacity,): histogram.get(capacity, 0)})
-    for _, pattern, count in _best_fit(filled, stock, capacity):
+    for _, pattern, count in _best_fit(filled, stock):
         plan[tuple(sorted(pattern, reverse=True))] += count
     return dict(sorted((+plan).items(), reverse=True))
 
 
-def fractional_cover(histogram: Mapping[int, int], capacity: int) -> dict[Pattern, float]:
-    """Amounts of configurations, over the mean lengths of classes, that cover the histogram.
+def fractional_cover(histogram: Mapping[int, int], capacity: int) -> dict[Configuration, float]:
+    """Amounts of configurations that together cover the histogram.
 
     Every class has a price, at first its length. The most valuable configuration is bought until
     one of its classes has had an instalment, and the prices of what it holds fall by a factor.
@@ -52,16 +65,20 @@ def fractional_cover(histogram: Mapping[int, int], capacity: int) -> dict[Patter
     if not histogram:
         return {}
     table = np.array(sorted(histogram.items()))
-    classes = np.array_split(table, min(LENGTH_CLASSES, len(table)))
-    sizes = np.array([round(np.average(rows[:, 0], weights=rows[:, 1])) for rows in classes])
-    unmet = np.array([rows[:, 1].sum() for rows in classes], float)
+    groups = [rows.T.tolist() for rows in np.array_split(table, min(LENGTH_CLASSES, len(table)))]
+    classes = [
+        LengthClass(round(np.average(lengths, weights=counts)), lengths[0], lengths[-1])
+        for lengths, counts in groups
+    ]
+    sizes = np.array([each.size for each in classes])
+    unmet = np.array([sum(counts) for _, counts in groups], float)
     instalment, prices = unmet / _INSTALMENTS, sizes / capacity
     cover = Counter()
     while prices.any():
         copies = best_configuration(sizes, prices, capacity)
         held = np.flatnonzero(copies)
         amount = (np.minimum(instalment, unmet)[held] / copies[held]).min()
-        cover[tuple(np.repeat(sizes, copies)[::-1].tolist())] += amount
+        cover[tuple(classes[n] for n in np.repeat(held, copies[held])[::-1])] += amount
         unmet -= amount * copies
         prices *= (1 - _DISCOUNT) ** (amount * copies / instalment) * (unmet > 1e-9 * instalment)
     return dict(cover)
@@ -82,33 +99,15 @@ def best_configuration(sizes: np.ndarray, prices: np.ndarray, capacity: int) ->
     return copies
 
 
-class _Stock:
-    """The pieces that have no place yet."""
-
-    def __init__(self, histogram: Mapping[int, int]):
-        self.counts = dict(histogram)
-        self.lengths = sorted(histogram)
-
-    def longest(self, room: int) -> int | None:
-        place = bisect_right(self.lengths, room)
-        return self.lengths[place - 1] if place else None
-
-    def take(self, length: int, count: int) -> None:
-        self.counts[length] -= count
-        if not self.counts[length]:
-            del self.lengths[bisect_left(self.lengths, length)]
-
-
-def _fill(configuration: Pattern, count: int, stock: _Stock, capacity: int) -> list[_Run]:
-    """Give each slot of a configuration the longest piece that leaves room for the later ones."""
-    runs, reserved = [(capacity, (), count)], sum(configuration)
-    for size in configuration:
-        reserved -= size
+def _fill(configuration: Configuration, count: int, stock: np.ndarray) -> list[_Run]:
+    """Take real pieces out of `stock`, the counts by length, for the slots of some sequences."""
+    runs = [(len(stock) - 1, (), count)]
+    for place, slot in enumerate(configuration, 1):
         waiting, runs = runs, []
         for room, pattern, left in waiting:
-            while left and (length := stock.longest(room - reserved)):
-                taken = min(left, stock.counts[length])
-                stock.take(length, taken)
+            while left and (length := _pick(stock, room, slot, len(configuration) - place)):
+                taken = min(left, int(stock[length]))
+                stock[length] -= taken
                 runs.append((room - length, (*pattern, length), taken))
                 left -= taken
             if left:
@@ -116,15 +115,30 @@ def _fill(configuration: Pattern, count: int, stock: _Stock, capacity: int) -> l
     return [run for run in runs if run[1]]
 
 
-def _best_fit(runs: list[_Run], stock: _Stock, capacity: int) -> list[_Run]:
+def _pick(stock: np.ndarray, room: int, slot: LengthClass, later_slots: int) -> int:
+    """A length for a slot, or 0. The last two slots make up for how far the others are off."""
+    fitting = np.flatnonzero(stock[: room + 1] > 0)
+    if not later_slots:
+        return int(fitting.max(initial=0))
+    own = fitting[(fitting >= slot.shortest) & (fitting <= slot.longest)]
+    choices = own if len(own) else fitting
+    cost = np.abs(choices - slot.size)
+    if later_slots == 1:
+        partners = np.append(0, fitting)[np.searchsorted(fitting, room - choices, "right")]
+        cost += (room - choices - partners) * len(stock)
+    return int(choices[cost.argmin()]) if len(choices) else 0
+
+
+def _best_fit(runs: list[_Run], stock: np.ndarray) -> list[_Run]:
     """Put what rounding down left over, longest first, into the tightest gaps or new sequences."""
-    runs = sorted([*runs, (capacity, (), sum(stock.counts.values()))])
-    while length := stock.longest(capacity):
-        room, pattern, count = runs.pop(bisect_left(runs, (length,)))
-        copies = min(room // length, stock.counts[length])
-        used = min(count, stock.counts[length] // copies)
-        stock.take(length, used * copies)
-        insort(runs, (room - copies * length, pattern + (length,) * copies, used))
-        if used < count:
-            insort(runs, (room, pattern, count - used))
+    runs = sorted([*runs, (len(stock) - 1, (), int(stock.sum()))])
+    for length, left in reversed(list(enumerate(stock.tolist()))):
+        while left:
+            room, pattern, count = runs.pop(bisect_left(runs, (length,)))
+            copies = min(room // length, left)
+            used = min(count, left // copies)
+            left -= used * copies
+            insort(runs, (room - copies * length, pattern + (length,) * copies, used))
+            if used < count:
+                insort(runs, (room, pattern, count - used))
     return [run for run in runs if run[1]]
