@@ -45,8 +45,8 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 # A term is considered if it is this many times as common in toxic examples as in the others.
 _LEAST_LIFT = 2.0
-_SPARSITY = 1.0
-_SHRINKAGE = 0.05
+_SPARSITY = 0.2
+_SHRINKAGE = 0.2
 _MAX_SWEEPS = 60
 
 
