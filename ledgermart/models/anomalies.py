@@ -33,8 +33,8 @@ ANOMALY_MODEL = Layout(
     key=("metric", "address"),
 )
 
-# A series with fewer past moves than this is judged by the whole market's.
-MIN_MOVES = 20
+# A series is judged by a blend of its own moves and the market's, which count as this many.
+MARKET_MOVES = 10
 
 # No series is taken to be steadier than this, so a flat one does not alert on its first flicker.
 MIN_SPREAD = 0.01
@@ -88,7 +88,7 @@ def series_moves(builds: DataFrame) -> DataFrame:
 
 
 def fit_normal_moves(moves: DataFrame) -> DataFrame:
-    """The rows of an `ANOMALY_MODEL`, for every series with enough moves and for every metric."""
+    """The rows of an `ANOMALY_MODEL`, for every series and for every metric."""
     quartiles = F.percentile_approx("change", [0.25, 0.5, 0.75], 1000)
     return (
         moves.groupingSets([["metric", "address"], ["metric"]], "metric", "address")
@@ -97,21 +97,23 @@ def fit_normal_moves(moves: DataFrame) -> DataFrame:
             ((quartiles[2] - quartiles[0]) / _QUARTILE_GAP).alias("spread"),
             F.count("*").alias("moves"),
         )
-        .where((F.col("moves") >= MIN_MOVES) | F.col("address").isNull())
     )
 
 
 def score_moves(moves: DataFrame, model: DataFrame, threshold: float) -> DataFrame:
     """Add `score` and `unusual` to some `series_moves`."""
-    normal = F.struct("typical_change", "spread")
+    normal = F.struct("typical_change", "spread", "moves")
     own = model.select("metric", "address", normal.alias("own"))
     market = model.where(F.col("address").isNull()).select("metric", normal.alias("market"))
     judged = skew_join(moves.join(own, ["metric", "address"], "left"), market, ["metric"], "left")
 
-    usual = F.coalesce("own", "market")
+    def usual(figure: str) -> Column:
+        own_share = or_zero(F.col("own.moves") / (F.col("own.moves") + MARKET_MOVES))
+        return own_share * or_zero(f"own.{figure}") + (1 - own_share) * or_zero(f"market.{figure}")
+
     # All figures but the price are whole numbers, for which a step of one is never unusual.
     size = F.greatest("value", "previous_value", F.lit(1))
     one_step = F.when(F.col("metric") != "price", 1 / size)
-    spread = F.greatest(usual["spread"], one_step, F.lit(MIN_SPREAD))
-    score = F.abs(F.col("change") - or_zero(usual["typical_change"])) / spread
+    spread = F.greatest(usual("spread"), one_step, F.lit(MIN_SPREAD))
+    score = F.abs(F.col("change") - usual("typical_change")) / spread
     return judged.select(*moves.columns, score.alias("score"), (score > threshold).alias("unusual"))

@@ -2,22 +2,19 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.constants import NANO
 from ledgermart.functions.amounts import clamp, or_zero, ratio
 from ledgermart.functions.times import utc_date
 from ledgermart.operators.balances import ACCOUNT, by_account
-from ledgermart.relational.frames import union_all
+from ledgermart.relational.frames import one_row_each, union_all
 from ledgermart.relational.joins import skew_join
 from ledgermart.relational.running import in_range_blocks, with_preceding
 from ledgermart.sinks.scratch import materialize
 from ledgermart.sources.registry import with_coin_flags
 
-# The days on which an owner held a token are the bits of one long.
-MAX_HISTORY_DAYS = 62
-
 LARGEST_HOLDERS = 10
 
 
@@ -43,11 +40,11 @@ def holdings(balances: DataFrame) -> DataFrame:
 def holder_history(balances: DataFrame, posted: DataFrame, last_date: date, days: int) -> DataFrame:
     """The holders of each token at the end of each day, found by winding balances back.
 
-    A wallet has one row per day on which it moved, not per day of the period. The days on which it
-    was positive become a bit mask, and only a token's distinct masks are expanded to dates.
+    A wallet has one row per day on which it moved, not per day of the period. The spans in which
+    it was positive are overlaid by owner and then by token, and only those are expanded to dates.
     """
-    if not 1 <= days <= MAX_HISTORY_DAYS:
-        raise ValueError(f"days must be between 1 and {MAX_HISTORY_DAYS}")
+    if days < 1:
+        raise ValueError("days must be at least 1")
     first_date = F.lit(last_date - timedelta(days=days - 1))
 
     # Day 0 opens the period, and all that came after the period is booked on the day after it.
@@ -60,20 +57,19 @@ def holder_history(balances: DataFrame, posted: DataFrame, last_date: date, days
 
     backwards = Window.partitionBy("wallet_address").orderBy(F.desc("day"))
     moved_later = F.sum("delta").over(backwards.rowsBetween(Window.unboundedPreceding, -1))
-    until_next = _days_before(F.lag("day", 1, days).over(backwards)) - _days_before(F.col("day"))
     spans = union_all([moves, wallets.withColumn("day", F.lit(0))]).select(
         F.col("jetton_master").alias("token"),
         "owner",
-        F.when(F.col("balance_newest") > or_zero(moved_later), until_next).alias("mask"),
+        "day",
+        F.lag("day", 1, days).over(backwards).alias("until"),
+        (F.col("balance_newest") > or_zero(moved_later)).alias("holds"),
     )
-    owner_masks = spans.dropna().groupBy("token", "owner").agg(F.bit_or("mask").alias("mask"))
+    by_owner = _overlaid(spans.where("holds"), "token", "owner")
     return (
-        owner_masks.groupBy("token", "mask")
-        .count()
-        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-        .where(F.getbit("mask", "day") == 1)
-        .groupBy("token", F.date_add(first_date, "day").alias("balance_date"))
-        .agg(F.sum("count").alias("holders"))
+        _overlaid(by_owner, "token")
+        .withColumn("day", F.explode(F.sequence("day", F.col("until") - 1)))
+        .select("token", F.date_add(first_date, "day"), "spans")
+        .toDF("token", "balance_date", "holders")
     )
 
 
@@ -123,6 +119,17 @@ def portfolio_values(held: DataFrame, prices: DataFrame, registry: DataFrame) ->
     )
 
 
-def _days_before(day: Column) -> Column:
-    """The mask of all days before `day`."""
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), day) - 1
+def _overlaid(spans: DataFrame, *keys: str) -> DataFrame:
+    """day, until, spans: the stretches that a key's spans [day, until) cover, and how many do.
+
+    A span counts +1 where it starts and -1 where it ends, so a key has at most one row per day.
+    """
+    ends = one_row_each({"day": "day", "step": F.lit(1)}, {"day": "until", "step": F.lit(-1)})
+    onwards = Window.partitionBy(*keys).orderBy("day")
+    return (
+        spans.select(*keys, ends)
+        .groupBy(*keys, "day")
+        .agg(F.sum(F.sum("step")).over(onwards).alias("spans"))
+        .withColumn("until", F.lead("day").over(onwards))
+        .where(F.col("spans") > 0)
+    )

@@ -7,10 +7,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermart.functions.amounts import AMOUNT, total
+from ledgermart.functions.amounts import total
 from ledgermart.functions.times import DAY, period_number, period_start, utc_date
 from ledgermart.operators.transfers import participants
-from ledgermart.relational.joins import null_safe_join, skew_join, tiled_join, with_membership
+from ledgermart.relational.joins import skew_join, tiled_join, with_membership
 from ledgermart.relational.running import exact_quantiles
 from ledgermart.sinks.scratch import materialize, materialize_measuring
 
@@ -25,9 +25,6 @@ TRADE_QUANTILES = {
     "p99_nano": Fraction(99, 100),
 }
 
-# Whole numbers up to this survive the quantile sketch, which keeps doubles.
-_EXACT_IN_DOUBLE = 2**53
-
 # The frequent-items sketches of the scan tasks are merged in this many groups, side by side.
 _MERGE_GROUPS = 256
 
@@ -54,33 +51,16 @@ def rolling_owners(daily: DataFrame, periods: Sequence[int] = ROLLING_DAYS) -> D
     return daily.select("token", activity_date, *map(estimate, periods))
 
 
-def trade_size_quantiles(trades: DataFrame, accuracy: int = 2000) -> DataFrame:
-    """Quantiles of the trade sizes per platform and token, off by at most 1/accuracy in rank.
+def trade_size_quantiles(trades: DataFrame) -> DataFrame:
+    """Quantiles of the trade sizes per platform and token, each the size of a real trade.
 
-    Every value is the size of a real trade. The rare groups with sizes that a double cannot hold
-    are therefore ranked exactly.
+    Spark's quantile sketch keeps doubles, which cannot hold every amount. So the sizes are counted
+    and ranked in blocks, which is exact and spreads a busy token over many tasks.
     """
-    group, size = ["platform", "token"], F.col("amount_ton")
-    shares = [float(share) for share in TRADE_QUANTILES.values()]
-    estimates = F.percentile_approx(size.cast("double"), shares, accuracy)
-    summaries = trades.groupBy(*group).agg(
-        F.count("*").alias("trades"),
-        *(
-            estimates[index].try_cast("bigint").cast(AMOUNT).alias(name)
-            for index, name in enumerate(TRADE_QUANTILES)
-        ),
-        (F.max(F.abs(size)) > _EXACT_IN_DOUBLE).alias("oversized"),
-    )
-    summaries, oversized_groups = materialize_measuring(summaries, F.count_if("oversized"))
-    sketched = summaries.where(~F.col("oversized")).drop("oversized")
-    if not oversized_groups:
-        return sketched
-    groups = summaries.where("oversized").select(*group, "trades")
-    sizes = null_safe_join(trades, groups, group, "inner").select(
-        F.struct(*groups.columns).alias("group"), size
+    sizes = trades.select(F.struct("platform", "token").alias("group"), "amount_ton")
+    return exact_quantiles(sizes, ["group"], "amount_ton", TRADE_QUANTILES).select(
+        "group.*", F.col("size").alias("trades"), *TRADE_QUANTILES
     )
-    exact = exact_quantiles(sizes, ["group"], "amount_ton", TRADE_QUANTILES)
-    return sketched.unionByName(exact.select("group.*", *TRADE_QUANTILES))
 
 
 def busiest_accounts(messages: DataFrame, registry: DataFrame, share: float = 0.001) -> DataFrame:

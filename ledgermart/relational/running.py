@@ -126,7 +126,7 @@ def with_descending_rank(rows: DataFrame, column: str, rank: str) -> DataFrame:
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], column: str, shares: Mapping[str, Fraction]
 ) -> DataFrame:
-    """Per key and named share, the value at position ceil(share * n) in ascending order.
+    """Per key, its `size` n and for each named share the value at position ceil(share * n).
 
     Neither the keys nor the values may be null.
     """
@@ -139,7 +139,8 @@ def exact_quantiles(
         reached = position * share.denominator >= F.col("size") * share.numerator
         return F.min(F.when(reached, F.col(column)))
 
-    return placed.groupBy(*keys).agg(*(quantile(at).alias(name) for name, at in shares.items()))
+    quantiles = (quantile(share).alias(name) for name, share in shares.items())
+    return placed.groupBy(*keys, "size").agg(*quantiles)
 
 
 def as_of_join(

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from ledgermart import jobs, queries
 from ledgermart.constants import DEFAULT_AS_OF
 from ledgermart.operators import balances
-from tests.support import frame, land, tuples
+from ledgermart.plans import definitions
+from tests.support import Definitions, assert_matches_definition, frame, land, tuples
 
 
 def test_a_state_includes_what_happened_up_to_its_own_logical_time(spark, tmp_path):
@@ -62,3 +63,10 @@ def test_many_wallets_of_one_inbox_are_not_paired_with_its_many_transfers(spread
     changes = balances.changes_since(latest, posted)
     later_transfers = size - 1 - F.col("last_tx_lt") / 100
     assert tuples(changes.groupBy(F.col("delta") / later_transfers).count()) == [(2, size - 1)]
+
+
+def test_holders_can_be_wound_back_over_any_number_of_days(spark, tangled):
+    month = definitions.standalone("holder_backfill_daily")
+    quarter = month.replace("2024-01-01", "2023-11-02").replace("range(30)", "range(90)")
+    expected = Definitions(tangled).connection.sql(quarter).to_arrow_table()
+    assert_matches_definition(queries.holder_backfill_daily(spark, tangled, days=90), expected)

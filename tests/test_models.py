@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgermart import models
 from ledgermart.constants import DEFAULT_AS_OF
-from ledgermart.models import failures, nft_prices, segments
+from ledgermart.models import anomalies, failures, nft_prices, segments
 from ledgermart.sinks.warehouse import Warehouse
 from ledgermart.sources.inputs import Inputs
 from tests.support import frame, input_rows, land, records, sample_folder, tuples
@@ -66,3 +66,13 @@ def test_the_same_jump_is_unusual_for_a_steady_pool_but_not_for_a_restless_one(s
     assert scores.count() == 48
     flagged = tuples(scores.where("unusual"), "address", "build_time")
     assert flagged == [("steady", DEFAULT_AS_OF - timedelta(hours=5))]
+
+
+def test_a_series_own_spread_counts_more_with_every_move(spark):
+    schema = anomalies.ANOMALY_MODEL.schema
+    normal = [("price", str(moves), 0.0, 0.5, moves) for moves in (10, 30)]
+    model = frame(spark, schema, [("price", None, 0.0, 0.1, 999), *normal])
+    columns = "metric string, address string, value int, previous_value int, change double"
+    moves = frame(spark, columns, [("price", address, 2, 1, 1.2) for address in ("0", "10", "30")])
+    scored = dict(tuples(anomalies.score_moves(moves, model, 6), "address", "score"))
+    assert scored == pytest.approx({"0": 1.2 / 0.1, "10": 1.2 / 0.3, "30": 1.2 / 0.4})

@@ -51,7 +51,8 @@ def test_exact_quantiles(spread_out, lopsided):
     expected = []
     for (key,), group in sorted(brute_force.grouped(records(rows), "key").items()):
         ordered = sorted(row["value"] for row in group)
-        expected.append((key, *(ordered[math.ceil(at * len(group)) - 1] for at in shares.values())))
+        quantiles = (ordered[math.ceil(at * len(group)) - 1] for at in shares.values())
+        expected.append((key, len(group), *quantiles))
     assert tuples(running.exact_quantiles(rows, ["key"], "value", shares)) == expected
 
 
