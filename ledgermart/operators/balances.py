@@ -8,7 +8,7 @@ from ledgermart.operators.transfers import with_token
 from ledgermart.relational.frames import one_row_each
 from ledgermart.relational.joins import skew_join
 from ledgermart.relational.keys import last_per_key
-from ledgermart.relational.running import in_integer_blocks, with_following, with_preceding
+from ledgermart.relational.running import in_range_blocks, with_following, with_preceding
 from ledgermart.sinks.scratch import materialize
 
 _WALLET = "wallet_address"
@@ -138,7 +138,7 @@ def reconcile_states(states: DataFrame, latest: DataFrame, posted: DataFrame) ->
         readings.join(changes_since(readings, posted), state, "left").select(_WALLET, *figures)
     )
     spans = with_preceding(
-        in_integer_blocks(readings.fillna(0), "last_tx_lt"),
+        in_range_blocks(readings.fillna(0), [_WALLET], ["last_tx_lt"]),
         [_WALLET],
         ["last_tx_lt"],
         earlier=(F.max, F.struct(*figures)),

@@ -1,5 +1,6 @@
 """Estimates from summaries of bounded size."""
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 from fractions import Fraction
@@ -88,13 +89,13 @@ def busiest_accounts(messages: DataFrame, registry: DataFrame, share: float = 0.
 
 
 def holder_overlaps(
-    held: DataFrame, min_overlap: float = 0.25, min_holders: int = 5, sketch_size: int = 1000
+    held: DataFrame, min_overlap: float = 0.3, min_holders: int = 5, sketch_size: int = 1000
 ) -> DataFrame:
-    """The pairs of tokens whose holder sets have an estimated Jaccard overlap of `min_overlap`.
+    """The pairs of tokens whose holder sets have a Jaccard overlap of at least `min_overlap`.
 
     A token is summarised by the `sketch_size` smallest hashes of its holders. The estimate is exact
-    while two tokens have no more holders than that together, and has a standard error under 0.016
-    beyond.
+    while two tokens have fewer holders than that together. Beyond, it has a sampling error, and so
+    pairs within three standard errors of `min_overlap` are reported too.
     """
     members = materialize(_smallest_hashes(held, min_holders, sketch_size))
     sketches = members.groupBy("token").agg(F.collect_list("holder"))
@@ -104,8 +105,16 @@ def holder_overlaps(
         pairs = skew_join(pairs, sketches.toDF(token, f"sketch_{side}"), [token])
     either = F.slice(F.sort_array(F.array_union("sketch_a", "sketch_b")), 1, sketch_size)
     both = F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), either)
-    overlaps = pairs.select("token_a", "token_b", (F.size(both) / F.size(either)).alias("overlap"))
-    return overlaps.where(F.col("overlap") >= min_overlap)
+    overlap = F.size(both) / F.size(either)
+    return pairs.where(overlap >= _least_estimate(min_overlap, F.size(either), sketch_size)).select(
+        "token_a", "token_b", overlap.alias("overlap")
+    )
+
+
+def _least_estimate(min_overlap: float, union: Column, sketch_size: int) -> Column:
+    """The lowest estimate that is accepted from two tokens with `union` holders together."""
+    margin = 3 * math.sqrt(min_overlap * (1 - min_overlap) / sketch_size)
+    return F.when(union < sketch_size, min_overlap).otherwise(min_overlap - margin)
 
 
 def _smallest_hashes(held: DataFrame, min_holders: int, sketch_size: int) -> DataFrame:
@@ -131,20 +140,23 @@ def _overlap_candidates(members: DataFrame, min_overlap: float, sketch_size: int
 
     With holders ordered from rarest to most common, two sketches that must share n holders also
     share one outside their last n - 1 (Bayardo, Ma and Srikant, "Scaling up all pairs similarity
-    search"). Owners of very many tokens come last, so they pair up no tokens on their own.
+    search"). Owners of very many tokens come last, so they pair up only those tokens of whose
+    holders they are enough to reach the overlap.
     """
     popularity = members.groupBy("holder").agg(F.count("*").alias("tokens"))
     commonest_first = Window.partitionBy("token").orderBy(F.desc("tokens"), "holder")
     shared = skew_join(members, popularity.where(F.col("tokens") > 1), ["holder"])
     shared = materialize(shared.withColumn("from_end", F.row_number().over(commonest_first)))
 
-    def prefix(name: str, least_union: Column) -> DataFrame:
-        must_share = min_overlap * F.least(least_union, F.lit(sketch_size))
+    def prefix(name: str, least_union: Column, greatest_union: Column) -> DataFrame:
+        accepted = _least_estimate(min_overlap, greatest_union, sketch_size)
+        must_share = accepted * F.least(least_union, F.lit(sketch_size))
         kept = shared.where(F.col("from_end") >= F.round(must_share, 6))
         return kept.select("holder", F.struct("holders", "token").alias(name))
 
-    as_smaller = prefix("smaller", 2 * F.col("holders") / (1 + min_overlap))
-    as_larger = prefix("larger", F.col("holders"))
+    holders = F.col("holders")
+    as_smaller = prefix("smaller", 2 * holders / (1 + min_overlap), holders / min_overlap)
+    as_larger = prefix("larger", holders, 2 * holders)
     tokens = ["smaller.token", "larger.token"]
     return (
         tiled_join(as_smaller, as_larger, ["holder"])

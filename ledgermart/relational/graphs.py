@@ -1,11 +1,13 @@
 """Graph algorithms as repeated joins and aggregations.
 
-Every pass stores its result, so plans stay short and a lost executor costs part of one pass. No
-step gathers a node's neighbours: they are only ever folded by aggregates that combine map-side.
+Every pass stores its result, so plans stay short and a lost executor costs part of one pass, and it
+frees the state that it replaces. No step gathers a node's neighbours: they are only ever folded by
+aggregates that combine map-side.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -13,14 +15,20 @@ from pyspark.sql import functions as F
 
 from ledgermart.relational.frames import one_row_each, union_all
 from ledgermart.relational.joins import skew_join
-from ledgermart.sinks.scratch import materialize, materialize_measuring
+from ledgermart.sinks.scratch import ScratchSlot, materialize, materialize_measuring
 
 # A node with more outgoing edges than this has them spread over several tasks by `page_rank`.
 EDGES_PER_SHARD = 10_000
 
-# The n-th search of `strong_components` stops after n times this many passes to merge what it has.
+# The n-th search of `strong_components` pauses after n times this many passes to shrink the graph.
 PASSES_PER_SEARCH = 12
 
+# Thin nodes are bypassed for as long as a pass leaves at most this share of the edges.
+_WORTHWHILE_SHRINK = 0.9
+
+# Turns (node, component) of a shrunken graph into that of the graph before.
+_Undo = Callable[[DataFrame], DataFrame]
+
 
 def forest_roots(parents: DataFrame) -> DataFrame:
     """node, root, depth for a forest given as (node, parent), where roots have a null parent.
@@ -65,8 +73,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     every node merges into the neighbour with the smallest hash, which shrinks any graph by a
     constant factor per pass. The merges are then replayed from the last to the first.
     """
-    merges = []
-    edges = materialize(_simple_undirected(edges))
+    merges, slot = [], ScratchSlot(edges.sparkSession)
+    with slot.refilling():
+        edges = materialize(_simple_undirected(edges))
     for seed in count():
         neighbours = edges.select(
             one_row_each({"node": "src", "other": "dst"}, {"node": "dst", "other": "src"})
@@ -78,10 +87,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         winner = F.least(F.min(other), own)["node"]
         merges.append(materialize(neighbours.groupBy("node").agg(winner.alias("component"))))
         contracted = _simple_undirected(_contract(edges, merges[-1]))
-        edges, remaining = materialize_measuring(contracted, F.count("*"))
+        with slot.refilling():
+            edges, remaining = materialize_measuring(contracted, F.count("*"))
         if not remaining:
             break
-    return _replay(merges)
+    return _replay([partial(_unmerge, merge) for merge in merges[:-1]], merges[-1])
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -90,13 +100,23 @@ def strong_components(edges: DataFrame) -> DataFrame:
     Nodes are put in a random order, and each learns the first node that reaches it and the first
     that it reaches. Where these are the same, it merges into that node. Once the search has
     settled, an edge between nodes that differ in either is on no cycle and is dropped. The rest is
-    searched again in a new order. Long chains of interlocking cycles take the most passes.
+    searched again in a new order. A search that is slow to settle has met long paths or chains of
+    cycles; those are then bypassed, which shortens them by a third in every pass.
     """
     edges = materialize(edges.distinct())
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    merges = [materialize(nodes.withColumn("component", F.monotonically_increasing_id()))]
+    merge = materialize(nodes.withColumn("component", F.monotonically_increasing_id()))
+    undos, slot, settled = [], ScratchSlot(edges.sparkSession), True
     for search in count(1):
-        edges, remaining = _without_dead_ends(_contract(edges, merges[-1]))
+        undos.append(partial(_unmerge, merge))
+        with slot.refilling():
+            edges, remaining = _without_dead_ends(_contract(edges, merge))
+        before = math.inf
+        while not settled and 0 < remaining <= _WORTHWHILE_SHRINK * before:
+            bypassed, before = _thin_neighbourhoods(edges, seed=len(undos)), remaining
+            undos.append(partial(_restore, bypassed))
+            with slot.refilling():
+                edges, remaining = materialize_measuring(_bypass(edges, bypassed), F.count("*"))
         if not remaining:
             break
         labels, settled = _first_reached(edges, search, max_passes=search * PASSES_PER_SEARCH)
@@ -105,8 +125,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
                 labels.withColumnRenamed("node", "dst"), ["dst", "upstream", "downstream"]
             )
         on_cycle_with = F.when(F.col("upstream") == F.col("downstream"), F.col("upstream"))
-        merges.append(labels.select("node", F.coalesce(on_cycle_with, "node").alias("component")))
-    members = _replay(merges)
+        merge = labels.select("node", F.coalesce(on_cycle_with, "node").alias("component"))
+    members = _replay(undos, edges.limit(0).toDF("node", "component"))
     with_company = members.groupBy("component").count().where(F.col("count") > 1)
     return materialize(skew_join(members, with_company, ["component"], "left_semi"))
 
@@ -131,7 +151,7 @@ def page_rank(edges: DataFrame, passes: int, damping: float) -> DataFrame:
     links = _sharded_links(edges, nodes, edge_count).persist()
     # A score is the node's own inflow plus a base that all nodes share and that makes the sum 1.
     idle = nodes.select("id", "shards", F.lit(0.0).alias("inflow"))
-    inflows, base = idle, 1 / size
+    inflows, base, slot = idle, 1 / size, ScratchSlot(edges.sparkSession)
     try:
         for _ in range(passes):
             flow = damping * (F.col("inflow") + base) * F.col("share")
@@ -146,7 +166,8 @@ def page_rank(edges: DataFrame, passes: int, damping: float) -> DataFrame:
                 .groupBy("id")
                 .agg(F.max("shards").alias("shards"), F.sum("inflow").alias("inflow"))
             )
-            inflows, passed_on = materialize_measuring(received, F.sum("inflow"))
+            with slot.refilling():
+                inflows, passed_on = materialize_measuring(received, F.sum("inflow"))
             base = (1 - passed_on) / size
     finally:
         links.unpersist()
@@ -186,15 +207,54 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     return edges
 
 
-def _replay(merges: Sequence[DataFrame]) -> DataFrame:
-    """Where each node of the first merge ends up, starting from the last and smallest merge."""
-    components = merges[-1]
-    for earlier in reversed(merges[:-1]):
-        followed = earlier.join(components.toDF("component", "later"), "component", "left")
-        components = followed.select("node", F.coalesce("later", "component").alias("component"))
+def _replay(undos: Sequence[_Undo], components: DataFrame) -> DataFrame:
+    """The components of the first graph, starting from those of the last and smallest."""
+    for undo in reversed(undos):
+        components = undo(components)
     return materialize(components)
 
 
+def _unmerge(merge: DataFrame, components: DataFrame) -> DataFrame:
+    """Follow each `component` of a merge further. One that `components` lacks stays as it is."""
+    followed = merge.join(components.toDF("component", "later"), "component", "left")
+    return followed.withColumn("component", F.coalesce("later", "component")).select(*merge.columns)
+
+
+def _thin_neighbourhoods(edges: DataFrame, seed: int) -> DataFrame:
+    """node, other, inbound: the edges of nodes that can be bypassed without adding edges.
+
+    Only nodes that come before all their neighbours in a random order are taken, so no two touch.
+    """
+    ends = edges.select(
+        one_row_each(
+            {"node": "dst", "other": "src", "inbound": F.lit(True)},
+            {"node": "src", "other": "dst", "inbound": F.lit(False)},
+        )
+    )
+    is_thin = F.count_if("inbound") * F.count_if(~F.col("inbound")) <= F.count("*")
+    comes_first = _draw("node", seed) < F.min(_draw("other", seed))
+    chosen = ends.groupBy("node").agg((is_thin & comes_first).alias("chosen")).where("chosen")
+    return materialize(skew_join(ends, chosen, ["node"], "left_semi"))
+
+
+def _bypass(edges: DataFrame, bypassed: DataFrame) -> DataFrame:
+    """The edges without some nodes, and with a direct edge for every way through one of them."""
+    into = bypassed.where("inbound").select("node", F.col("other").alias("src"))
+    out_of = bypassed.where(~F.col("inbound")).select("node", F.col("other").alias("dst"))
+    for end in ("src", "dst"):
+        edges = edges.join(bypassed.select(F.col("node").alias(end)), end, "left_anti")
+    shortcuts = into.join(out_of, "node").where(F.col("src") != F.col("dst"))
+    return shortcuts.select("src", "dst").unionByName(edges).distinct()
+
+
+def _restore(bypassed: DataFrame, components: DataFrame) -> DataFrame:
+    """Add each bypassed node to the component that it both hears from and leads to, if any."""
+    neighbours = _unmerge(bypassed.withColumnRenamed("other", "component"), components)
+    both_ways = F.min("inbound") != F.max("inbound")
+    inside = neighbours.groupBy("node", "component").agg(both_ways.alias("inside")).where("inside")
+    return materialize(components.unionByName(inside.drop("inside")))
+
+
 def _simple_undirected(edges: DataFrame) -> DataFrame:
     return (
         edges.where(F.col("src") != F.col("dst"))
@@ -241,16 +301,16 @@ def _first_reached(edges: DataFrame, seed: int, max_passes: int) -> tuple[DataFr
     )
     labels = channels.select("node", *(F.col("node").alias(side) for side in sides))
     heard = channels.select("node", *passed_on("sender", "sender"))
+    shortcuts = one_row_each(*({"side": F.lit(side), "sender": side} for side in sides))
+    slot = ScratchSlot(edges.sparkSession)
     for _ in range(max_passes):
         offers = union_all([heard, labels.withColumn("is_own", F.lit(True))])
-        labels, changes = materialize_measuring(best_of(offers), F.count_if("improved"))
-        labels = labels.drop("improved")
+        with slot.refilling():
+            state, changes = materialize_measuring(best_of(offers), F.count_if("improved"))
+        labels, senders = state.drop("improved"), state.withColumnRenamed("node", "sender")
         if not changes:
             return labels, True
-        shortcuts = one_row_each(*({"side": F.lit(side), "sender": side} for side in sides))
-        heard = (
-            channels.union(labels.select("node", shortcuts))
-            .join(labels.withColumnRenamed("node", "sender"), "sender")
-            .select("node", *passed_on(*sides))
-        )
+        news = channels.join(senders.where("improved"), "sender")
+        jumps = labels.select("node", shortcuts).join(senders, "sender")
+        heard = news.unionByName(jumps).select("node", *passed_on(*sides))
     return labels, False

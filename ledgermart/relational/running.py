@@ -37,11 +37,6 @@ def in_range_blocks(rows: DataFrame, keys: Sequence[str], order: Order) -> DataF
     return materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))
 
 
-def in_integer_blocks(rows: DataFrame, column: str) -> DataFrame:
-    """Number blocks by an integer that is unique within its key: at most 2^20 rows each."""
-    return rows.withColumn(BLOCK, F.shiftright(column, 20))
-
-
 def with_preceding(
     rows: DataFrame, keys: Sequence[str], order: Order, **measures: Measure
 ) -> DataFrame:
@@ -107,8 +102,7 @@ def with_following(
         asking = skew_join(points.select(*keys, at), spread.select(*keys).distinct(), keys)
         folds = {name: (aggregate, name) for name, (aggregate, _) in measures.items()}
         timeline = union_all([spread, asking]).groupBy(*keys, at).agg(*_aggregates(folds))
-        backwards = in_integer_blocks(timeline.withColumn("_back", -F.col(at)), "_back")
-        totals.append(with_preceding(backwards, keys, ["_back"], **folds).drop("_back", BLOCK))
+        totals.append(_scan_in_blocks(timeline, keys, [F.desc(at)], **folds))
     followed = union_all(totals).dropna(how="all", subset=list(measures))
     return skew_join(points, followed, [*keys, at])
 

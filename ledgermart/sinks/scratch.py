@@ -33,8 +33,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path that lasts as long as the current `scratch_scope`, or else the application."""
-    folder = _scope_folder.get() or _application_folder(spark)
-    return f"{folder.path}/{uuid4().hex}"
+    return f"{_current_folder(spark).path}/{uuid4().hex}"
 
 
 @contextmanager
@@ -44,14 +43,34 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     DataFrames that were materialized in the block cannot be read afterwards.
     """
     folder = TemporaryFolder(Location(spark, checkpoint_root(spark)))
-    token = _scope_folder.set(folder)
     try:
-        yield
+        with _writing_to(folder):
+            yield
     finally:
-        _scope_folder.reset(token)
         folder.remove()
 
 
+class ScratchSlot:
+    """Room for one result at a time, such as the state of an iteration.
+
+    The slot belongs to the scope in which it was made, whichever scope refills it.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._parent = _current_folder(spark)
+        self._filled: TemporaryFolder | None = None
+
+    @contextmanager
+    def refilling(self) -> Iterator[None]:
+        """Keep what the block materializes, and afterwards free what the slot held before."""
+        folder = TemporaryFolder(self._parent)
+        with _writing_to(folder):
+            yield
+        if self._filled:
+            self._filled.remove()
+        self._filled = folder
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute `rows` now and return a scan of the stored result, in `reader` if one is given."""
     spark = reader or rows.sparkSession
@@ -67,6 +86,19 @@ def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame,
     return stored, observation.get["value"]
 
 
+@contextmanager
+def _writing_to(folder: TemporaryFolder) -> Iterator[None]:
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+
+
+def _current_folder(spark: SparkSession) -> TemporaryFolder:
+    return _scope_folder.get() or _application_folder(spark)
+
+
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
     root = checkpoint_root(spark)
     key = (spark.sparkContext.applicationId, root)

@@ -28,7 +28,7 @@ AGES = [-5, 0, 1, 600, 601, 1200, HOUR, HOUR + 1, DAY - 1, DAY, DAY + 1, 2 * DAY
 AGES += [30 * DAY - 1, 30 * DAY, 33 * DAY]
 AMOUNTS = [0, 19, 20, 21, NANO // 2, NANO // 2 - 1, 95 * NANO, 100 * NANO, 100 * NANO + 1]
 
-# Logical times straddle the edge between two blocks of a running scan.
+# Few logical times, so that they often tie.
 LOGICAL_TIMES = range(2**20 - 4, 2**20 + 4)
 
 

@@ -163,6 +163,16 @@ def test_holder_overlaps_of_large_sets_and_of_small_ones_with_common_owners(spar
     assert len(found) >= 5
 
 
+def test_two_bots_that_hold_everything_pair_up_no_small_tokens(spark):
+    owners = {f"token{n}": ["bot", "other bot", *(f"{n}.{k}" for k in range(3))] for n in range(600)}
+    owners["twin"] = [*owners["token0"][:3], *"abcde"]
+    rows = [(token, owner) for token, held in owners.items() for owner in held]
+    held = frame(spark, "token string, owner string", rows)
+    members = sketches._smallest_hashes(held, 5, 1000)
+    assert tuples(sketches._overlap_candidates(members, 0.3, 1000)) == [("token0", "twin")]
+    assert tuples(sketches.holder_overlaps(held)) == [("token0", "twin", 0.3)]
+
+
 def test_trade_size_quantiles_are_real_sizes_also_beyond_double_precision(spark):
     rows = [(None, "A", 10**20 + n) for n in range(1, 101)] + [("p", "A", n) for n in (-4, 0, 9)]
     trades = frame(spark, "platform string, token string, amount_ton decimal(38,0)", rows)

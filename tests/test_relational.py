@@ -5,6 +5,7 @@ from datetime import timedelta
 from fractions import Fraction
 from itertools import pairwise
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -132,14 +133,18 @@ def test_connected_components_of_a_long_path_a_star_and_pairs(spark):
     assert groups_of(components) == set(map(frozenset, [range(300), range(500, 600), (700, 701)]))
 
 
-def test_strong_components_of_a_long_ring_a_two_way_chain_and_rings_in_a_row(spark):
+def test_strong_components_of_rings_chains_and_a_long_path_take_tens_of_passes(spark, monkeypatch):
+    passes = Mock(wraps=graphs.materialize_measuring)
+    monkeypatch.setattr(graphs, "materialize_measuring", passes)
     ring = [*pairwise(range(60)), (59, 0)]
     two_way = [*pairwise(range(1000, 1400)), *pairwise(range(1399, 999, -1))]
     one_way = [(59, 200), *pairwise(range(200, 215)), (214, 1000), (300, 300)]
     back = [(node + 1, node) for node in range(200, 214, 3)]
     edges = ring + two_way + one_way + back
-    components = graphs.strong_components(frame(spark, "src int, dst int", edges))
+    path = [*pairwise(range(10_000, 20_000)), (19_999, 0)]
+    components = graphs.strong_components(frame(spark, "src int, dst int", edges + path))
     assert groups_of(components) == brute_force.mutually_reachable(edges)
+    assert passes.call_count < 60
 
 
 def test_page_rank_is_the_same_when_a_hub_is_sharded(spread_out, monkeypatch):
