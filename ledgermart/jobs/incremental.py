@@ -25,6 +25,7 @@ from ledgermart.functions.times import (
 )
 from ledgermart.operators import balances
 from ledgermart.operators.monitoring import OPERATION_MAX_AGE
+from ledgermart.operators.transfers import wallet_tokens
 from ledgermart.plans.marts import BALANCE_INPUTS, SWAP_INPUTS, Marts
 from ledgermart.relational.joins import skew_join, with_membership
 from ledgermart.sinks.layouts import DEX_SWAPS, JETTON_BALANCES, JETTON_OPERATIONS
@@ -165,7 +166,7 @@ def advance_balances(
         return materialize(balances.latest_states(balances.wallet_states(some_wallets, states)))
 
     def balances_of(latest: DataFrame, relevant: DataFrame) -> DataFrame:
-        return balances.current_balances(latest, balances.postings(relevant, wallets))
+        return balances.current_balances(latest, balances.postings(relevant, wallet_tokens(wallets)))
 
     if not table.exists():
         table.replace(balances_of(latest_of(wallets), operations), **parsed.mark, **read.mark)
@@ -209,7 +210,7 @@ class _Progress:
 def _affected_wallets(wallets: DataFrame, operations: DataFrame, states: DataFrame) -> DataFrame:
     """All rows of the wallets that some new operations or account states may have changed."""
     addressed = wallets.withColumnRenamed("address", "wallet_address")
-    posted_to = balances.posted_wallets(addressed, balances.postings(operations, wallets))
+    posted_to = balances.posted_wallets(addressed, balances.postings(operations, wallet_tokens(wallets)))
     read_again = addressed.join(states.select("state_id"), "state_id").select("wallet_address")
     affected = posted_to.union(read_again).distinct().toDF("address")
     return skew_join(wallets, affected, ["address"], "left_semi")

@@ -1,10 +1,12 @@
 """The 20-minute build of swaps, balances, the token list and platform volumes."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.constants import DEFAULT_AS_OF
+from ledgermart.parallel import side_by_side
 from ledgermart.plans.marts import BALANCE_INPUTS, QUOTE_INPUTS, SWAP_INPUTS, Marts
 from ledgermart.sinks.layouts import (
     DEX_SWAPS,
@@ -29,13 +31,16 @@ def top_jettons_job(
     inputs.check(*SWAP_INPUTS, *BALANCE_INPUTS, *QUOTE_INPUTS, "jetton_master")
     warehouse.create(DEX_SWAPS, JETTON_BALANCES, TOP_JETTONS_HISTORY, PLATFORM_VOLUME_HISTORY)
 
-    marts.prepare("volume_ranks", "checked_balances")
+    def publish() -> None:
+        publish_swaps(marts, warehouse)
+        if warehouse.may_write(JETTON_BALANCES, after=[DEX_SWAPS]):
+            publish_balances(marts, warehouse)
+
+    marts.prepare("dex_swaps", "checked_balances", "latest_quotes")
     marts.jetton_balances = marts.checked_balances.rows
-    publish_swaps(marts, warehouse)
-    if warehouse.may_write(JETTON_BALANCES, after=[DEX_SWAPS]):
-        publish_balances(marts, warehouse)
-    build = add_top_list(marts, warehouse)
-    add_platform_volumes(marts, warehouse)
+    side_by_side(spark, [publish, partial(marts.prepare, "volume_ranks")])
+    steps = (partial(add, marts, warehouse) for add in (add_top_list, add_platform_volumes))
+    build, _ = side_by_side(spark, steps)
     return build
 
 

@@ -42,7 +42,7 @@ def tvl_job(
     marts.inputs.check(*_RESERVE_INPUTS, *_REQUEST_INPUTS, "chain_accounts")
     warehouse.create(POOL_READINGS, DEX_POOL_BALANCES, TVL_HISTORY)
 
-    from_chain = partial(marts.prepare, "dex_swaps", "jetton_balances", "pool_coins")
+    from_chain = partial(marts.prepare, "pair_swap_counts", "pool_wallet_balances", "pool_coins")
     side_by_side(spark, [partial(take_in_readings, marts, warehouse), from_chain])
     marts.pool_readings = warehouse[POOL_READINGS].read()
     marts.dex_pool_balances = publish_reserves(marts, warehouse)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgermart.constants import DEFAULT_AS_OF, NANO
 from ledgermart.functions.amounts import or_zero
 from ledgermart.functions.times import instant
-from ledgermart.operators.transfers import transfer_attempts, with_token
+from ledgermart.operators.transfers import transfer_attempts, wallet_tokens, with_token
 from ledgermart.relational.frames import literal_rows, union_all
 from ledgermart.sinks.scratch import materialize
 from ledgermart.sinks.table import Layout
@@ -79,7 +79,7 @@ def transfer_examples(operations: DataFrame, wallets: DataFrame, messages: DataF
     terms = ["wallet", "source_owner", "destination_owner", "amount", "sub_op"]
     attempts = transfer_attempts(decided, "utime", "successful", *terms)
     return (
-        with_token(attempts, wallets, "left")
+        with_token(attempts, wallet_tokens(wallets), "left")
         .join(messages.select("msg_id", "value"), "msg_id", "left")
         .withColumns(
             {

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgermart.functions.amounts import or_zero
 from ledgermart.operators.transfers import with_token
 from ledgermart.relational.frames import one_row_each
-from ledgermart.relational.joins import skew_join
+from ledgermart.relational.joins import skew_join, with_membership
 from ledgermart.relational.keys import last_per_key
 from ledgermart.relational.running import in_range_blocks, with_following, with_preceding
 from ledgermart.sinks.scratch import materialize
@@ -38,7 +38,7 @@ def latest_states(states: DataFrame) -> DataFrame:
     )
 
 
-def postings(operations: DataFrame, wallets: DataFrame) -> DataFrame:
+def postings(operations: DataFrame, tokens: DataFrame) -> DataFrame:
     """The successful operations as signed changes: `ACCOUNT`, type, delta, ref_id, lt, utime.
 
     An operation posts to the wallet that it names, and a transfer also to its receiver's inbox.
@@ -58,7 +58,7 @@ def postings(operations: DataFrame, wallets: DataFrame) -> DataFrame:
         "delta": amount,
     }
     return (
-        with_token(once, wallets, "left")
+        with_token(once, tokens, "left")
         .withColumnsRenamed({"msg_id": "ref_id", "created_lt": "lt"})
         .select(one_row_each(own, received), "ref_id", "lt", "utime")
         .dropna(subset=ACCOUNT)
@@ -79,7 +79,7 @@ def posted_wallets(wallet_rows: DataFrame, posted: DataFrame) -> DataFrame:
 
 def ledger(states: DataFrame, latest: DataFrame, posted: DataFrame) -> DataFrame:
     """The rows that add up to each wallet's balance: its states and the movements since."""
-    opening = skew_join(states.drop("owner"), latest.select(_WALLET, "owner"), [_WALLET]).select(
+    opening = states.drop("owner").join(latest.select(_WALLET, "owner"), _WALLET).select(
         _WALLET,
         F.lit("balance").alias("type"),
         F.col("state_id").alias("ref_id"),
@@ -124,6 +124,20 @@ def current_balances(latest: DataFrame, posted: DataFrame) -> DataFrame:
     )
 
 
+def balances_of(
+    some_wallets: DataFrame, account_states: DataFrame, operations: DataFrame, tokens: DataFrame
+) -> DataFrame:
+    """The `current_balances` of a few wallets, given all their rows.
+
+    Only the operations on these wallets or addressed to their owners are shuffled.
+    """
+    latest = materialize(latest_states(wallet_states(materialize(some_wallets), account_states)))
+    marked = with_membership(operations, "wallet", latest.select(_WALLET), "is_own")
+    marked = with_membership(marked, "destination_owner", latest.select("owner"), "is_incoming")
+    touching = marked.where(F.col("is_own") | F.col("is_incoming"))
+    return current_balances(latest, postings(touching, tokens))
+
+
 def reconcile_states(states: DataFrame, latest: DataFrame, posted: DataFrame) -> DataFrame:
     """Compare the change between each two consecutive states with the movements between them.
 

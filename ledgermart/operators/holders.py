@@ -110,7 +110,7 @@ def concentration(held: DataFrame) -> DataFrame:
 
 def portfolio_values(held: DataFrame, prices: DataFrame, registry: DataFrame) -> DataFrame:
     """What each owner's `holdings` are worth in TON, as far as their tokens have a price."""
-    priced = skew_join(with_coin_flags(held, registry, is_coin="token"), prices, ["token"], "left")
+    priced = with_coin_flags(held, registry, is_coin="token").join(prices, "token", "left")
     price = F.when(F.col("is_coin"), 1.0).otherwise(F.col("price_raw"))
     return priced.groupBy("owner").agg(
         F.count("*").alias("tokens_held"),

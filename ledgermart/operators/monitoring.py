@@ -11,7 +11,6 @@ from ledgermart.functions.text import fill_template
 from ledgermart.functions.times import age_seconds, instant, seconds_between
 from ledgermart.operators.reports import addressed_rows
 from ledgermart.relational.frames import one_row_each, union_all
-from ledgermart.relational.joins import skew_join
 from ledgermart.relational.running import with_previous_time
 from ledgermart.sinks.scratch import materialize
 
@@ -143,7 +142,7 @@ def pool_alerts(
         return F.max_by(F.struct(*details), F.when(build, F.col("row_id")))
 
     compared = (
-        skew_join(history, roles, ["build_time"])
+        history.join(roles, "build_time")
         .groupBy(F.col("step").alias("build_time"), "address")
         .agg(row_of(F.col("is_newer")).alias("new"), row_of(~F.col("is_newer")).alias("old"))
     )

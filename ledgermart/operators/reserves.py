@@ -10,18 +10,18 @@ from ledgermart.relational.frames import one_row_each
 from ledgermart.relational.joins import skew_join
 from ledgermart.relational.keys import KeyChecked, check_key, last_per_key
 from ledgermart.relational.running import in_range_blocks, with_preceding
-from ledgermart.sinks.scratch import materialize
-from ledgermart.sources.registry import chain_pools
+from ledgermart.sinks.scratch import materialize, materialize_measuring
+from ledgermart.sources.registry import chain_pools, entries
 
 _RESERVES = ["address", "platform", "type", "jetton_a", "jetton_b", "balance_a", "balance_b"]
 
 
-def received_tokens(operations: DataFrame, wallets: DataFrame, registry: DataFrame) -> DataFrame:
+def received_tokens(operations: DataFrame, tokens: DataFrame, registry: DataFrame) -> DataFrame:
     """address, token, transfers: the attempts to send each token to each listed pool."""
     addressed = operations.withColumnRenamed("destination_owner", "address")
     to_pools = skew_join(addressed, chain_pools(registry), ["address"], "left_semi")
     return (
-        with_token(transfer_attempts(to_pools, "address", "wallet"), wallets)
+        with_token(transfer_attempts(to_pools, "address", "wallet"), tokens)
         .groupBy("address", F.col("jetton_master").alias("token"))
         .agg(F.count("*").alias("transfers"))
     )
@@ -68,7 +68,8 @@ def coin_balances(
     states = skew_join(account_states, coin_pools, ["address"], "left_semi").select(
         "address", "last_tx_lt", "state_id", F.col("balance").cast(AMOUNT).alias("state_balance")
     )
-    newest = materialize(last_per_key(states, ["address"], ["last_tx_lt", "state_id"]))
+    newest = last_per_key(states, ["address"], ["last_tx_lt", "state_id"])
+    newest, least_lt = materialize_measuring(newest, F.min("last_tx_lt"))
     ends = messages.select(
         F.col("value").cast(AMOUNT),
         one_row_each(
@@ -79,7 +80,7 @@ def coin_balances(
     succeeded = (F.col("action_result_code") == 0) & (F.col("compute_exit_code") == 0)
     flows = (
         ends.join(newest, "address")
-        .join(transactions.where(succeeded), "tx_id")
+        .join(transactions.where(succeeded & (F.col("lt") > least_lt)), "tx_id")
         .where(F.col("lt") > F.col("last_tx_lt"))
         .groupBy("address")
         .agg(
@@ -102,7 +103,7 @@ def read_reserves(readings: DataFrame, wallets: DataFrame) -> DataFrame:
     pools = materialize(last_per_key(readings, ["platform", "address"], ["last_update_time"]))
     sides, names_wallets = ["jetton_a", "jetton_b"], F.col("platform") == ROUTER_PLATFORM
     named = pools.where(names_wallets).select(F.explode(F.array(*sides)).alias("address"))
-    tokens = wallet_tokens(skew_join(wallets, named.distinct(), ["address"], "left_semi"))
+    tokens = wallet_tokens(wallets.join(named, "address", "left_semi"))
     for side in sides:
         pools = (
             skew_join(pools, tokens.toDF(side, "token"), [side], "left")
@@ -112,26 +113,36 @@ def read_reserves(readings: DataFrame, wallets: DataFrame) -> DataFrame:
     return pools.withColumn("type", F.lit("get")).select(*_RESERVES)
 
 
-def chain_reserves(pairs: DataFrame, balances: DataFrame, coins: DataFrame) -> DataFrame:
+def pool_wallets(wallets: DataFrame, registry: DataFrame) -> DataFrame:
+    """All rows of the wallets that a listed pool owns in any of their states."""
+    pools = entries(registry, "lp").select(F.col("address").alias("owner"))
+    owned = materialize(wallets.join(pools, "owner", "left_semi").select("address"))
+    return wallets.join(owned, "address", "left_semi")
+
+
+def chain_reserves(
+    pairs: DataFrame, balances: DataFrame, coins: DataFrame, every_wallet: bool = False
+) -> DataFrame:
     """The reserves of the listed pools, from the wallets that they own and their coins.
 
     A pool with differing positive wallets of one token has no single answer. The smallest and the
-    greatest of them are enough to show that, so a pool gives at most four rows.
+    greatest of them are enough to show that, so a pool gives at most four rows, unless the
+    combinations of `every_wallet` are asked for.
     """
-    holdings = materialize(
+    holder = ["address", "jetton_master"]
+    held = (
         balances.where(F.col("balance") > 0)
-        .withColumnRenamed("owner", "address")
+        .select(F.col("owner").alias("address"), "jetton_master", "balance")
         .join(pairs, "address", "left_semi")
-        .groupBy("address", "jetton_master")
-        .agg(F.array_distinct(F.array(F.min("balance"), F.max("balance"))).alias("held"))
     )
-    coin_side = F.when(F.col("type") == "ton2token", F.array("balance_ton"))
+    extremes = F.explode(F.array_distinct(F.array(F.min("balance"), F.max("balance"))))
+    held = materialize(held.distinct() if every_wallet else held.groupBy(*holder).agg(extremes))
+    coin_side = F.when(F.col("type") == "ton2token", F.col("balance_ton"))
     return (
-        pairs.join(holdings.toDF("address", "jetton_a", "held_a"), ["address", "jetton_a"])
-        .join(holdings.toDF("address", "jetton_b", "held_b"), ["address", "jetton_b"], "left")
+        pairs.join(held.toDF("address", "jetton_a", "balance_a"), ["address", "jetton_a"])
+        .join(held.toDF("address", "jetton_b", "balance_b"), ["address", "jetton_b"], "left")
         .join(coins, "address", "left")
-        .withColumn("balance_a", F.explode("held_a"))
-        .withColumn("balance_b", F.explode(coin_side.otherwise(F.col("held_b"))))
+        .withColumn("balance_b", coin_side.otherwise(F.col("balance_b")))
         .select(*_RESERVES)
     )
 

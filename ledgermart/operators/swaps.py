@@ -5,36 +5,92 @@ of another token back to the same owner. A *direct* swap has the coin on one sid
 a plain message found by walking the message graph from the token transfer.
 """
 
+from dataclasses import dataclass
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermart.constants import COIN
 from ledgermart.functions.amounts import AMOUNT, as_column
+from ledgermart.functions.times import instant
 from ledgermart.operators.routing import TRACE, adjacent_pairs
-from ledgermart.relational.frames import one_row_each, union_all
-from ledgermart.relational.joins import skew_join
+from ledgermart.operators.transfers import happened_after, successful_transfers, with_token
+from ledgermart.operators.walks import Walks, walk_messages
+from ledgermart.parallel import side_by_side
+from ledgermart.relational.frames import one_row_each
 from ledgermart.relational.keys import KeyChecked, check_key
 from ledgermart.rules import Rules
+from ledgermart.sinks.scratch import materialize
 from ledgermart.sources.registry import swap_pools
 
-# Messages between a seller's transfer request and the payout: to the pool's wallet, to the pool.
-MESSAGES_BEFORE_PAYOUT = 2
+_SALE, _PURCHASE = "token2ton", "ton2token"
+
+
+@dataclass(frozen=True)
+class Detection:
+    """The swaps of some legs, and the `trace` of those that more of the chain could still change.
+
+    These are the direct legs that gave no single swap or whose walk got stuck. A transaction is
+    taken to reach the index together with the messages that it emits.
+    """
 
+    swaps: KeyChecked
+    open_traces: DataFrame
 
-def all_swaps(
+
+def detect_swaps(
     legs: DataFrame,
     messages: DataFrame,
     transactions: DataFrame,
     registry: DataFrame,
     purchase_fee: int = Rules.purchase_fee,
-) -> KeyChecked:
-    """The swaps of all `pool_legs`, one per message, and the messages that gave differing ones."""
-    swaps = [
-        routed_swaps(legs).drop("out_msg_id"),
-        direct_sells(legs, messages, transactions),
-        direct_buys(legs, messages, transactions, registry, purchase_fee),
-    ]
-    return check_key(union_all(swaps), "msg_id")
+) -> Detection:
+    """The swaps of some `pool_legs`, one per message, and the messages that gave differing ones."""
+    routed, walks = side_by_side(
+        legs.sparkSession,
+        [
+            lambda: materialize(routed_swaps(legs).drop("out_msg_id")),
+            lambda: _walk(legs, messages, transactions),
+        ],
+    )
+    direct = _paid(walks.ends, messages, registry, purchase_fee)
+    checked = check_key(routed.unionByName(direct), "msg_id")
+    settled = checked.rows.join(walks.stuck, "msg_id", "left_anti")
+    conflicts = checked.conflicts.select(F.col("key").cast("bigint").alias("msg_id"))
+    unsettled = _direct_legs(legs).join(settled, "msg_id", "left_anti")
+    unsettled = unsettled.unionByName(legs.join(conflicts, "msg_id", "left_semi"))
+    return Detection(checked, traces_of(unsettled))
+
+
+def traces_of(rows: DataFrame) -> DataFrame:
+    """The distinct `trace` of some operations, legs or swaps. One without a trace stands alone."""
+    return rows.select(_trace().alias("trace")).distinct()
+
+
+def in_traces(rows: DataFrame, traces: DataFrame) -> DataFrame:
+    """The operations, legs or swaps that belong to some stored `traces_of`."""
+    return rows.join(traces, _trace() == F.col("trace"), "left_semi")
+
+
+def legs_among(operations: DataFrame, tokens: DataFrame, registry: DataFrame) -> DataFrame:
+    """The `pool_legs` of some operations. Only these are de-duplicated and meet the wallets."""
+    legs = pool_legs(successful_transfers(operations), registry).distinct()
+    return with_token(legs, tokens).withColumnRenamed("jetton_master", "token").drop("wallet")
+
+
+def legs_since(
+    operations: DataFrame, tokens: DataFrame, registry: DataFrame, start: datetime
+) -> DataFrame:
+    """The legs that decide the swaps after `start`.
+
+    A routing leg of any age can change the positions in its trace, so the traces with a later leg
+    are taken whole.
+    """
+    recent = pool_legs(successful_transfers(happened_after(operations, start)), registry)
+    legs = legs_among(in_traces(operations, materialize(traces_of(recent))), tokens, registry)
+    is_recent = F.col("transfer_time") > instant(start)
+    return legs.where(is_recent | ~F.col("role").isin(_SALE, _PURCHASE))
 
 
 def pool_legs(transfers: DataFrame, registry: DataFrame) -> DataFrame:
@@ -65,24 +121,12 @@ def routed_swaps(legs: DataFrame) -> DataFrame:
     return adjacent_pairs(legs).select(*swap, "out_msg_id")
 
 
-def direct_sells(legs: DataFrame, messages: DataFrame, transactions: DataFrame) -> DataFrame:
+def direct_sells(
+    legs: DataFrame, messages: DataFrame, transactions: DataFrame, registry: DataFrame
+) -> DataFrame:
     """Sales for the coin, once per path from the transfer to a message back to the seller."""
-    relays = messages.select(F.col("out_tx_id").alias("tx_id"), "in_tx_id")
-    payouts = messages.select(F.col("out_tx_id").alias("tx_id"), "destination", "value")
-
-    def enter_transaction(paths: DataFrame) -> DataFrame:
-        moved = paths.drop("tx_id").withColumnRenamed("in_tx_id", "tx_id")
-        return moved.join(transactions, "tx_id", "left_semi")
-
-    sales = legs.where(F.col("role") == "token2ton")
-    paths = enter_transaction(sales.join(messages.select("msg_id", "in_tx_id"), "msg_id"))
-    for _ in range(MESSAGES_BEFORE_PAYOUT):
-        paths = enter_transaction(skew_join(paths, relays, ["tx_id"]))
-    return (
-        skew_join(paths, payouts, ["tx_id"])
-        .where(F.col("destination") == F.col("trader"))
-        .select(*_swap(gave=("token", "amount"), got=(F.lit(COIN), "value")))
-    )
+    walks = _walk(legs.where(F.col("role") == _SALE), messages, transactions)
+    return _paid(walks.ends, messages, registry, purchase_fee=0)
 
 
 def direct_buys(
@@ -93,20 +137,53 @@ def direct_buys(
     purchase_fee: int = Rules.purchase_fee,
 ) -> DataFrame:
     """Purchases with the coin, once per payment that set off the pool's transfer to the buyer."""
+    walks = _walk(legs.where(F.col("role") == _PURCHASE), messages, transactions)
+    return _paid(walks.ends, messages, registry, purchase_fee)
+
+
+def _trace() -> Column:
+    return F.coalesce(TRACE, "msg_id")
+
+
+def _direct_legs(legs: DataFrame) -> DataFrame:
+    return legs.where(F.col("role").isin(_SALE, _PURCHASE))
+
+
+def _walk(legs: DataFrame, messages: DataFrame, transactions: DataFrame) -> Walks:
+    """Walk from every direct leg to the pool's transaction: on from a sale, back from a purchase."""
+    terms = ["msg_id", TRACE, "platform", "transfer_time", "trader", "token", "amount"]
+    starts = _direct_legs(legs).select(*terms, (F.col("role") == _SALE).alias("forward"))
+    return walk_messages(starts, messages, transactions)
+
+
+def _paid(
+    walked: DataFrame, messages: DataFrame, registry: DataFrame, purchase_fee: int
+) -> DataFrame:
+    """The swaps of the legs whose pool transaction paid the seller, or was paid by the buyer."""
+    is_sale = F.col("forward")
     payable = swap_pools(registry).select(
-        F.col("address").alias("destination"), F.col("sub_op").alias("op"), "platform"
+        F.col("address").alias("destination"),
+        F.col("sub_op").alias("op"),
+        F.struct("platform").alias("payee"),
     )
-    payments = messages.join(payable.distinct(), ["destination", "op"]).select(
-        F.col("in_tx_id").alias("tx_id"), F.col("source").alias("trader"), "platform", "value"
+    as_payout = {"forward": F.lit(True), "tx_id": "out_tx_id", "trader": "destination"}
+    as_payment = {"forward": F.lit(False), "tx_id": "in_tx_id", "trader": "source"}
+    coins = (
+        messages.join(payable.distinct(), ["destination", "op"], "left")
+        .select("payee", F.col("value").cast(AMOUNT), one_row_each(as_payout, as_payment))
+        .where(is_sale | F.col("payee").isNotNull())
     )
-    paid = F.col("value").cast(AMOUNT) - purchase_fee
+    worth = F.when(is_sale, F.col("value")).otherwise(F.col("value") - purchase_fee)
+
+    def side(is_coin: Column) -> tuple[Column, Column]:
+        token = F.when(is_coin, COIN).otherwise(F.col("token"))
+        return token, F.when(is_coin, worth).otherwise(F.col("amount"))
+
+    platform = F.when(is_sale, F.col("platform")).otherwise(F.col("payee.platform"))
     return (
-        legs.where(F.col("role") == "ton2token")
-        .drop("platform")
-        .join(messages.select("msg_id", F.col("out_tx_id").alias("tx_id")), "msg_id")
-        .join(transactions, "tx_id", "left_semi")
-        .join(payments, ["tx_id", "trader"])
-        .select(*_swap(gave=(F.lit(COIN), paid), got=("token", "amount")))
+        walked.join(coins, list(as_payout))
+        .withColumn("platform", platform)
+        .select(*_swap(gave=side(~is_sale), got=side(is_sale)))
     )
 
 
@@ -117,9 +194,9 @@ def _pool_roles(registry: DataFrame) -> DataFrame:
     has_wildcard = F.bool_or(wildcard).over(Window.partitionBy("platform", "pool", "role"))
     routing = F.col("role").isin("in", "out") & (wildcard | ~has_wildcard)
     return (
-        roles.withColumn("needed", routing | F.col("role").isin("token2ton", "ton2token"))
+        roles.withColumn("needed", routing | F.col("role").isin(_SALE, _PURCHASE))
         .where("needed")
-        .select(*roles.columns, F.col("role").isin("in", "token2ton").alias("inbound"))
+        .select(*roles.columns, F.col("role").isin("in", _SALE).alias("inbound"))
     )
 
 

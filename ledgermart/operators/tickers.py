@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from ledgermart.constants import CROSS_EXCHANGE, EXCHANGES, PAIRS_EXCHANGE, SPOT_EXCHANGE, TOP_MART
 from ledgermart.functions.amounts import AMOUNT
 from ledgermart.functions.payloads import decimal_at, is_true_at, list_at, number_at, string_at
+from ledgermart.functions.times import DAY, HOUR, seconds
 from ledgermart.relational.frames import union_all
 from ledgermart.relational.joins import skew_join
 from ledgermart.relational.keys import first_per_key
 from ledgermart.relational.running import as_of_join
+from ledgermart.sinks.scratch import materialize_measuring
 from ledgermart.sources.answers import ORIGIN, read_fields, unusable, usable
 from ledgermart.sources.registry import entries, listed_pairs
 
@@ -87,6 +89,31 @@ def latest_quotes(quotes: DataFrame) -> DataFrame:
     return quotes.join(F.broadcast(one_row_per_exchange), ["platform", "check_time"], "left_semi")
 
 
+def newest_quotes(responses: DataFrame, registry: DataFrame, builds: DataFrame) -> DataFrame:
+    """The `latest_quotes` of `all_quotes`, parsing no more answers than it takes.
+
+    Each exchange's last hour of polls is tried first, and longer periods only while it has none.
+    """
+    polled = responses.where(F.col("source").isin(*EXCHANGES)).groupBy("source")
+    waiting = dict(polled.agg(F.unix_seconds(F.max("fetch_time"))).collect())
+    found = []
+    for lookback in (HOUR, 7 * DAY, None):
+        wanted = F.lit(False)
+        for exchange, newest in waiting.items():
+            polls = F.col("source") == exchange
+            if lookback:
+                start = F.timestamp_seconds(F.lit(newest - seconds(lookback)))
+                polls &= F.col("fetch_time") >= start
+            wanted |= polls
+        quotes = all_quotes(responses.where(wanted), registry, builds)
+        quotes, quoted = materialize_measuring(quotes, F.collect_set("platform"))
+        found.append(quotes)
+        waiting = {name: newest for name, newest in waiting.items() if name not in quoted}
+        if not waiting:
+            break
+    return latest_quotes(union_all(found))
+
+
 def problems(exchange: str, answers: DataFrame, registry: DataFrame) -> DataFrame:
     """The report of an exchange's unusable answers, and of listed pairs without usable figures."""
     if exchange != PAIRS_EXCHANGE:

@@ -1,23 +1,14 @@
 """Swaps restated as buys and sells of one token, valued in the coin."""
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.functions.times import DAY, instant
 from ledgermart.relational.frames import one_row_each
-from ledgermart.relational.joins import skew_join
 from ledgermart.sources.registry import with_coin_flags
 
 _TRADE = ["msg_id", "direction", "platform", "swap_time", "swap_owner", "token", "amount_token"]
 
 
-def last_day(swaps: DataFrame, as_of: datetime) -> DataFrame:
-    """The swaps or trades since a day before `as_of`, including any that are ahead of it."""
-    return swaps.where(F.col("swap_time") > instant(as_of - DAY))
-
-
 def trade_sides(swaps: DataFrame, registry: DataFrame) -> DataFrame:
     """Every swap as a sale of what was given and a purchase of what was got.
 
@@ -69,7 +60,7 @@ def valued_trades(sides: DataFrame, prices: DataFrame) -> DataFrame:
     direct, amount = F.col("counter_is_coin"), F.col("counter_amount").cast("double")
     amount_ton = F.when(direct, amount).otherwise(F.round(amount * F.col("price_raw")))
     return (
-        skew_join(sides, counter_prices, ["counter_token"], "left")
+        sides.join(counter_prices, "counter_token", "left")
         .where(direct | (F.col("significant") & ~F.col("is_coin")))
         .select(*_TRADE, amount_ton.alias("amount_ton"), (~direct).alias("indirect"))
     )

@@ -10,6 +10,9 @@ from ledgermart.functions.times import DAY, instant, utc_date
 from ledgermart.relational.joins import skew_join
 from ledgermart.relational.keys import last_parsed
 
+_ORIGIN = ["msg_id", "originated_msg_id", "query_id", "created_lt"]
+_TERMS = ["source_owner", "destination_owner", "amount", "sub_op"]
+
 
 def wallet_tokens(wallets: DataFrame) -> DataFrame:
     """wallet, jetton_master: the token of every wallet whose last parsed state names one."""
@@ -17,9 +20,9 @@ def wallet_tokens(wallets: DataFrame) -> DataFrame:
     return tokens.where(F.col("jetton_master").isNotNull())
 
 
-def with_token(operations: DataFrame, wallets: DataFrame, how: str = "inner") -> DataFrame:
-    """Add `jetton_master`, the token of each operation's wallet."""
-    return skew_join(operations, wallet_tokens(wallets), ["wallet"], how)
+def with_token(operations: DataFrame, tokens: DataFrame, how: str = "inner") -> DataFrame:
+    """Add `jetton_master`, the token of each operation's wallet, from some `wallet_tokens`."""
+    return skew_join(operations, tokens, ["wallet"], how)
 
 
 def transfer_attempts(operations: DataFrame, *columns: str) -> DataFrame:
@@ -31,15 +34,22 @@ def transfer_attempts(operations: DataFrame, *columns: str) -> DataFrame:
     return operations.where(F.col("kind") == "transfer").select("msg_id", *columns).distinct()
 
 
-def token_transfers(operations: DataFrame, wallets: DataFrame) -> DataFrame:
-    """One row per successful transfer from a wallet whose token is known."""
-    origin = ["originated_msg_id", "query_id", "created_lt"]
-    terms = ["source_owner", "destination_owner", "amount", "sub_op"]
-    sent = transfer_attempts(operations.where("successful"), *origin, "utime", "wallet", *terms)
+def successful_transfers(operations: DataFrame) -> DataFrame:
+    """The successful transfers, repeats included, with their `transfer_time` and `wallet`."""
     transfer_time = F.timestamp_seconds("utime").alias("transfer_time")
-    return with_token(sent, wallets).select(
-        "msg_id", *origin, transfer_time, "jetton_master", *terms
-    )
+    sent = operations.where(F.col("successful") & (F.col("kind") == "transfer"))
+    return sent.select(*_ORIGIN, transfer_time, "wallet", *_TERMS)
+
+
+def token_transfers(operations: DataFrame, tokens: DataFrame) -> DataFrame:
+    """One row per successful transfer from a wallet that is among some `wallet_tokens`."""
+    sent = with_token(successful_transfers(operations).distinct(), tokens)
+    return sent.select(*_ORIGIN, "transfer_time", "jetton_master", *_TERMS)
+
+
+def happened_after(operations: DataFrame, start: datetime) -> DataFrame:
+    """The operations later than `start`, by a filter that reaches the scan."""
+    return operations.where(F.col("utime") > F.unix_seconds(instant(start)))
 
 
 def participants(transfers: DataFrame) -> DataFrame:
@@ -51,17 +61,16 @@ def participants(transfers: DataFrame) -> DataFrame:
     )
 
 
-def active_owner_counts(operations: DataFrame, wallets: DataFrame, as_of: datetime) -> DataFrame:
+def active_owner_counts(operations: DataFrame, tokens: DataFrame, as_of: datetime) -> DataFrame:
     """token, active_owners_24: the owners who sent or received a token since a day before."""
-    recent = operations.where(F.col("utime") > F.unix_seconds(instant(as_of - DAY)))
     return (
-        participants(token_transfers(recent, wallets))
+        participants(token_transfers(happened_after(operations, as_of - DAY), tokens))
         .groupBy("token")
         .agg(F.count_distinct("owner").alias("active_owners_24"))
     )
 
 
-def daily_supply(operations: DataFrame, wallets: DataFrame) -> DataFrame:
+def daily_supply(operations: DataFrame, tokens: DataFrame) -> DataFrame:
     """What was minted and burnt of each token per day, and the running balance of the two."""
     changes = (
         operations.where(F.col("successful") & F.col("kind").isin("mint", "burn"))
@@ -69,7 +78,7 @@ def daily_supply(operations: DataFrame, wallets: DataFrame) -> DataFrame:
         .distinct()
     )
     daily = (
-        with_token(changes, wallets)
+        with_token(changes, tokens)
         .groupBy(
             F.col("jetton_master").alias("token"),
             utc_date(F.timestamp_seconds("utime")).alias("event_date"),

@@ -1,6 +1,6 @@
 """Token prices from pool reserves, and the total value locked (TVL) in each pool."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -17,15 +17,12 @@ from ledgermart.sinks.scratch import materialize, materialize_measuring
 from ledgermart.sources.registry import coin_tokens, with_coin_flags
 
 
-def pair_swap_counts(
-    swaps: DataFrame, as_of: datetime, days: int = Rules.liquidity_days
-) -> DataFrame:
+def pair_swap_counts(swaps: DataFrame) -> DataFrame:
     """The traces that swapped each pair of tokens, counted once and reported in both orders."""
     tokens = ["swap_src_token", "swap_dst_token"]
     other = F.when(F.col("jetton_a") == F.col("low"), F.col("high")).otherwise(F.col("low"))
     return (
-        swaps.where(F.col("swap_time") > instant(as_of - timedelta(days=days)))
-        .groupBy(F.least(*tokens).alias("low"), F.greatest(*tokens).alias("high"))
+        swaps.groupBy(F.least(*tokens).alias("low"), F.greatest(*tokens).alias("high"))
         .agg(F.count_distinct("originated_msg_id").alias("swaps_cnt"))
         .withColumn("jetton_a", F.explode(F.array_distinct(F.array("low", "high"))))
         .select("jetton_a", other.alias("jetton_b"), "swaps_cnt")
@@ -42,7 +39,7 @@ def reserve_prices(
     """Price the first token of liquid pools: against the coin, or else through one such price."""
     busy_pairs = swap_counts.where(F.col("swaps_cnt") > liquid_swaps)
     flagged = with_coin_flags(reserves, registry, against_coin="jetton_b")
-    liquid = materialize(skew_join(flagged, busy_pairs, ["jetton_a", "jetton_b"], "left_semi"))
+    liquid = materialize(flagged.join(busy_pairs, ["jetton_a", "jetton_b"], "left_semi"))
     direct = (
         liquid.where("against_coin")
         .groupBy("jetton_a")
@@ -74,7 +71,7 @@ def pool_values(
     pools = with_coin_flags(reserves, registry, a_is_coin="jetton_a", b_is_coin="jetton_b")
     for side in "ab":
         side_prices = prices.select("token", "price_raw").toDF(f"jetton_{side}", f"price_{side}")
-        pools = skew_join(pools, side_prices, [f"jetton_{side}"], "left")
+        pools = pools.join(side_prices, f"jetton_{side}", "left")
     coins = F.when(F.col("b_is_coin"), F.col("balance_b")).when(
         F.col("a_is_coin"), F.col("balance_a")
     )
@@ -120,7 +117,7 @@ def propagate_prices(
         priced = union_all(level.select("token") for level in levels)
         frontier = levels[-1].select(F.col("token").alias("via"), "price_raw")
         reached = (
-            skew_join(links, frontier, ["via"])
+            links.join(frontier, "via")
             .withColumn("worth", F.col("via_units") * F.col("price_raw"))
             .where(F.col("worth") > min_worth)
             .groupBy("token")

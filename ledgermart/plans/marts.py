@@ -1,13 +1,14 @@
 """The intermediate tables that queries and jobs share, each built on first use."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import cached_property, partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgermart.constants import DEFAULT_AS_OF
-from ledgermart.functions.times import as_utc
+from ledgermart.functions.times import DAY, as_utc, instant
 from ledgermart.operators import (
     balances,
     holders,
@@ -24,6 +25,7 @@ from ledgermart.operators import (
     valuation,
 )
 from ledgermart.parallel import side_by_side
+from ledgermart.relational.joins import skew_join
 from ledgermart.relational.keys import KeyChecked, check_key
 from ledgermart.sinks.scratch import materialize
 from ledgermart.sources.inputs import Inputs, Source
@@ -71,6 +73,10 @@ class Marts:
         """Build some marts at the same time."""
         side_by_side(self.inputs.spark, (partial(getattr, self, name) for name in names))
 
+    def has(self, name: str) -> bool:
+        """Whether a mart is supplied or already built, and so costs nothing more to read."""
+        return name in self.inputs.supplied or name in vars(self)
+
     def create_views(self, *names: str) -> None:
         """Make some marts available to `spark.sql` under their own names."""
         self.prepare(*names)
@@ -89,6 +95,11 @@ class Marts:
     def wallets(self) -> DataFrame:
         return self.inputs["jetton_wallets"]
 
+    @mart
+    def wallet_tokens(self) -> DataFrame:
+        """The token of each wallet."""
+        return transfers.wallet_tokens(self.wallets)
+
     @mart
     def chain(self) -> tuple[DataFrame, DataFrame]:
         """The messages and the transactions."""
@@ -99,22 +110,44 @@ class Marts:
     @mart
     def transfers(self) -> DataFrame:
         """Successful transfers with their token."""
-        return transfers.token_transfers(self.operations, self.wallets)
+        return transfers.token_transfers(self.operations, self.wallet_tokens)
 
     @mart
     def pool_legs(self) -> DataFrame:
         """The transfers into and out of registered pools."""
-        return materialize(swaps.pool_legs(self.transfers, self.registry))
+        return materialize(swaps.legs_among(self.operations, self.wallet_tokens, self.registry))
 
     @mart
     def checked_swaps(self) -> KeyChecked:
-        return swaps.all_swaps(self.pool_legs, *self.chain, self.registry, self.rules.purchase_fee)
+        return self.detect_swaps(self.pool_legs).swaps
 
     @mart
     def dex_swaps(self) -> DataFrame:
         """All swaps, one per message."""
         return self.checked_swaps.rows
 
+    def detect_swaps(self, legs: DataFrame) -> swaps.Detection:
+        """The swaps of some stored legs."""
+        return swaps.detect_swaps(legs, *self.chain, self.registry, self.rules.purchase_fee)
+
+    def recent_swaps(self, period: timedelta) -> DataFrame:
+        """The swaps since a period before `as_of`, including any that are ahead of it.
+
+        Unless all swaps are at hand, only the traces that reach into the period are looked at.
+        """
+        start = self.as_of - period
+        if self.has("dex_swaps") or self.has("checked_swaps"):
+            found = self.dex_swaps
+        else:
+            legs = swaps.legs_since(self.operations, self.wallet_tokens, self.registry, start)
+            found = self.detect_swaps(materialize(legs)).swaps.rows
+        return found.where(F.col("swap_time") > instant(start))
+
+    @mart
+    def last_day_swaps(self) -> DataFrame:
+        """The swaps of the last day."""
+        return self.recent_swaps(DAY)
+
     @mart
     def direct_trades(self) -> DataFrame:
         """The swaps against the coin, as buys and sells."""
@@ -123,7 +156,7 @@ class Marts:
     @mart
     def last_day_sides(self) -> DataFrame:
         """Both sides of each of the last day's swaps."""
-        return trades.trade_sides(trades.last_day(self.dex_swaps, self.as_of), self.registry)
+        return trades.trade_sides(self.last_day_swaps, self.registry)
 
     @mart
     def last_prices(self) -> DataFrame:
@@ -155,7 +188,7 @@ class Marts:
     @mart
     def postings(self) -> DataFrame:
         """The successful operations as signed changes."""
-        return balances.postings(self.operations, self.wallets)
+        return balances.postings(self.operations, self.wallet_tokens)
 
     @mart
     def rebuilt_balances(self) -> DataFrame:
@@ -182,7 +215,10 @@ class Marts:
     @mart
     def latest_quotes(self) -> DataFrame:
         """The quotes of each exchange's newest poll."""
-        return tickers.latest_quotes(self.exchange_quotes)
+        if self.has("exchange_quotes"):
+            return tickers.latest_quotes(self.exchange_quotes)
+        responses, builds = self.inputs["http_responses"], self.inputs["earlier_builds"]
+        return tickers.newest_quotes(responses, self.registry, builds)
 
     @mart
     def volume_ranks(self) -> DataFrame:
@@ -198,16 +234,21 @@ class Marts:
 
     @mart
     def top_jettons(self) -> DataFrame:
-        """One build of the token list."""
+        """One build of the token list. Owners are counted only for tokens that have a price."""
         self.prepare("volume_ranks", "jetton_balances")
-        priced_tokens = self.last_prices.withColumnRenamed("token", "address")
+        priced = self.last_prices.select("token")
+
+        def of_priced(rows: DataFrame) -> DataFrame:
+            return skew_join(rows, priced.toDF("jetton_master"), ["jetton_master"], "left_semi")
+
+        sending = of_priced(self.wallet_tokens)
         return market.top_tokens(
             self.volume_ranks,
             self.last_prices,
             self.inputs["jetton_master"],
-            market.creation_times(priced_tokens, *self.chain),
-            holders.holder_counts(self.jetton_balances),
-            transfers.active_owner_counts(self.operations, self.wallets, self.as_of),
+            market.creation_times(priced.toDF("address"), *self.chain),
+            holders.holder_counts(of_priced(self.jetton_balances)),
+            transfers.active_owner_counts(self.operations, sending, self.as_of),
             self.as_of,
             self.rules.listed_above_volume,
             self.rules.listed_above_rank,
@@ -230,7 +271,7 @@ class Marts:
     @mart
     def received_tokens(self) -> DataFrame:
         """How often each token was sent to each listed pool."""
-        return reserves.received_tokens(self.operations, self.wallets, self.registry)
+        return reserves.received_tokens(self.operations, self.wallet_tokens, self.registry)
 
     @mart
     def pool_pairs(self) -> DataFrame:
@@ -248,11 +289,26 @@ class Marts:
         return reserves.read_reserves(self.pool_readings, self.wallets)
 
     @mart
-    def checked_reserves(self) -> KeyChecked:
-        self.prepare("read_reserves", "jetton_balances", "pool_coins")
-        from_chain = reserves.chain_reserves(self.pool_pairs, self.jetton_balances, self.pool_coins)
+    def pool_wallet_balances(self) -> DataFrame:
+        """Balances that cover the listed pools' wallets. No others are worked out for this."""
+        if self.has("jetton_balances"):
+            return self.jetton_balances
+        owned = reserves.pool_wallets(self.wallets, self.registry)
+        states = self.inputs["account_state"]
+        return balances.balances_of(owned, states, self.operations, self.wallet_tokens)
+
+    def check_reserves(self, every_wallet: bool = False) -> KeyChecked:
+        """The reserves of all pools; see `reserves.chain_reserves` for `every_wallet`."""
+        self.prepare("read_reserves", "pool_wallet_balances", "pool_coins")
+        from_chain = reserves.chain_reserves(
+            self.pool_pairs, self.pool_wallet_balances, self.pool_coins, every_wallet
+        )
         return reserves.pool_reserves(self.read_reserves, from_chain)
 
+    @mart
+    def checked_reserves(self) -> KeyChecked:
+        return self.check_reserves()
+
     @mart
     def dex_pool_balances(self) -> DataFrame:
         """The current reserves of all pools."""
@@ -261,7 +317,7 @@ class Marts:
     @mart
     def pair_swap_counts(self) -> DataFrame:
         """The traces that recently swapped each pair of tokens."""
-        return valuation.pair_swap_counts(self.dex_swaps, self.as_of, self.rules.liquidity_days)
+        return valuation.pair_swap_counts(self.recent_swaps(self.rules.liquidity_days * DAY))
 
     @mart
     def pool_prices(self) -> DataFrame:
@@ -305,12 +361,12 @@ class Marts:
     @mart
     def freshness(self) -> DataFrame:
         """The age of every feed and the length of every queue."""
-        self.prepare("exchange_quotes", "dex_swaps")
+        self.prepare("latest_quotes", "last_day_swaps")
         messages, transactions = self.chain
         return monitoring.freshness(
-            quotes=self.exchange_quotes,
+            quotes=self.latest_quotes,
             builds=self.inputs["earlier_builds"],
-            swaps=self.dex_swaps,
+            swaps=self.dex_swaps if self.last_day_swaps.isEmpty() else self.last_day_swaps,
             transactions=transactions,
             operations=self.operations,
             messages=messages,

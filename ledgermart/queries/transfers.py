@@ -20,13 +20,13 @@ def token_active_owners_24h(
 ) -> DataFrame:
     """The exact number of owners who sent or received each token in the last day."""
     marts = Marts(spark, source)
-    return transfers.active_owner_counts(marts.operations, marts.wallets, as_of)
+    return transfers.active_owner_counts(marts.operations, marts.wallet_tokens, as_of)
 
 
 def token_supply_daily(spark: SparkSession, source: Source) -> DataFrame:
     """Each token's mints and burns per day, with the supply that they add up to."""
     marts = Marts(spark, source)
-    return transfers.daily_supply(marts.operations, marts.wallets)
+    return transfers.daily_supply(marts.operations, marts.wallet_tokens)
 
 
 def swap_leg_pairs(spark: SparkSession, source: Source) -> DataFrame:
@@ -47,7 +47,7 @@ def routed_swaps(spark: SparkSession, source: Source) -> DataFrame:
 def direct_sell_swaps(spark: SparkSession, source: Source) -> DataFrame:
     """Sales of a token for the coin, found by following the messages to the payout."""
     marts = Marts(spark, source)
-    return swaps.direct_sells(marts.pool_legs, *marts.chain).distinct()
+    return swaps.direct_sells(marts.pool_legs, *marts.chain, marts.registry).distinct()
 
 
 def direct_buy_swaps(spark: SparkSession, source: Source) -> DataFrame:

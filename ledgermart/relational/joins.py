@@ -18,6 +18,9 @@ def skew_join(
     the join, which is the usual case here, quietly rules that out and leaves the hot key to one
     task. Deriving the key columns afresh gives the join shuffles of its own. A side that is small
     enough is still broadcast.
+
+    Filters on the keys cannot be pushed through it. So where both sides are scans and the next step
+    has other keys, use a plain join, which Spark splits just as well.
     """
     joined = _with_fresh_keys(rows, keys).join(_with_fresh_keys(other, keys), list(keys), how)
     return _with_fresh_keys(joined, keys)

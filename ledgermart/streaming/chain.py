@@ -71,7 +71,7 @@ def stream_routed_swaps(
     kept, trace_days = warehouse[LIVE_LEGS], warehouse[LIVE_TRACE_DAYS]
 
     def handle(operations: DataFrame, number: int) -> None:
-        sent = transfers.token_transfers(operations, inputs["jetton_wallets"])
+        sent = transfers.token_transfers(operations, Marts(spark, inputs).wallet_tokens)
         arrived = materialize(routing_legs(swaps.pool_legs(sent, inputs["market_registry"])))
         touched, legs = arrived.select(TRACE).distinct(), arrived
         earlier_days = kept.days_of(trace_days.read().join(touched, TRACE, "left_semi"))
@@ -111,7 +111,7 @@ def stream_wallet_balances(
     ]
 
     def handle(operations: DataFrame, number: int) -> None:
-        posted = materialize(balances.postings(operations, marts.wallets))
+        posted = materialize(balances.postings(operations, marts.wallet_tokens))
         touched = latest.join(balances.posted_wallets(latest, posted), "wallet_address")
         changes = balances.changes_since(materialize(touched), posted)
         fold_batch(table, changes.withColumnRenamed("delta", "balance_newest"), combine, number)

@@ -168,7 +168,7 @@ def stream_active_owners_24h(
     combine = [merged.alias("sketch"), F.hll_sketch_estimate(merged).alias("active_owners")]
 
     def handle(operations: DataFrame, number: int) -> None:
-        sent = transfers.token_transfers(operations, inputs["jetton_wallets"])
+        sent = transfers.token_transfers(operations, Marts(spark, inputs).wallet_tokens)
         steps = sketches.owner_sketches(sent, WINDOW_STEP, "step")
         fold_batch(activity, _in_windows(steps), combine, number)
 

@@ -58,8 +58,8 @@ def test_many_wallets_of_one_inbox_are_not_paired_with_its_many_transfers(spread
         "'router' AS destination_owner",
         "2 AS amount",
     )
-    schema = "state_id int, address string, jetton_master string"
-    posted = balances.postings(operations, frame(spread_out, schema, [(1, "sender", "T")]))
+    tokens = frame(spread_out, "wallet string, jetton_master string", [("sender", "T")])
+    posted = balances.postings(operations, tokens)
     changes = balances.changes_since(latest, posted)
     later_transfers = size - 1 - F.col("last_tx_lt") / 100
     assert tuples(changes.groupBy(F.col("delta") / later_transfers).count()) == [(2, size - 1)]

@@ -3,17 +3,39 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
-from ledgermart import queries
+from ledgermart import jobs, queries
+from ledgermart.constants import DEFAULT_AS_OF
+from ledgermart.functions.times import DAY
+from ledgermart.operators import swaps
+from ledgermart.plans.marts import Marts
+from tests.support import input_rows, sample_folder, tuples
+
+
+def explained(rows: DataFrame) -> str:
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 @pytest.fixture
-def plan_of(spark, tangled, capsys):
-    def explained(query) -> str:
-        query(spark, tangled).explain("formatted")
-        return capsys.readouterr().out
+def plan_of(spark, tangled, monkeypatch):
+    """Gives the plans of everything that a query writes on its way, and that of its result."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(explained(writer._df))
+        write(writer, *arguments, **options)
+
+    def all_plans(query) -> str:
+        result = explained(query(spark, tangled))
+        return "\n".join([*plans, result])
 
-    return explained
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return all_plans
+
+
+def scans(plan: str, table: str) -> int:
+    return len(re.findall(rf"Location: .*/{table}\.parquet", plan))
 
 
 def test_the_last_day_is_filtered_in_the_scan(plan_of):
@@ -27,15 +49,40 @@ def test_a_chart_reads_only_its_range_and_columns(plan_of):
     assert "symbol" not in plan
 
 
-def test_creation_times_read_two_columns_of_the_messages(plan_of):
-    plan = plan_of(queries.token_creation_times)
+def test_creation_times_read_two_columns_and_only_the_asked_token(spark, tangled):
+    plan = explained(queries.token_creation_times(spark, tangled).where("token = 'zz'"))
     assert "ReadSchema: struct<destination:string,out_tx_id:bigint>" in plan
+    assert "EqualTo(destination,zz)" in plan
 
 
 def test_an_answer_is_parsed_once(plan_of):
     assert len(re.findall("parseJson", plan_of(queries.unknown_pair_alerts))) == 1
 
 
+def test_the_latest_quotes_read_only_the_last_polls(plan_of):
+    assert "GreaterThanOrEqual(fetch_time," in plan_of(queries.cex_latest_quotes)
+
+
+def test_coin_balances_skip_the_transactions_that_all_states_include(plan_of):
+    assert re.search(r"GreaterThan\(lt,\d+\)", plan_of(queries.pool_ton_balances))
+
+
+def test_a_swap_build_scans_the_messages_twice_and_the_other_tables_once(plan_of):
+    plan = plan_of(jobs.dex_swaps)
+    tables = ("chain_messages", "chain_transactions", "jetton_operations", "jetton_wallets")
+    assert [scans(plan, table) for table in tables] == [2, 1, 1, 1]
+
+
+def test_a_window_takes_only_its_own_traces_and_the_reserves_only_pool_wallets(spark):
+    folder, start = sample_folder("sf0.001"), DEFAULT_AS_OF - DAY
+    marts = Marts(spark, folder)
+    legs = swaps.legs_since(marts.operations, marts.wallet_tokens, marts.registry, start)
+    operations = input_rows(folder, "jetton_operations")
+    recent = {(row["originated_msg_id"],) for row in operations if row["utime"] > start.timestamp()}
+    assert set() < set(tuples(legs, "originated_msg_id")) <= recent
+    assert 0 < marts.pool_wallet_balances.count() < marts.latest_states.count() / 4
+
+
 @pytest.mark.parametrize(
     "query", [queries.routed_swaps, queries.direct_sell_swaps, queries.wallet_state_reconciliation]
 )

@@ -119,10 +119,10 @@ def test_a_sale_is_paid_by_the_third_message_on_to_the_seller(spark, registry):
         (4, 3, None, "till", "ann", None, 500),
         (5, 3, None, "till", "bob", None, 12),
     ]
-    sales = swaps.direct_sells(legs, *chain_of(spark, messages, [1, 2, 3]))
+    sales = swaps.direct_sells(legs, *chain_of(spark, messages, [1, 2, 3]), registry)
     terms = tuples(sales, "swap_src_token", "swap_dst_token", "swap_dst_amount")
     assert terms == [("A", "TON", 500)]
-    assert swaps.direct_sells(legs, *chain_of(spark, messages, [1, 3])).isEmpty()
+    assert swaps.direct_sells(legs, *chain_of(spark, messages, [1, 3]), registry).isEmpty()
 
 
 def test_a_purchase_costs_the_payment_less_the_fee_even_if_that_is_negative(spark, registry):
