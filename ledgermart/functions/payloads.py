@@ -13,14 +13,27 @@ _DECIMAL_NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _INTEGER = r"\A-?[0-9]+\z"
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the session parse objects that have a key twice, which is valid JSON. The last counts.
+
+    Spark has no option for this on the expression itself.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_strictly(body: Column | str) -> Column:
     """The document in a body, or null unless that is exactly one JSON value.
 
     Spark's parser stops after the first value. So the body is parsed as the first of two list
-    elements, which makes any trailing text an error.
+    elements. The second is the body's own digest, which it cannot supply to close the list early.
     """
-    listed = list_at(F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]"))), "$")
-    return F.transform(F.array(listed), lambda both: F.when(F.size(both) == 2, F.get(both, 0)))[0]
+    seal = F.sha2(body, 256)
+    sealed = F.concat(F.lit("["), body, F.lit(',"'), seal, F.lit('"]'))
+
+    def opened(both: Column) -> Column:
+        return F.when((F.size(both) == 2) & (_text_at(F.get(both, 1), "$") == seal), F.get(both, 0))
+
+    return F.transform(F.array(list_at(F.try_parse_json(sealed), "$")), opened)[0]
 
 
 def list_at(document: Column | str, path: str) -> Column:

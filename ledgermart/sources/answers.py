@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.functions.payloads import parse_strictly
+from ledgermart.functions.payloads import allow_repeated_keys, parse_strictly
 from ledgermart.relational.frames import computed_once
 
 ORIGIN = ["response_id", "source", "fetch_time", "request"]
@@ -19,6 +19,7 @@ def read_fields(
     The fields are expressions over `body` and its parsed `document`. `problem` is the name of the
     first of the `faults`, which are conditions on the fields, that an answer has.
     """
+    allow_repeated_keys(responses.sparkSession)
     parsed = responses.where(F.col("source") == source).select(
         *ORIGIN, "state_id", "body", parse_strictly("body").alias("document")
     )

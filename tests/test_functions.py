@@ -83,6 +83,7 @@ def test_json_fields_keep_their_type(spark):
 def test_only_a_whole_json_value_is_a_document(spark):
     # Deliberately broken bodies, made up for the test.
     bodies = [None, "", "{", "[{}", "{} x", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}', "<html>"]
+    bodies += ["{},0] <html>", '{},"seal"]', "{},{}]"]
     rows = parsed(spark, [*bodies, " {}\n"])
     assert values(rows, F.col("document").isNotNull()) == [False] * len(bodies) + [True]
 
