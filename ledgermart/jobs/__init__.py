@@ -10,7 +10,12 @@ from ledgermart.jobs.incremental import (
 )
 from ledgermart.jobs.nft import nft_deals, nft_marts_job
 from ledgermart.jobs.quality import broken_reference_audit, watchdog_job
-from ledgermart.jobs.tickers import cross_ticker_job, pairs_ticker_job, spot_ticker_job
+from ledgermart.jobs.tickers import (
+    cross_ticker_job,
+    pairs_ticker_job,
+    spot_ticker_job,
+    unknown_pair_outbox_job,
+)
 from ledgermart.jobs.top_list import (
     dex_swaps,
     jetton_balances,
@@ -49,5 +54,6 @@ __all__ = [
     "top_jettons_job",
     "top_list_with_trends",
     "tvl_job",
+    "unknown_pair_outbox_job",
     "watchdog_job",
 ]

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.constants import DEFAULT_AS_OF
+from ledgermart.jobs import outbox
 from ledgermart.operators import audits, images, monitoring, reports
 from ledgermart.operators.monitoring import ALERT_ABOVE_POOL, ALERT_PERCENT
 from ledgermart.plans.marts import QUOTE_INPUTS, SWAP_INPUTS, Marts
-from ledgermart.sinks.layouts import ALERT_OUTBOX, BROKEN_REFERENCES
+from ledgermart.sinks.layouts import BROKEN_REFERENCES
 from ledgermart.sinks.scratch import materialize
 from ledgermart.sinks.warehouse import Output, Warehouse
 from ledgermart.sources.inputs import Inputs, Source
@@ -58,5 +59,5 @@ def post_alerts(
         as_of=marts.as_of,
     )
     messages = materialize(messages)
-    warehouse[ALERT_OUTBOX].insert_new(messages)
+    outbox.post(warehouse, messages)
     return messages

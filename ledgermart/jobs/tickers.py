@@ -1,17 +1,32 @@
 """The five-minute collectors, which turn an exchange's landed answers into its quote history.
 
-Each run reads all answers in its input. `stream_tickers` does the same work on new files only.
+A run parses only the polls that have gained an answer. It converts each of them as a whole, because
+a late answer can bring the coin's rate or replace a retry. A change to the exchange's listings has
+all polls converted again.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgermart.constants import CROSS_EXCHANGE, PAIRS_EXCHANGE, SPOT_EXCHANGE
+from ledgermart.jobs import outbox
+from ledgermart.jobs.answer_log import AnswerLog
 from ledgermart.operators import tickers
+from ledgermart.parallel import side_by_side
 from ledgermart.plans.marts import Marts
-from ledgermart.sinks.layouts import EXCHANGE_QUOTES, UNKNOWN_PAIRS, UNUSABLE_ANSWERS
+from ledgermart.relational.frames import checksum
+from ledgermart.sinks.layouts import (
+    EXCHANGE_QUOTES,
+    UNKNOWN_PAIR_SIGHTINGS,
+    UNKNOWN_PAIRS,
+    UNUSABLE_ANSWERS,
+)
 from ledgermart.sinks.scratch import materialize
 from ledgermart.sinks.warehouse import Output, Warehouse
 from ledgermart.sources.inputs import Source
+from ledgermart.sources.registry import entries
 
 
 def pairs_ticker_job(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -29,19 +44,65 @@ def spot_ticker_job(spark: SparkSession, source: Source, output: Output = None)
     return collect_quotes(Marts(spark, source), Warehouse.of(spark, output), SPOT_EXCHANGE)
 
 
+def unknown_pair_outbox_job(
+    spark: SparkSession, source: Source, output: Output = None
+) -> DataFrame:
+    """Announce each unmapped pair in the outbox, poll after poll, until the registry maps it.
+
+    Returns the messages of all pairs that are still unmapped. A notifier that wants each pair once
+    skips those marked `is_repeat`.
+    """
+    marts, warehouse = Marts(spark, source), Warehouse.of(spark, output)
+    marts.inputs.check("http_responses", "market_registry")
+    log, answers = _new_polls(marts, warehouse, PAIRS_EXCHANGE, job="unknown_pairs")
+    sightings = _track_unknown_pairs(answers, marts.registry, warehouse)
+    unknown = warehouse[UNKNOWN_PAIRS].read()
+    outbox.post(warehouse, tickers.unknown_pair_messages(sightings, unknown))
+    log.record(answers)
+    return tickers.unknown_pair_messages(warehouse[UNKNOWN_PAIR_SIGHTINGS].read(), unknown)
+
+
 def collect_quotes(marts: Marts, warehouse: Warehouse, exchange: str) -> DataFrame:
-    """Store an exchange's new quotes and unusable answers, and return the quotes of the input."""
+    """Store an exchange's new quotes and unusable answers, and return its quote history."""
     inputs, builds = marts.inputs, None
     inputs.check("http_responses", "market_registry")
     if exchange == SPOT_EXCHANGE:
-        inputs.check("earlier_builds")
         builds = inputs["earlier_builds"]
+    log, answers = _new_polls(marts, warehouse, exchange, job=exchange)
+    history = warehouse[EXCHANGE_QUOTES[exchange]]
+
+    def store_quotes() -> None:
+        quotes = tickers.exchange_quotes(exchange, answers, marts.registry, builds)
+        polls = answers.select(F.col("fetch_time").alias("check_time"))
+        stored = history.read(history.days_of(polls) if history.folders() else [])
+        history.merge(quotes, cleared=stored.join(polls, "check_time", "left_semi"))
 
-    answers = materialize(tickers.read_answers(inputs["http_responses"], exchange))
-    quotes = materialize(tickers.exchange_quotes(exchange, answers, marts.registry, builds))
-    warehouse[EXCHANGE_QUOTES[exchange]].insert_new(quotes)
-    problems = tickers.problems(exchange, answers, marts.registry)
-    warehouse[UNUSABLE_ANSWERS[exchange]].insert_new(problems)
+    def report_problems() -> None:
+        problems = tickers.problems(exchange, answers, marts.registry)
+        warehouse[UNUSABLE_ANSWERS[exchange]].insert_new(problems)
+
+    steps = [store_quotes, report_problems]
     if exchange == PAIRS_EXCHANGE:
-        warehouse[UNKNOWN_PAIRS].replace(tickers.unknown_pairs(answers, marts.registry))
-    return quotes
+        steps.append(partial(_track_unknown_pairs, answers, marts.registry, warehouse))
+    side_by_side(inputs.spark, steps)
+    log.record(answers)
+    return history.read()
+
+
+def _new_polls(
+    marts: Marts, warehouse: Warehouse, exchange: str, job: str
+) -> tuple[AnswerLog, DataFrame]:
+    """A job's log, and the parsed answers of every poll that has one which the log lacks."""
+    listings = entries(marts.registry, "cex_pair").where(F.col("platform") == exchange)
+    log = AnswerLog(warehouse, job, basis=checksum(listings))
+    landed = marts.inputs["http_responses"].where(F.col("source") == exchange)
+    polls = log.unread(landed, together="fetch_time")
+    return log, materialize(tickers.read_answers(polls, exchange))
+
+
+def _track_unknown_pairs(answers: DataFrame, registry: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store and return the unknown sightings in some whole polls, and rewrite their summary."""
+    sightings, table = tickers.unknown_sightings(answers, registry), warehouse[UNKNOWN_PAIR_SIGHTINGS]
+    table.merge(sightings)
+    warehouse[UNKNOWN_PAIRS].replace(tickers.unknown_pairs(table.read(), registry))
+    return sightings

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from ledgermart.constants import DEFAULT_AS_OF, EXECUTOR
 from ledgermart.functions.times import instant
+from ledgermart.jobs.answer_log import AnswerLog
 from ledgermart.operators import readings
 from ledgermart.parallel import side_by_side
 from ledgermart.plans.marts import BALANCE_INPUTS, SWAP_INPUTS, Marts
+from ledgermart.relational.frames import union_all
 from ledgermart.sinks.layouts import (
     CHAIN_ACCOUNTS,
     DEX_POOL_BALANCES,
@@ -112,12 +114,19 @@ def take_in_readings(marts: Marts, warehouse: Warehouse) -> DataFrame:
 
 
 def store_readings(marts: Marts, warehouse: Warehouse) -> DataFrame:
-    """Store new readings and unusable answers, and return the readings of the input."""
-    answers = materialize(readings.read_executor_answers(marts.inputs["http_responses"]))
-    decoded = materialize(readings.pool_readings(answers, marts.inputs["account_state"]))
-    warehouse[POOL_READINGS].insert_new(decoded)
-    warehouse[UNUSABLE_ANSWERS[EXECUTOR]].insert_new(unusable(answers))
-    return decoded
+    """Store new readings and unusable answers, and return all stored readings.
+
+    An answer is parsed again only while it waits for its state or for the rest of its reading.
+    """
+    table, log = warehouse[POOL_READINGS], AnswerLog(warehouse, EXECUTOR)
+    landed = marts.inputs["http_responses"].where(F.col("source") == EXECUTOR)
+    answers = materialize(readings.read_executor_answers(log.unread(landed)))
+    parts = materialize(readings.reading_parts(answers, marts.inputs["account_state"]))
+    report = partial(warehouse[UNUSABLE_ANSWERS[EXECUTOR]].insert_new, unusable(answers))
+    side_by_side(warehouse.spark, [report, partial(table.insert_new, readings.pool_readings(parts))])
+    stored = table.read()
+    log.record(union_all([unusable(answers), parts.join(stored, readings.READING_KEY, "left_semi")]))
+    return stored
 
 
 def request_recheck(marts: Marts, warehouse: Warehouse) -> DataFrame:

@@ -19,6 +19,7 @@ from ledgermart.sources.registry import entries, swap_pools
 # The router platform's pools are tokens whose name starts with this.
 POOL_TOKEN_PREFIX = "LP Token for"
 
+READING_KEY = ["platform", "address", "last_update_time"]
 READING_FIELDS = ("jetton_a", "jetton_b", "balance_a", "balance_b")
 
 
@@ -126,26 +127,28 @@ def read_executor_answers(responses: DataFrame) -> DataFrame:
     )
 
 
-def pool_readings(answers: DataFrame, account_states: DataFrame) -> DataFrame:
-    """One reading per pool and time of its state, from the first usable answer of each getter."""
+def reading_parts(answers: DataFrame, account_states: DataFrame) -> DataFrame:
+    """The usable answers whose state is known, with the `READING_KEY` that each belongs to."""
     states = account_states.select(
         "state_id", "address", F.timestamp_seconds("check_time").alias("last_update_time")
     )
     platform = _by_getter(lambda getter: getter.platform)
-
-    def first_given(field: str) -> Column:
-        return F.min_by(field, F.when(F.col(field).isNotNull(), F.col("response_id"))).alias(field)
-
     return (
         usable(answers)
         .select("state_id", "response_id", platform.alias("platform"), *READING_FIELDS)
         .join(states, "state_id")
-        .groupBy("platform", "address", "last_update_time")
-        .agg(*map(first_given, READING_FIELDS))
-        .dropna()
     )
 
 
+def pool_readings(parts: DataFrame) -> DataFrame:
+    """One reading per pool and time of its state, from the first of each getter's parts."""
+
+    def first_given(field: str) -> Column:
+        return F.min_by(field, F.when(F.col(field).isNotNull(), F.col("response_id"))).alias(field)
+
+    return parts.groupBy(*READING_KEY).agg(*map(first_given, READING_FIELDS)).dropna()
+
+
 def with_recheck(accounts: DataFrame, requests: DataFrame) -> DataFrame:
     """The accounts with the pools' check time cleared, which makes the indexer read them again."""
     marked = with_membership(accounts, "address", requests.select("address"), "is_pool")

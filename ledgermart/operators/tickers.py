@@ -125,26 +125,50 @@ def problems(exchange: str, answers: DataFrame, registry: DataFrame) -> DataFram
     return unusable(union_all([answers, incomplete]))
 
 
-def unknown_pairs(answers: DataFrame, registry: DataFrame) -> DataFrame:
-    """The names in the pair lists that the registry lacks, and when they were seen."""
-    sightings = _pair_entries(answers).select(*_POLLED_PAIR).dropna().distinct()
+def unknown_sightings(answers: DataFrame, registry: DataFrame) -> DataFrame:
+    """fetch_time, pair_name, details: each poll's first entry for a name that the registry lacks."""
+    order = ["response_id", "position"]
+    named = _pair_entries(answers).select(*_POLLED_PAIR, *order, "details").dropna()
+    return first_per_key(_unlisted(named, registry), _POLLED_PAIR, order).drop(*order)
+
+
+def unknown_pairs(sightings: DataFrame, registry: DataFrame) -> DataFrame:
+    """The names among some sightings that the registry still lacks, and when they were seen."""
     return (
-        sightings.groupBy("pair_name")
+        _unlisted(sightings, registry)
+        .groupBy("pair_name")
         .agg(
             F.min("fetch_time").alias("first_seen"),
             F.max("fetch_time").alias("last_seen"),
             F.count("*").alias("polls"),
         )
-        .join(listed_pairs(registry, PAIRS_EXCHANGE), "pair_name", "left_anti")
     )
 
 
+def unknown_pair_messages(sightings: DataFrame, unknown: DataFrame) -> DataFrame:
+    """An outbox message for each sighting of the `unknown_pairs`. All but the first are repeats."""
+    return sightings.join(unknown, "pair_name").select(
+        F.col("fetch_time").alias("alert_time"),
+        F.lit("pair").alias("kind"),
+        F.col("pair_name").alias("subject"),
+        F.concat(F.lit(f"New pair on {PAIRS_EXCHANGE}: "), "pair_name").alias("message"),
+        "details",
+        (F.col("fetch_time") > F.col("first_seen")).alias("is_repeat"),
+    )
+
+
+def _unlisted(rows: DataFrame, registry: DataFrame) -> DataFrame:
+    listed = entries(registry, "cex_pair").where(F.col("platform") == PAIRS_EXCHANGE)
+    return rows.join(listed, "pair_name", "left_anti")
+
+
 def _read_pair(entry: Column) -> Column:
     return F.struct(
         string_at(entry, "$.name").alias("pair_name"),
         ((number_at(entry, "$.buyPrice") + number_at(entry, "$.sellPrice")) / 2).alias("middle"),
         number_at(entry, "$.quoteVolume24h").alias("second_asset_volume"),
         number_at(entry, "$.mainVolume24h").alias("first_asset_volume"),
+        F.to_json(entry).alias("details"),
     )
 
 

@@ -266,7 +266,7 @@ class Marts:
     def pool_readings(self) -> DataFrame:
         """All reserves decoded from the executor's answers."""
         answers = readings.read_executor_answers(self.inputs["http_responses"])
-        return readings.pool_readings(answers, self.inputs["account_state"])
+        return readings.pool_readings(readings.reading_parts(answers, self.inputs["account_state"]))
 
     @mart
     def received_tokens(self) -> DataFrame:

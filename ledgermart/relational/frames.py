@@ -40,6 +40,12 @@ def literal_rows(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> Dat
     return one_row.select(F.inline(structs.cast(f"array<struct<{schema}>>")))
 
 
+def checksum(rows: DataFrame) -> str:
+    """A value that changes when the rows do, whatever their order."""
+    (total,) = rows.agg(F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)"))).first()
+    return str(total)
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows, which the optimizer can drop from joins and unions."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

@@ -87,7 +87,7 @@ TVL_HISTORY = Layout(
     dated_by="build_time",
 )
 
-# Tables that only ever gain rows with new keys.
+# Tables that gain rows as their input lands.
 
 EXCHANGE_QUOTES = {
     exchange: Layout(
@@ -101,6 +101,12 @@ UNUSABLE_ANSWERS = {
     for source in (*EXCHANGES, EXECUTOR)
 }
 
+UNKNOWN_PAIR_SIGHTINGS = Layout(
+    "unknown_pair_sightings",
+    "fetch_time timestamp, pair_name string, details string",
+    key=("fetch_time", "pair_name"),
+)
+
 EXECUTOR_ANSWERS = Layout(
     "executor_answers", INPUT_SCHEMAS["http_responses"], key=("response_id",), dated_by="fetch_time"
 )
@@ -125,7 +131,8 @@ IMAGE_CACHE = Layout(
 
 ALERT_OUTBOX = Layout(
     "alert_outbox",
-    "alert_time timestamp, kind string, subject string, message string",
+    """alert_time timestamp, kind string, subject string, message string, details string,
+    is_repeat boolean""",
     key=("alert_time", "kind", "subject"),
     dated_by="alert_time",
 )

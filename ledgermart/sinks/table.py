@@ -133,11 +133,13 @@ class Table:
     def merge(self, rows: DataFrame, cleared: DataFrame | None = None, **marks: Any) -> None:
         """Put `rows` in the place of all stored rows with their keys or the keys in `cleared`.
 
-        Only the change is written; reads apply it. In a dated table the key must fix the day.
+        Only the change is written; reads apply it. In a dated table the key must fix the day, and
+        `cleared` must also have the column that gives it.
         """
         changes = [rows.withColumn("_cleared", F.lit(False))]
         if cleared is not None:
-            changes.append(cleared.select(*self.layout.key, F.lit(True).alias("_cleared")))
+            naming = {*self.layout.key, self.layout.dated_by} - {None}
+            changes.append(cleared.select(*sorted(naming), F.lit(True).alias("_cleared")))
         version = self._versions.current()
         written = self._write(union_all(changes), version, supersedes=True)
         self._commit(version, _parts(version) + written, marks)

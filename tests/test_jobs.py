@@ -77,7 +77,8 @@ def test_a_resumed_cycle_stores_exactly_the_defined_rows(resumed_cycle, sample):
     (warehouse, _, report), expected = resumed_cycle, Definitions(sample)
     assert_matches_definition(report, expected.table("scheduled_cycle"))
     for task in TASKS:
-        assert_matches_definition(warehouse[task.writes].read(), expected.table(task.name))
+        stored = warehouse[task.writes].read().drop("details", "is_repeat")
+        assert_matches_definition(stored, expected.table(task.name))
 
 
 def test_tasks_read_only_tables_of_earlier_waves():

@@ -3,6 +3,7 @@
 Each check takes a result's rows and the `Definitions` of its inputs.
 """
 
+import json
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -168,3 +169,11 @@ def market_anomaly_scores(rows: list[Record], _definitions: Definitions) -> None
         assert row["build_time"] >= DEFAULT_AS_OF - timedelta(days=1)
         assert 0 <= row["score"] < math.inf
         assert row["unusual"] == (row["score"] > 6)
+
+
+def unknown_pair_outbox_job(rows: list[Record], definitions: Definitions) -> None:
+    def by_key(messages: list[Record]) -> list[Record]:
+        ordered = sorted(messages, key=lambda row: (row["alert_time"], row["subject"]))
+        return [{**row, "details": json.loads(row["details"])} for row in ordered]
+
+    assert by_key(rows) == by_key(definitions["unknown_pair_messages"])
