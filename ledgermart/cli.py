@@ -16,6 +16,7 @@ from ledgermart.rules import Rules
 from ledgermart.session import build_session
 from ledgermart.sinks.warehouse import Warehouse
 from ledgermart.sources.inputs import Inputs
+from ledgermart.streaming.monitoring import feed_status
 from ledgermart.streaming.runner import StreamOptions
 
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
@@ -24,6 +25,9 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     for name in package.__all__
 }
 
+# Commands that only read what is stored in the output folder.
+REPORTS: dict[str, Callable[..., DataFrame]] = {"feed_status": feed_status}
+
 EXIT_BLOCKED = 3
 
 _SHARED_PARAMETERS = ("spark", "source", "output", "as_of", "options")
@@ -43,7 +47,7 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser with a subcommand for every function and an option for each of its parameters."""
     parser = argparse.ArgumentParser(prog="ledgermart", description=__doc__)
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, function in COMMANDS.items():
+    for name, function in (COMMANDS | REPORTS).items():
         description = inspect.getdoc(function)
         summary = description.splitlines()[0]
         _add_options(subcommands.add_parser(name, help=summary, description=description), function)
@@ -52,18 +56,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, parsed: argparse.Namespace) -> int:
     """Run a parsed command. The status is `EXIT_BLOCKED` if a key check stopped a write."""
-    function = COMMANDS[parsed.command]
-    rules = Rules(**{rule.name: getattr(parsed, rule.name) for rule in fields(Rules)})
-    inputs, warehouse = Inputs(spark, parsed.input, rules=rules), Warehouse(spark, parsed.output)
-    if parsed.marts_from:
-        inputs = with_published_marts(inputs, Warehouse(spark, parsed.marts_from))
-    if parsed.history_from:
-        inputs = with_own_history(inputs, Warehouse(spark, parsed.history_from))
-
-    values = {**vars(parsed), "spark": spark, "source": inputs, "output": warehouse}
-    parameters = inspect.signature(function).parameters
+    function = (COMMANDS | REPORTS)[parsed.command]
+    parameters, warehouse = inspect.signature(function).parameters, Warehouse(spark, parsed.output)
+    values = {**vars(parsed), "spark": spark, "output": warehouse}
+    if "source" in parameters:
+        values["source"] = _inputs(spark, parsed)
     if "options" in parameters:
-        values["options"] = StreamOptions(parsed.interval, parsed.files_per_batch, parsed.max_delay)
+        values["options"] = StreamOptions(parsed.interval, parsed.files_per_batch)
     result = function(**{name: values[name] for name in parameters})
 
     if parsed.save:
@@ -73,9 +72,20 @@ def run(spark: SparkSession, parsed: argparse.Namespace) -> int:
     return EXIT_BLOCKED if warehouse.blocked else 0
 
 
+def _inputs(spark: SparkSession, parsed: argparse.Namespace) -> Inputs:
+    rules = Rules(**{rule.name: getattr(parsed, rule.name) for rule in fields(Rules)})
+    inputs = Inputs(spark, parsed.input, rules=rules)
+    if parsed.marts_from:
+        inputs = with_published_marts(inputs, Warehouse(spark, parsed.marts_from))
+    if parsed.history_from:
+        inputs = with_own_history(inputs, Warehouse(spark, parsed.history_from))
+    return inputs
+
+
 def _add_options(parser: argparse.ArgumentParser, function: Callable[..., DataFrame]) -> None:
     add, parameters = parser.add_argument, inspect.signature(function).parameters
-    add("--input", required=True, metavar="FOLDER", help="holds the input tables")
+    if "source" in parameters:
+        _add_input_options(parser)
     parser.set_defaults(output=None)
     if "output" in parameters:
         add("--output", required=True, metavar="FOLDER", help="holds the output tables")
@@ -85,14 +95,18 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable[..., DataFr
     if "options" in parameters:
         add("--interval", help="keep running with this trigger, such as '5 minutes'")
         add("--files-per-batch", type=int, help="the most files in one micro-batch")
-        add("--max-delay", help="bound the state, ignoring rows later than, say, '5 days'")
     for name, parameter in parameters.items():
         if name not in _SHARED_PARAMETERS:
             _add_parameter(add, parameter)
-    add("--marts-from", metavar="FOLDER", help="reuse the marts that are published there")
-    add("--history-from", metavar="FOLDER", help="add the builds and answers stored there")
     add("--save", metavar="PATH", help="write the whole result to this new path")
     add("--format", default="parquet", help="the format for --save; default: parquet")
+
+
+def _add_input_options(parser: argparse.ArgumentParser) -> None:
+    add = parser.add_argument
+    add("--input", required=True, metavar="FOLDER", help="holds the input tables")
+    add("--marts-from", metavar="FOLDER", help="reuse the marts that are published there")
+    add("--history-from", metavar="FOLDER", help="add the builds and answers stored there")
     rules = parser.add_argument_group("thresholds of the marts, as described in ledgermart.rules")
     for rule in inspect.signature(Rules).parameters.values():
         _add_parameter(rules.add_argument, rule)
@@ -100,9 +114,13 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable[..., DataFr
 
 def _add_parameter(add: Callable[..., argparse.Action], parameter: inspect.Parameter) -> None:
     kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
+    option = f"--{parameter.name.replace('_', '-')}"
+    if kind is bool:
+        add(option, action=argparse.BooleanOptionalAction, default=parameter.default)
+        return
     required = parameter.default is parameter.empty
     add(
-        f"--{parameter.name.replace('_', '-')}",
+        option,
         type=_PARSERS.get(kind, kind),
         metavar=kind.__name__.upper(),
         required=required,

@@ -15,6 +15,7 @@ from ledgermart.sinks.layouts import (
     TOP_JETTONS_HISTORY,
 )
 from ledgermart.sinks.scratch import materialize
+from ledgermart.sinks.swap_feed import SwapFeed
 from ledgermart.sinks.warehouse import Output, Warehouse
 from ledgermart.sources.inputs import Inputs, Source
 
@@ -69,7 +70,8 @@ def platform_volume_24h(
 
 def publish_swaps(marts: Marts, warehouse: Warehouse) -> DataFrame:
     """Publish the swaps unless a message has conflicting ones. Returns the others either way."""
-    warehouse.publish(DEX_SWAPS, marts.checked_swaps)
+    if warehouse.publish(DEX_SWAPS, marts.checked_swaps):
+        SwapFeed(warehouse).deliver(marts.checked_swaps.rows)
     return marts.checked_swaps.rows
 
 

@@ -52,8 +52,8 @@ def current_owners(
     return check_key(owners, "address")
 
 
-def deals(contracts: DataFrame, transfers: DataFrame) -> DataFrame:
-    """Completed sales: transfers out of a sale contract to someone other than the seller."""
+def deals(listings: DataFrame, transfers: DataFrame) -> DataFrame:
+    """Completed sales: transfers out of one of some `sales` to someone other than the seller."""
     handovers = transfers.where("successful").select(
         "msg_id",
         F.col("current_owner").alias("sale_address"),
@@ -62,7 +62,7 @@ def deals(contracts: DataFrame, transfers: DataFrame) -> DataFrame:
         F.col("new_owner").alias("buyer"),
     )
     return (
-        skew_join(handovers, sales(contracts), ["sale_address"])
+        skew_join(handovers, listings, ["sale_address"])
         .where(F.col("seller") != F.col("buyer"))
         .select("msg_id", "sale_address", "address", "deal_time", "seller", "buyer", "price")
         .distinct()
@@ -124,7 +124,7 @@ def collection_stats(owners: DataFrame, all_deals: DataFrame) -> DataFrame:
     return (
         stock.join(turnover, "collection", "left")
         .fillna(0, ["deal_count", "buyer_count", "volume_nano"])
-        .join(medians, "collection", "left")
+        .join(medians.drop("size"), "collection", "left")
     )
 
 

@@ -354,7 +354,8 @@ class Marts:
     @mart
     def nft_deals(self) -> DataFrame:
         """All completed sales of items."""
-        return materialize(nft.deals(self.inputs["nft_contracts"], self.inputs["nft_transfers"]))
+        listings = nft.sales(self.inputs["nft_contracts"])
+        return materialize(nft.deals(listings, self.inputs["nft_transfers"]))
 
     # Monitoring
 

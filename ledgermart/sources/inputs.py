@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -22,13 +23,15 @@ class Inputs:
 
     A DataFrame in `supplied` takes the place of the table of that name, so a table can come from
     any source that Spark reads. A mart that is already built can be supplied in the same way.
-    `rules` apply to all marts that are built from these inputs.
+    `rules` apply to all marts that are built from these inputs. The columns of a stored table are
+    checked when it is first used.
     """
 
     spark: SparkSession
     folder: str | None = None
     supplied: Mapping[str, DataFrame] = field(default_factory=dict)
     rules: Rules = field(default_factory=Rules)
+    _sound_paths: set[str] = field(default_factory=set, compare=False, repr=False)
 
     @classmethod
     def of(cls, spark: SparkSession, source: "Source") -> "Inputs":
@@ -38,6 +41,7 @@ class Inputs:
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.supplied:
             return self.supplied[name]
+        self._require_sound(self._problems(name))
         kind = self._format(name)
         path = f"{self.folder}/{name}.{kind}"
         return self.spark.read.load(path, kind, INPUT_SCHEMAS[name], **FORMATS[kind])
@@ -51,7 +55,12 @@ class Inputs:
         return replace(self, supplied={n: rows for n, rows in self.supplied.items() if n != name})
 
     def stream(self, name: str, options: Mapping[str, str]) -> DataFrame:
-        """A table as a stream of the files that land in it."""
+        """A table as a stream: the one that is supplied, or that of the files that land in it."""
+        self._require_sound(self._problems(name))
+        if name in self.supplied:
+            if not self.supplied[name].isStreaming:
+                raise ValueError(f"{name} is supplied as a fixed table, which a stream cannot follow")
+            return self.supplied[name]
         kind = self._format(name)
         # The file source refuses a plain path to a single file, but takes a glob that matches it.
         glob = f"{self.folder}/{{{name}.{kind}}}"
@@ -65,19 +74,35 @@ class Inputs:
         they write anything. JSON has no schema to check; a row of the wrong shape fails its read.
         """
         checks = (partial(self._problems, name) for name in sorted(set(names)))
-        problems = [problem for found in side_by_side(self.spark, checks) for problem in found]
+        found = side_by_side(self.spark, checks)
+        self._require_sound([problem for problems in found for problem in problems])
+
+    @staticmethod
+    def _require_sound(problems: list[str]) -> None:
         if problems:
             raise SchemaMismatch("; ".join(problems))
 
     def _problems(self, name: str) -> list[str]:
-        stored = self.supplied.get(name)
-        if stored is None:
-            kind = self._format(name)
-            if kind == "json":
-                return []
-            stored = self.spark.read.load(f"{self.folder}/{name}.{kind}", kind)
-        declared = StructType.fromDDL(INPUT_SCHEMAS[name])
-        return [f"{name}.{problem}" for problem in schema_problems(declared, stored.schema)]
+        def against(stored: DataFrame) -> list[str]:
+            declared = StructType.fromDDL(INPUT_SCHEMAS[name])
+            return [f"{name}.{problem}" for problem in schema_problems(declared, stored.schema)]
+
+        if name in self.supplied:
+            return against(self.supplied[name])
+        kind = self._format(name)
+        path = f"{self.folder}/{name}.{kind}"
+        if kind == "json" or path in self._sound_paths:
+            return []
+        try:
+            problems = against(self.spark.read.load(path, kind))
+        except AnalysisException as error:
+            # A folder in which no file has landed yet has no schema.
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return []
+        if not problems:
+            self._sound_paths.add(path)
+        return problems
 
     def _format(self, name: str) -> str:
         if self.folder is not None:

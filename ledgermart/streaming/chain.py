@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.functions.amounts import total
@@ -19,6 +19,7 @@ from ledgermart.sinks.warehouse import Output, Warehouse
 from ledgermart.sources.inputs import Inputs, Source
 from ledgermart.streaming.runner import (
     CATCH_UP,
+    Lookup,
     StreamOptions,
     append_batch,
     fold_batch,
@@ -69,10 +70,11 @@ def stream_routed_swaps(
     """
     inputs, warehouse = Inputs.of(spark, source), Warehouse.of(spark, output)
     kept, trace_days = warehouse[LIVE_LEGS], warehouse[LIVE_TRACE_DAYS]
+    tokens = Lookup(inputs, "jetton_wallets", transfers.wallet_tokens)
 
     def handle(operations: DataFrame, number: int) -> None:
-        sent = transfers.token_transfers(operations, Marts(spark, inputs).wallet_tokens)
-        arrived = materialize(routing_legs(swaps.pool_legs(sent, inputs["market_registry"])))
+        pool_legs = swaps.legs_among(operations, tokens.current(), inputs["market_registry"])
+        arrived = materialize(routing_legs(pool_legs))
         touched, legs = arrived.select(TRACE).distinct(), arrived
         earlier_days = kept.days_of(trace_days.read().join(touched, TRACE, "left_semi"))
         if earlier_days:
@@ -98,6 +100,8 @@ def stream_wallet_balances(
     """
     marts, warehouse = Marts(spark, source), Warehouse.of(spark, output)
     table, states = warehouse[LIVE_BALANCES], warehouse[LIVE_WALLET_STATES]
+    operations = read_stream(marts.inputs, "jetton_operations", options).where("successful")
+    tokens = Lookup(marts.inputs, "jetton_wallets", transfers.wallet_tokens)
     if not states.exists():
         states.replace(balances.latest_states(marts.wallet_states))
     latest = states.read()
@@ -110,15 +114,14 @@ def stream_wallet_balances(
         F.max("last_lt").alias("last_lt"),
     ]
 
-    def handle(operations: DataFrame, number: int) -> None:
-        posted = materialize(balances.postings(operations, marts.wallet_tokens))
+    def handle(arrived: DataFrame, number: int) -> None:
+        posted = materialize(balances.postings(arrived, tokens.current()))
         touched = latest.join(balances.posted_wallets(latest, posted), "wallet_address")
         changes = balances.changes_since(materialize(touched), posted)
         fold_batch(table, changes.withColumnRenamed("delta", "balance_newest"), combine, number)
 
-    operations = read_stream(marts.inputs, "jetton_operations", options).where("successful")
-    new_operations = without_repeats(operations, F.timestamp_seconds("utime"), options)
-    run_stream(new_operations, handle, warehouse, LIVE_BALANCES.name, options)
+    handle_once = without_repeats(handle, warehouse, LIVE_BALANCES.name, _happened_at())
+    run_stream(operations, handle_once, warehouse, LIVE_BALANCES.name, options)
     return table.read()
 
 
@@ -127,26 +130,30 @@ def stream_nft_holders(
 ) -> DataFrame:
     """Keep each item's latest holder and the deals table current as transfers arrive."""
     inputs, warehouse = Inputs.of(spark, source), Warehouse.of(spark, output)
-    holders, contracts = warehouse[LIVE_NFT_HOLDERS], inputs["nft_contracts"]
+    holders, listings = warehouse[LIVE_NFT_HOLDERS], Lookup(inputs, "nft_contracts", nft.sales)
     fields = ["last_lt", "last_msg_id", "holder", "on_sale"]
     latest = F.max(F.struct(*fields))
     combine = [latest[name].alias(name) for name in fields]
     combine.append(total("deal_count").alias("deal_count"))
 
     def handle(moves: DataFrame, number: int) -> None:
-        deals = nft.deals(contracts, moves)
+        sales = listings.current()
+        deals = nft.deals(sales, moves)
         append_batch(warehouse[LIVE_NFT_DEALS], deals, number)
         handed = moves.select("nft_item", "created_lt", "msg_id", "new_owner").toDF(
             "address", "last_lt", "last_msg_id", "holder"
         )
-        sale_addresses = nft.sales(contracts).select("sale_address")
         partials = [
-            with_membership(handed, "holder", sale_addresses, "on_sale"),
+            with_membership(handed, "holder", sales.select("sale_address"), "on_sale"),
             deals.select("address", F.lit(1).alias("deal_count")),
         ]
         fold_batch(holders, union_all(partials), combine, number)
 
     moves = read_stream(inputs, "nft_transfers", options).where("successful")
-    new_moves = without_repeats(moves, F.timestamp_seconds("utime"), options)
-    run_stream(new_moves, handle, warehouse, LIVE_NFT_HOLDERS.name, options)
+    handle_once = without_repeats(handle, warehouse, LIVE_NFT_HOLDERS.name, _happened_at())
+    run_stream(moves, handle_once, warehouse, LIVE_NFT_HOLDERS.name, options)
     return holders.read().drop("last_msg_id")
+
+
+def _happened_at() -> Column:
+    return F.timestamp_seconds("utime")

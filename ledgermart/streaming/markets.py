@@ -7,20 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.constants import EXCHANGES, TOP_MART
-from ledgermart.functions.times import DAY, period_number, period_start, time_steps
+from ledgermart.functions.amounts import ratio, rounded_ratio
+from ledgermart.functions.times import DAY, HOUR, period_number, period_start, time_steps
 from ledgermart.operators import reports, sketches, tickers, trades, transfers
 from ledgermart.parallel import side_by_side
 from ledgermart.plans.marts import Marts
 from ledgermart.relational.frames import union_all
 from ledgermart.relational.joins import skew_join
-from ledgermart.sinks.layouts import QUOTE_SCHEMA, SWAP_SCHEMA, UNUSABLE_SCHEMA
+from ledgermart.sinks.layouts import DEX_SWAPS, QUOTE_SCHEMA, UNUSABLE_SCHEMA
 from ledgermart.sinks.scratch import materialize
+from ledgermart.sinks.swap_feed import SwapFeed
 from ledgermart.sinks.table import Layout
 from ledgermart.sinks.warehouse import Output, Warehouse
 from ledgermart.sources.inputs import Inputs, Source
 from ledgermart.sources.schemas import INPUT_SCHEMAS
 from ledgermart.streaming.runner import (
     CATCH_UP,
+    Lookup,
     StreamOptions,
     append_batch,
     fold_batch,
@@ -46,7 +49,8 @@ LIVE_QUOTES = Layout(
 )
 LIVE_CHARTS = Layout(
     "live_charts",
-    "address string, hour_start timestamp, points bigint, price double, volume decimal(38,0)",
+    """address string, hour_start timestamp, points bigint, price double, volume decimal(38,0),
+    prices bigint, price_sum double, volumes bigint, volume_sum decimal(38,0)""",
     key=("address", "hour_start"),
     dated_by="hour_start",
 )
@@ -104,54 +108,54 @@ def stream_hourly_prices(
     """Keep every token's hourly price and volume chart current as builds arrive."""
     warehouse = Warehouse.of(spark, output)
     charts = warehouse[LIVE_CHARTS]
-    builds = read_stream(Inputs.of(spark, source), "earlier_builds", options)
-    history = reports.addressed_rows(builds, TOP_MART)
-    if options.max_delay:
-        history = history.withWatermark("build_time", options.max_delay)
-    points = (
-        history.groupBy("address", F.window("build_time", "1 hour"))
-        .agg(F.count("*").alias("points"), *reports.chart_point())
-        .withColumn("hour_start", F.col("window.start"))
-    )
+    parts = {
+        "prices": F.isnotnull("price").cast("bigint"),
+        "price_sum": F.col("price"),
+        "volumes": F.isnotnull("market_volume_ton").cast("bigint"),
+        "volume_sum": F.col("market_volume_ton"),
+    }
+    combine = [
+        *(F.sum(name).alias(name) for name in ("points", *parts)),
+        ratio(F.sum("price_sum"), F.sum("prices")).alias("price"),
+        rounded_ratio(F.sum("volume_sum"), F.sum("volumes")).alias("volume"),
+    ]
 
-    def handle(changed: DataFrame, _number: int) -> None:
-        charts.merge(changed)
+    def handle(arrived: DataFrame, number: int) -> None:
+        point = {"hour_start": period_start("build_time", HOUR), "points": F.lit(1), **parts}
+        fold_batch(charts, arrived.withColumns(point), combine, number)
 
-    run_stream(points, handle, warehouse, LIVE_CHARTS.name, options, mode="update")
-    return charts.read()
+    builds = read_stream(Inputs.of(spark, source), "earlier_builds", options)
+    run_stream(reports.addressed_rows(builds, TOP_MART), handle, warehouse, LIVE_CHARTS.name, options)
+    return charts.read().drop(*parts)
 
 
 def stream_volume_24h(
     spark: SparkSession, source: Source, output: Output = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
-    """Deliver the current swaps to the warehouse's swap feed and roll the volumes forward from it.
+    """Keep the rolling 24-hour volume per platform and token current as swaps are published.
 
-    Every call delivers all swaps, so the feed repeats those of earlier calls.
+    The stream starts from the swaps that are supplied, else those published in the output, else
+    those of the inputs. From then on, every job that publishes swaps there feeds it the new ones.
     """
     marts, warehouse = Marts(spark, source), Warehouse.of(spark, output)
-    feed = f"{warehouse.location.path}/swap_feed"
-    marts.dex_swaps.write.mode("append").parquet(feed)
-    return follow_swap_feed(feed, marts.registry, warehouse, options)
-
-
-def follow_swap_feed(
-    feed: str, registry: DataFrame, warehouse: Warehouse, options: StreamOptions = CATCH_UP
-) -> DataFrame:
-    """Keep the rolling 24-hour volume per platform and token current from a folder of swaps."""
-    volumes = warehouse[LIVE_VOLUMES]
+    feed, volumes = SwapFeed(warehouse), warehouse[LIVE_VOLUMES]
+    if not marts.has("dex_swaps") and warehouse[DEX_SWAPS].folders():
+        marts.dex_swaps = warehouse[DEX_SWAPS].read()
+    feed.open()
+    feed.deliver(marts.dex_swaps)
     sums = [F.sum(name).alias(name) for name in ("trades", "volume_nano")]
 
     def handle(swaps: DataFrame, number: int) -> None:
         steps = (
-            trades.direct_trades(trades.trade_sides(swaps, registry))
+            trades.direct_trades(trades.trade_sides(swaps, marts.inputs["market_registry"]))
             .groupBy("platform", "token", period_start("swap_time", WINDOW_STEP).alias("step"))
             .agg(F.count("*").alias("trades"), F.sum("amount_ton").alias("volume_nano"))
         )
         fold_batch(volumes, _in_windows(steps), sums, number)
 
-    reader = warehouse.spark.readStream.schema(SWAP_SCHEMA).options(**options.reader_options)
-    new_swaps = without_repeats(reader.parquet(feed), F.col("swap_time"), options)
-    run_stream(new_swaps, handle, warehouse, LIVE_VOLUMES.name, options)
+    handle_once = without_repeats(handle, warehouse, LIVE_VOLUMES.name, F.col("swap_time"))
+    delivered = feed.stream(options.reader_options)
+    run_stream(delivered, handle_once, warehouse, LIVE_VOLUMES.name, options)
     return volumes.read()
 
 
@@ -164,11 +168,12 @@ def stream_active_owners_24h(
     """
     inputs, warehouse = Inputs.of(spark, source), Warehouse.of(spark, output)
     activity = warehouse[LIVE_ACTIVITY]
+    tokens = Lookup(inputs, "jetton_wallets", transfers.wallet_tokens)
     merged = F.hll_union_agg("sketch")
     combine = [merged.alias("sketch"), F.hll_sketch_estimate(merged).alias("active_owners")]
 
     def handle(operations: DataFrame, number: int) -> None:
-        sent = transfers.token_transfers(operations, Marts(spark, inputs).wallet_tokens)
+        sent = transfers.token_transfers(operations, tokens.current())
         steps = sketches.owner_sketches(sent, WINDOW_STEP, "step")
         fold_batch(activity, _in_windows(steps), combine, number)
 

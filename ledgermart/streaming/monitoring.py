@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.constants import DEFAULT_AS_OF, TOP_MART, TVL_MART
-from ledgermart.functions.amounts import or_zero
 from ledgermart.functions.times import age_seconds
 from ledgermart.operators import monitoring, reports
-from ledgermart.relational.frames import literal_rows, union_all
+from ledgermart.relational.frames import empty_frame, literal_rows, union_all
 from ledgermart.relational.running import with_previous_time
 from ledgermart.sinks.scratch import materialize
 from ledgermart.sinks.table import Layout
@@ -30,7 +29,9 @@ FEED_MAX_AGES = {
 }
 
 LIVE_FEEDS = Layout(
-    "live_feeds", "feed string, newest_time timestamp, rows_seen bigint", key=("feed",)
+    "live_feeds",
+    "feed string, newest_time timestamp, rows_seen bigint, max_allowed bigint",
+    key=("feed",),
 )
 LIVE_POOL_VALUES = Layout(
     "live_pool_values",
@@ -73,27 +74,28 @@ def stream_freshness(
         .groupBy("feed")
         .agg(F.max("time").alias("newest_time"), F.count("*").alias("rows_seen"))
     )
+    limits = literal_rows(spark, "feed string, max_allowed bigint", list(FEED_MAX_AGES.items()))
 
     def handle(feeds: DataFrame, _number: int) -> None:
-        warehouse[LIVE_FEEDS].replace(feeds)
+        warehouse[LIVE_FEEDS].replace(limits.join(feeds, "feed", "left").fillna(0, ["rows_seen"]))
 
+    if not warehouse[LIVE_FEEDS].exists():
+        handle(empty_frame(spark, progress.schema), 0)
     run_stream(progress, handle, warehouse, LIVE_FEEDS.name, options, mode="complete")
-    return feed_status(warehouse, as_of)
+    return feed_status(spark, warehouse, as_of)
 
 
-def feed_status(warehouse: Warehouse, as_of: datetime) -> DataFrame:
+def feed_status(spark: SparkSession, output: Output, as_of: datetime) -> DataFrame:
     """Every feed's stored progress, with its lag at `as_of` and whether that is too much.
 
     The lag is worked out on reading, because a feed that has stalled sets off no write.
     """
-    limits = literal_rows(
-        warehouse.spark, "feed string, max_allowed bigint", list(FEED_MAX_AGES.items())
-    )
     lag = age_seconds("newest_time", as_of)
-    return limits.join(warehouse[LIVE_FEEDS].read(), "feed", "left").select(
+    stored = Warehouse.of(spark, output)[LIVE_FEEDS].read()
+    return stored.select(
         "feed",
         "newest_time",
-        or_zero("rows_seen").alias("rows_seen"),
+        "rows_seen",
         lag.alias("lag_seconds"),
         "max_allowed",
         (lag > F.col("max_allowed")).alias("breached"),

@@ -1,25 +1,21 @@
-"""What all streams share: starting one, and writing each micro-batch exactly once."""
+"""What all streams share: starting one, and writing each micro-batch exactly once.
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+What a stream must remember is kept in tables by day, and a batch reads only the days that it
+touches. So no state store grows with history, and no row is ever too late.
+"""
+
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ledgermart.relational.joins import null_safe_join
-from ledgermart.sinks.scratch import materialize, scratch_scope
-from ledgermart.sinks.table import Table
+from ledgermart.sinks.scratch import ScratchSlot, materialize, scratch_scope
+from ledgermart.sinks.table import Layout, Table
 from ledgermart.sinks.warehouse import Warehouse
 from ledgermart.sources.inputs import Inputs
 
-# State that may never expire belongs on disk and not in the executors' heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -28,13 +24,10 @@ class StreamOptions:
     """How a stream runs. By default it takes in all that has landed, however late, and stops.
 
     `interval`, such as "5 minutes", keeps it running. `files_per_batch` limits a micro-batch.
-    `max_delay`, such as "5 days", bounds the state of the streams that keep any by a watermark, at
-    the price of ignoring rows that come later than that.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
-    max_delay: str | None = None
 
     @property
     def reader_options(self) -> dict[str, str]:
@@ -49,16 +42,45 @@ def read_stream(inputs: Inputs, name: str, options: StreamOptions) -> DataFrame:
     return inputs.stream(name, options.reader_options)
 
 
-def without_repeats(rows: DataFrame, event_time: Column, options: StreamOptions) -> DataFrame:
-    """A stream with every `msg_id` once."""
-    if options.max_delay is None:
-        return rows.dropDuplicates(["msg_id"])
-    return (
-        rows.withColumn("_event_time", event_time)
-        .withWatermark("_event_time", options.max_delay)
-        .dropDuplicatesWithinWatermark(["msg_id"])
-        .drop("_event_time")
-    )
+class Lookup:
+    """Something worked out from a standing table, and stored until that table's files change."""
+
+    def __init__(self, inputs: Inputs, table: str, build: Callable[[DataFrame], DataFrame]):
+        self._inputs, self._table, self._build = inputs, table, build
+        self._slot = ScratchSlot(inputs.spark)
+        self._files = self._rows = None
+        inputs.check(table)
+
+    def current(self) -> DataFrame:
+        """The stored result, rebuilt first if need be."""
+        source = self._inputs[self._table]
+        files = set(source.inputFiles())
+        if files != self._files:
+            with self._slot.refilling():
+                self._rows, self._files = materialize(self._build(source)), files
+        return self._rows
+
+
+def without_repeats(
+    handle: BatchHandler, warehouse: Warehouse, name: str, event_time: Column
+) -> BatchHandler:
+    """A handler that passes on every `msg_id` once, however far apart its copies arrive.
+
+    Copies share their event time, so a batch is compared only with the ids seen on its own days. An
+    id is stored with its batch, which lets a batch that comes again pass on the same rows.
+    """
+    schema = "msg_id bigint, event_time timestamp, batch bigint"
+    seen = warehouse[Layout(f"{name}_seen", schema, key=("msg_id",), dated_by="event_time")]
+
+    def handle_new(rows: DataFrame, number: int) -> None:
+        timed = rows.withColumn("event_time", event_time)
+        earlier = seen.read(seen.days_of(timed) if seen.folders() else [])
+        earlier = earlier.where(F.col("batch") < number)
+        new = materialize(timed.distinct().join(earlier, "msg_id", "left_anti"))
+        handle(new.drop("event_time"), number)
+        append_batch(seen, new.withColumn("batch", F.lit(number)), number)
+
+    return handle_new
 
 
 def run_stream(
@@ -71,9 +93,8 @@ def run_stream(
 ) -> None:
     """Pass every micro-batch and its number to `handle`, going on from where `name` last stopped.
 
-    A batch is stored before it is handled. So the stream's stateful steps run once however often
-    the handler reads it, and the handler's joins get adaptive execution, which stateful streams
-    switch off. After a failure the last batch comes again, and `handle` must allow for that.
+    A batch is stored before it is handled, so the handler can read it often and Spark knows its
+    size. After a failure the last batch comes again, and `handle` must allow for that.
     """
     spark = warehouse.spark
 
@@ -82,14 +103,13 @@ def run_stream(
             handle(materialize(batch, reader=spark), number)
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    writer = (
+    query = (
         rows.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{warehouse.location.path}/_streams/{name}")
         .trigger(**trigger)
         .foreachBatch(on_batch)
+        .start()
     )
-    with _defaulting(spark, _STATE_SETTINGS):
-        query = writer.start()
     try:
         query.awaitTermination()
     finally:
@@ -122,16 +142,3 @@ def fold_batch(table: Table, partials: DataFrame, combine: Sequence[Column], num
 
 def _has_batch(table: Table, number: int) -> bool:
     return table.marks().get("batch", -1) >= number
-
-
-@contextmanager
-def _defaulting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the block, those of the settings that the session has not chosen itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

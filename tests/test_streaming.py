@@ -3,20 +3,26 @@
 import time
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
-from ledgermart import streaming
+from ledgermart import jobs, queries, streaming
 from ledgermart.constants import DEFAULT_AS_OF
+from ledgermart.functions.times import EPOCH
 from ledgermart.plans import definitions
 from ledgermart.sinks.layouts import SWAP_SCHEMA
+from ledgermart.sinks.swap_feed import SwapFeed
 from ledgermart.sinks.table import Layout, Table
 from ledgermart.sinks.warehouse import Warehouse
 from ledgermart.sources.inputs import Inputs
-from ledgermart.sources.schemas import INPUT_SCHEMAS
+from ledgermart.sources.schemas import INPUT_SCHEMAS, SchemaMismatch
+from ledgermart.streaming.markets import LIVE_VOLUMES
+from ledgermart.streaming.monitoring import feed_status
 from ledgermart.streaming.runner import StreamOptions
 from tests import tolerances
 from tests.support import (
@@ -104,41 +110,82 @@ def test_a_stream_ends_at_the_batch_result(results, tangled, name):
         getattr(tolerances, name)(records(result), expected)
 
 
-def test_a_stream_with_an_interval_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
-    session = spark.newSession()
-    folder, options = land(tmp_path), StreamOptions(interval="200 milliseconds")
+@contextmanager
+def kept_running(stream, session, *arguments) -> Iterator[StreamingQuery]:
     with ThreadPoolExecutor(max_workers=1) as thread:
-        running = thread.submit(streaming.stream_freshness, session, folder, options=options)
+        options = StreamOptions(interval="200 milliseconds")
+        running = thread.submit(stream, session, *arguments, options=options)
         while not (session.streams.active or running.done()):
             time.sleep(0.1)
-        (query,) = session.streams.active
+        (query,) = session.streams.active or running.result()
         try:
-            for utime in (50, 20):
-                rows = frame(session, "tx_id bigint, utime bigint", [(utime, utime)])
-                rows.write.mode("append").parquet(f"{folder}/chain_transactions.parquet")
-                query.processAllAvailable()
+            yield query
         finally:
             query.stop()
-    status = running.result().where("rows_seen > 0")
-    assert tuples(status, "feed", "rows_seen", "lag_seconds") == [
-        ("chain_transactions", 2, DEFAULT_AS_OF.timestamp() - 50)
-    ]
-
-
-def test_a_maximum_delay_drops_repeats_and_only_what_is_later_than_it(spark, tmp_path):
-    def move(msg_id: int, day: int) -> dict:
+    running.result()
+
+
+def test_a_running_stream_picks_up_new_files_and_a_stalled_feed_shows(spark, tmp_path):
+    session, folder, output = spark.newSession(), land(tmp_path), str(tmp_path / "output")
+    with kept_running(streaming.stream_freshness, session, folder, output) as query:
+        for utime in (50, 20):
+            rows = arrow_table(INPUT_SCHEMAS["chain_transactions"], [{"tx_id": utime, "utime": utime}])
+            session.createDataFrame(rows).write.parquet(f"{folder}/chain_transactions.parquet", "append")
+            query.processAllAvailable()
+        for now, breached in {110: False, 111: True}.items():
+            status = feed_status(spark, output, EPOCH + timedelta(seconds=now))
+            assert tuples(status, "feed", "rows_seen", "lag_seconds", "max_allowed", "breached") == [
+                ("chain_transactions", 2, now - 50, 60, breached),
+                ("jetton_operations", 0, None, 1800, None),
+                ("top_jettons", 0, None, 1800, None),
+            ]
+
+
+def test_running_volumes_follow_published_swaps_and_a_rerun_feeds_nothing(spark, tmp_path):
+    session, sample = spark.newSession(), sample_folder("sf0.001")
+    warehouse, expected = Warehouse(session, tmp_path), Definitions(sample)
+    swaps = session.createDataFrame(arrow_table(SWAP_SCHEMA, expected["dex_swaps"][:9]))
+    at_first = Inputs(session, sample, {"dex_swaps": swaps})
+    with kept_running(streaming.stream_volume_24h, session, at_first, warehouse) as query:
+        jobs.dex_swaps(session, sample, warehouse)
+        query.processAllAvailable()
+    assert_matches_definition(warehouse[LIVE_VOLUMES].read(), expected.table("stream_volume_24h"))
+    streaming.stream_volume_24h(session, sample, warehouse)
+    assert SwapFeed(warehouse).read().count() == len(expected["dex_swaps"])
+
+
+def test_a_row_and_its_copy_that_come_a_month_late_count_once_without_a_state_store(spark, tmp_path):
+    def sale(msg_id: int, day: int) -> dict:
         moment = {"created_lt": day, "utime": day * 86400, "parsed_at": DEFAULT_AS_OF}
-        return {"msg_id": msg_id, "nft_item": f"item{msg_id}", "successful": True, **moment}
+        parties = {"current_owner": "sale", "new_owner": "bob", "successful": True}
+        return {"msg_id": msg_id, "nft_item": f"item{msg_id}", **parties, **moment}
 
     def build(row_id: int, day: int) -> dict:
         build_time = DEFAULT_AS_OF + timedelta(days=day)
         return {"row_id": row_id, "mart": "top_jettons", "address": "A", "build_time": build_time}
 
-    warehouse, options = Warehouse(spark), StreamOptions(max_delay="2 days")
-    for delivery in ([(1, 10)], [(1, 10), (2, 9), (3, 1)]):
-        moves, builds = [move(*row) for row in delivery], [build(*row) for row in delivery]
+    land(tmp_path, nft_contracts=[{"state_id": 1, "kind": "sale", "address": "sale", "owner": "ann"}])
+    for delivery in ([(1, 40)], [(2, 10), (2, 10)], [(1, 40), (2, 10)]):
+        moves, builds = [sale(*row) for row in delivery], [build(*row) for row in delivery]
         folder = land(tmp_path, nft_transfers=moves, earlier_builds=builds)
-        holders = streaming.stream_nft_holders(spark, folder, warehouse, options)
-        charts = streaming.stream_hourly_prices(spark, folder, warehouse, options)
-    assert tuples(holders, "address") == [("item1",), ("item2",)]
-    assert [points for _, points in tuples(charts, "hour_start", "points")] == [1, 2]
+        holders = streaming.stream_nft_holders(spark, folder, tmp_path / "output")
+        charts = streaming.stream_hourly_prices(spark, folder, tmp_path / "output")
+    assert tuples(holders, "address", "deal_count") == [("item1", 1), ("item2", 1)]
+    assert [points for _, points in tuples(charts, "hour_start", "points")] == [3, 2]
+    assert not list(tmp_path.glob("output/_streams/*/state"))
+
+
+@pytest.mark.parametrize("command", [streaming.stream_nft_holders, queries.nft_ownership_periods])
+def test_a_missing_column_is_refused_before_anything_starts(spark, tangled, tmp_path, command):
+    for name in ("nft_transfers", "nft_contracts"):
+        Inputs(spark, tangled)[name].drop("successful").write.parquet(f"{tmp_path}/{name}.parquet")
+    with pytest.raises(SchemaMismatch, match="nft_transfers.successful is missing"):
+        command(spark, tmp_path)
+
+
+def test_a_supplied_table_is_followed_if_it_is_a_stream_and_else_refused(spark, tangled, tmp_path):
+    inputs, elsewhere = Inputs(spark, tangled), Inputs(spark, land(tmp_path))
+    followed = inputs.supplying(earlier_builds=elsewhere.stream("earlier_builds", {}))
+    assert streaming.stream_hourly_prices(spark, followed).isEmpty()
+    with pytest.raises(ValueError, match="fixed table"):
+        streaming.stream_freshness(spark, inputs.supplying(earlier_builds=elsewhere["earlier_builds"]))
