@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial
 
@@ -90,15 +90,23 @@ WAVES = (
     (Task("tvl_job", tvl.add_pool_values, TVL_HISTORY, reads=(DEX_POOL_BALANCES, DEX_SWAPS)),),
 )
 
+# What an incremental cycle runs in place of the two full builds.
+MERGES = {"dex_swaps": top_list.merge_swaps, "jetton_balances": top_list.merge_balances}
+
 
 def scheduled_cycle(
-    spark: SparkSession, source: Source, output: Output = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    incremental: bool = False,
 ) -> DataFrame:
     """Run all scheduled jobs for one time, and return the number of rows that each built.
 
     Finished tasks are recorded, so a restart goes on where the last run stopped. A failure stops
     only the tasks that read the failed one's table, and all failures are raised at the end. A task
     that a key conflict keeps from writing is counted but not recorded, and so is tried again.
+    With `incremental`, the stored swaps and balances are brought up to date and not rebuilt.
     """
     inputs, warehouse = Inputs.of(spark, source), Warehouse.of(spark, output)
     inputs.check(*INPUT_SCHEMAS)
@@ -106,6 +114,8 @@ def scheduled_cycle(
     with exclusive_run(warehouse.location / LEASE_FOLDER) as confirm_lease:
         for wave in WAVES:
             confirm_lease()
+            if incremental:
+                wave = [replace(task, run=MERGES.get(task.name, task.run)) for task in wave]
             side_by_side(spark, (partial(cycle.attempt, task) for task in wave))
     if cycle.errors:
         raise ExceptionGroup("tasks of the cycle failed", cycle.errors)

@@ -3,10 +3,14 @@
 Each table is committed together with a cutoff per feed: the arrival time before which it includes
 all that feed's rows. A run that stops midway therefore changes neither, and a repeated run finds
 nothing to do. A feed must land its rows in the order of their arrival times.
+
+Wallet rows, messages and transactions have no arrival time. So a table also keeps the ids of the
+wallet rows that it includes, and the swaps keep the traces that still wait for part of the chain.
+These are the same tables that the full builds publish, and readers need not know which wrote them.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,20 +27,21 @@ from ledgermart.functions.times import (
     seconds_between,
     utc_date,
 )
-from ledgermart.operators import balances
+from ledgermart.operators import balances, swaps
 from ledgermart.operators.monitoring import OPERATION_MAX_AGE
 from ledgermart.operators.transfers import wallet_tokens
 from ledgermart.plans.marts import BALANCE_INPUTS, SWAP_INPUTS, Marts
-from ledgermart.relational.joins import skew_join, with_membership
+from ledgermart.relational.frames import checksum, union_all
 from ledgermart.sinks.layouts import DEX_SWAPS, JETTON_BALANCES, JETTON_OPERATIONS
-from ledgermart.sinks.scratch import materialize
-from ledgermart.sinks.table import Table
+from ledgermart.sinks.scratch import materialize, scratch_scope
+from ledgermart.sinks.swap_feed import SwapFeed
+from ledgermart.sinks.table import Layout, Table
 from ledgermart.sinks.warehouse import Output, Warehouse
 from ledgermart.sources.inputs import Inputs, Source
+from ledgermart.sources.registry import swap_pools
 from ledgermart.sources.schemas import SchemaMismatch
 
-MERGED_SWAPS = replace(DEX_SWAPS, name="merged_dex_swaps", dated_by=None)
-MERGED_BALANCES = replace(JETTON_BALANCES, name="merged_jetton_balances")
+OPEN_TRACES = Layout("dex_swaps_open_traces", "trace bigint", key=("trace",))
 
 _REQUIRED_IN_DELIVERY = ("msg_id", "kind", "created_lt", "utime", "wallet", "amount", "parsed_at")
 
@@ -83,12 +88,12 @@ def dex_swaps_incremental(
     A table that does not exist yet is first built as it stood a day before `as_of`.
     """
     inputs, warehouse = Inputs.of(spark, source), Warehouse.of(spark, output)
-    table = warehouse[MERGED_SWAPS]
+    table = warehouse[DEX_SWAPS]
     inputs.check(*SWAP_INPUTS)
     if not table.exists():
         advance_swaps(inputs, warehouse, as_of - DAY)
     before = table.read()
-    advance_swaps(inputs, warehouse, _just_after(inputs["jetton_operations"], F.col("parsed_at")))
+    advance_swaps(inputs, warehouse)
     changes = _changes(before, table.read(), "msg_id")
     return changes.withColumn("row", F.coalesce("new", "old")).select(
         "msg_id", "row.*", "change_type"
@@ -103,15 +108,13 @@ def jetton_balances_incremental(
     A table that does not exist yet is first built as it stood a day before `as_of`.
     """
     inputs, warehouse = Inputs.of(spark, source), Warehouse.of(spark, output)
-    table = warehouse[MERGED_BALANCES]
+    table = warehouse[JETTON_BALANCES]
     inputs.check(*BALANCE_INPUTS)
     if not table.exists():
-        advance_balances(inputs, warehouse, as_of - DAY, as_of - DAY)
+        advance_balances(inputs, warehouse, as_of - DAY)
     figures = ["wallet_address", "balance", "balance_newest"]
     before = table.read().select(*figures)
-    all_parsed = _just_after(inputs["jetton_operations"], F.col("parsed_at"))
-    all_read = _just_after(inputs["account_state"], _read_at())
-    advance_balances(inputs, warehouse, all_parsed, all_read)
+    advance_balances(inputs, warehouse)
     return _changes(before, table.read().select(*figures), "wallet_address").select(
         "wallet_address",
         "new.*",
@@ -121,60 +124,65 @@ def jetton_balances_incremental(
     )
 
 
-def advance_swaps(inputs: Inputs, warehouse: Warehouse, parsed_before: datetime) -> None:
-    """Make `MERGED_SWAPS` hold the swaps of all operations parsed before a time.
+def advance_swaps(inputs: Inputs, warehouse: Warehouse, until: datetime | None = None) -> None:
+    """Make the stored swaps those of all operations parsed before a time, or so far.
 
-    A late leg can complete, change or undo any swap of its trace but of no other, so just the
-    traces with new operations are detected again. An operation without a trace stands alone.
-    Messages with conflicting swaps are left out and added to the table's conflict report.
+    A late row can complete, change or undo any swap of its trace but of no other. So just the traces
+    that have new operations, were left open, or use a wallet whose token changed are detected again,
+    and only the differences are written. A change to the registered pools has all traces redone.
+    Messages with conflicting swaps are left out, and reported for as long as they conflict.
     """
-    table = warehouse[MERGED_SWAPS]
-    parsed = _Progress.of(table, "parsed_before", F.col("parsed_at"), parsed_before)
-    known = parsed.included(inputs["jetton_operations"])
-
-    def swaps_of(operations: DataFrame) -> DataFrame:
-        checked = Marts(inputs.spark, inputs.supplying(jetton_operations=operations)).checked_swaps
-        if not checked.conflicts.isEmpty():
-            warehouse.conflicts(MERGED_SWAPS).merge(checked.conflicts)
-        return checked.rows
-
-    if not table.exists():
-        table.replace(swaps_of(known), **parsed.mark)
-    elif parsed.advances:
-        trace = F.coalesce("originated_msg_id", "msg_id")
-        touched = materialize(parsed.arrivals(known).select(trace.alias("touched")).distinct())
-        redone = known.join(touched, trace == F.col("touched"), "left_semi")
-        outdated = table.read().join(touched, trace == F.col("touched"), "left_semi")
-        table.merge(swaps_of(redone), cleared=outdated, **parsed.mark)
-
-
-def advance_balances(
-    inputs: Inputs, warehouse: Warehouse, parsed_before: datetime, read_before: datetime
-) -> None:
-    """Make `MERGED_BALANCES` include all operations parsed and states read before two times.
+    marts, table, waiting = Marts(inputs.spark, inputs), warehouse[DEX_SWAPS], warehouse[OPEN_TRACES]
+    parsed = _Progress.of(table, "parsed_before", marts.operations, F.col("parsed_at"), until)
+    basis = f"{checksum(swap_pools(marts.registry))} {marts.rules.purchase_fee}"
+    operations, stored = parsed.included, None
+    with scratch_scope(inputs.spark):
+        wallet_rows = _WalletRows(marts.wallets, warehouse, DEX_SWAPS)
+        if table.marks().get("basis") == basis:
+            touching = (parsed.arrivals, wallet_rows.with_changed_token(operations))
+            touched = materialize(union_all([*map(swaps.traces_of, touching), waiting.read()]))
+            operations = materialize(swaps.in_traces(operations, touched))
+            days = table.days_of(operations.withColumnRenamed("utime", "swap_time"))
+            stored = materialize(swaps.in_traces(table.read(days), touched))
+        legs = materialize(swaps.legs_among(operations, marts.wallet_tokens, marts.registry))
+        detection = marts.detect_swaps(legs)
+        found, still_open = detection.swaps.rows, materialize(detection.open_traces)
+
+        # Until the swaps are committed, a restart must find both the old and the new open traces.
+        waiting.append(still_open)
+        SwapFeed(warehouse).deliver(found)
+        if stored is None:
+            table.replace(found, basis=basis, **parsed.mark)
+        else:
+            undone = stored.join(found, "msg_id", "left_anti")
+            table.merge(found.subtract(stored), cleared=undone, **parsed.mark)
+        warehouse.conflicts(DEX_SWAPS).replace(detection.swaps.conflicts)
+        waiting.replace(still_open)
+        wallet_rows.record()
+
+
+def advance_balances(inputs: Inputs, warehouse: Warehouse, until: datetime | None = None) -> None:
+    """Make the stored balances include all that was parsed or read before a time, or so far.
 
     The affected wallets are worked out afresh and not adjusted by a difference, because a new state
     can absorb operations that were already applied.
     """
-    table, wallets = warehouse[MERGED_BALANCES], inputs["jetton_wallets"]
-    parsed = _Progress.of(table, "parsed_before", F.col("parsed_at"), parsed_before)
-    read = _Progress.of(table, "read_before", _read_at(), read_before)
-    operations = parsed.included(inputs["jetton_operations"])
-    states = read.included(inputs["account_state"])
-
-    def latest_of(some_wallets: DataFrame) -> DataFrame:
-        return materialize(balances.latest_states(balances.wallet_states(some_wallets, states)))
-
-    def balances_of(latest: DataFrame, relevant: DataFrame) -> DataFrame:
-        return balances.current_balances(latest, balances.postings(relevant, wallet_tokens(wallets)))
-
-    if not table.exists():
-        table.replace(balances_of(latest_of(wallets), operations), **parsed.mark, **read.mark)
-    elif parsed.advances or read.advances:
-        affected = _affected_wallets(wallets, parsed.arrivals(operations), read.arrivals(states))
-        latest = latest_of(affected)
-        updated = balances_of(latest, _operations_touching(operations, latest))
-        table.merge(updated, **parsed.mark, **read.mark)
+    marts, table = Marts(inputs.spark, inputs), warehouse[JETTON_BALANCES]
+    parsed = _Progress.of(table, "parsed_before", marts.operations, F.col("parsed_at"), until)
+    read_at = F.timestamp_seconds("check_time")
+    read = _Progress.of(table, "read_before", inputs["account_state"], read_at, until)
+    with scratch_scope(inputs.spark):
+        wallet_rows = _WalletRows(marts.wallets, warehouse, JETTON_BALANCES)
+        if parsed.name in table.marks():
+            affected = _affected_wallets(marts, wallet_rows, parsed, read)
+            tokens = marts.wallet_tokens
+            updated = balances.balances_of(affected, read.included, parsed.included, tokens)
+            stored = table.read().join(updated.select("wallet_address"), "wallet_address")
+            table.merge(updated.subtract(stored), **parsed.mark, **read.mark)
+        else:
+            known = inputs.supplying(jetton_operations=parsed.included, account_state=read.included)
+            table.replace(Marts(inputs.spark, known).rebuilt_balances, **parsed.mark, **read.mark)
+        wallet_rows.record()
 
 
 @dataclass(frozen=True)
@@ -182,45 +190,70 @@ class _Progress:
     """One feed's cutoff: as a table has stored it, and as this run will leave it."""
 
     name: str
+    feed: DataFrame
     arrival_time: Column
     stored: datetime
     target: datetime
 
     @classmethod
-    def of(cls, table: Table, name: str, arrival_time: Column, wanted: datetime) -> "_Progress":
+    def of(
+        cls, table: Table, name: str, feed: DataFrame, arrival_time: Column, until: datetime | None
+    ) -> "_Progress":
         stored = datetime.fromisoformat(table.marks().get(name, EPOCH.isoformat()))
-        return cls(name, arrival_time, stored, max(stored, as_utc(wanted)))
-
-    @property
-    def advances(self) -> bool:
-        return self.target > self.stored
+        wanted = as_utc(until) if until else _just_after(feed, arrival_time)
+        return cls(name, feed, arrival_time, stored, max(stored, wanted))
 
     @property
     def mark(self) -> dict[str, str]:
         return {self.name: self.target.isoformat()}
 
-    def included(self, feed: DataFrame) -> DataFrame:
-        return feed.where(self.arrival_time < instant(self.target))
+    @property
+    def included(self) -> DataFrame:
+        return self.feed.where(self.arrival_time < instant(self.target))
 
-    def arrivals(self, included: DataFrame) -> DataFrame:
+    @property
+    def arrivals(self) -> DataFrame:
         """The new rows, and those of the last stored instant, which may have been incomplete."""
-        return included.where(self.arrival_time >= instant(self.stored - MICROSECOND))
+        return self.included.where(self.arrival_time >= instant(self.stored - MICROSECOND))
+
 
+class _WalletRows:
+    """The rows of `jetton_wallets` that a stored table does not include yet."""
 
-def _affected_wallets(wallets: DataFrame, operations: DataFrame, states: DataFrame) -> DataFrame:
-    """All rows of the wallets that some new operations or account states may have changed."""
-    addressed = wallets.withColumnRenamed("address", "wallet_address")
-    posted_to = balances.posted_wallets(addressed, balances.postings(operations, wallet_tokens(wallets)))
-    read_again = addressed.join(states.select("state_id"), "state_id").select("wallet_address")
-    affected = posted_to.union(read_again).distinct().toDF("address")
-    return skew_join(wallets, affected, ["address"], "left_semi")
+    def __init__(self, wallets: DataFrame, warehouse: Warehouse, layout: Layout):
+        self._wallets = wallets
+        self._seen = warehouse[Layout(f"{layout.name}_wallet_rows", "state_id bigint", ("state_id",))]
+        unseen = wallets.join(self._seen.read(), "state_id", "left_anti")
+        self.new = materialize(unseen.select("state_id", "address"))
 
+    def with_changed_token(self, operations: DataFrame) -> DataFrame:
+        """The operations on wallets whose token the new rows set, change or unset."""
+        after = self._wallets.join(self.new, "address", "left_semi")
+        before = after.join(self.new.select("state_id"), "state_id", "left_anti")
+        either = wallet_tokens(before).union(wallet_tokens(after))
+        changed = either.groupBy(*either.columns).count().where(F.col("count") == 1)
+        return operations.join(materialize(changed), "wallet", "left_semi")
 
-def _operations_touching(operations: DataFrame, latest: DataFrame) -> DataFrame:
-    """The operations on some wallets or addressed to their owners."""
-    marked = with_membership(operations, "wallet", latest.select("wallet_address"), "is_own")
-    marked = with_membership(marked, "destination_owner", latest.select("owner"), "is_incoming")
-    return marked.where(F.col("is_own") | F.col("is_incoming"))
+    def record(self) -> None:
+        """Note that the table now includes the new rows."""
+        self._seen.append(self.new)
+
+
+def _affected_wallets(
+    marts: Marts, wallet_rows: _WalletRows, parsed: _Progress, read: _Progress
+) -> DataFrame:
+    """All rows of the wallets that new operations, states or wallet rows may have changed."""
+    addressed = marts.wallets.withColumnRenamed("address", "wallet_address")
+    rerouted = wallet_rows.with_changed_token(parsed.included)
+    receivers = rerouted.select(F.col("destination_owner").alias("owner"))
+    causes = [
+        balances.posted_wallets(addressed, balances.postings(parsed.arrivals, marts.wallet_tokens)),
+        addressed.join(read.arrivals, "state_id", "left_semi"),
+        addressed.join(receivers, "owner", "left_semi"),
+        wallet_rows.new.withColumnRenamed("address", "wallet_address"),
+    ]
+    affected = union_all(cause.select("wallet_address") for cause in causes).distinct()
+    return marts.wallets.join(materialize(affected.toDF("address")), "address", "left_semi")
 
 
 def _changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
@@ -240,10 +273,6 @@ def _changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _read_at() -> Column:
-    return F.timestamp_seconds("check_time")
-
-
 def _just_after(feed: DataFrame, arrival_time: Column) -> datetime:
     """The earliest cutoff that includes all of a feed."""
     (newest,) = feed.agg(F.unix_micros(F.max(arrival_time))).first()

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.constants import DEFAULT_AS_OF
+from ledgermart.jobs.incremental import advance_balances, advance_swaps
 from ledgermart.parallel import side_by_side
 from ledgermart.plans.marts import BALANCE_INPUTS, QUOTE_INPUTS, SWAP_INPUTS, Marts
 from ledgermart.sinks.layouts import (
@@ -21,11 +22,17 @@ from ledgermart.sources.inputs import Inputs, Source
 
 
 def top_jettons_job(
-    spark: SparkSession, source: Source, output: Output = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    incremental: bool = False,
 ) -> DataFrame:
     """Build the ranked token list, storing swaps, balances and platform volumes on the way.
 
-    Returns the new list. A failed key check stops all later writes, but not the build itself.
+    Returns the new list. A failed key check stops all later writes, but not the build itself. With
+    `incremental`, the stored swaps and balances are brought up to date and not rebuilt, and
+    conflicting swaps are left out and reported without stopping anything.
     """
     inputs = Inputs.of(spark, source).without(DEX_SWAPS.name)
     marts, warehouse = Marts(spark, inputs, as_of), Warehouse.of(spark, output)
@@ -37,9 +44,13 @@ def top_jettons_job(
         if warehouse.may_write(JETTON_BALANCES, after=[DEX_SWAPS]):
             publish_balances(marts, warehouse)
 
-    marts.prepare("dex_swaps", "checked_balances", "latest_quotes")
-    marts.jetton_balances = marts.checked_balances.rows
-    side_by_side(spark, [publish, partial(marts.prepare, "volume_ranks")])
+    if incremental:
+        merges = (partial(merge, marts, warehouse) for merge in (merge_swaps, merge_balances))
+        marts.dex_swaps, marts.jetton_balances = side_by_side(spark, merges)
+    else:
+        marts.prepare("dex_swaps", "checked_balances", "latest_quotes")
+        marts.jetton_balances = marts.checked_balances.rows
+        side_by_side(spark, [publish, partial(marts.prepare, "volume_ranks")])
     steps = (partial(add, marts, warehouse) for add in (add_top_list, add_platform_volumes))
     build, _ = side_by_side(spark, steps)
     return build
@@ -81,6 +92,18 @@ def publish_balances(marts: Marts, warehouse: Warehouse) -> DataFrame:
     return marts.checked_balances.rows
 
 
+def merge_swaps(marts: Marts, warehouse: Warehouse) -> DataFrame:
+    """Bring the stored swaps up to date and return them."""
+    advance_swaps(marts.inputs, warehouse)
+    return warehouse[DEX_SWAPS].read()
+
+
+def merge_balances(marts: Marts, warehouse: Warehouse) -> DataFrame:
+    """Bring the stored balances up to date and return them."""
+    advance_balances(marts.inputs, warehouse)
+    return warehouse[JETTON_BALANCES].read()
+
+
 def add_top_list(marts: Marts, warehouse: Warehouse) -> DataFrame:
     """Add the token list to its history, unless it rests on a table that was not published."""
     build = materialize(marts.top_jettons)

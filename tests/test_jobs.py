@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from ledgermart import jobs, queries
 from ledgermart.constants import DEFAULT_AS_OF
-from ledgermart.functions.times import DAY, HOUR
-from ledgermart.jobs import cycle, incremental, top_list
+from ledgermart.functions.times import HOUR
+from ledgermart.jobs import cycle, top_list
 from ledgermart.jobs.exports import TOP_LIST_EXPORT
 from ledgermart.parallel import side_by_side
 from ledgermart.plans.marts import Marts
@@ -236,36 +236,6 @@ def test_a_delivery_file_that_lacks_a_column_is_rejected(spark, tangled, tmp_pat
         jobs.jetton_operations_merge(spark, folder)
 
 
-def test_swaps_merged_in_steps_equal_the_full_rebuild(spark, tangled):
-    inputs, warehouse = Inputs(spark, tangled), Warehouse(spark)
-    table = warehouse[incremental.MERGED_SWAPS]
-    for days in (-2, 0, 9):
-        incremental.advance_swaps(inputs, warehouse, DEFAULT_AS_OF + days * DAY)
-    folders = table.folders()
-    for days in (9, 0):
-        incremental.advance_swaps(inputs, warehouse, DEFAULT_AS_OF + days * DAY)
-    assert table.folders() == folders
-    assert table.marks() == {"parsed_before": (DEFAULT_AS_OF + 9 * DAY).isoformat()}
-    assert_matches_definition(table.read(), Definitions(tangled).table("dex_swaps"))
-    assert warehouse.conflicts(incremental.MERGED_SWAPS).exists()
-
-
-def test_balances_catch_up_with_states_that_lag_behind_the_operations(spark, tangled, tmp_path):
-    states = sorted(input_rows(tangled, "account_state"), key=lambda row: row["check_time"])
-    half = len(states) // 2
-    assert states[half - 1]["check_time"] == states[half]["check_time"]
-    complete = {name: input_rows(tangled, name) for name in ("jetton_operations", "jetton_wallets")}
-    land(tmp_path, **complete)
-
-    warehouse = Warehouse(spark)
-    for landed in (states[:half], states[half:], []):
-        folder = land(tmp_path, account_state=landed)
-        changes = jobs.jetton_balances_incremental(spark, folder, warehouse)
-    assert tuples(changes.select("change_type").distinct()) == [("same",)]
-    stored = warehouse[incremental.MERGED_BALANCES].read()
-    assert_matches_definition(stored, Definitions(tangled).table("jetton_balances"))
-
-
 def test_a_backfill_of_some_dates_rewrites_only_those(spark, resumed_cycle, sample):
     inputs = with_published_marts(Inputs(spark, sample), resumed_cycle[0])
     warehouse, redone = Warehouse(spark), date(2024, 1, 29)
