@@ -4,7 +4,7 @@
 into Spark's VARIANT type instead, which keeps the difference, and give null for a wrong type.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.functions.amounts import AMOUNT
