@@ -1,12 +1,13 @@
 """Message templates and symbol folding."""
 
-import unicodedata
 from string import Formatter
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgermart.functions.amounts import as_column
+
 
 def fill_template(template: str) -> Column:
     """Replace each `{column}` of a template by that column's value, or by 'None' for null."""
@@ -21,16 +22,15 @@ def fill_template(template: str) -> Column:
 def fold_symbol(symbol: Column | str) -> Column:
     """A symbol in Unicode form NFKC and lower case, with only its letters and numbers.
 
-    Spark has no built-in Unicode normalisation, hence the pandas UDF. It is nested so that it is
-    shipped by value and executors need not have this package installed.
+    Spark has no built-in Unicode normalisation, so that one step is a pandas UDF, which is sent
+    only the symbols beyond ASCII. It is nested so that it is shipped by value and executors need
+    not have this package installed.
     """
 
-    def fold(text: str) -> str:
-        lowered = unicodedata.normalize("NFKC", text).lower()
-        return "".join(char for char in lowered if unicodedata.category(char)[0] in "LN")
-
     @F.pandas_udf("string")
-    def folded(symbols: pd.Series) -> pd.Series:
-        return symbols.map(fold, na_action="ignore")
+    def normalised(symbols: pd.Series) -> pd.Series:
+        return symbols.astype("string").str.normalize("NFKC")
 
-    return folded(symbol)
+    beyond_ascii = F.when(F.octet_length(symbol) > F.length(symbol), as_column(symbol))
+    lowered = F.lower(F.coalesce(normalised(beyond_ascii), symbol))
+    return F.regexp_replace(lowered, r"[^\p{L}\p{N}]", "")

@@ -1,11 +1,16 @@
 """Instants, dates and periods in UTC, independent of the session's time zone."""
 
+import logging
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgermart.constants import DEFAULT_AS_OF
+
+log = logging.getLogger(__name__)
+
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 MICROSECOND = timedelta(microseconds=1)
@@ -17,6 +22,16 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def run_time(as_of: datetime) -> datetime:
+    """The time that a run is for, in UTC. Leaving it at the default is logged as a warning.
+
+    Periods have no upper end, so on newer data a forgotten time would stretch them.
+    """
+    if as_of is DEFAULT_AS_OF:
+        log.warning("as_of was not given, so this run is for %s", DEFAULT_AS_OF.isoformat())
+    return as_utc(as_of)
+
+
 def seconds(period: timedelta) -> int:
     """The length of a period in whole seconds."""
     return int(period.total_seconds())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.constants import DEFAULT_AS_OF
-from ledgermart.functions.times import DAY, DateRange
+from ledgermart.functions.times import DAY, DateRange, run_time
 from ledgermart.operators import prices, sketches
 from ledgermart.plans.marts import SWAP_INPUTS, Marts
 from ledgermart.sinks.layouts import MARKET_HISTORY, OWNER_SKETCHES
@@ -29,7 +29,7 @@ def market_backfill_hourly(
     marts, dates = Marts(spark, source), DateRange(first_date, last_date)
     marts.inputs.check(*SWAP_INPUTS)
     trades = marts.direct_trades.where(dates.holds(F.col("swap_time"), lookback=DAY))
-    history = prices.hourly_last_trade_prices(trades, as_of, marts.rules.recent_trades)
+    history = prices.hourly_last_trade_prices(trades, run_time(as_of), marts.rules.recent_trades)
     table = Warehouse.of(spark, output)[MARKET_HISTORY]
     table.replace(history.where(dates.holds(F.col("as_of"))), dates)
     return table.read(dates)

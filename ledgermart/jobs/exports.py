@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.constants import DEFAULT_AS_OF
-from ledgermart.functions.times import instant
+from ledgermart.functions.times import instant, run_time
 from ledgermart.operators import images, reports
 from ledgermart.sinks.layouts import IMAGE_CACHE
 from ledgermart.sinks.scratch import materialize
@@ -38,7 +38,7 @@ def top_list_with_trends(
     """
     inputs = Inputs.of(spark, source)
     inputs.check("earlier_builds")
-    listed = reports.top_list(inputs["earlier_builds"], as_of, min_volume)
+    listed = reports.top_list(inputs["earlier_builds"], run_time(as_of), min_volume)
     tokens = materialize(listed).orderBy("market_volume_rank", "address")
     platforms = reports.latest_platform_volumes(inputs["earlier_builds"]).select(
         F.col("platform").alias("name"), F.col("market_volume_ton").alias("marketVolume")

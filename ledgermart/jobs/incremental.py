@@ -24,6 +24,7 @@ from ledgermart.functions.times import (
     DateRange,
     as_utc,
     instant,
+    run_time,
     seconds_between,
     utc_date,
 )
@@ -91,7 +92,7 @@ def dex_swaps_incremental(
     table = warehouse[DEX_SWAPS]
     inputs.check(*SWAP_INPUTS)
     if not table.exists():
-        advance_swaps(inputs, warehouse, as_of - DAY)
+        advance_swaps(inputs, warehouse, run_time(as_of) - DAY)
     before = table.read()
     advance_swaps(inputs, warehouse)
     changes = _changes(before, table.read(), "msg_id")
@@ -111,7 +112,7 @@ def jetton_balances_incremental(
     table = warehouse[JETTON_BALANCES]
     inputs.check(*BALANCE_INPUTS)
     if not table.exists():
-        advance_balances(inputs, warehouse, as_of - DAY)
+        advance_balances(inputs, warehouse, run_time(as_of) - DAY)
     figures = ["wallet_address", "balance", "balance_newest"]
     before = table.read().select(*figures)
     advance_balances(inputs, warehouse)
@@ -127,12 +128,13 @@ def jetton_balances_incremental(
 def advance_swaps(inputs: Inputs, warehouse: Warehouse, until: datetime | None = None) -> None:
     """Make the stored swaps those of all operations parsed before a time, or so far.
 
-    A late row can complete, change or undo any swap of its trace but of no other. So just the traces
-    that have new operations, were left open, or use a wallet whose token changed are detected again,
-    and only the differences are written. A change to the registered pools has all traces redone.
+    A late row can complete, change or undo any swap of its trace but of no other. So a trace is
+    detected again only if it has new operations, was left open, or uses a wallet whose token has
+    changed, and only differences are written. A change to the registered pools redoes all traces.
     Messages with conflicting swaps are left out, and reported for as long as they conflict.
     """
-    marts, table, waiting = Marts(inputs.spark, inputs), warehouse[DEX_SWAPS], warehouse[OPEN_TRACES]
+    marts = Marts(inputs.spark, inputs)
+    table, waiting = warehouse[DEX_SWAPS], warehouse[OPEN_TRACES]
     parsed = _Progress.of(table, "parsed_before", marts.operations, F.col("parsed_at"), until)
     basis = f"{checksum(swap_pools(marts.registry))} {marts.rules.purchase_fee}"
     operations, stored = parsed.included, None
@@ -221,8 +223,8 @@ class _WalletRows:
     """The rows of `jetton_wallets` that a stored table does not include yet."""
 
     def __init__(self, wallets: DataFrame, warehouse: Warehouse, layout: Layout):
-        self._wallets = wallets
-        self._seen = warehouse[Layout(f"{layout.name}_wallet_rows", "state_id bigint", ("state_id",))]
+        seen = Layout(f"{layout.name}_wallet_rows", "state_id bigint", key=("state_id",))
+        self._wallets, self._seen = wallets, warehouse[seen]
         unseen = wallets.join(self._seen.read(), "state_id", "left_anti")
         self.new = materialize(unseen.select("state_id", "address"))
 

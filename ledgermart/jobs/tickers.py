@@ -100,9 +100,12 @@ def _new_polls(
     return log, materialize(tickers.read_answers(polls, exchange))
 
 
-def _track_unknown_pairs(answers: DataFrame, registry: DataFrame, warehouse: Warehouse) -> DataFrame:
+def _track_unknown_pairs(
+    answers: DataFrame, registry: DataFrame, warehouse: Warehouse
+) -> DataFrame:
     """Store and return the unknown sightings in some whole polls, and rewrite their summary."""
-    sightings, table = tickers.unknown_sightings(answers, registry), warehouse[UNKNOWN_PAIR_SIGHTINGS]
+    sightings = tickers.unknown_sightings(answers, registry)
+    table = warehouse[UNKNOWN_PAIR_SIGHTINGS]
     table.merge(sightings)
     warehouse[UNKNOWN_PAIRS].replace(tickers.unknown_pairs(table.read(), registry))
     return sightings

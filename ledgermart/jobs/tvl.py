@@ -123,10 +123,11 @@ def store_readings(marts: Marts, warehouse: Warehouse) -> DataFrame:
     answers = materialize(readings.read_executor_answers(log.unread(landed)))
     parts = materialize(readings.reading_parts(answers, marts.inputs["account_state"]))
     report = partial(warehouse[UNUSABLE_ANSWERS[EXECUTOR]].insert_new, unusable(answers))
-    side_by_side(warehouse.spark, [report, partial(table.insert_new, readings.pool_readings(parts))])
-    stored = table.read()
-    log.record(union_all([unusable(answers), parts.join(stored, readings.READING_KEY, "left_semi")]))
-    return stored
+    store = partial(table.insert_new, readings.pool_readings(parts))
+    side_by_side(warehouse.spark, [report, store])
+    used = parts.join(table.read(), readings.READING_KEY, "left_semi")
+    log.record(union_all([unusable(answers), used]))
+    return table.read()
 
 
 def request_recheck(marts: Marts, warehouse: Warehouse) -> DataFrame:

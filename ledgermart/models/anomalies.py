@@ -7,12 +7,12 @@ past jumps do not distort.
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgermart.constants import DEFAULT_AS_OF, TOP_MART, TVL_MART
 from ledgermart.functions.amounts import or_zero
-from ledgermart.functions.times import instant
+from ledgermart.functions.times import instant, run_time
 from ledgermart.operators.reports import addressed_rows, once_per_build
 from ledgermart.relational.frames import union_all
 from ledgermart.relational.joins import skew_join
@@ -56,7 +56,7 @@ def market_anomaly_scores(
     `score` is about the number of standard deviations from normal; above `threshold` a move is
     `unusual`.
     """
-    trained_until = instant(as_of - timedelta(days=holdout_days))
+    trained_until = instant(run_time(as_of) - timedelta(days=holdout_days))
     moves = materialize(series_moves(Inputs.of(spark, source)["earlier_builds"]))
     model = Warehouse.of(spark, output)[ANOMALY_MODEL]
     model.replace(fit_normal_moves(moves.where(F.col("build_time") < trained_until)))

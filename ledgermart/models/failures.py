@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.constants import DEFAULT_AS_OF, NANO
 from ledgermart.functions.amounts import or_zero
-from ledgermart.functions.times import instant
+from ledgermart.functions.times import instant, run_time
 from ledgermart.operators.transfers import transfer_attempts, wallet_tokens, with_token
 from ledgermart.relational.frames import literal_rows, union_all
 from ledgermart.sinks.scratch import materialize
@@ -54,7 +54,7 @@ def transfer_failure_model(
     The model is stored and the stored copy does the scoring; its quality is stored beside it.
     """
     inputs, warehouse = Inputs.of(spark, source), Warehouse.of(spark, output)
-    trained_until = instant(as_of - timedelta(days=holdout_days))
+    trained_until = instant(run_time(as_of) - timedelta(days=holdout_days))
     examples = materialize(
         transfer_examples(
             inputs["jetton_operations"], inputs["jetton_wallets"], inputs["chain_messages"]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgermart.constants import DEFAULT_AS_OF, NANO
 from ledgermart.functions.amounts import or_zero
-from ledgermart.functions.times import instant
+from ledgermart.functions.times import instant, run_time
 from ledgermart.operators import nft
 from ledgermart.plans.marts import Marts
 from ledgermart.relational.frames import union_all
@@ -50,7 +50,7 @@ def nft_price_model(
     baseline, the geometric mean of the collection.
     """
     marts, warehouse = Marts(spark, source), Warehouse.of(spark, output)
-    trained_until = instant(as_of - timedelta(days=holdout_days))
+    trained_until = instant(run_time(as_of) - timedelta(days=holdout_days))
     collections = nft.items(marts.inputs["nft_contracts"]).select("address", "collection")
     paid = marts.nft_deals.where(F.col("price") > 0)
     deals = materialize(skew_join(paid, collections, ["address"], "left"))

@@ -150,7 +150,7 @@ def _direct_legs(legs: DataFrame) -> DataFrame:
 
 
 def _walk(legs: DataFrame, messages: DataFrame, transactions: DataFrame) -> Walks:
-    """Walk from every direct leg to the pool's transaction: on from a sale, back from a purchase."""
+    """Walk from each direct leg to the pool's transaction: on from a sale, back from a purchase."""
     terms = ["msg_id", TRACE, "platform", "transfer_time", "trader", "token", "amount"]
     starts = _direct_legs(legs).select(*terms, (F.col("role") == _SALE).alias("forward"))
     return walk_messages(starts, messages, transactions)

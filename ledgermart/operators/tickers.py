@@ -126,7 +126,7 @@ def problems(exchange: str, answers: DataFrame, registry: DataFrame) -> DataFram
 
 
 def unknown_sightings(answers: DataFrame, registry: DataFrame) -> DataFrame:
-    """fetch_time, pair_name, details: each poll's first entry for a name that the registry lacks."""
+    """fetch_time, pair_name, details: each poll's first entry for each name the registry lacks."""
     order = ["response_id", "position"]
     named = _pair_entries(answers).select(*_POLLED_PAIR, *order, "details").dropna()
     return first_per_key(_unlisted(named, registry), _POLLED_PAIR, order).drop(*order)

@@ -17,7 +17,7 @@ class Walks:
     """Where some walks led.
 
     `ends` has a start's columns and a `tx_id` for every path that lies wholly in the index. `stuck`
-    has the `msg_id` of the starts with a path that met a transaction which is not there, or not yet.
+    has the `msg_id` of the starts with a path that met a transaction that is not there yet.
     """
 
     ends: DataFrame

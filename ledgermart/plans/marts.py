@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.constants import DEFAULT_AS_OF
-from ledgermart.functions.times import DAY, as_utc, instant
+from ledgermart.functions.times import DAY, instant, run_time
 from ledgermart.operators import (
     balances,
     holders,
@@ -66,9 +66,14 @@ class Marts:
     def __init__(self, spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF):
         self.inputs = Inputs.of(spark, source)
         self.rules = self.inputs.rules
-        self.as_of = as_utc(as_of)
+        self._as_of = as_of
         self.build_locks: dict[str, Lock] = {}
 
+    @cached_property
+    def as_of(self) -> datetime:
+        """The time that the marts are for."""
+        return run_time(self._as_of)
+
     def prepare(self, *names: str) -> None:
         """Build some marts at the same time."""
         side_by_side(self.inputs.spark, (partial(getattr, self, name) for name in names))

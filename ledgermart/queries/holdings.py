@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.constants import DEFAULT_AS_OF
-from ledgermart.functions.times import last_full_date
+from ledgermart.functions.times import last_full_date, run_time
 from ledgermart.operators import balances, holders, sketches
 from ledgermart.plans.marts import Marts
 from ledgermart.sinks.scratch import materialize
@@ -34,7 +34,8 @@ def holder_backfill_daily(
     """Each token's holders at the end of past days, for history that no build recorded."""
     marts = Marts(spark, source)
     posted = marts.postings = materialize(marts.postings.drop("type", "ref_id"))
-    return holders.holder_history(marts.jetton_balances, posted, last_full_date(as_of), days)
+    last_date = last_full_date(run_time(as_of))
+    return holders.holder_history(marts.jetton_balances, posted, last_date, days)
 
 
 def holder_concentration(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.constants import DEFAULT_AS_OF
+from ledgermart.functions.times import run_time
 from ledgermart.operators import market, prices, reports, sketches
 from ledgermart.plans.marts import Marts
 from ledgermart.sources.inputs import Inputs, Source
@@ -92,4 +93,4 @@ def price_history_hourly(
     It ends at `end_time`, by default `as_of`, and starts a week earlier unless told otherwise.
     """
     builds = Inputs.of(spark, source)["earlier_builds"]
-    return reports.price_history(builds, end_time or as_of, start_time, address)
+    return reports.price_history(builds, end_time or run_time(as_of), start_time, address)

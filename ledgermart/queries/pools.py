@@ -20,7 +20,8 @@ def pool_reserves_daily(
     spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """A daily history of each pool's reserves, without gaps, from its irregular readings."""
-    return readings.daily_reserves(Marts(spark, source).pool_readings, last_full_date(as_of))
+    marts = Marts(spark, source, as_of)
+    return readings.daily_reserves(marts.pool_readings, last_full_date(marts.as_of))
 
 
 def pool_token_activity(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.constants import DEFAULT_AS_OF
+from ledgermart.functions.times import run_time
 from ledgermart.operators import routing, swaps, transfers
 from ledgermart.plans.marts import Marts
 from ledgermart.sources.inputs import Source
@@ -20,7 +21,7 @@ def token_active_owners_24h(
 ) -> DataFrame:
     """The exact number of owners who sent or received each token in the last day."""
     marts = Marts(spark, source)
-    return transfers.active_owner_counts(marts.operations, marts.wallet_tokens, as_of)
+    return transfers.active_owner_counts(marts.operations, marts.wallet_tokens, run_time(as_of))
 
 
 def token_supply_daily(spark: SparkSession, source: Source) -> DataFrame:

@@ -99,8 +99,11 @@ class VersionLog:
         name = self._folder.last_name("*.json")
         if name is None:
             return Version(0, {})
-        content = json.loads((self._folder / name).read_text())
-        return Version(int(name.removesuffix(".json")), content)
+        return self.at(int(name.removesuffix(".json")))
+
+    def at(self, number: int) -> Version:
+        """The entry with a number."""
+        return Version(number, json.loads((self._folder / f"{number:012d}.json").read_text()))
 
     def commit(self, after: Version, content: dict[str, Any]) -> Version:
         """Add the entry that follows `after`, unless another writer already has."""

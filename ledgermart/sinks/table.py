@@ -79,9 +79,20 @@ class Table:
         return self._versions.current().content.get("marks", {})
 
     def folders(self, days: Days = None) -> list[str]:
-        """The Parquet folders of the current version. Others under `data` are free to expire."""
+        """The Parquet folders of the current version."""
         return self._paths(_parts(self._versions.current(), days))
 
+    def expired_folders(self, keep_versions: int, since_version: int = 1) -> list[str]:
+        """The folders that versions from `since_version` on listed and the newest few do not.
+
+        This is the list for a retention job. Folders of writes in progress are never on it.
+        """
+        if keep_versions < 1:
+            raise ValueError("the current version must be kept")
+        numbers = range(since_version, self._versions.current().number + 1)
+        listed = [self._paths(_parts(self._versions.at(number))) for number in numbers]
+        return sorted(set().union(*listed[:-keep_versions]).difference(*listed[-keep_versions:]))
+
     def days_of(self, rows: DataFrame) -> set[date] | None:
         """The days that some rows fall on, or None if the table is not dated."""
         if self.layout.dated_by is None:

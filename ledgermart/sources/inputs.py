@@ -59,7 +59,7 @@ class Inputs:
         self._require_sound(self._problems(name))
         if name in self.supplied:
             if not self.supplied[name].isStreaming:
-                raise ValueError(f"{name} is supplied as a fixed table, which a stream cannot follow")
+                raise ValueError(f"a stream cannot follow {name}: it is supplied as a fixed table")
             return self.supplied[name]
         kind = self._format(name)
         # The file source refuses a plain path to a single file, but takes a glob that matches it.

@@ -4,6 +4,8 @@ The lists grow with pools and listings, so joins to them carry no broadcast hint
 them while their measured size is under its threshold and shuffles them beyond it.
 """
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from ledgermart.relational.keys import first_per_key
 
 MAX_INLINED_WRAPPERS = 1000
 
+_known_wrappers: WeakKeyDictionary[DataFrame, list[str] | None] = WeakKeyDictionary()
+
 
 def entries(registry: DataFrame, kind: str) -> DataFrame:
     """The entries of one kind."""
@@ -51,9 +55,13 @@ def with_coin_flags(rows: DataFrame, registry: DataFrame, **flags: str) -> DataF
     """For each `flag=column`, add whether that column names the coin or one of its wrappers.
 
     The wrappers are usually so few that they go into the plan as a list; otherwise they are joined.
+    They are read once for each `registry` frame.
     """
-    wrappers = [address for (address,) in _wrappers(registry).take(MAX_INLINED_WRAPPERS + 1)]
-    if len(wrappers) <= MAX_INLINED_WRAPPERS:
+    if registry not in _known_wrappers:
+        found = _wrappers(registry).take(MAX_INLINED_WRAPPERS + 1)
+        is_short = len(found) <= MAX_INLINED_WRAPPERS
+        _known_wrappers[registry] = [address for (address,) in found] if is_short else None
+    if (wrappers := _known_wrappers[registry]) is not None:
         is_coin = {flag: F.col(column).isin(COIN, *wrappers) for flag, column in flags.items()}
         return rows.withColumns({flag: test.eqNullSafe(True) for flag, test in is_coin.items()})
     for flag, column in flags.items():

@@ -125,7 +125,8 @@ def stream_hourly_prices(
         fold_batch(charts, arrived.withColumns(point), combine, number)
 
     builds = read_stream(Inputs.of(spark, source), "earlier_builds", options)
-    run_stream(reports.addressed_rows(builds, TOP_MART), handle, warehouse, LIVE_CHARTS.name, options)
+    history = reports.addressed_rows(builds, TOP_MART)
+    run_stream(history, handle, warehouse, LIVE_CHARTS.name, options)
     return charts.read().drop(*parts)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.constants import DEFAULT_AS_OF, TOP_MART, TVL_MART
-from ledgermart.functions.times import age_seconds
+from ledgermart.functions.times import age_seconds, run_time
 from ledgermart.operators import monitoring, reports
 from ledgermart.relational.frames import empty_frame, literal_rows, union_all
 from ledgermart.relational.running import with_previous_time
@@ -82,7 +82,7 @@ def stream_freshness(
     if not warehouse[LIVE_FEEDS].exists():
         handle(empty_frame(spark, progress.schema), 0)
     run_stream(progress, handle, warehouse, LIVE_FEEDS.name, options, mode="complete")
-    return feed_status(spark, warehouse, as_of)
+    return feed_status(spark, warehouse, run_time(as_of))
 
 
 def feed_status(spark: SparkSession, output: Output, as_of: datetime) -> DataFrame:

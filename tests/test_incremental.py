@@ -22,8 +22,9 @@ from tests.support import (
 def test_swaps_merged_in_steps_equal_the_full_rebuild(spark, tangled):
     inputs, warehouse = Inputs(spark, tangled), Warehouse(spark)
     table = warehouse[DEX_SWAPS]
-    fewer_wallets = inputs.supplying(jetton_wallets=inputs["jetton_wallets"].where("state_id % 9 > 0"))
-    for known, days in ((fewer_wallets, -2), (fewer_wallets, 9), (inputs, 9)):
+    most_wallets = inputs["jetton_wallets"].where("state_id % 9 > 0")
+    early = inputs.supplying(jetton_wallets=most_wallets)
+    for known, days in ((early, -2), (early, 9), (inputs, 9)):
         incremental.advance_swaps(known, warehouse, DEFAULT_AS_OF + days * DAY)
     folders = table.folders()
     incremental.advance_swaps(inputs, warehouse, DEFAULT_AS_OF)

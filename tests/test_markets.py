@@ -52,7 +52,7 @@ def busy_trades(spread_out):
 def test_coin_flags_are_the_same_inlined_or_joined(spark, registry, monkeypatch, inlined):
     monkeypatch.setattr(registry_lists, "MAX_INLINED_WRAPPERS", inlined)
     tokens = frame(spark, "token string", zip([None, "TON", "W", "w"]))
-    flagged = registry_lists.with_coin_flags(tokens, registry, is_coin="token")
+    flagged = registry_lists.with_coin_flags(tokens, registry.select("*"), is_coin="token")
     assert tuples(flagged) == [(None, False), ("TON", True), ("W", True), ("w", False)]
 
 
@@ -164,7 +164,7 @@ def test_holder_overlaps_of_large_sets_and_of_small_ones_with_common_owners(spar
 
 
 def test_two_bots_that_hold_everything_pair_up_no_small_tokens(spark):
-    owners = {f"token{n}": ["bot", "other bot", *(f"{n}.{k}" for k in range(3))] for n in range(600)}
+    owners = {f"token{n}": ["bot1", "bot2", *(f"{n}.{k}" for k in range(3))] for n in range(600)}
     owners["twin"] = [*owners["token0"][:3], *"abcde"]
     rows = [(token, owner) for token, held in owners.items() for owner in held]
     held = frame(spark, "token string, owner string", rows)

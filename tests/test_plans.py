@@ -14,7 +14,8 @@ from tests.support import input_rows, sample_folder, tuples
 
 
 def explained(rows: DataFrame) -> str:
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    execution = rows._jdf.queryExecution()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
 
 
 @pytest.fixture

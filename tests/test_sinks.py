@@ -15,7 +15,7 @@ from ledgermart.relational.keys import check_key
 from ledgermart.sinks import table as tables
 from ledgermart.sinks.files import ConcurrentWrite, VersionLog
 from ledgermart.sinks.lease import RunInProgress, exclusive_run
-from ledgermart.sinks.scratch import checkpoint_root, materialize, scratch_scope
+from ledgermart.sinks.scratch import ScratchSlot, checkpoint_root, materialize, scratch_scope
 from ledgermart.sinks.table import Layout
 from ledgermart.sinks.warehouse import Warehouse
 from tests.support import frame, tuples
@@ -134,10 +134,29 @@ def test_an_unfinished_edition_does_not_become_current(warehouse):
     assert warehouse.current_edition("export") == finished
 
 
-def test_a_scope_frees_only_its_own_scratch_space(spark):
-    def file_of(rows) -> Path:
-        return Path(urlparse(rows.inputFiles()[0]).path)
+def test_only_folders_that_no_kept_version_lists_are_expired(spark, warehouse):
+    table, written = warehouse[Layout("numbers", "id bigint", key=("id",))], []
+    for write in (table.replace, table.replace, table.append, table.replace):
+        write(spark.range(1))
+        written.append(table.folders()[-1])
+    assert table.expired_folders(keep_versions=2) == written[:1]
+    assert table.expired_folders(keep_versions=1, since_version=2) == sorted(written[1:3])
+
+
+def file_of(rows) -> Path:
+    return Path(urlparse(rows.inputFiles()[0]).path)
+
 
+def test_a_slot_frees_what_it_held_once_it_is_refilled(spark):
+    slot, rows, files = ScratchSlot(spark), spark.range(3), []
+    for _ in range(2):
+        with scratch_scope(spark), slot.refilling():
+            rows = materialize(rows)
+        files.append(file_of(rows))
+    assert [file.exists() for file in files] == [False, True]
+
+
+def test_a_scope_frees_only_its_own_scratch_space(spark):
     outside = file_of(materialize(spark.range(3)))
     with scratch_scope(spark):
         (inside,) = side_by_side(spark, [lambda: file_of(materialize(spark.range(3)))])

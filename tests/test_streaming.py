@@ -29,10 +29,10 @@ from tests.support import (
     Definitions,
     arrow_table,
     assert_matches_definition,
-    frame,
     input_rows,
     land,
     records,
+    sample_folder,
     tuples,
 )
 
@@ -129,12 +129,13 @@ def test_a_running_stream_picks_up_new_files_and_a_stalled_feed_shows(spark, tmp
     session, folder, output = spark.newSession(), land(tmp_path), str(tmp_path / "output")
     with kept_running(streaming.stream_freshness, session, folder, output) as query:
         for utime in (50, 20):
-            rows = arrow_table(INPUT_SCHEMAS["chain_transactions"], [{"tx_id": utime, "utime": utime}])
-            session.createDataFrame(rows).write.parquet(f"{folder}/chain_transactions.parquet", "append")
+            rows = arrow_table(INPUT_SCHEMAS["chain_transactions"], [{"utime": utime}])
+            writer = session.createDataFrame(rows).write.mode("append")
+            writer.parquet(f"{folder}/chain_transactions.parquet")
             query.processAllAvailable()
         for now, breached in {110: False, 111: True}.items():
             status = feed_status(spark, output, EPOCH + timedelta(seconds=now))
-            assert tuples(status, "feed", "rows_seen", "lag_seconds", "max_allowed", "breached") == [
+            assert tuples(status.drop("newest_time")) == [
                 ("chain_transactions", 2, now - 50, 60, breached),
                 ("jetton_operations", 0, None, 1800, None),
                 ("top_jettons", 0, None, 1800, None),
@@ -154,7 +155,7 @@ def test_running_volumes_follow_published_swaps_and_a_rerun_feeds_nothing(spark,
     assert SwapFeed(warehouse).read().count() == len(expected["dex_swaps"])
 
 
-def test_a_row_and_its_copy_that_come_a_month_late_count_once_without_a_state_store(spark, tmp_path):
+def test_a_row_and_its_copy_a_month_late_count_once_without_a_state_store(spark, tmp_path):
     def sale(msg_id: int, day: int) -> dict:
         moment = {"created_lt": day, "utime": day * 86400, "parsed_at": DEFAULT_AS_OF}
         parties = {"current_owner": "sale", "new_owner": "bob", "successful": True}
@@ -164,7 +165,8 @@ def test_a_row_and_its_copy_that_come_a_month_late_count_once_without_a_state_st
         build_time = DEFAULT_AS_OF + timedelta(days=day)
         return {"row_id": row_id, "mart": "top_jettons", "address": "A", "build_time": build_time}
 
-    land(tmp_path, nft_contracts=[{"state_id": 1, "kind": "sale", "address": "sale", "owner": "ann"}])
+    listing = {"state_id": 1, "kind": "sale", "address": "sale", "owner": "ann"}
+    land(tmp_path, nft_contracts=[listing])
     for delivery in ([(1, 40)], [(2, 10), (2, 10)], [(1, 40), (2, 10)]):
         moves, builds = [sale(*row) for row in delivery], [build(*row) for row in delivery]
         folder = land(tmp_path, nft_transfers=moves, earlier_builds=builds)
@@ -187,5 +189,6 @@ def test_a_supplied_table_is_followed_if_it_is_a_stream_and_else_refused(spark,
     inputs, elsewhere = Inputs(spark, tangled), Inputs(spark, land(tmp_path))
     followed = inputs.supplying(earlier_builds=elsewhere.stream("earlier_builds", {}))
     assert streaming.stream_hourly_prices(spark, followed).isEmpty()
+    fixed = inputs.supplying(earlier_builds=elsewhere["earlier_builds"])
     with pytest.raises(ValueError, match="fixed table"):
-        streaming.stream_freshness(spark, inputs.supplying(earlier_builds=elsewhere["earlier_builds"]))
+        streaming.stream_freshness(spark, fixed)
