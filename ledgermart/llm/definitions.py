@@ -4,8 +4,8 @@ EMBEDDING_NEIGHBOURS = """
 WITH usable AS MATERIALIZED (
     SELECT vec_id, embedding::DOUBLE[] AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
-      AND len(list_filter(embedding, x -> x <> 0)) > 0
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+      AND len(list_filter(embedding, lambda x: x <> 0)) > 0
 ),
 distances AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_distance(q.vector, c.vector) AS score

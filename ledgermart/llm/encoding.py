@@ -24,6 +24,10 @@ ENCODING_SLICE_BYTES = 2 * MEGABYTE
 
 # Sets words apart in one call of the tokenizer. It holds a cut, so no word can contain it.
 _DIVIDER = "\x00 "
+
+# Below this code point, all Unicode versions in use agree on what a letter is.
+_SETTLED_CODES = 0x500
+
 _WORDS_PER_CALL = 128
 _CACHE_BYTES = 128 * MEGABYTE
 _ENTRY_BYTES = 130
@@ -108,9 +112,10 @@ def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     _, bounds, buffer = texts.buffers()
     bounds = np.frombuffer(bounds, np.int32)[texts.offset : texts.offset + len(texts) + 1]
     buffer, bounds = buffer[bounds[0] : bounds[-1]], bounds - bounds[0]
-    kinds = KINDS[np.frombuffer(str(buffer, "utf-8").encode("utf-32-le"), "<u4")]
-    before, after = kinds[:-1], kinds[1:]
-    between = (after == SPACE) & (before != SPACE) | (after == PUNCTUATION) & (before >= LETTER)
+    codes = np.frombuffer(str(buffer, "utf-8").encode("utf-32-le"), "<u4")
+    kinds = KINDS[codes]
+    is_space, is_letter = kinds == SPACE, (kinds >= LETTER) & (codes < _SETTLED_CODES)
+    between = ~is_space[:-1] & is_space[1:] | is_letter[:-1] & (kinds[1:] == PUNCTUATION)
     starts_character = np.frombuffer(buffer, np.uint8)[1:] & 0xC0 != 0x80
     is_cut = np.zeros(len(buffer) + 1, bool)
     is_cut[1:-1][starts_character] = between

@@ -8,7 +8,7 @@ programming approach to the cutting-stock problem", and Young, "Sequential and p
 for mixed packing and covering".
 """
 
-from bisect import bisect_left, bisect_right, insort
+from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Mapping
 from typing import NamedTuple

@@ -36,7 +36,7 @@ class CodeTable:
 SYMBOL, SPACE, PUNCTUATION, DIGIT, MARK, LETTER, CAPITAL, IDEOGRAPH = range(8)
 KINDS = CodeTable(
     (
-        r"[\s\x1c-\x1f]",
+        r"\p{White_Space}",
         r"[.,;:!?]",
         r"\p{N}",
         r"\p{M}",
