@@ -9,7 +9,12 @@ from ledgermart.jobs.incremental import (
     jetton_operations_merge,
 )
 from ledgermart.jobs.nft import nft_deals, nft_marts_job
-from ledgermart.jobs.quality import broken_reference_audit, watchdog_job
+from ledgermart.jobs.quality import (
+    broken_reference_audit,
+    feed_floor_checks,
+    key_conflict_report,
+    watchdog_job,
+)
 from ledgermart.jobs.tickers import (
     cross_ticker_job,
     pairs_ticker_job,
@@ -38,10 +43,12 @@ __all__ = [
     "dex_pool_balances",
     "dex_swaps",
     "dex_swaps_incremental",
+    "feed_floor_checks",
     "jetton_balances",
     "jetton_balances_incremental",
     "jetton_image_cache",
     "jetton_operations_merge",
+    "key_conflict_report",
     "market_backfill_hourly",
     "nft_deals",
     "nft_marts_job",

@@ -33,7 +33,7 @@ from ledgermart.sinks.lease import exclusive_run
 from ledgermart.sinks.table import Layout
 from ledgermart.sinks.warehouse import Output, Warehouse
 from ledgermart.sources.inputs import Inputs, Source
-from ledgermart.sources.schemas import INPUT_SCHEMAS
+from ledgermart.sources.schemas import REQUIRED_TABLES
 
 log = logging.getLogger(__name__)
 
@@ -109,7 +109,7 @@ def scheduled_cycle(
     With `incremental`, the stored swaps and balances are brought up to date and not rebuilt.
     """
     inputs, warehouse = Inputs.of(spark, source), Warehouse.of(spark, output)
-    inputs.check(*INPUT_SCHEMAS)
+    inputs.check(*REQUIRED_TABLES)
     cycle = _Cycle(inputs, warehouse, as_utc(as_of))
     with exclusive_run(warehouse.location / LEASE_FOLDER) as confirm_lease:
         for wave in WAVES:

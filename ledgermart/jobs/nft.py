@@ -40,5 +40,6 @@ def publish_owners(marts: Marts, warehouse: Warehouse) -> DataFrame:
 def publish_deals(marts: Marts, warehouse: Warehouse) -> DataFrame:
     """Replace the deals table and return it."""
     table = warehouse[NFT_DEALS]
-    table.replace(nft.deals(marts.inputs["nft_contracts"], marts.inputs["nft_transfers"]))
+    listings = nft.sales(marts.inputs["nft_contracts"])
+    table.replace(nft.deals(listings, marts.inputs["nft_transfers"]))
     return table.read()

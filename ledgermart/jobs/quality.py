@@ -1,19 +1,23 @@
-"""The hourly watchdog and the audit of the index."""
+"""The hourly watchdog, and the audits of the feeds, the index and the unique keys."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.constants import DEFAULT_AS_OF
 from ledgermart.jobs import outbox
-from ledgermart.operators import audits, images, monitoring, reports
+from ledgermart.operators import audits, conflicts, images, monitoring, reports
 from ledgermart.operators.monitoring import ALERT_ABOVE_POOL, ALERT_PERCENT
+from ledgermart.parallel import side_by_side
 from ledgermart.plans.marts import QUOTE_INPUTS, SWAP_INPUTS, Marts
-from ledgermart.sinks.layouts import BROKEN_REFERENCES
+from ledgermart.relational.frames import union_all
+from ledgermart.sinks.layouts import BROKEN_REFERENCES, KEY_CONFLICTS
 from ledgermart.sinks.scratch import materialize
 from ledgermart.sinks.warehouse import Output, Warehouse
 from ledgermart.sources.inputs import Inputs, Source
+from ledgermart.sources.schemas import STAGED_FOR
 
 
 def watchdog_job(
@@ -43,6 +47,57 @@ def broken_reference_audit(spark: SparkSession, source: Source, output: Output =
     return audits.link_summary(followed)
 
 
+def feed_floor_checks(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    min_percent: int = monitoring.FLOOR_PERCENT,
+) -> DataFrame:
+    """Hold each feed's events per hour against a floor, to catch feeds that are fresh but thin.
+
+    Returns every hour. The breaches of the last full one go to the outbox, once each.
+    """
+    marts, happened = Marts(spark, source, as_of), F.timestamp_seconds("utime").alias("time")
+    marts.inputs.check(*SWAP_INPUTS, "nft_transfers")
+    feeds = {
+        "dex_swaps": marts.dex_swaps.select("platform", F.col("swap_time").alias("time")),
+        "chain_transactions": marts.inputs["chain_transactions"].select(happened),
+    }
+    for repeating in ("jetton_operations", "nft_transfers"):
+        feeds[repeating] = marts.inputs[repeating].select("msg_id", happened).distinct()
+    events = union_all(rows.withColumn("feed", F.lit(name)) for name, rows in feeds.items())
+    floors = materialize(monitoring.hourly_floors(events, marts.as_of, min_percent))
+    outbox.post(Warehouse.of(spark, output), monitoring.floor_messages(floors, marts.as_of))
+    return floors
+
+
+def key_conflict_report(
+    spark: SparkSession, source: Source, output: Output = None, staged: bool = True
+) -> DataFrame:
+    """Show side by side all rows that block publishing swaps, pool reserves or NFT owners.
+
+    With `staged`, the rows that wait to be loaded count as loaded. Only the report is written.
+    """
+    inputs = Inputs.of(spark, source)
+    for target, waiting in STAGED_FOR.items() if staged else ():
+        loaded = conflicts.with_staged(inputs[target], inputs[waiting])
+        inputs = inputs.supplying(**{target: loaded})
+    marts = Marts(spark, inputs)
+    checks = {
+        "dex_swaps": lambda: marts.checked_swaps,
+        "dex_pool_balances": lambda: marts.check_reserves(every_wallet=True),
+        "nft_marts_job": lambda: marts.checked_nft_owners,
+    }
+
+    def versions_of(mart: str) -> DataFrame:
+        return conflicts.versions(checks[mart]().rivals).withColumn("mart", F.lit(mart))
+
+    report = Warehouse.of(spark, output)[KEY_CONFLICTS]
+    report.replace(union_all(side_by_side(spark, (partial(versions_of, mart) for mart in checks))))
+    return report.read()
+
+
 def post_alerts(
     marts: Marts,
     warehouse: Warehouse,

@@ -1,8 +1,3 @@
 -- All swaps, less the messages that give differing ones.
-SELECT *
-FROM (
-    SELECT * EXCLUDE (out_msg_id) FROM routed_swaps
-    UNION SELECT * FROM direct_sell_swaps
-    UNION SELECT * FROM direct_buy_swaps
-)
+SELECT * FROM swap_candidates
 QUALIFY count(*) OVER (PARTITION BY msg_id) = 1

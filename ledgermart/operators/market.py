@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.functions.amounts import or_zero, per_whole_token, ratio, total, whole_ton
-from ledgermart.functions.times import instant
+from ledgermart.functions.times import DAY, age_seconds, instant, seconds, seconds_between
+from ledgermart.relational.joins import skew_join
 from ledgermart.relational.keys import last_parsed
 from ledgermart.relational.running import with_descending_rank
 from ledgermart.rules import Rules
@@ -49,6 +50,37 @@ def creation_times(tokens: DataFrame, messages: DataFrame, transactions: DataFra
     )
 
 
+def launches(created: DataFrame, listed: DataFrame, swaps: DataFrame, as_of: datetime) -> DataFrame:
+    """The age, first day of trading and rank of each token that is `created` or `listed`."""
+    token = F.explode(F.array_distinct(F.array("swap_src_token", "swap_dst_token"))).alias("token")
+    traded = swaps.select(token, "swap_time", "swap_src_owner")
+    debuts = traded.groupBy("token").agg(F.min("swap_time").alias("first_swap_time"))
+    first_days = (
+        skew_join(traded, debuts, ["token"])
+        .where(seconds_between("first_swap_time", "swap_time") < seconds(DAY))
+        .groupBy("token", "first_swap_time")
+        .agg(
+            F.count("*").alias("first_day_swaps"),
+            F.count_distinct("swap_src_owner").alias("first_day_traders"),
+        )
+    )
+    ranks = listed.select(F.col("address").alias("token"), "market_volume_rank")
+    wait = seconds_between("creation_time", "first_swap_time").cast("bigint")
+    return (
+        created.join(ranks, "token", "full")
+        .join(first_days, "token", "left")
+        .select(
+            "token",
+            "market_volume_rank",
+            "creation_time",
+            age_seconds("creation_time", as_of).alias("since_creation"),
+            "first_swap_time",
+            wait.alias("seconds_to_first_swap"),
+            *(or_zero(name).alias(name) for name in ("first_day_swaps", "first_day_traders")),
+        )
+    )
+
+
 def top_tokens(
     ranks: DataFrame,
     prices: DataFrame,

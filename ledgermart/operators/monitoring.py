@@ -6,9 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.constants import EXCHANGES, TOP_MART, TVL_MART
-from ledgermart.functions.amounts import rounded_ratio
+from ledgermart.functions.amounts import rounded_ratio, total
 from ledgermart.functions.text import fill_template
-from ledgermart.functions.times import age_seconds, instant, seconds_between
+from ledgermart.functions.times import (
+    DAY,
+    HOUR,
+    age_seconds,
+    instant,
+    period_start,
+    seconds_between,
+    time_steps,
+)
 from ledgermart.operators.reports import addressed_rows
 from ledgermart.relational.frames import one_row_each, union_all
 from ledgermart.relational.running import with_previous_time
@@ -30,11 +38,15 @@ ALERT_PERCENT = 10
 ALERT_ABOVE_CHANGE = 2
 ALERT_ABOVE_POOL = 1000
 
+# An hour of a feed is too thin below this percentage of the mean of the 24 hours before it.
+FLOOR_PERCENT = 50
+
 # The texts of the alerts, by kind.
 MESSAGE_TEMPLATES = {
     "lag": "🕗 {name}: {measured} (limit: {max_allowed})",
     "tvl": "❗️ {type}: #{symbol_a}_{symbol_b} on {platform}, {tvl_ton} TON ({address})",
     "image": "📛Unable to fetch image for {name} ({address}): 404",
+    "floor": "📉 {subject}: {measured} events in the last hour (floor: {min_allowed})",
 }
 
 
@@ -105,6 +117,38 @@ def silent_periods(quotes: DataFrame, builds: DataFrame, as_of: datetime) -> Dat
     )
 
 
+def hourly_floors(
+    events: DataFrame, as_of: datetime, min_percent: int = FLOOR_PERCENT
+) -> DataFrame:
+    """Each hour's count of (feed, platform, time) events, against a floor from the day before it.
+
+    An hour that starts before `as_of` has a row if it or that day has any event of the series.
+    """
+    series, hours = ["feed", "platform"], DAY // HOUR
+    counts = events.groupBy(*series, period_start("time", HOUR).alias("hour")).count()
+    reached = F.posexplode(time_steps("hour", HOUR, hours + 1)).alias("age", "hour_start")
+    floor = F.call_function("div", F.col("previous_24h") * min_percent, F.lit(100 * hours))
+    return (
+        counts.select(*series, "count", reached)
+        .where(F.col("hour_start") < instant(as_of))
+        .groupBy(*series, "hour_start")
+        .agg(
+            total("count", F.col("age") == 0).alias("measured"),
+            total("count", F.col("age") > 0).alias("previous_24h"),
+        )
+        .withColumn("min_allowed", floor)
+        .withColumn("breached", F.col("measured") < F.col("min_allowed"))
+    )
+
+
+def floor_messages(floors: DataFrame, as_of: datetime) -> DataFrame:
+    """One message per breach among the `hourly_floors` of the last full hour, timed at its end."""
+    hour_end = period_start(instant(as_of), HOUR)
+    breaches = floors.where(F.col("breached") & (F.col("hour_start") == hour_end - HOUR))
+    named = breaches.withColumn("subject", F.concat_ws(" ", "feed", "platform"))
+    return _messages(named, "floor", "subject", hour_end)
+
+
 def latest_pool_alerts(
     builds: DataFrame, min_percent: int = ALERT_PERCENT, min_pool: int = ALERT_ABOVE_POOL
 ) -> DataFrame:
@@ -180,11 +224,14 @@ def alert_messages(
         "image": (listed_tokens.join(pictured, "address", "left_anti"), "address"),
     }
     return union_all(
-        rows.select(
-            instant(as_of).alias("alert_time"),
-            F.lit(kind).alias("kind"),
-            F.col(subject).alias("subject"),
-            fill_template(MESSAGE_TEMPLATES[kind]).alias("message"),
-        )
-        for kind, (rows, subject) in alerts.items()
+        _messages(rows, kind, subject, instant(as_of)) for kind, (rows, subject) in alerts.items()
+    )
+
+
+def _messages(rows: DataFrame, kind: str, subject: str, alert_time: Column) -> DataFrame:
+    return rows.select(
+        alert_time.alias("alert_time"),
+        F.lit(kind).alias("kind"),
+        F.col(subject).alias("subject"),
+        fill_template(MESSAGE_TEMPLATES[kind]).alias("message"),
     )

@@ -9,7 +9,7 @@ from ledgermart.operators.transfers import transfer_attempts, wallet_tokens, wit
 from ledgermart.relational.frames import one_row_each
 from ledgermart.relational.joins import skew_join
 from ledgermart.relational.keys import KeyChecked, check_key, last_per_key
-from ledgermart.relational.running import in_range_blocks, with_preceding
+from ledgermart.relational.running import with_row_number
 from ledgermart.sinks.scratch import materialize, materialize_measuring
 from ledgermart.sources.registry import chain_pools, entries
 
@@ -29,9 +29,7 @@ def received_tokens(operations: DataFrame, tokens: DataFrame, registry: DataFram
 
 def with_activity_rank(received: DataFrame) -> DataFrame:
     """Number each pool's `received_tokens` from the most sent to the least."""
-    ordered = in_range_blocks(received, ["address"], _busiest_first())
-    counted = with_preceding(ordered, ["address"], _busiest_first(), ahead=(F.sum, F.lit(1)))
-    return counted.select(*received.columns, (or_zero("ahead") + 1).alias("activity_rank"))
+    return with_row_number(received, ["address"], _busiest_first(), "activity_rank")
 
 
 def token_pairs(received: DataFrame, registry: DataFrame) -> DataFrame:

@@ -45,6 +45,12 @@ def leg_pairs(legs: DataFrame) -> DataFrame:
     )
 
 
+def paired_in_legs(legs: DataFrame) -> DataFrame:
+    """The `msg_id` of the in-legs that are in some pair, found without listing the pairs."""
+    paired = scan_groups(_gated(legs), [TRACE], _paired)
+    return paired.where(F.col("role") == "in").select("msg_id").distinct()
+
+
 def ranked_legs(legs: DataFrame) -> DataFrame:
     """The paired legs with their `position` in the trace; tied legs share one and leave a gap."""
 

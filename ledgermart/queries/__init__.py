@@ -20,6 +20,7 @@ from ledgermart.queries.markets import (
     price_history_hourly,
     token_candles_hourly,
     token_creation_times,
+    token_launch_report,
     token_volume_ranks,
     trades_in_ton_24h,
 )
@@ -32,6 +33,7 @@ from ledgermart.queries.networks import (
 from ledgermart.queries.nft import nft_collection_stats, nft_ownership_periods, nft_trading_rings
 from ledgermart.queries.pools import (
     pair_swap_counts,
+    pool_discovery,
     pool_reserves_daily,
     pool_state_requests,
     pool_token_activity,
@@ -39,6 +41,7 @@ from ledgermart.queries.pools import (
     pool_token_prices,
     pool_ton_balances,
     pool_tvl_by_symbol,
+    pool_volume_24h,
     token_price_propagation,
 )
 from ledgermart.queries.quality import (
@@ -92,6 +95,7 @@ __all__ = [
     "owner_influence",
     "owner_portfolio_values",
     "pair_swap_counts",
+    "pool_discovery",
     "pool_reserves_daily",
     "pool_state_requests",
     "pool_token_activity",
@@ -99,6 +103,7 @@ __all__ = [
     "pool_token_prices",
     "pool_ton_balances",
     "pool_tvl_by_symbol",
+    "pool_volume_24h",
     "price_history_hourly",
     "ranked_swap_legs",
     "round_trip_volume",
@@ -110,6 +115,7 @@ __all__ = [
     "token_candles_hourly",
     "token_creation_times",
     "token_holder_counts",
+    "token_launch_report",
     "token_owner_clusters",
     "token_price_propagation",
     "token_supply_daily",

@@ -48,6 +48,16 @@ def token_creation_times(spark: SparkSession, source: Source) -> DataFrame:
     return market.creation_times(marts.inputs["jetton_master"], *marts.chain)
 
 
+def token_launch_report(
+    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Each token's age, how its trading began and its public rank, so that launches stand out."""
+    marts = Marts(spark, source, as_of)
+    created = token_creation_times(spark, marts.inputs)
+    listed = reports.top_list(marts.inputs["earlier_builds"], marts.as_of)
+    return market.launches(created, listed, marts.dex_swaps, marts.as_of)
+
+
 def token_candles_hourly(spark: SparkSession, source: Source) -> DataFrame:
     """Hourly open, high, low, close and volume of every token over all platforms."""
     return prices.hourly_candles(Marts(spark, source).direct_trades)

@@ -5,9 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.constants import DEFAULT_AS_OF
-from ledgermart.functions.times import last_full_date
-from ledgermart.operators import readings, reserves, valuation
+from ledgermart.functions.times import DAY, last_full_date
+from ledgermart.operators import pools, readings, reserves, routing, swaps, transfers, valuation
 from ledgermart.plans.marts import Marts
+from ledgermart.sinks.scratch import materialize
 from ledgermart.sources.inputs import Source
 
 
@@ -67,3 +68,24 @@ def pool_tvl_by_symbol(
     marts = Marts(spark, source, as_of)
     named = valuation.with_symbols(marts.pool_values, marts.inputs["jetton_master"])
     return named.select("address", "platform", "symbol_a", "symbol_b", "tvl_ton")
+
+
+def pool_volume_24h(
+    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Each pool's 24-hour volume, traders and turnover, also for the pools behind a router."""
+    marts = Marts(spark, source, as_of)
+    marts.prepare("last_day_trades", "pool_values")
+    recent = transfers.happened_after(marts.operations, marts.as_of - DAY)
+    masters = marts.inputs["jetton_master"]
+    used = pools.pools_of_swaps(marts.last_day_swaps, recent, *marts.chain, masters, marts.registry)
+    return pools.pool_volumes(marts.last_day_trades, used, marts.pool_values)
+
+
+def pool_discovery(spark: SparkSession, source: Source) -> DataFrame:
+    """Accounts that swap token for token, and the swaps lost where the registry lacks them."""
+    marts = Marts(spark, source)
+    sent = materialize(marts.transfers)
+    paired = routing.paired_in_legs(materialize(swaps.pool_legs(sent, marts.registry)))
+    answered = pools.answered_transfers(sent, marts.registry)
+    return pools.pool_candidates(answered, paired, marts.registry)

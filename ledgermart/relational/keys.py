@@ -36,11 +36,12 @@ class KeyChecked:
     """A result split by its unique key.
 
     `rows` has the keys with one distinct row. `conflicts` has the other keys, each with two of its
-    differing rows as JSON: key, one_row, another_row.
+    differing rows as JSON: key, one_row, another_row. `rivals` has all their distinct rows.
     """
 
     rows: DataFrame
     conflicts: DataFrame
+    rivals: DataFrame
 
 
 def check_key(rows: DataFrame, key: str) -> KeyChecked:
@@ -51,12 +52,17 @@ def check_key(rows: DataFrame, key: str) -> KeyChecked:
     )
     rival = F.when(F.col("_least") != F.col("_greatest"), F.to_json("_greatest"))
     checked = materialize(extremes.select(key, "_least.*", rival.alias("another_row")))
-    conflicts = checked.where(F.col("another_row").isNotNull()).select(
+    contested = checked.where(F.col("another_row").isNotNull())
+    conflicts = contested.select(
         F.col(key).cast("string").alias("key"),
         F.to_json(F.struct(*others)).alias("one_row"),
         "another_row",
     )
-    return KeyChecked(checked.where(F.col("another_row").isNull()).select(*rows.columns), conflicts)
+    return KeyChecked(
+        checked.where(F.col("another_row").isNull()).select(*rows.columns),
+        conflicts,
+        rivals=rows.join(contested.select(key), key, "left_semi").distinct(),
+    )
 
 
 def _pick(

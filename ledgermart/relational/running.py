@@ -73,6 +73,12 @@ def scan_groups(
     return whole.unionByName(steps(null_safe_join(rows, large, keys, "left_semi"), _scan_in_blocks))
 
 
+def with_row_number(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Number each key's rows from 1."""
+    counted = _scan_in_blocks(rows, keys, order, **{name: (F.sum, F.lit(1))})
+    return counted.withColumn(name, or_zero(name) + 1)
+
+
 def with_previous_time(times: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
     """For rows with distinct timestamps per key, add the one before as `name`."""
     by_day = times.withColumn(BLOCK, period_number(column, DAY))

@@ -61,6 +61,13 @@ BROKEN_REFERENCES = Layout(
     key=("link", "broken_value"),
 )
 
+KEY_CONFLICTS = Layout(
+    "key_conflict_report",
+    """mart string, conflict_key string, version_no bigint, versions bigint,
+    differing_columns array<string>, differing_values array<string>""",
+    key=("mart", "conflict_key", "version_no"),
+)
+
 # Histories, which gain one build per run.
 
 TOP_JETTONS_HISTORY = Layout(

@@ -42,6 +42,15 @@ INPUT_SCHEMAS = {
         total_holders bigint, symbol_a string, symbol_b string, tvl_ton decimal(38,0)""",
 }
 
+# The tables that every run needs. The others hold rows that wait to be loaded into one of these.
+REQUIRED_TABLES = tuple(INPUT_SCHEMAS)
+STAGED_FOR = {
+    "chain_messages": "staged_messages",
+    "nft_transfers": "staged_nft_transfers",
+    "market_registry": "staged_registry",
+}
+INPUT_SCHEMAS |= {staged: INPUT_SCHEMAS[target] for target, staged in STAGED_FOR.items()}
+
 # Stored types that the Parquet reader converts to a declared type without loss.
 _READABLE_AS = {
     "int": {"tinyint", "smallint"},

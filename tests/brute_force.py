@@ -7,6 +7,7 @@ import unicodedata
 from collections import Counter, defaultdict, deque
 from collections.abc import Hashable, Iterable, Mapping
 
+from ledgermart.sources.schemas import STAGED_FOR
 from tests.support import Definitions, Record, records
 
 
@@ -188,3 +189,36 @@ def first_in_first_out(trades: Iterable[Record]) -> list[Record]:
         still_open = sum(units for units, _ in lots)
         rows.append({"swap_owner": owner, "token": token, "open_units": still_open, **row})
     return rows
+
+
+def key_conflict_report(definitions: Definitions) -> list[Record]:
+    def printed(value) -> str | None:
+        return None if value is None else str(value)
+
+    loaded, report = Definitions(definitions.folder), []
+    for target, staged in STAGED_FOR.items():
+        key = loaded.connection.table(target).columns[0]
+        new_rows = f"FROM {staged} ANTI JOIN {target} USING ({key})"
+        loaded.connection.sql(f"INSERT INTO {target} BY NAME {new_rows}")
+    for mart, candidates in {
+        "dex_swaps": "swap_candidates",
+        "dex_pool_balances": "reserve_candidates",
+        "nft_marts_job": "nft_owner_candidates",
+    }.items():
+        key, *others = loaded.table(candidates).column_names
+        for rivals in grouped(loaded[candidates], key).values():
+            differing = [name for name in others if len({row[name] for row in rivals}) > 1]
+            rivals.sort(key=lambda row: [(row[name] is not None, row[name]) for name in differing])
+            report += [
+                {
+                    "mart": mart,
+                    "conflict_key": str(row[key]),
+                    "version_no": number,
+                    "versions": len(rivals),
+                    "differing_columns": differing,
+                    "differing_values": [printed(row[name]) for name in differing],
+                }
+                for number, row in enumerate(rivals, 1)
+                if differing
+            ]
+    return report

@@ -23,6 +23,8 @@ Record = dict[str, Any]
 
 def sample_folder(size: str) -> str:
     """The folder of one size of the sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], size)
 
 
@@ -71,6 +73,7 @@ class Definitions:
     """The SQL definitions, worked out by DuckDB over one folder of inputs."""
 
     def __init__(self, folder: str):
+        self.folder = folder
         self.connection = duckdb.connect(config={"temp_directory": ""})
         for name in INPUT_SCHEMAS:
             self.connection.from_arrow(pq.read_table(f"{folder}/{name}.parquet")).create(name)

@@ -12,6 +12,7 @@ from itertools import count, product
 from random import Random
 
 from ledgermart.constants import DEFAULT_AS_OF, NANO
+from ledgermart.sources.schemas import STAGED_FOR
 from tests.support import Record
 
 NOW = int(DEFAULT_AS_OF.timestamp())
@@ -43,6 +44,7 @@ def tangled_tables(seed: int) -> dict[str, list[Record]]:
         maker.tables[name] += maker.sample(maker.tables[name], len(maker.tables[name]) // 10)
     for rows in maker.tables.values():
         maker.shuffle(rows)
+    maker.staged_rows()
     return dict(maker.tables)
 
 
@@ -342,3 +344,15 @@ class _Maker(Random):
             origin = {"source": source, "fetch_time": ago(DAY), "request": request, "state_id": 0}
             body = json.dumps(content)
             self.add("http_responses", response_id=self.new_id(), body=body, **origin)
+
+    def staged_rows(self) -> None:
+        """Changed copies of loaded rows, some under a new id and some under their own."""
+        changes = {
+            "chain_messages": ("msg_id", {"value": 1}),
+            "nft_transfers": ("msg_id", {"new_owner": "sale0"}),
+            "market_registry": ("entry_id", {"platform": None}),
+        }
+        for target, (key, change) in changes.items():
+            for row in self.tables[target][::4]:
+                row_id = self.choice([row[key], self.new_id()])
+                self.add(STAGED_FOR[target], **(row | change | {key: row_id}))
