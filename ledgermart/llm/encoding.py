@@ -25,7 +25,8 @@ ENCODING_SLICE_BYTES = 2 * MEGABYTE
 # Sets words apart in one call of the tokenizer. It holds a cut, so no word can contain it.
 _DIVIDER = "\x00 "
 
-# Below this code point, all Unicode versions in use agree on what a letter is.
+# Below this code point, all Unicode versions in use agree on what a letter is. Capitals are not
+# relied on either, because lower-casing can end one in a combining mark.
 _SETTLED_CODES = 0x500
 
 _WORDS_PER_CALL = 128
@@ -114,7 +115,7 @@ def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     buffer, bounds = buffer[bounds[0] : bounds[-1]], bounds - bounds[0]
     codes = np.frombuffer(str(buffer, "utf-8").encode("utf-32-le"), "<u4")
     kinds = KINDS[codes]
-    is_space, is_letter = kinds == SPACE, (kinds >= LETTER) & (codes < _SETTLED_CODES)
+    is_space, is_letter = kinds == SPACE, (kinds == LETTER) & (codes < _SETTLED_CODES)
     between = ~is_space[:-1] & is_space[1:] | is_letter[:-1] & (kinds[1:] == PUNCTUATION)
     starts_character = np.frombuffer(buffer, np.uint8)[1:] & 0xC0 != 0x80
     is_cut = np.zeros(len(buffer) + 1, bool)
