@@ -1,5 +1,7 @@
 """Exchange answers turned into quotes: a token's price and 24-hour volume in TON."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,13 +75,18 @@ def exchange_quotes(
     )
 
 
-def all_quotes(responses: DataFrame, registry: DataFrame, builds: DataFrame) -> DataFrame:
-    """The quotes of all exchanges, with the exchange as `platform`."""
+def all_quotes(
+    responses: DataFrame,
+    registry: DataFrame,
+    builds: DataFrame,
+    exchanges: Iterable[str] = EXCHANGES,
+) -> DataFrame:
+    """The quotes of some exchanges or all, with the exchange as `platform`."""
     return union_all(
         exchange_quotes(exchange, read_answers(responses, exchange), registry, builds).select(
             F.lit(exchange).alias("platform"), "*"
         )
-        for exchange in EXCHANGES
+        for exchange in exchanges
     )
 
 
@@ -105,7 +112,7 @@ def newest_quotes(responses: DataFrame, registry: DataFrame, builds: DataFrame)
                 start = F.timestamp_seconds(F.lit(newest - seconds(lookback)))
                 polls &= F.col("fetch_time") >= start
             wanted |= polls
-        quotes = all_quotes(responses.where(wanted), registry, builds)
+        quotes = all_quotes(responses.where(wanted), registry, builds, waiting or EXCHANGES)
         quotes, quoted = materialize_measuring(quotes, F.collect_set("platform"))
         found.append(quotes)
         waiting = {name: newest for name, newest in waiting.items() if name not in quoted}

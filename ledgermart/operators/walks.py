@@ -38,21 +38,19 @@ def walk_messages(starts: DataFrame, messages: DataFrame, transactions: DataFram
     first = F.when(forward, F.col("in_tx_id")).otherwise(F.col("out_tx_id"))
     begun = starts.join(links, "msg_id").select(*starts.columns, F.array(first).alias("path"))
     steps = [materialize(begun)]
+    longer = F.array_append("path", F.col("in_tx_id")).alias("path")
     for _ in range(RELAYS):
         onward = steps[-1].where(forward).withColumn("out_tx_id", last)
-        onward = onward.join(links.drop("msg_id"), "out_tx_id")
-        longer = F.array_append("path", F.col("in_tx_id")).alias("path")
-        steps.append(materialize(onward.select(*starts.columns, longer)))
+        onward = onward.join(links.drop("msg_id"), "out_tx_id").select(*starts.columns, longer)
+        steps.append(materialize(onward.unionByName(steps[-1].where(~forward))))
 
     def broken(paths: DataFrame) -> DataFrame:
         visits = paths.select("msg_id", "path", F.explode("path").alias("tx_id"))
         indexed = transactions.join(visits.select("tx_id"), "tx_id", "left_semi")
         return visits.join(indexed, "tx_id", "left_anti")
 
-    whole = steps[0].where(~forward).unionByName(steps[-1])
+    whole = steps[-1].join(broken(steps[-1]), ["msg_id", "path"], "left_anti")
     return Walks(
-        whole.join(broken(whole), ["msg_id", "path"], "left_anti").select(
-            *starts.columns, last.alias("tx_id")
-        ),
-        broken(union_all(steps)).select("msg_id"),
+        ends=whole.select(*starts.columns, last.alias("tx_id")),
+        stuck=broken(union_all(steps)).select("msg_id"),
     )

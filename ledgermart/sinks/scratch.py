@@ -4,6 +4,7 @@ A result that several steps read is written once as Parquet. That cuts its linea
 loss of any executor, lets each reader prune columns, and tells the planner its real size.
 """
 
+import atexit
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -27,7 +28,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgermart-"))
+    own_folder = tempfile.TemporaryDirectory(prefix="ledgermart-", ignore_cleanup_errors=True)
+    atexit.register(own_folder.cleanup)
+    context.setCheckpointDir(own_folder.name)
     return context.getCheckpointDir()
 
 
