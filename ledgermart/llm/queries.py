@@ -126,6 +126,20 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", held_out(10), *scores.columns[1:])
 
 
+QUERIES = (
+    near_duplicate_classes,
+    token_length_histogram,
+    document_languages,
+    benchmark_leaks,
+    quality_scores,
+    packed_pieces,
+    toxicity_scores,
+    url_verdicts,
+    embedding_neighbours,
+    document_likelihoods,
+)
+
+
 def _classified(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     scored = docs.select("doc_id", held_out(), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

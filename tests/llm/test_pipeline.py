@@ -68,17 +68,5 @@ def test_empty_tables_give_empty_results(spark, empty):
     def rows_of(query) -> int:
         return query(spark, empty).toArrow().num_rows
 
-    everything = [
-        corpus_pipeline.run,
-        queries.near_duplicate_classes,
-        queries.token_length_histogram,
-        queries.document_languages,
-        queries.benchmark_leaks,
-        queries.quality_scores,
-        queries.packed_pieces,
-        queries.toxicity_scores,
-        queries.url_verdicts,
-        queries.embedding_neighbours,
-        queries.document_likelihoods,
-    ]
+    everything = [corpus_pipeline.run, *queries.QUERIES]
     assert not any(side_by_side(spark, (partial(rows_of, query) for query in everything)))
