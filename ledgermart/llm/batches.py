@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermart.llm.arrays import MAX_TALLY_OWNERS
@@ -14,9 +14,19 @@ from ledgermart.llm.arrays import MAX_TALLY_OWNERS
 MEGABYTE = 1 << 20
 SLICE_BYTES = MEGABYTE // 2
 
+# Both the executor and its Python worker keep buffers of a few times a batch's size.
+BATCH_BYTES = 8 * MEGABYTE
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def readable(text: Column | str) -> Column:
-    """A text that array code can take: null becomes empty, and broken UTF-8 becomes U+FFFD."""
+    """A text that array code can take: null becomes empty, and broken UTF-8 becomes U+FFFD.
+
+    Unless the active session has chosen a size for Arrow batches, it is set to `BATCH_BYTES`.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 

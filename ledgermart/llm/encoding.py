@@ -11,10 +11,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
-from ledgermart.llm.arrays import chunks
+from ledgermart.llm.arrays import chunks, offsets_of
 from ledgermart.llm.batches import MEGABYTE
 from ledgermart.llm.text import KINDS, LETTER, PUNCTUATION, SPACE
 
@@ -30,8 +31,8 @@ _DIVIDER = "\x00 "
 _SETTLED_CODES = 0x500
 
 _WORDS_PER_CALL = 128
-_CACHE_BYTES = 128 * MEGABYTE
-_ENTRY_BYTES = 130
+_CACHE_BYTES = 32 * MEGABYTE
+_CACHE_CHUNKS = 256
 _PROBE = "It's one text,  cut: at   spaces\n\nand\tstops... Über 12 times!\n"
 
 
@@ -58,6 +59,12 @@ def shared_encoder(spark: SparkSession, path: str) -> Callable[[pa.Array], pa.Ar
     return encode
 
 
+def id_runs(ids: np.ndarray | pa.Buffer, lengths: np.ndarray) -> pa.Array:
+    """Ids of `ID_TYPE`, cut into binary values that hold so many each."""
+    buffers = [None, pa.py_buffer(offsets_of(lengths) * ID_TYPE.itemsize), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
+
+
 class Encoder:
     """A tokenizer with a cache of bounded size for the ids of words."""
 
@@ -67,14 +74,13 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.add_tokens([AddedToken(_DIVIDER, normalized=False)])
         self._divider = self._tokenizer.token_to_id(_DIVIDER)
-        self._cache: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
+        self._cache = self._encoded(pa.array([], pa.string()))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, without added special tokens, as binary values of `ID_TYPE`."""
         words, offsets = _cut(texts)
         words = words.dictionary_encode()
-        ids = self._look_up(words.dictionary.to_numpy(zero_copy_only=False)).take(words.indices)
+        ids = self._look_up(words.dictionary).take(words.indices)
         _, bounds, data = ids.buffers()
         bounds = pa.py_buffer(np.frombuffer(bounds, np.int32)[offsets])
         return pa.Array.from_buffers(pa.binary(), len(texts), [None, bounds, data])
@@ -85,22 +91,25 @@ class Encoder:
         if not np.array_equal(by_word, self._ids(_PROBE)):
             raise ValueError("this tokenizer makes tokens that depend on neighbouring words")
 
-    def _look_up(self, words: np.ndarray) -> pa.Array:
-        if self._cached_bytes > _CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        found = list(map(self._cache.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for part in chunks(len(missing), _WORDS_PER_CALL):
-            new = words[missing[part]]
-            joined = _DIVIDER.encode().join([*new, b""])
-            ids = self._ids(joined.decode())
-            data, start = ids.tobytes(), 0
-            ends = np.flatnonzero(ids == self._divider) * ID_TYPE.itemsize
-            for place, word, end in zip(missing[part], new, ends.tolist(), strict=True):
-                found[place] = self._cache[word] = data[start:end]
-                start = end + ID_TYPE.itemsize
-            self._cached_bytes += len(joined) + len(data) + _ENTRY_BYTES * len(new)
-        return pa.array(found, pa.binary())
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. A full cache keeps its older words, which are the commoner."""
+        known = self._cache.filter(pc.is_in(self._cache["word"], words))
+        new = self._encoded(words.filter(pc.invert(pc.is_in(words, known["word"]))))
+        if self._cache.nbytes > _CACHE_BYTES:
+            self._cache = self._cache[: len(self._cache) * 3 // 4]
+        if self._cache["word"].num_chunks > _CACHE_CHUNKS:
+            self._cache = self._cache.combine_chunks()
+        self._cache = pa.concat_tables([self._cache, new])
+        found = pa.concat_tables([known, new])
+        return found["ids"].combine_chunks().take(pc.index_in(words, found["word"]))
+
+    def _encoded(self, words: pa.Array) -> pa.Table:
+        """word, ids."""
+        strings = words.to_numpy(zero_copy_only=False)
+        calls = [[*strings[part], ""] for part in chunks(len(strings), _WORDS_PER_CALL)] or [[]]
+        ids = np.concatenate([self._ids(_DIVIDER.join(call)) for call in calls])
+        lengths = np.diff(np.flatnonzero(ids == self._divider), prepend=-1) - 1
+        return pa.table({"word": words, "ids": id_runs(ids[ids != self._divider], lengths)})
 
     def _ids(self, text: str) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
@@ -108,7 +117,7 @@ class Encoder:
 
 
 def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words that the texts add up to, as UTF-8, and their offsets by text."""
+    """The words that the texts add up to, and their offsets by text."""
     texts = texts.cast(pa.binary())
     _, bounds, buffer = texts.buffers()
     bounds = np.frombuffer(bounds, np.int32)[texts.offset : texts.offset + len(texts) + 1]
@@ -122,5 +131,5 @@ def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[1:-1][starts_character] = between
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
-    words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), buffer])
+    words = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts), buffer])
     return words, np.searchsorted(cuts, bounds)

@@ -15,9 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgermart.llm.arrays import offsets_of, owners_of, ranges
+from ledgermart.llm.arrays import owners_of, ranges
 from ledgermart.llm.batches import readable, sliced
-from ledgermart.llm.encoding import ENCODING_SLICE_BYTES, ID_TYPE, shared_encoder
+from ledgermart.llm.encoding import ENCODING_SLICE_BYTES, ID_TYPE, id_runs, shared_encoder
 from ledgermart.llm.packing_plan import Pattern, plan_sequences
 from ledgermart.sinks.scratch import materialize
 
@@ -49,15 +49,13 @@ def encode_pieces(
             counts = -(-totals // capacity)
             owners, numbers = owners_of(counts), ranges(0, counts)
             lengths = np.minimum(totals[owners] - numbers * capacity, capacity)
-            buffers = [None, pa.py_buffer(offsets_of(lengths) * ID_TYPE.itemsize), ids.buffers()[2]]
-            pieces = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(owners),
                     "piece": numbers.astype(np.int32),
                     "start": numbers * capacity,
                     "length": lengths,
-                    "ids": pieces.cast(pa.binary()),
+                    "ids": id_runs(ids.buffers()[2], lengths),
                 }
             )
 

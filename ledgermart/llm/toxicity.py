@@ -131,7 +131,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     """The terms that carry the most evidence for toxicity."""
 
     def count_holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text", 2 * MEGABYTE):
+        for batch in sliced(batches, "text", MEGABYTE):
             owners, terms, _ = tally(*_terms(batch["text"]))
             is_toxic = batch["positive"].to_numpy(zero_copy_only=False)[owners]
             distinct, holders = np.unique(terms, return_counts=True)
