@@ -46,6 +46,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents. A few megabytes, which are often one row group, are dealt out to all cores."""
+    docs, cores = read_table(spark, folder, "documents"), spark.sparkContext.defaultParallelism
+    return docs.repartition(cores) if 1 < docs.rdd.getNumPartitions() < cores else docs
+
+
 def held_out(folds: int = 5) -> Column:
     """Whether a document is in the first of some folds, by the CRC-32 of its id as text."""
     fold = F.crc32(F.col("doc_id").cast("string")) % folds
@@ -64,18 +70,18 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the smallest id among its exact and near copies."""
-    return duplicate_classes(read_table(spark, folder, "documents"))
+    return duplicate_classes(read_documents(spark, folder))
 
 
 def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Documents by length in tokens, with totals, quantiles and the cost of every context limit."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     return length_histogram(docs, tokenizer_file(COUNTING_TOKENIZER))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, and its spans in each language."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     found = docs.select("doc_id", language_model(docs).identify("text").alias("found"))
     language = F.col("found.lang").alias("lang_pred")
     return found.select("doc_id", held_out(), language, "found.score", "found.spans")
@@ -83,27 +89,27 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item that occurs in a document, with the place and the number of edits."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     return find_leaks(docs, read_table(spark, folder, "benchmark"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that each document is of good quality."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     model = fit_quality(docs, read_table(spark, folder, "labels").where(~held_out()))
     return _classified(docs, model.score("text"), QUALITY_THRESHOLD)
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every piece of every document in the training sequences, and its checksum."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     pieces = encode_pieces(docs, tokenizer_file(PACKING_TOKENIZER))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that each document is toxic."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_documents(spark, folder)
     model = toxicity_model(docs, read_table(spark, folder, "labels"))
     return _classified(docs, model.score("text"), TOXICITY_THRESHOLD)
 
@@ -122,7 +128,7 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """The log10 probability of every document under the subword model and under word counts."""
     vocabulary = load_vocabulary(tokenizer_file(PIECE_VOCABULARY))
-    scores = score_documents(read_table(spark, folder, "documents"), ~held_out(10), vocabulary)
+    scores = score_documents(read_documents(spark, folder), ~held_out(10), vocabulary)
     return scores.select("doc_id", held_out(10), *scores.columns[1:])
 
 
