@@ -16,6 +16,7 @@ from ledgermart.llm.queries import (
     PACKING_TOKENIZER,
     TOXICITY_THRESHOLD,
     language_model,
+    read_documents,
     read_table,
     toxicity_model,
 )
@@ -64,7 +65,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is written as Parquet and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
