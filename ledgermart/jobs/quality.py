@@ -106,13 +106,13 @@ def post_alerts(
 ) -> DataFrame:
     """Put this time's alerts in the outbox and return them."""
     builds = marts.inputs["earlier_builds"]
-    messages = monitoring.alert_messages(
-        checks=marts.freshness,
-        changed_pools=monitoring.latest_pool_alerts(builds, min_percent, min_pool),
-        listed_tokens=reports.top_list(builds, marts.as_of),
-        images=images.token_images(marts.inputs["jetton_master"]),
-        as_of=marts.as_of,
-    )
-    messages = materialize(messages)
+    findings = [
+        lambda: marts.freshness,
+        partial(monitoring.latest_pool_alerts, builds, min_percent, min_pool),
+        partial(reports.top_list, builds, marts.as_of),
+        partial(images.token_images, marts.inputs["jetton_master"]),
+    ]
+    found = side_by_side(warehouse.spark, findings)
+    messages = materialize(monitoring.alert_messages(*found, as_of=marts.as_of))
     outbox.post(warehouse, messages)
     return messages

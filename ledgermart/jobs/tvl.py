@@ -44,10 +44,15 @@ def tvl_job(
     marts.inputs.check(*_RESERVE_INPUTS, *_REQUEST_INPUTS, "chain_accounts")
     warehouse.create(POOL_READINGS, DEX_POOL_BALANCES, TVL_HISTORY)
 
+    def from_readings() -> None:
+        marts.pool_readings = take_in_readings(marts, warehouse)
+        marts.prepare("checked_reserves")
+
     from_chain = partial(marts.prepare, "pair_swap_counts", "pool_wallet_balances", "pool_coins")
-    side_by_side(spark, [partial(take_in_readings, marts, warehouse), from_chain])
-    marts.pool_readings = warehouse[POOL_READINGS].read()
-    marts.dex_pool_balances = publish_reserves(marts, warehouse)
+    side_by_side(spark, [from_readings, from_chain])
+    marts.dex_pool_balances = marts.checked_reserves.rows
+    publish = partial(publish_reserves, marts, warehouse)
+    side_by_side(spark, [publish, partial(marts.prepare, "pool_prices")])
     return add_pool_values(marts, warehouse)
 
 

@@ -16,6 +16,7 @@ from ledgermart.sources.registry import entries, swap_pools
 def pools_of_swaps(
     swaps: DataFrame,
     transfers: DataFrame,
+    links: DataFrame,
     messages: DataFrame,
     transactions: DataFrame,
     masters: DataFrame,
@@ -36,7 +37,7 @@ def pools_of_swaps(
     orders = messages.select("out_tx_id", "msg_id", "destination").toDF("tx_id", "order", "pool")
     administered = masters.select("address", "admin_address").toDF("pool", "party")
     behind_routers = (
-        walk_messages(routed, messages, transactions)
+        walk_messages(routed, links, transactions)
         .ends.join(orders, "tx_id")
         .join(administered, ["pool", "party"], "left_semi")
         .groupBy("msg_id")

@@ -16,7 +16,7 @@ from ledgermart.functions.amounts import AMOUNT, as_column
 from ledgermart.functions.times import instant
 from ledgermart.operators.routing import TRACE, adjacent_pairs
 from ledgermart.operators.transfers import happened_after, successful_transfers, with_token
-from ledgermart.operators.walks import Walks, walk_messages
+from ledgermart.operators.walks import Walks, message_links, walk_messages
 from ledgermart.parallel import side_by_side
 from ledgermart.relational.frames import one_row_each
 from ledgermart.relational.keys import KeyChecked, check_key
@@ -41,6 +41,7 @@ class Detection:
 
 def detect_swaps(
     legs: DataFrame,
+    links: DataFrame,
     messages: DataFrame,
     transactions: DataFrame,
     registry: DataFrame,
@@ -51,7 +52,7 @@ def detect_swaps(
         legs.sparkSession,
         [
             lambda: materialize(routed_swaps(legs).drop("out_msg_id")),
-            lambda: _walk(legs, messages, transactions),
+            lambda: _walk(legs, links, transactions),
         ],
     )
     direct = _paid(walks.ends, messages, registry, purchase_fee)
@@ -125,7 +126,7 @@ def direct_sells(
     legs: DataFrame, messages: DataFrame, transactions: DataFrame, registry: DataFrame
 ) -> DataFrame:
     """Sales for the coin, once per path from the transfer to a message back to the seller."""
-    walks = _walk(legs.where(F.col("role") == _SALE), messages, transactions)
+    walks = _walk(legs.where(F.col("role") == _SALE), message_links(messages), transactions)
     return _paid(walks.ends, messages, registry, purchase_fee=0)
 
 
@@ -137,7 +138,7 @@ def direct_buys(
     purchase_fee: int = Rules.purchase_fee,
 ) -> DataFrame:
     """Purchases with the coin, once per payment that set off the pool's transfer to the buyer."""
-    walks = _walk(legs.where(F.col("role") == _PURCHASE), messages, transactions)
+    walks = _walk(legs.where(F.col("role") == _PURCHASE), message_links(messages), transactions)
     return _paid(walks.ends, messages, registry, purchase_fee)
 
 
@@ -149,11 +150,11 @@ def _direct_legs(legs: DataFrame) -> DataFrame:
     return legs.where(F.col("role").isin(_SALE, _PURCHASE))
 
 
-def _walk(legs: DataFrame, messages: DataFrame, transactions: DataFrame) -> Walks:
+def _walk(legs: DataFrame, links: DataFrame, transactions: DataFrame) -> Walks:
     """Walk from each direct leg to the pool's transaction: on from a sale, back from a purchase."""
     terms = ["msg_id", TRACE, "platform", "transfer_time", "trader", "token", "amount"]
     starts = _direct_legs(legs).select(*terms, (F.col("role") == _SALE).alias("forward"))
-    return walk_messages(starts, messages, transactions)
+    return walk_messages(starts, links, transactions)
 
 
 def _paid(

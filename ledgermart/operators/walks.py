@@ -24,16 +24,20 @@ class Walks:
     stuck: DataFrame
 
 
-def walk_messages(starts: DataFrame, messages: DataFrame, transactions: DataFrame) -> Walks:
+def message_links(messages: DataFrame) -> DataFrame:
+    """The three ids of every message, stored once for all steps of any number of walks."""
+    return materialize(messages.select("msg_id", "in_tx_id", "out_tx_id"))
+
+
+def walk_messages(starts: DataFrame, links: DataFrame, transactions: DataFrame) -> Walks:
     """Walk from each start's `msg_id` to a transaction of the transfer's other party.
 
     Where `forward` holds, that is the receiver's transaction, `RELAYS` messages on; elsewhere it is
     the sender's, which emitted the message.
 
-    The messages are read once, for their three ids, and the transactions once, for all steps. Every
-    step is stored, so Spark knows its size, and a few walks shuffle neither of the large tables.
+    The steps follow `message_links`, and the transactions are read once for all of them. Every step
+    is stored, so Spark knows its size, and a few walks shuffle neither of the large tables.
     """
-    links = materialize(messages.select("msg_id", "in_tx_id", "out_tx_id"))
     forward, last = F.col("forward"), F.element_at("path", -1)
     first = F.when(forward, F.col("in_tx_id")).otherwise(F.col("out_tx_id"))
     begun = starts.join(links, "msg_id").select(*starts.columns, F.array(first).alias("path"))

@@ -1,5 +1,6 @@
 """The intermediate tables that queries and jobs share, each built on first use."""
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import cached_property, partial
 from threading import Lock
@@ -23,6 +24,7 @@ from ledgermart.operators import (
     trades,
     transfers,
     valuation,
+    walks,
 )
 from ledgermart.parallel import side_by_side
 from ledgermart.relational.joins import skew_join
@@ -110,6 +112,11 @@ class Marts:
         """The messages and the transactions."""
         return self.inputs["chain_messages"], self.inputs["chain_transactions"]
 
+    @mart
+    def message_links(self) -> DataFrame:
+        """The ids that link messages and transactions."""
+        return walks.message_links(self.inputs["chain_messages"])
+
     # Transfers, swaps and trades
 
     @mart
@@ -124,16 +131,17 @@ class Marts:
 
     @mart
     def checked_swaps(self) -> KeyChecked:
-        return self.detect_swaps(self.pool_legs).swaps
+        return self.detect_swaps(lambda: self.pool_legs).swaps
 
     @mart
     def dex_swaps(self) -> DataFrame:
         """All swaps, one per message."""
         return self.checked_swaps.rows
 
-    def detect_swaps(self, legs: DataFrame) -> swaps.Detection:
-        """The swaps of some stored legs."""
-        return swaps.detect_swaps(legs, *self.chain, self.registry, self.rules.purchase_fee)
+    def detect_swaps(self, store_legs: Callable[[], DataFrame]) -> swaps.Detection:
+        """The swaps of some legs, which are stored at the same time as the `message_links`."""
+        legs, links = side_by_side(self.inputs.spark, [store_legs, lambda: self.message_links])
+        return swaps.detect_swaps(legs, links, *self.chain, self.registry, self.rules.purchase_fee)
 
     def recent_swaps(self, period: timedelta) -> DataFrame:
         """The swaps since a period before `as_of`, including any that are ahead of it.
@@ -145,7 +153,7 @@ class Marts:
             found = self.dex_swaps
         else:
             legs = swaps.legs_since(self.operations, self.wallet_tokens, self.registry, start)
-            found = self.detect_swaps(materialize(legs)).swaps.rows
+            found = self.detect_swaps(partial(materialize, legs)).swaps.rows
         return found.where(F.col("swap_time") > instant(start))
 
     @mart

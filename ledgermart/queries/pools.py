@@ -77,8 +77,8 @@ def pool_volume_24h(
     marts = Marts(spark, source, as_of)
     marts.prepare("last_day_trades", "pool_values")
     recent = transfers.happened_after(marts.operations, marts.as_of - DAY)
-    masters = marts.inputs["jetton_master"]
-    used = pools.pools_of_swaps(marts.last_day_swaps, recent, *marts.chain, masters, marts.registry)
+    chain, masters = (marts.message_links, *marts.chain), marts.inputs["jetton_master"]
+    used = pools.pools_of_swaps(marts.last_day_swaps, recent, *chain, masters, marts.registry)
     return pools.pool_volumes(marts.last_day_trades, used, marts.pool_values)
 
 
