@@ -24,8 +24,9 @@ from ledgermart.sinks.scratch import materialize
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 
-# The pieces of one length are ranked in blocks of about this many tokens.
-BLOCK_TOKENS = 1_000_000
+# The pieces of one length are ranked in blocks of about this many, or in this many larger blocks.
+BLOCK_PIECES = 256
+MAX_BLOCKS = 100_000
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _SLOTS = ("length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset")
@@ -64,7 +65,7 @@ def encode_pieces(
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, block_tokens: int = BLOCK_TOKENS
+    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, block_pieces: int = BLOCK_PIECES
 ) -> DataFrame:
     """Add sequence_id and offset to rows with doc_id, piece and a length from 1 to `capacity`.
 
@@ -78,10 +79,11 @@ def pack_pieces(
     slots = _bounded_table(pieces.sparkSession, _slots(plan_sequences(histogram, capacity)), _SLOTS)
 
     draw, length = F.xxhash64("row.doc_id", "row.piece"), F.col("length")
+    blocks = F.least(F.ceil(F.col("pieces") / block_pieces), F.lit(MAX_BLOCKS))
     dealt = (
         pieces.select(F.struct("*").alias("row"), length)
         .join(sizes, "length")
-        .withColumn("block", F.pmod(draw, F.ceil(F.col("pieces") * length / block_tokens)))
+        .withColumn("block", F.pmod(draw, blocks))
     )
     so_far = F.sum(F.count("*")).over(Window.partitionBy("length").orderBy("block"))
     earlier = dealt.groupBy("length", "block").agg((so_far - F.count("*")).alias("earlier"))

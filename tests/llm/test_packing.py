@@ -68,7 +68,7 @@ def test_sequences_give_back_every_document(spread_out):
     docs = documents(spread_out, texts)
     path = tokenizer_file(queries.PACKING_TOKENIZER)
     pieces = encode_pieces(docs.union(docs.where("doc_id = 0")), path, capacity=64)
-    packed = pack_pieces(pieces, capacity=64, block_tokens=500)
+    packed = pack_pieces(pieces, capacity=64, block_pieces=8)
     sequences = {row["sequence_id"]: row["ids"] for row in records(assemble_sequences(packed))}
     assert sorted(sequences) == list(range(len(sequences)))
     assert max(map(len, sequences.values())) == 64 * ID_TYPE.itemsize
