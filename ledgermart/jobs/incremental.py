@@ -12,7 +12,6 @@ These are the same tables that the full builds publish, and readers need not kno
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,7 +147,7 @@ def advance_swaps(inputs: Inputs, warehouse: Warehouse, until: datetime | None =
             days = table.days_of(operations.withColumnRenamed("utime", "swap_time"))
             stored = materialize(swaps.in_traces(table.read(days), touched))
         legs = swaps.legs_among(operations, marts.wallet_tokens, marts.registry)
-        detection = marts.detect_swaps(partial(materialize, legs))
+        detection = marts.detect_swaps(materialize(legs))
         found, still_open = detection.swaps.rows, materialize(detection.open_traces)
 
         # Until the swaps are committed, a restart must find both the old and the new open traces.

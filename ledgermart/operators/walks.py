@@ -11,6 +11,8 @@ from ledgermart.sinks.scratch import materialize
 # Messages between a transfer request and its receiver: to the receiver's wallet, to the receiver.
 RELAYS = 2
 
+_LINK = ("msg_id", "in_tx_id", "out_tx_id")
+
 
 @dataclass(frozen=True)
 class Walks:
@@ -25,8 +27,8 @@ class Walks:
 
 
 def message_links(messages: DataFrame) -> DataFrame:
-    """The three ids of every message, stored once for all steps of any number of walks."""
-    return materialize(messages.select("msg_id", "in_tx_id", "out_tx_id"))
+    """The three ids of every message, stored once for the steps of walks over all history."""
+    return materialize(messages.select(*_LINK))
 
 
 def walk_messages(starts: DataFrame, links: DataFrame, transactions: DataFrame) -> Walks:
@@ -35,9 +37,10 @@ def walk_messages(starts: DataFrame, links: DataFrame, transactions: DataFrame)
     Where `forward` holds, that is the receiver's transaction, `RELAYS` messages on; elsewhere it is
     the sender's, which emitted the message.
 
-    The steps follow `message_links`, and the transactions are read once for all of them. Every step
-    is stored, so Spark knows its size, and a few walks shuffle neither of the large tables.
+    `links` are the messages or their `message_links`. The transactions are read once for all steps.
+    Every step is stored, so Spark knows its size, and a few walks shuffle neither large table.
     """
+    links = links.select(*_LINK)
     forward, last = F.col("forward"), F.element_at("path", -1)
     first = F.when(forward, F.col("in_tx_id")).otherwise(F.col("out_tx_id"))
     begun = starts.join(links, "msg_id").select(*starts.columns, F.array(first).alias("path"))

@@ -1,6 +1,5 @@
 """The intermediate tables that queries and jobs share, each built on first use."""
 
-from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import cached_property, partial
 from threading import Lock
@@ -131,16 +130,17 @@ class Marts:
 
     @mart
     def checked_swaps(self) -> KeyChecked:
-        return self.detect_swaps(lambda: self.pool_legs).swaps
+        self.prepare("pool_legs", "message_links")
+        return self.detect_swaps(self.pool_legs).swaps
 
     @mart
     def dex_swaps(self) -> DataFrame:
         """All swaps, one per message."""
         return self.checked_swaps.rows
 
-    def detect_swaps(self, store_legs: Callable[[], DataFrame]) -> swaps.Detection:
-        """The swaps of some legs, which are stored at the same time as the `message_links`."""
-        legs, links = side_by_side(self.inputs.spark, [store_legs, lambda: self.message_links])
+    def detect_swaps(self, legs: DataFrame) -> swaps.Detection:
+        """The swaps of some stored legs. Only a full build stores the `message_links` for this."""
+        links = self.message_links if self.has("message_links") else self.chain[0]
         return swaps.detect_swaps(legs, links, *self.chain, self.registry, self.rules.purchase_fee)
 
     def recent_swaps(self, period: timedelta) -> DataFrame:
@@ -153,7 +153,7 @@ class Marts:
             found = self.dex_swaps
         else:
             legs = swaps.legs_since(self.operations, self.wallet_tokens, self.registry, start)
-            found = self.detect_swaps(partial(materialize, legs)).swaps.rows
+            found = self.detect_swaps(materialize(legs)).swaps.rows
         return found.where(F.col("swap_time") > instant(start))
 
     @mart

@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     # One cycle generates far more classes than the default 100; kept, they need no new compiling.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Spark describes the whole plan anew after every stage, whether or not anyone reads that.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 

@@ -4,10 +4,10 @@ import json
 from datetime import date
 
 from ledgermart import jobs, queries
-from ledgermart.operators import readings, tickers
+from ledgermart.operators import monitoring, readings, tickers
 from ledgermart.sinks.layouts import ALERT_OUTBOX
 from ledgermart.sinks.warehouse import Warehouse
-from tests.support import land, tuples
+from tests.support import frame, land, tuples
 from tests.tangled import DAY, NOW, ago
 
 
@@ -185,6 +185,17 @@ def test_limits_allow_equality_and_changes_are_a_share_of_the_newer_value(spark,
     ]
 
 
+def test_only_a_breach_in_the_last_full_hour_is_announced(spark):
+    busy = [(platform, ago(3601)) for platform in ("thin", None) for _ in range(96)]
+    last_hour = [("thin", ago(1)), (None, ago(1)), (None, ago(3600)), ("thin", ago(0))]
+    events = [("swaps", *event) for event in busy + last_hour]
+    schema, as_of = "feed string, platform string, time timestamp", ago(-600)
+    floors = monitoring.hourly_floors(frame(spark, schema, events), as_of)
+    assert tuples(monitoring.floor_messages(floors, as_of)) == [
+        (ago(0), "floor", "swaps thin", "📉 swaps thin: 1 events in the last hour (floor: 2)")
+    ]
+
+
 def test_holders_are_wound_back_and_an_owner_of_two_wallets_counts_once(spark, tmp_path):
     wallets = rows(
         "state_id address owner balance",

@@ -34,6 +34,17 @@ def test_a_blocked_table_shows_in_the_exit_status(spark, tangled, tmp_path):
         assert run(spark, "nft_marts_job", "--input", folder, "--output", tmp_path) == status
 
 
+def test_the_feed_status_needs_only_the_output_folder(spark, tangled, tmp_path):
+    run(spark, "stream_freshness", "--input", tangled, "--output", tmp_path)
+    assert run(spark, "feed_status", "--output", tmp_path, "--save", tmp_path / "status") == 0
+    assert tuples(spark.read.parquet(str(tmp_path / "status")), "breached") == [(True,)] * 3
+
+
+def test_a_boolean_parameter_becomes_a_flag():
+    parse, cycle = cli.build_parser().parse_args, ["scheduled_cycle", "--input=a", "--output=b"]
+    assert (parse(cycle).incremental, parse([*cycle, "--incremental"]).incremental) == (False, True)
+
+
 @pytest.mark.parametrize("command", ["tvl_job", "stream_tickers", "trader_segments"])
 def test_whatever_writes_needs_an_output_folder(command, capsys):
     with pytest.raises(SystemExit):
