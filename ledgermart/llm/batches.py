@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from ledgermart.llm.arrays import MAX_TALLY_OWNERS
 
 MEGABYTE = 1 << 20
-SLICE_BYTES = MEGABYTE // 2
+SLICE_BYTES = MEGABYTE // 4
 
 # Both the executor and its Python worker keep buffers of a few times a batch's size.
-BATCH_BYTES = 8 * MEGABYTE
+BATCH_BYTES = 4 * MEGABYTE
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -39,7 +39,9 @@ def map_text(
     """The value that `work` gives each `readable` text. It is handed many whole texts at a time."""
 
     def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(texts[part]) for part in _slices(texts, slice_bytes)])
+        results = [work(texts[part]) for part in _slices(texts, slice_bytes)]
+        _release_memory()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(in_slices, returns)(readable(text))
 
@@ -51,6 +53,16 @@ def sliced(
     for batch in batches:
         for part in _slices(batch[column], slice_bytes):
             yield batch[part]
+        _release_memory()
+
+
+def _release_memory() -> None:
+    """Hand freed memory back, which a worker would otherwise keep from its executor.
+
+    From here on Arrow shares the C allocator with NumPy, so each can reuse what the other freed.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
 
 
 def _slices(texts: pa.Array, slice_bytes: int) -> list[slice]:

@@ -94,7 +94,7 @@ def _leaks(item_ids: pa.Array, item_texts: pa.Array, matching: Matching) -> Colu
         )
         return lists(owners, leaks, len(texts))
 
-    return map_text("text", search, _LEAKS_TYPE, MEGABYTE)
+    return map_text("text", search, _LEAKS_TYPE, MEGABYTE // 2)
 
 
 def _words(characters: Characters) -> tuple[Spans, Strings]:

@@ -25,7 +25,7 @@ _SAMPLES_PER_WALK = 3
 _SAMPLE_SPACING = 4
 _WALK_COUNTS = (8, 16, 32, 48, 64, 96, 128, 192, 256, 384, 512, 1024, 2048, 4096)
 _TRIALS = 500
-_WORK_CELLS = 1 << 21
+_WORK_CELLS = 1 << 19
 
 
 @dataclass(frozen=True)

@@ -21,7 +21,7 @@ from ledgermart.llm.text import KINDS, LETTER, PUNCTUATION, SPACE
 
 # Ids travel as binary values of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
-ENCODING_SLICE_BYTES = 2 * MEGABYTE
+ENCODING_SLICE_BYTES = MEGABYTE
 
 # Sets words apart in one call of the tokenizer. It holds a cut, so no word can contain it.
 _DIVIDER = "\x00 "
@@ -31,7 +31,7 @@ _DIVIDER = "\x00 "
 _SETTLED_CODES = 0x500
 
 _WORDS_PER_CALL = 128
-_CACHE_BYTES = 32 * MEGABYTE
+_CACHE_BYTES = 16 * MEGABYTE
 _CACHE_CHUNKS = 256
 _PROBE = "It's one text,  cut: at   spaces\n\nand\tstops... Über 12 times!\n"
 

@@ -48,7 +48,7 @@ _POOLED_SHARE = 0.1
 _RULED_OUT = -1e4
 
 # The text of a slice, times the number of languages, stays below this.
-_SCORED_BYTES = 8 * MEGABYTE
+_SCORED_BYTES = 4 * MEGABYTE
 
 
 class _Features:
@@ -91,7 +91,7 @@ class LanguageModel:
         A text that is null or has no letter, and any text if nothing was learned, is "und" with
         score 0 and no spans.
         """
-        slice_bytes = min(MEGABYTE, _SCORED_BYTES // len(self.languages))
+        slice_bytes = min(MEGABYTE // 2, _SCORED_BYTES // len(self.languages))
         return map_text(
             text, lambda texts: self._label(texts, switch_penalty), RESULT_TYPE, slice_bytes
         )

@@ -28,7 +28,7 @@ from ledgermart.llm.text import Characters
 
 BAG_TYPE = "struct<shingles: array<bigint>, weights: array<int>>"
 
-_MATRIX_CELLS = 1 << 21
+_MATRIX_CELLS = 1 << 19
 _SINGLE_PRECISION_SLACK = 1e-3
 
 

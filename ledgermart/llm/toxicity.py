@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.llm.arrays import lists, mix, shortened, sigmoid, tally
-from ledgermart.llm.batches import MEGABYTE, map_text, sliced
+from ledgermart.llm.batches import map_text, sliced
 from ledgermart.llm.examples import MAX_EXAMPLES, labelled_texts
 from ledgermart.llm.text import Characters
 from ledgermart.sinks.scratch import materialize, scratch_scope
@@ -131,7 +131,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     """The terms that carry the most evidence for toxicity."""
 
     def count_holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text", MEGABYTE):
+        for batch in sliced(batches, "text"):
             owners, terms, _ = tally(*_terms(batch["text"]))
             is_toxic = batch["positive"].to_numpy(zero_copy_only=False)[owners]
             distinct, holders = np.unique(terms, return_counts=True)
