@@ -1,9 +1,12 @@
 """A toxicity classifier with a counterfactual penalty against bias on mentions of groups.
 
-The model is a sparse logistic regression over which words and word stems a text has. No weight is
-negative, so abuse cannot be hidden in a long harmless text. In every labelled sentence that names a
-group, the name is swapped for another of its kind, and the squared change in the log odds is added
-to the loss. See Garg et al., "Counterfactual fairness in text classification through robustness".
+The model is a sparse logistic regression over the words and word stems of a text. A term that comes
+again counts for more, which tells abuse from a harmless word that happens to share its stem. No
+weight is negative, so abuse cannot be hidden in a long harmless text.
+
+In every labelled sentence that names a group, the name is swapped for another of its kind, and the
+squared change in the log odds is added to the loss. See Garg et al., "Counterfactual fairness in
+text classification through robustness".
 """
 
 import zlib
@@ -19,7 +22,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.llm.arrays import lists, mix, shortened, sigmoid, tally
+from ledgermart.llm.arrays import lists, mix, shortened, sigmoid, structs, tally
 from ledgermart.llm.batches import map_text, sliced
 from ledgermart.llm.examples import MAX_EXAMPLES, labelled_texts
 from ledgermart.llm.text import Characters
@@ -43,6 +46,10 @@ _STEM_LENGTHS = (3, 4, 5, 6)
 _SENTENCE_END = r"[.!?\n]+"
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
+# A term's strength grows with the logarithm of its uses in a text, and is full at this many.
+_FULL_USES = 3
+_HELD_TYPE = "array<struct<term: int, strength: float>>"
+
 # A term is considered if it is this many times as common in toxic examples as in the others.
 _LEAST_LIFT = 2.0
 _SPARSITY = 0.2
@@ -62,9 +69,9 @@ class ToxicityModel:
         """The probability that a whole text is toxic. Null and empty texts get the lowest score."""
 
         def probabilities(texts: pa.Array) -> pa.Array:
-            owners, found = _present(texts, self.terms)
-            logits = self.intercept + np.bincount(owners, self.weights[found], len(texts))
-            return pa.array(sigmoid(logits))
+            owners, found, strengths = _present(texts, self.terms)
+            evidence = np.bincount(owners, self.weights[found] * strengths, len(texts))
+            return pa.array(sigmoid(self.intercept + evidence))
 
         return map_text(text, probabilities, "double")
 
@@ -79,26 +86,20 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from at most `max_examples` rows of (doc_id, text) that have a (doc_id, toxic).
 
-    Spark picks the `max_terms` most telling terms and adds up the counterfactual penalty; only
-    which of those terms each example has is gathered. Null labels are left out, and an id counts
-    once. Without toxic examples, no text scores as toxic. Other columns are ignored.
+    Spark picks the `max_terms` most telling terms and adds up the counterfactual penalty; only the
+    strengths of those terms in each example are gathered. Null labels are left out, and an id
+    counts once. Without toxic examples, no text scores as toxic. Other columns are ignored.
     """
     with scratch_scope(docs.sparkSession):
         examples = materialize(labelled_texts(docs, labels, "toxic", max_examples))
         terms = _telling_terms(examples, max_terms)
         penalty = counterfactual_weight * _swap_penalty(examples, terms, identity_terms)
-
-        def held(texts: pa.Array) -> pa.Array:
-            owners, found = _present(texts, terms)
-            return lists(owners, found.astype(np.int32), len(texts))
-
-        rows = examples.select("doc_id", "positive", map_text("text", held, "array<int>"))
-        _, toxic, found = rows.toArrow().sort_by("doc_id").columns
-    found = found.combine_chunks()
-    numbers = found.flatten().to_numpy()
-    holders = pc.list_parent_indices(found).to_numpy()[np.argsort(numbers, kind="stable")]
-    holders = np.split(holders, np.cumsum(np.bincount(numbers, minlength=len(terms))))[:-1]
-    weights, intercept = _descend(holders, toxic.to_numpy(), penalty)
+        held = map_text("text", lambda texts: _held(texts, terms), _HELD_TYPE)
+        _, toxic, found = (
+            examples.select("doc_id", "positive", held).toArrow().sort_by("doc_id").columns
+        )
+    columns = _by_term(found.combine_chunks(), len(terms))
+    weights, intercept = _descend(columns, toxic.to_numpy(), penalty)
     return ToxicityModel(terms[weights > 0], weights[weights > 0], intercept)
 
 
@@ -120,11 +121,27 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), np.concatenate(hashes)
 
 
-def _present(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and the number of a term that it has, in order."""
+def _present(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """text, term number, strength for each of the terms that a text has, in order."""
     owners, hashes = _terms(texts)
     found = pc.index_in(pa.array(shortened(hashes)), pa.array(terms)).fill_null(-1).to_numpy()
-    return np.divmod(np.unique(owners[found >= 0] << 32 | found[found >= 0]), 1 << 32)
+    pairs, uses = np.unique(owners[found >= 0] << 32 | found[found >= 0], return_counts=True)
+    return *np.divmod(pairs, 1 << 32), np.log2(1 + np.minimum(uses, _FULL_USES))
+
+
+def _held(texts: pa.Array, terms: np.ndarray) -> pa.Array:
+    """The terms that are `_present` in each text, as a column of `_HELD_TYPE`."""
+    owners, found, strengths = _present(texts, terms)
+    entries = structs(term=found.astype(np.int32), strength=strengths.astype(np.float32))
+    return lists(owners, entries, len(texts))
+
+
+def _by_term(held: pa.Array, terms: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each term, the rows of a `_held` column that have it and its strength in each."""
+    numbers, strengths = (field.to_numpy() for field in held.flatten().flatten())
+    order, ends = np.argsort(numbers, kind="stable"), np.bincount(numbers, minlength=terms).cumsum()
+    rows = pc.list_parent_indices(held).to_numpy()
+    return list(zip(np.split(rows[order], ends), np.split(strengths[order], ends)))[:-1]
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
@@ -164,17 +181,19 @@ def _swap_penalty(
         sums = Counter()
         twins = (_twins(batch["text"], others) for batch in sliced(batches, "text"))
         for batch in sliced(twins, "sentence"):
-            held = (lists(*_present(side, terms), len(side)).to_pylist() for side in batch.columns)
+            held = (_held(side, terms).to_pylist() for side in batch.columns)
             for before, after in zip(*held, strict=True):
-                change = {term: 1 if term in after else -1 for term in {*before} ^ {*after}}
-                for one, other in product(change, change):
+                change = Counter({entry["term"]: entry["strength"] for entry in after})
+                change.subtract({entry["term"]: entry["strength"] for entry in before})
+                for one, other in product(filter(change.get, change), repeat=2):
                     sums[one, other] += change[one] * change[other]
-        cells = np.array([(*cell, value) for cell, value in sums.items()], np.int64).reshape(-1, 3)
-        yield pa.record_batch(list(cells.T.copy()), ["one", "other", "value"])
+        places = np.array(list(sums), np.int64).reshape(-1, 2).T.copy()
+        values = np.array(list(sums.values()), np.float64)
+        yield pa.record_batch([*places, values], ["one", "other", "value"])
 
     cells = (
         examples.select("text")
-        .mapInArrow(products, "one bigint, other bigint, value bigint")
+        .mapInArrow(products, "one bigint, other bigint, value double")
         .groupBy("one", "other")
         .sum("value")
     )
@@ -200,22 +219,23 @@ def _twins(texts: pa.Array, others: dict[str, list[str]]) -> pa.RecordBatch:
 
 
 def _descend(
-    holders: Sequence[np.ndarray], toxic: np.ndarray, penalty: np.ndarray
+    columns: Sequence[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, penalty: np.ndarray
 ) -> tuple[np.ndarray, float]:
-    """Weights and intercept by coordinate descent, given the examples that hold each term."""
-    weights, evidence = np.zeros(len(holders)), np.zeros(len(toxic))
+    """Weights and intercept by coordinate descent, given the examples `_by_term`."""
+    weights, evidence = np.zeros(len(columns)), np.zeros(len(toxic))
     intercept = np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 2))
     for sweep in range(_MAX_SWEEPS):
         # Terms without weight rarely gain any, so most sweeps leave them out.
-        for term in np.flatnonzero(weights) if sweep % 10 else range(len(holders)):
-            rows = holders[term]
+        for term in np.flatnonzero(weights) if sweep % 10 else range(len(columns)):
+            rows, strengths = columns[term]
             predicted = sigmoid(intercept + evidence[rows])
-            slope = (predicted - toxic[rows]).sum() + penalty[term] @ weights
+            slope = (predicted - toxic[rows]) @ strengths + penalty[term] @ weights
             slope += _SPARSITY + _SHRINKAGE * weights[term]
-            curvature = predicted @ (1 - predicted) + penalty[term, term] + _SHRINKAGE
+            curvature = (predicted * (1 - predicted)) @ strengths**2
+            curvature += penalty[term, term] + _SHRINKAGE
             step = max(min(-slope / curvature, 1), -1, -weights[term])
             weights[term] += step
-            evidence[rows] += step
+            evidence[rows] += step * strengths
         # Three imagined examples without terms, one of them toxic, keep the intercept finite.
         predicted = sigmoid(intercept + np.append(evidence, [0, 0, 0]))
         step = (toxic.sum() + 1 - predicted.sum()) / (predicted @ (1 - predicted))

@@ -121,3 +121,19 @@ def test_swapping_identities_clears_neutral_mentions_but_not_abuse(spark):
     assert min(biased) > 0.5
     assert max(mentions) < 0.1
     assert abuse > 0.9
+
+
+def test_a_repeated_stem_is_told_from_a_chance_use(spark):
+    # Made-up examples: words that start with "zyxw" stand in for abuse if they come in numbers.
+    draw = Random(1)
+
+    def text(uses: int) -> str:
+        return " ".join([*prose(draw, 30), *(f"zyxw{ending}" for ending in prose(draw, uses))])
+
+    uses = [3] * 40 + [1] * 60 + [0] * 200
+    marks = [(n, int(times > 1)) for n, times in enumerate(uses)]
+    labels = frame(spark, "doc_id int, toxic int", marks)
+    model = fit_toxicity(documents(spark, map(text, uses)), labels)
+    tested = [0, 1, 3, 50] * 10
+    found = scores(spark, model, list(map(text, tested)))
+    assert [score >= 0.5 for score in found] == [times > 1 for times in tested]
