@@ -2,7 +2,8 @@
 
 A word's script narrows the languages that it can belong to. Among those it is scored by naive Bayes
 over its letter trigrams and the word itself, and a Viterbi pass with a penalty for every switch
-picks the language of each word.
+picks the language of each word. A span whose letters fit its language no better than chance, such
+as a run of base64, counts for no language.
 """
 
 from collections import defaultdict
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.llm.arrays import lists, offsets_of, ranges, structs
+from ledgermart.llm.arrays import lists, offsets_of, ranges, sigmoid, structs
 from ledgermart.llm.batches import MEGABYTE, map_text, readable, sliced
 from ledgermart.llm.text import LETTER, MARK, Characters, CodeTable
 from ledgermart.sinks.scratch import materialize
@@ -33,6 +34,9 @@ SCRIPTS = (
 # Bounds the model, which takes half a megabyte per language.
 MAX_LANGUAGES = 256
 
+# What a change of language between two words costs, in nats.
+SWITCH_PENALTY = 12.0
+
 RESULT_TYPE = (
     "struct<lang: string, score: double, spans: array<struct<start: int, end: int, lang: string>>>"
 )
@@ -47,6 +51,9 @@ _LEAST_SCRIPT_SHARE = 0.01
 _POOLED_SHARE = 0.1
 _RULED_OUT = -1e4
 
+# A trigram counts as at least this likely against chance, so a name or a typo condemns no span.
+_LEAST_ODDS = 0.1
+
 # The text of a slice, times the number of languages, stays below this.
 _SCORED_BYTES = 4 * MEGABYTE
 
@@ -70,6 +77,22 @@ class _Features:
         self.scripts = scripts[characters.codes[words.starts]].astype(np.intp)
 
 
+@dataclass(frozen=True)
+class _Stretches:
+    """Runs of words with one label: the text, the first and last word and the label of each.
+
+    `posteriors` are by language and run. `shares` are of the text's letters; those of an unknown
+    script are left out, and the rest are weighted by the probability that they are not random.
+    """
+
+    owners: np.ndarray
+    firsts: np.ndarray
+    lasts: np.ndarray
+    labels: np.ndarray
+    posteriors: np.ndarray
+    shares: np.ndarray
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Per language, most words first: log probabilities of trigrams and words, and its scripts."""
@@ -80,55 +103,92 @@ class LanguageModel:
     written_in: np.ndarray
     scripts: CodeTable
 
-    def identify(self, text: Column | str, switch_penalty: float = 12.0) -> Column:
-        """A struct of lang, score and spans for a whole text. The penalty is in nats.
+    def identify(self, text: Column | str, switch_penalty: float = SWITCH_PENALTY) -> Column:
+        """A struct of lang, score and spans for a whole text.
 
         `spans` are character ranges [start, end) from the first to the last word of each stretch in
         one language. `score` is the share of the letters that lie in spans of `lang`, each weighted
         by the probability of its label, and `lang` has the greatest; ties go to the language with
-        the most training words. Letters of a script that no language uses count for none.
+        the most training words. Random letters, and scripts that no language uses, count for none.
 
         A text that is null or has no letter, and any text if nothing was learned, is "und" with
         score 0 and no spans.
         """
-        slice_bytes = min(MEGABYTE // 2, _SCORED_BYTES // len(self.languages))
         return map_text(
-            text, lambda texts: self._label(texts, switch_penalty), RESULT_TYPE, slice_bytes
+            text, lambda texts: self._label(texts, switch_penalty), RESULT_TYPE, self._slice_bytes
         )
 
-    def _label(self, texts: pa.Array, switch_penalty: float) -> pa.Array:
-        features = _Features(texts, self.scripts)
-        characters, words, count = features.characters, features.words, len(texts)
-        scores, is_known = self._word_scores(features)
-        path = best_paths(scores, words.counts, switch_penalty)
+    def share_in(
+        self, text: Column | str, languages: Collection[str], switch_penalty: float = SWITCH_PENALTY
+    ) -> Column:
+        """The share of a whole text's letters in spans of any of `languages`, from 0 to 1.
 
-        owners = words.owners
-        firsts = np.flatnonzero(np.diff(owners * len(self.languages) + path, prepend=-1))
-        lasts = np.append(firsts, len(path))[1:] - 1
-        evidence = np.add.reduceat(scores, firsts, axis=1, dtype=np.float64)
-        own_evidence = evidence[path[firsts], np.arange(len(firsts))]
-        confidence = np.exp(own_evidence - np.logaddexp.reduce(evidence, axis=0))
+        The spans are those of `identify`, and a text that is "und" there has a share of 0.
+        """
+        wanted = np.array([name in languages for name in self.languages])
+
+        def shares(texts: pa.Array) -> pa.Array:
+            runs = self._stretches(_Features(texts, self.scripts), switch_penalty)
+            held = runs.shares * runs.posteriors[wanted].sum(axis=0)
+            return pa.array(np.minimum(np.bincount(runs.owners, held, len(texts)), 1.0))
+
+        return map_text(text, shares, "double", self._slice_bytes)
+
+    @property
+    def is_trained(self) -> bool:
+        """Whether there was any word to learn from."""
+        return bool(self.written_in.any())
+
+    @property
+    def _slice_bytes(self) -> int:
+        return min(MEGABYTE // 2, _SCORED_BYTES // len(self.languages))
+
+    def _label(self, texts: pa.Array, switch_penalty: float) -> pa.Array:
+        features, count = _Features(texts, self.scripts), len(texts)
+        runs = self._stretches(features, switch_penalty)
+        confidence = runs.posteriors[runs.labels, np.arange(len(runs.labels))]
         held = np.zeros((count, len(self.languages)))
-        letters = np.add.reduceat(features.lengths * is_known, firsts)
-        np.add.at(held, (owners[firsts], path[firsts]), letters * confidence)
-        shares = held.max(axis=1) / np.maximum(np.bincount(owners, features.lengths, count), 1)
+        np.add.at(held, (runs.owners, runs.labels), runs.shares * confidence)
 
         names = pa.array([*self.languages, UNDETERMINED])
-        decided = np.maximum.reduceat(characters.kinds, characters.starts) >= LETTER
-        decided &= self.written_in.any()
-        firsts, lasts = (side[decided[owners[side]]] for side in (firsts, lasts))
-        origins = characters.starts[owners[firsts]]
+        decided = np.bincount(runs.owners, minlength=count) > 0
+        origins = features.characters.starts[runs.owners]
         spans = structs(
-            start=(words.starts[firsts] - origins).astype(np.int32),
-            end=(words.ends[lasts] - origins).astype(np.int32),
-            lang=names.take(path[firsts]),
+            start=(features.words.starts[runs.firsts] - origins).astype(np.int32),
+            end=(features.words.ends[runs.lasts] - origins).astype(np.int32),
+            lang=names.take(runs.labels),
         )
         return structs(
             lang=names.take(np.where(decided, held.argmax(axis=1), len(self.languages))),
-            score=np.minimum(shares, 1) * decided,
-            spans=lists(owners[firsts], spans, count),
+            score=np.minimum(held.max(axis=1), 1),
+            spans=lists(runs.owners, spans, count),
         )
 
+    def _stretches(self, features: _Features, switch_penalty: float) -> _Stretches:
+        """The runs of the best path through every text that has a letter."""
+        characters, words = features.characters, features.words
+        scores, is_known = self._word_scores(features)
+        path, owners = best_paths(scores, words.counts, switch_penalty), words.owners
+        firsts = np.flatnonzero(np.diff(owners * len(self.languages) + path, prepend=-1))
+        lasts = np.append(firsts, len(path))[1:] - 1
+
+        evidence = np.add.reduceat(scores, firsts, axis=1, dtype=np.float64)
+        posteriors = np.exp(evidence - np.logaddexp.reduce(evidence, axis=0))
+        letters = np.add.reduceat(features.lengths * is_known, firsts)
+        shares = letters / np.bincount(owners, features.lengths)[owners[firsts]]
+        shares *= self._not_random(features, path, firsts)
+
+        has_letter = np.maximum.reduceat(characters.kinds, characters.starts) >= LETTER
+        kept = has_letter[owners[firsts]] & self.is_trained
+        fields = (owners[firsts], firsts, lasts, path[firsts], posteriors, shares)
+        return _Stretches(*(field[..., kept] for field in fields))
+
+    def _not_random(self, features: _Features, path: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        """The probability that each run's trigrams come from its language and not from chance."""
+        own = self.trigram_scores[np.repeat(path, features.lengths), features.trigrams]
+        gains = np.maximum(own + np.log(_BUCKETS), np.log(_LEAST_ODDS))
+        return sigmoid(np.add.reduceat(gains, offsets_of(features.lengths)[firsts]) / 3)
+
     def _word_scores(self, features: _Features) -> tuple[np.ndarray, np.ndarray]:
         """Scores by language and word, and whether any language uses each word's script."""
         firsts = offsets_of(features.lengths)[:-1]
@@ -196,6 +256,23 @@ def keep_identified(
     return docs.where(found["lang"].isin(sorted(wanted)) & (found["score"] >= min_score))
 
 
+def keep_written_in(
+    docs: DataFrame,
+    model: LanguageModel,
+    min_share: float = 0.5,
+    languages: Collection[str] | None = None,
+) -> DataFrame:
+    """The rows with at least `min_share` of their `text` in `languages`, or in any, taken together.
+
+    Unlike `keep_identified`, this keeps a text in several wanted languages of which none prevails.
+    Texts that are null or have no letter go. All columns and repeated rows are kept as they are.
+    """
+    if not 0 < min_share <= 1:
+        raise ValueError("the share must be above 0 and at most 1")
+    wanted = model.languages if languages is None else languages
+    return docs.where(model.share_in("text", wanted) >= min_share)
+
+
 def best_paths(scores: np.ndarray, lengths: np.ndarray, switch_penalty: float) -> np.ndarray:
     """Viterbi: the label of every word, given scores by label and word and the words per text.
 

@@ -2,12 +2,13 @@
 
 from itertools import pairwise, product
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 
 from ledgermart.llm import queries
-from ledgermart.llm.languages import best_paths, fit_languages, keep_identified
+from ledgermart.llm.languages import best_paths, fit_languages, keep_identified, keep_written_in
 from tests.llm.support import ODD_TEXTS, column_by_id, documents, is_held_out, prose, with_clashes
 from tests.support import frame, records, sample_folder, tuples
 
@@ -77,6 +78,19 @@ def test_the_filter_keeps_confident_rows_of_the_wanted_languages(spark, model):
     assert tuples(twice, "doc_id", "score") == [(1, "extra")] * 2
 
 
+def test_a_text_in_several_wanted_languages_is_kept_and_random_letters_are_not(spark, model):
+    draw = Random(4)
+    babel = " ".join(passage(draw, lang, 30) for lang in ALPHABETS)
+    noise = " ".join(prose(draw, 50, ascii_lowercase))
+    docs = documents(spark, [babel, noise, None, "", "12 34", "\u0301", "ελληνικά"])
+    assert tuples(keep_written_in(docs.union(docs), model), "doc_id", "score") == [(0, "extra")] * 2
+    assert tuples(keep_written_in(docs, model, languages=["soft", "east"]), "doc_id") == [(0,)]
+    assert keep_written_in(docs, model, languages=["east"]).isEmpty()
+    assert identified(spark, model, [noise])[0]["score"] < 0.01
+    shares = tuples(documents(spark, ODD_TEXTS).select(model.share_in("text", ALPHABETS)))
+    assert all(0 <= share <= 1 for (share,) in shares)
+
+
 def test_held_out_documents_get_their_language(spark):
     folder = sample_folder("sf0.01")
     truth = column_by_id(folder, "documents", "lang")
