@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.llm.decontamination import drop_contaminated
 from ledgermart.llm.encoding import tokenizer_file
-from ledgermart.llm.languages import keep_identified
+from ledgermart.llm.languages import keep_written_in
 from ledgermart.llm.near_duplicates import drop_duplicates
 from ledgermart.llm.packing import encode_pieces, pack_pieces
 from ledgermart.llm.queries import (
@@ -31,12 +31,13 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not at least half in one language, and those without letters.
+    """Drop the documents that are not at least half in known languages, and those without letters.
 
     Languages are learned from the rows that have a `lang`. A row without one is judged like any
-    other, but if no row has one, nothing can be identified and nothing stays.
+    other, but if there is nothing to learn from, nothing can be judged and all rows stay.
     """
-    return keep_identified(docs, language_model(docs))
+    model = language_model(docs)
+    return keep_written_in(docs, model) if model.is_trained else docs
 
 
 def remove_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
