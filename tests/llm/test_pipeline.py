@@ -58,6 +58,11 @@ def test_every_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path, monke
     assert tuples(packed.where("piece = 0"), "doc_id") == list(zip(received[-1]))
 
 
+def test_documents_stay_if_no_language_can_be_learned(spark):
+    docs = frame(spark, SCHEMAS["documents"], [(1, "some words", None, None, None)])
+    assert tuples(corpus_pipeline.remove_unidentified(spark, docs, "")) == tuples(docs)
+
+
 @pytest.fixture(scope="module")
 def empty(spark, tmp_path_factory) -> str:
     tables = {name: frame(spark, schema, []) for name, schema in SCHEMAS.items()}
