@@ -1,6 +1,6 @@
 """The input tables of a run."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
 
@@ -77,24 +77,32 @@ class Inputs:
         found = side_by_side(self.spark, checks)
         self._require_sound([problem for problems in found for problem in problems])
 
+    def check_files(self, name: str, files: Iterable[str]) -> None:
+        """`check` for single files of a stored table, each of which has a schema of its own."""
+        kind = self._format(name)
+
+        def problems(file: str) -> list[str]:
+            found = _mismatches(name, self.spark.read.load(file, kind))
+            return [f"{problem} in {file}" for problem in found]
+
+        if kind != "json":
+            found = side_by_side(self.spark, (partial(problems, file) for file in files))
+            self._require_sound([problem for own in found for problem in own])
+
     @staticmethod
     def _require_sound(problems: list[str]) -> None:
         if problems:
             raise SchemaMismatch("; ".join(problems))
 
     def _problems(self, name: str) -> list[str]:
-        def against(stored: DataFrame) -> list[str]:
-            declared = StructType.fromDDL(INPUT_SCHEMAS[name])
-            return [f"{name}.{problem}" for problem in schema_problems(declared, stored.schema)]
-
         if name in self.supplied:
-            return against(self.supplied[name])
+            return _mismatches(name, self.supplied[name])
         kind = self._format(name)
         path = f"{self.folder}/{name}.{kind}"
         if kind == "json" or path in self._sound_paths:
             return []
         try:
-            problems = against(self.spark.read.load(path, kind))
+            problems = _mismatches(name, self.spark.read.load(path, kind))
         except AnalysisException as error:
             # A folder in which no file has landed yet has no schema.
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
@@ -113,3 +121,8 @@ class Inputs:
 
 
 Source = str | Inputs
+
+
+def _mismatches(name: str, stored: DataFrame) -> list[str]:
+    declared = StructType.fromDDL(INPUT_SCHEMAS[name])
+    return [f"{name}.{problem}" for problem in schema_problems(declared, stored.schema)]

@@ -21,10 +21,9 @@ from ledgermart.streaming.runner import (
     CATCH_UP,
     Lookup,
     StreamOptions,
+    TableStream,
     append_batch,
     fold_batch,
-    read_stream,
-    run_stream,
     without_repeats,
 )
 
@@ -86,8 +85,7 @@ def stream_routed_swaps(
         day = period_start("transfer_time", DAY).alias("transfer_time")
         append_batch(trace_days, arrived.select(TRACE, day).distinct(), number)
 
-    operations = read_stream(inputs, "jetton_operations", options)
-    run_stream(operations, handle, warehouse, LIVE_SWAPS.name, options)
+    TableStream(inputs, "jetton_operations", options).run(handle, warehouse, LIVE_SWAPS.name)
     return warehouse[LIVE_SWAPS].read()
 
 
@@ -100,7 +98,7 @@ def stream_wallet_balances(
     """
     marts, warehouse = Marts(spark, source), Warehouse.of(spark, output)
     table, states = warehouse[LIVE_BALANCES], warehouse[LIVE_WALLET_STATES]
-    operations = read_stream(marts.inputs, "jetton_operations", options).where("successful")
+    operations = TableStream(marts.inputs, "jetton_operations", options, _successful)
     tokens = Lookup(marts.inputs, "jetton_wallets", transfers.wallet_tokens)
     if not states.exists():
         states.replace(balances.latest_states(marts.wallet_states))
@@ -121,7 +119,7 @@ def stream_wallet_balances(
         fold_batch(table, changes.withColumnRenamed("delta", "balance_newest"), combine, number)
 
     handle_once = without_repeats(handle, warehouse, LIVE_BALANCES.name, _happened_at())
-    run_stream(operations, handle_once, warehouse, LIVE_BALANCES.name, options)
+    operations.run(handle_once, warehouse, LIVE_BALANCES.name)
     return table.read()
 
 
@@ -149,11 +147,15 @@ def stream_nft_holders(
         ]
         fold_batch(holders, union_all(partials), combine, number)
 
-    moves = read_stream(inputs, "nft_transfers", options).where("successful")
+    moves = TableStream(inputs, "nft_transfers", options, _successful)
     handle_once = without_repeats(handle, warehouse, LIVE_NFT_HOLDERS.name, _happened_at())
-    run_stream(moves, handle_once, warehouse, LIVE_NFT_HOLDERS.name, options)
+    moves.run(handle_once, warehouse, LIVE_NFT_HOLDERS.name)
     return holders.read().drop("last_msg_id")
 
 
+def _successful(rows: DataFrame) -> DataFrame:
+    return rows.where("successful")
+
+
 def _happened_at() -> Column:
     return F.timestamp_seconds("utime")

@@ -25,9 +25,9 @@ from ledgermart.streaming.runner import (
     CATCH_UP,
     Lookup,
     StreamOptions,
+    TableStream,
     append_batch,
     fold_batch,
-    read_stream,
     run_stream,
     without_repeats,
 )
@@ -97,8 +97,9 @@ def stream_tickers(
         append_batch(kept, arrived.distinct(), number)
         side_by_side(spark, [partial(report, arrived), partial(convert, arrived)])
 
-    landed = read_stream(inputs, "http_responses", options).where(F.col("source").isin(*EXCHANGES))
-    run_stream(landed, handle, warehouse, LIVE_QUOTES.name, options)
+    from_exchange = F.col("source").isin(*EXCHANGES)
+    landed = TableStream(inputs, "http_responses", options, lambda rows: rows.where(from_exchange))
+    landed.run(handle, warehouse, LIVE_QUOTES.name)
     return quotes.read()
 
 
@@ -124,9 +125,11 @@ def stream_hourly_prices(
         point = {"hour_start": period_start("build_time", HOUR), "points": F.lit(1), **parts}
         fold_batch(charts, arrived.withColumns(point), combine, number)
 
-    builds = read_stream(Inputs.of(spark, source), "earlier_builds", options)
-    history = reports.addressed_rows(builds, TOP_MART)
-    run_stream(history, handle, warehouse, LIVE_CHARTS.name, options)
+    def history(builds: DataFrame) -> DataFrame:
+        return reports.addressed_rows(builds, TOP_MART)
+
+    builds = TableStream(Inputs.of(spark, source), "earlier_builds", options, history)
+    builds.run(handle, warehouse, LIVE_CHARTS.name)
     return charts.read().drop(*parts)
 
 
@@ -178,8 +181,7 @@ def stream_active_owners_24h(
         steps = sketches.owner_sketches(sent, WINDOW_STEP, "step")
         fold_batch(activity, _in_windows(steps), combine, number)
 
-    operations = read_stream(inputs, "jetton_operations", options)
-    run_stream(operations, handle, warehouse, LIVE_ACTIVITY.name, options)
+    TableStream(inputs, "jetton_operations", options).run(handle, warehouse, LIVE_ACTIVITY.name)
     return activity.read().drop("sketch")
 
 

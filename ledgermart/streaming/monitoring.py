@@ -17,6 +17,7 @@ from ledgermart.sources.inputs import Inputs, Source
 from ledgermart.streaming.runner import (
     CATCH_UP,
     StreamOptions,
+    TableStream,
     append_batch,
     read_stream,
     run_stream,
@@ -135,7 +136,9 @@ def stream_tvl_alerts(
         alerts = monitoring.pool_alerts(history, steps, min_percent, min_pool)
         warehouse[LIVE_POOL_ALERTS].merge(alerts, cleared=steps)
 
-    builds = read_stream(Inputs.of(spark, source), "earlier_builds", options)
-    pool_values = reports.addressed_rows(builds, TVL_MART)
-    run_stream(pool_values, handle, warehouse, LIVE_POOL_ALERTS.name, options)
+    def pool_values(builds: DataFrame) -> DataFrame:
+        return reports.addressed_rows(builds, TVL_MART)
+
+    builds = TableStream(Inputs.of(spark, source), "earlier_builds", options, pool_values)
+    builds.run(handle, warehouse, LIVE_POOL_ALERTS.name)
     return warehouse[LIVE_POOL_ALERTS].read()

@@ -6,6 +6,7 @@ touches. So no state store grows with history, and no row is ever too late.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +43,37 @@ def read_stream(inputs: Inputs, name: str, options: StreamOptions) -> DataFrame:
     return inputs.stream(name, options.reader_options)
 
 
+class TableStream:
+    """An input table as a stream that stops at a file which lacks a column, without consuming it.
+
+    Such a column reads as null, so only a batch's files with a wholly null column are opened again.
+    `prepare` is applied to each batch after that, since a filter could hide such a file's rows.
+    """
+
+    def __init__(
+        self,
+        inputs: Inputs,
+        table: str,
+        options: StreamOptions,
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self._inputs, self._table, self._options, self._prepare = inputs, table, options, prepare
+        self._rows = read_stream(inputs, table, options)
+        self._is_stored = table not in inputs.supplied
+        if self._is_stored:
+            self._rows = self._rows.withColumn("_file", F.col("_metadata.file_path"))
+
+    def run(self, handle: BatchHandler, warehouse: Warehouse, name: str) -> None:
+        """`run_stream` over the checked and prepared batches."""
+
+        def handle_checked(rows: DataFrame, number: int) -> None:
+            if self._is_stored:
+                self._inputs.check_files(self._table, _files_with_a_null_column(rows))
+            handle(self._prepare(rows.drop("_file")), number)
+
+        run_stream(self._rows, handle_checked, warehouse, name, self._options)
+
+
 class Lookup:
     """Something worked out from a standing table, and stored until that table's files change."""
 
@@ -140,5 +172,11 @@ def fold_batch(table: Table, partials: DataFrame, combine: Sequence[Column], num
     table.merge(changed, batch=number)
 
 
+def _files_with_a_null_column(rows: DataFrame) -> list[str]:
+    fewest = F.least(*map(F.count, rows.columns)).alias("values")
+    files = rows.groupBy("_file").agg(fewest).where(F.col("values") == 0)
+    return [unquote(file) for file, _ in files.collect()]
+
+
 def _has_batch(table: Table, number: int) -> bool:
     return table.marks().get("batch", -1) >= number

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
@@ -185,6 +186,20 @@ def test_a_missing_column_is_refused_before_anything_starts(spark, tangled, tmp_
         command(spark, tmp_path)
 
 
+def test_a_later_file_without_a_column_stops_the_stream_until_it_is_mended(spark, tmp_path):
+    move = {"msg_id": 1, "nft_item": "item", "new_owner": "bob", "successful": True}
+    move |= {"created_lt": 1, "utime": 1, "parsed_at": DEFAULT_AS_OF}
+    moves = arrow_table(INPUT_SCHEMAS["nft_transfers"], [move])
+    folder, output = land(tmp_path / "with space"), tmp_path / "output"
+    file = f"{folder}/nft_transfers.parquet/part-001.parquet"
+    pq.write_table(moves.drop_columns("successful"), file)
+    with pytest.raises(StreamingQueryException, match="successful is missing in .*part-001"):
+        streaming.stream_nft_holders(spark, folder, output)
+    pq.write_table(moves, file)
+    holders = streaming.stream_nft_holders(spark, folder, output)
+    assert tuples(holders, "address", "holder") == [("item", "bob")]
+
+
 def test_a_supplied_table_is_followed_if_it_is_a_stream_and_else_refused(spark, tangled, tmp_path):
     inputs, elsewhere = Inputs(spark, tangled), Inputs(spark, land(tmp_path))
     followed = inputs.supplying(earlier_builds=elsewhere.stream("earlier_builds", {}))
