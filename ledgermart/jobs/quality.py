@@ -41,7 +41,7 @@ def broken_reference_audit(spark: SparkSession, source: Source, output: Output =
     """Count the references between tables that lead nowhere, and store them for re-indexing."""
     inputs = Inputs.of(spark, source)
     inputs.check(*(name for link in audits.LINKS for name in (link.table, link.target_table)))
-    followed = materialize(audits.follow_links(inputs))
+    followed = audits.follow_links(inputs)
     broken = followed.where(F.col("broken_value").isNotNull())
     Warehouse.of(spark, output)[BROKEN_REFERENCES].replace(broken)
     return audits.link_summary(followed)

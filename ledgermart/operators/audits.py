@@ -9,13 +9,17 @@ from ledgermart.functions.amounts import or_zero, total
 from ledgermart.functions.text import fold_symbol
 from ledgermart.functions.times import utc_date
 from ledgermart.operators.transfers import transfer_attempts
+from ledgermart.parallel import side_by_side
 from ledgermart.relational.frames import literal_rows, union_all
 from ledgermart.relational.joins import skew_join, with_membership
 from ledgermart.relational.keys import last_parsed
-from ledgermart.sinks.scratch import materialize
+from ledgermart.sinks.scratch import materialize, materialize_in_tasks
 from ledgermart.sources.inputs import Inputs
 from ledgermart.sources.registry import swap_pools
 
+# How many of a link's referring and target rows one task matches with each other.
+ROWS_PER_TASK = 2_000_000
+
 
 @dataclass(frozen=True)
 class Link:
@@ -44,30 +48,44 @@ LINKS = (
 )
 
 
-def follow_links(inputs: Inputs) -> DataFrame:
+def follow_links(inputs: Inputs, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """link, is_null, broken_value, rows: a row per broken value, with the others lumped together.
 
-    Values are counted before they are looked up, so a hot or null value is joined once.
+    A link's values and its targets meet in one aggregate, which combines a hot or null value
+    map-side. The number of tasks follows the tables' rows, so a task's memory does not. The result
+    is stored.
     """
 
     def follow(link: Link) -> DataFrame:
         targets = inputs[link.target_table]
         if link.target_kind:
             targets = targets.where(F.col("kind") == link.target_kind)
-        values = inputs[link.table].groupBy(F.col(link.column).alias("value")).count()
-        known = targets.select(F.col(link.target_column).alias("target")).distinct()
-        return values.join(known, F.col("value") == F.col("target"), "left").select(
-            F.lit(link.name).alias("link"),
-            F.col("value").isNull().alias("is_null"),
-            F.when(F.col("target").isNull(), F.col("value").cast("string")).alias("broken_value"),
-            "count",
+        values = inputs[link.table].select(link.column, F.lit(False))
+        both = values.union(targets.select(link.target_column, F.lit(True)))
+        value, is_target = F.col("value"), F.col("is_target")
+        return (
+            both.toDF("value", "is_target")
+            .groupBy(value)
+            .agg(F.count_if(~is_target).alias("count"), F.bool_or(is_target).alias("known"))
+            .where(F.col("count") > 0)
+            .select(
+                F.lit(link.name).alias("link"),
+                value.isNull().alias("is_null"),
+                F.when(~F.col("known"), value.cast("string")).alias("broken_value"),
+                "count",
+            )
         )
 
-    return (
+    tables = sorted({name for link in LINKS for name in (link.table, link.target_table)})
+    counts = side_by_side(inputs.spark, (inputs[name].count for name in tables))
+    sizes = dict(zip(tables, counts, strict=True))
+    most_rows = max(sizes[link.table] + sizes[link.target_table] for link in LINKS)
+    followed = (
         union_all(map(follow, LINKS))
         .groupBy("link", "is_null", "broken_value")
         .agg(F.sum("count").alias("rows"))
     )
+    return materialize_in_tasks(followed, most_rows // rows_per_task + 1)
 
 
 def link_summary(followed: DataFrame) -> DataFrame:
