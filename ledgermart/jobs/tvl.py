@@ -13,6 +13,7 @@ from ledgermart.operators import readings
 from ledgermart.parallel import side_by_side
 from ledgermart.plans.marts import BALANCE_INPUTS, SWAP_INPUTS, Marts
 from ledgermart.relational.frames import union_all
+from ledgermart.relational.joins import sifted
 from ledgermart.sinks.layouts import (
     CHAIN_ACCOUNTS,
     DEX_POOL_BALANCES,
@@ -126,7 +127,8 @@ def store_readings(marts: Marts, warehouse: Warehouse) -> DataFrame:
     table, log = warehouse[POOL_READINGS], AnswerLog(warehouse, EXECUTOR)
     landed = marts.inputs["http_responses"].where(F.col("source") == EXECUTOR)
     answers = materialize(readings.read_executor_answers(log.unread(landed)))
-    parts = materialize(readings.reading_parts(answers, marts.inputs["account_state"]))
+    states = sifted(marts.inputs["account_state"], answers, ["state_id"])
+    parts = materialize(readings.reading_parts(answers, states))
     report = partial(warehouse[UNUSABLE_ANSWERS[EXECUTOR]].insert_new, unusable(answers))
     store = partial(table.insert_new, readings.pool_readings(parts))
     side_by_side(warehouse.spark, [report, store])

@@ -1,10 +1,59 @@
 """How many rows the jobs put into one task, and how many they move between tasks."""
 
+from collections.abc import Callable
+from hashlib import sha256
+from uuid import uuid4
+
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermart.operators import audits
+from ledgermart import jobs
+from ledgermart.constants import DEFAULT_AS_OF
+from ledgermart.functions.times import DAY
+from ledgermart.operators import audits, balances
+from ledgermart.relational import joins, running
 from ledgermart.sources.inputs import Inputs
-from tests.support import land, tuples
+from tests.support import Definitions, assert_matches_definition, frame, land, tuples
+from tests.tangled import tangled_tables
+
+IDLE_ROWS = 60_000
+
+
+def address(kind: str, number: int) -> str:
+    """An address that is made up for the test, and as long as a real one."""
+    return sha256(f"{kind}{number}".encode()).hexdigest()[:48]
+
+
+@pytest.fixture(scope="module")
+def padded(spark, tmp_path_factory) -> str:
+    """Small inputs, plus many messages and old transfers that change no swap and no balance."""
+    folder = tmp_path_factory.mktemp("padded")
+    land(folder, **tangled_tables(seed=2))
+    messages, operations = [], []
+    for n in range(10**9, 10**9 + IDLE_ROWS):
+        ids = {"msg_id": n, "in_tx_id": n, "out_tx_id": n, "created_lt": 1}
+        messages.append({**ids, "source": address("s", n), "destination": address("d", n)})
+        parties = {"wallet": address("w", n), "destination_owner": address("o", n)}
+        terms = {"kind": "transfer", "successful": True, "amount": 1, "utime": 0}
+        operations.append({**ids, **parties, **terms, "parsed_at": DEFAULT_AS_OF - 9 * DAY})
+    return land(folder, chain_messages=messages, jetton_operations=operations)
+
+
+def bytes_per_idle_row(spark: SparkSession, job: Callable[..., DataFrame], folder: str) -> float:
+    """What a job shuffles when no table is small enough to be broadcast."""
+    session, context, group = spark.newSession(), spark.sparkContext, uuid4().hex
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        tuples(job(session, folder))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    started = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = filter(tracker.getStageInfo, {stage for each in started for stage in each.stageIds})
+    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages) / IDLE_ROWS
 
 
 def test_the_audit_takes_more_tasks_for_more_rows_and_leaves_the_session_alone(spark, tmp_path):
@@ -21,3 +70,31 @@ def test_the_audit_takes_more_tasks_for_more_rows_and_leaves_the_session_alone(s
             ("chain_messages.out_tx_id", size, size, 0, 0),
         ]
     assert spark.conf.getAll == settings
+
+
+def test_a_sieve_keeps_every_match_and_few_other_rows(spark, monkeypatch):
+    rows = frame(spark, "id bigint", [(None,), (0,), *((n,) for n in range(20_000))])
+    wanted = frame(spark, "id int", [(None,), *((n,) for n in range(0, 20_000, 20))])
+    for words, most in ((joins.SIEVE_WORDS, 1010), (256, 1500), (1, 20_002)):
+        monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+        kept = joins.sifted(rows, wanted, ["id"])
+        assert kept.where("id IS NULL OR id % 20 = 0").count() == 1002
+        assert kept.count() <= most
+
+
+def test_balances_are_exact_when_addresses_share_hashes(spark, tangled, monkeypatch):
+    def weak(*names: str):
+        return F.pmod(F.xxhash64(*names), F.lit(3))
+
+    monkeypatch.setattr(running, "key_hash", lambda _, keys: weak(*keys))
+    monkeypatch.setattr(balances, "_hashed", lambda *names: [weak(n).alias(n) for n in names])
+    expected = Definitions(tangled).table("jetton_balances")
+    assert_matches_definition(jobs.jetton_balances(spark, tangled), expected)
+
+
+def test_a_swap_build_does_not_shuffle_the_messages_of_other_traces(spark, padded):
+    assert 0 < bytes_per_idle_row(spark, jobs.dex_swaps, padded) < 30
+
+
+def test_a_balance_build_does_not_shuffle_the_addresses_of_idle_operations(spark, padded):
+    assert 0 < bytes_per_idle_row(spark, jobs.jetton_balances, padded) < 96
