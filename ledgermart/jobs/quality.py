@@ -84,6 +84,7 @@ def key_conflict_report(
         loaded = conflicts.with_staged(inputs[target], inputs[waiting])
         inputs = inputs.supplying(**{target: loaded})
     marts = Marts(spark, inputs)
+    marts.wallet_tokens = materialize(marts.wallet_tokens)
     checks = {
         "dex_swaps": lambda: marts.checked_swaps,
         "dex_pool_balances": lambda: marts.check_reserves(every_wallet=True),

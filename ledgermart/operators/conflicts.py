@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermart.relational.joins import skew_join
+from ledgermart.relational.joins import sifted_join, skew_join
 from ledgermart.relational.running import with_row_number
 from ledgermart.sinks.scratch import materialize
 
@@ -11,7 +11,7 @@ from ledgermart.sinks.scratch import materialize
 def with_staged(table: DataFrame, staged: DataFrame) -> DataFrame:
     """A table as it will be after loading: with the staged rows whose first column it lacks."""
     key = table.columns[0]
-    loaded = table.join(staged.select(key), key, "left_semi").select(key)
+    loaded = materialize(sifted_join(table.select(key), staged.select(key), [key], "left_semi"))
     return table.unionByName(staged.join(loaded, key, "left_anti"))
 
 

@@ -98,3 +98,8 @@ def test_a_swap_build_does_not_shuffle_the_messages_of_other_traces(spark, padde
 
 def test_a_balance_build_does_not_shuffle_the_addresses_of_idle_operations(spark, padded):
     assert 0 < bytes_per_idle_row(spark, jobs.jetton_balances, padded) < 96
+
+
+def test_idle_messages_and_operations_add_little_to_a_conflict_report(spark, tangled, padded):
+    without = bytes_per_idle_row(spark, jobs.key_conflict_report, tangled)
+    assert 0 < bytes_per_idle_row(spark, jobs.key_conflict_report, padded) < without + 30
