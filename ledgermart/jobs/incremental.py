@@ -12,6 +12,7 @@ These are the same tables that the full builds publish, and readers need not kno
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +31,10 @@ from ledgermart.functions.times import (
 )
 from ledgermart.operators import balances, swaps
 from ledgermart.operators.monitoring import OPERATION_MAX_AGE
-from ledgermart.operators.transfers import wallet_tokens
+from ledgermart.operators.transfers import tokens_for, wallet_tokens
 from ledgermart.plans.marts import BALANCE_INPUTS, SWAP_INPUTS, Marts
 from ledgermart.relational.frames import checksum, union_all
+from ledgermart.relational.joins import null_safe_join, sifted, sifted_join
 from ledgermart.sinks.layouts import DEX_SWAPS, JETTON_BALANCES, JETTON_OPERATIONS
 from ledgermart.sinks.scratch import materialize, scratch_scope
 from ledgermart.sinks.swap_feed import SwapFeed
@@ -176,10 +178,13 @@ def advance_balances(inputs: Inputs, warehouse: Warehouse, until: datetime | Non
     with scratch_scope(inputs.spark):
         wallet_rows = _WalletRows(marts.wallets, warehouse, JETTON_BALANCES)
         if parsed.name in table.marks():
-            affected = _affected_wallets(marts, wallet_rows, parsed, read)
-            tokens = marts.wallet_tokens
-            updated = balances.balances_of(affected, read.included, parsed.included, tokens)
-            stored = table.read().join(updated.select("wallet_address"), "wallet_address")
+            affected = materialize(_affected_wallets(marts, wallet_rows, parsed, read))
+            touching = balances.operations_touching(affected, parsed.included)
+            tokens = materialize(tokens_for(marts.wallets, touching))
+            updated = materialize(
+                balances.balances_of(affected, read.included, parsed.included, tokens)
+            )
+            stored = sifted(table.read(), updated, updated.columns)
             table.merge(updated.subtract(stored), **parsed.mark, **read.mark)
         else:
             known = inputs.supplying(jetton_operations=parsed.included, account_state=read.included)
@@ -226,19 +231,26 @@ class _WalletRows:
         seen = Layout(f"{layout.name}_wallet_rows", "state_id bigint", key=("state_id",))
         self._wallets, self._seen = wallets, warehouse[seen]
         unseen = wallets.join(self._seen.read(), "state_id", "left_anti")
-        self.new = materialize(unseen.select("state_id", "address"))
+        self._new_ids = materialize(unseen.select("state_id"))
+
+    @cached_property
+    def new(self) -> DataFrame:
+        """The `address` of the new rows."""
+        likely = sifted(self._wallets, self._new_ids, ["state_id"])
+        rows = null_safe_join(likely, self._new_ids, ["state_id"], "left_semi")
+        return materialize(rows.select("address"))
 
     def with_changed_token(self, operations: DataFrame) -> DataFrame:
         """The operations on wallets whose token the new rows set, change or unset."""
-        after = self._wallets.join(self.new, "address", "left_semi")
-        before = after.join(self.new.select("state_id"), "state_id", "left_anti")
+        after = sifted_join(self._wallets, self.new, ["address"], "left_semi")
+        before = after.join(self._new_ids, "state_id", "left_anti")
         either = wallet_tokens(before).union(wallet_tokens(after))
         changed = either.groupBy(*either.columns).count().where(F.col("count") == 1)
-        return operations.join(materialize(changed), "wallet", "left_semi")
+        return sifted_join(operations, materialize(changed), ["wallet"], "left_semi")
 
     def record(self) -> None:
         """Note that the table now includes the new rows."""
-        self._seen.append(self.new)
+        self._seen.append(self._new_ids)
 
 
 def _affected_wallets(
@@ -247,15 +259,17 @@ def _affected_wallets(
     """All rows of the wallets that new operations, states or wallet rows may have changed."""
     addressed = marts.wallets.withColumnRenamed("address", "wallet_address")
     rerouted = wallet_rows.with_changed_token(parsed.included)
-    receivers = rerouted.select(F.col("destination_owner").alias("owner"))
+    receivers = materialize(rerouted.select(F.col("destination_owner").alias("owner")).distinct())
+    posted = balances.postings(parsed.arrivals, tokens_for(marts.wallets, parsed.arrivals))
     causes = [
-        balances.posted_wallets(addressed, balances.postings(parsed.arrivals, marts.wallet_tokens)),
-        addressed.join(read.arrivals, "state_id", "left_semi"),
-        addressed.join(receivers, "owner", "left_semi"),
+        balances.posted_wallets(addressed, posted),
+        sifted_join(addressed, read.arrivals, ["state_id"], "left_semi"),
+        sifted_join(addressed, receivers, ["owner"], "left_semi"),
         wallet_rows.new.withColumnRenamed("address", "wallet_address"),
     ]
     affected = union_all(cause.select("wallet_address") for cause in causes).distinct()
-    return marts.wallets.join(materialize(affected.toDF("address")), "address", "left_semi")
+    addresses = materialize(affected.toDF("address"))
+    return sifted_join(marts.wallets, addresses, ["address"], "left_semi")
 
 
 def _changes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:

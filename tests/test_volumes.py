@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from ledgermart import jobs
 from ledgermart.constants import DEFAULT_AS_OF
 from ledgermart.functions.times import DAY
+from ledgermart.jobs import incremental
 from ledgermart.operators import audits, balances
 from ledgermart.relational import joins, running
+from ledgermart.sinks.layouts import JETTON_BALANCES
+from ledgermart.sinks.warehouse import Warehouse
 from ledgermart.sources.inputs import Inputs
 from tests.support import Definitions, assert_matches_definition, frame, land, tuples
 from tests.tangled import tangled_tables
@@ -103,3 +106,22 @@ def test_a_balance_build_does_not_shuffle_the_addresses_of_idle_operations(spark
 def test_idle_messages_and_operations_add_little_to_a_conflict_report(spark, tangled, padded):
     without = bytes_per_idle_row(spark, jobs.key_conflict_report, tangled)
     assert 0 < bytes_per_idle_row(spark, jobs.key_conflict_report, padded) < without + 30
+
+
+def test_a_balance_update_does_not_shuffle_the_wallets_that_nothing_reaches(spark, tmp_path):
+    def wallet(n: int) -> dict:
+        parsed = {"address": address("w", n), "owner": address("o", n), "jetton_master": "T"}
+        return {"state_id": n, "check_time": n, "last_tx_lt": 0, "balance": 5, **parsed}
+
+    def update(session: SparkSession, folder: str) -> DataFrame:
+        warehouse = Warehouse(session, str(tmp_path / "marts"))
+        incremental.advance_balances(Inputs(session, folder), warehouse)
+        return warehouse[JETTON_BALANCES].read().where("balance <> 5")
+
+    wallets = list(map(wallet, range(IDLE_ROWS)))
+    update(spark, land(tmp_path, jetton_wallets=wallets, account_state=wallets))
+    timing = {"msg_id": 1, "created_lt": 1, "utime": 0, "parsed_at": DEFAULT_AS_OF}
+    mint = {"kind": "mint", "successful": True, "wallet": address("w", 7), "amount": 2} | timing
+    assert 0 < bytes_per_idle_row(spark, update, land(tmp_path, jetton_operations=[mint])) < 30
+    stored = Warehouse(spark, str(tmp_path / "marts"))[JETTON_BALANCES].read()
+    assert tuples(stored.groupBy("balance").count()) == [(5, IDLE_ROWS - 1), (7, 1)]
