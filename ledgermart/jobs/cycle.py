@@ -13,7 +13,8 @@ from ledgermart.functions.times import as_utc, instant
 from ledgermart.jobs import nft, quality, tickers, top_list, tvl
 from ledgermart.parallel import side_by_side
 from ledgermart.plans.marts import Marts
-from ledgermart.plans.published import QUOTE_TABLES, with_stored_marts
+from ledgermart.plans.published import QUOTE_TABLES
+from ledgermart.plans.shared import SharedMarts
 from ledgermart.relational.frames import literal_rows
 from ledgermart.sinks.files import VersionLog
 from ledgermart.sinks.layouts import (
@@ -110,7 +111,7 @@ def scheduled_cycle(
     """
     inputs, warehouse = Inputs.of(spark, source), Warehouse.of(spark, output)
     inputs.check(*REQUIRED_TABLES)
-    cycle = _Cycle(inputs, warehouse, as_utc(as_of))
+    cycle = _Cycle(SharedMarts(inputs, as_utc(as_of)), warehouse, as_utc(as_of))
     with exclusive_run(warehouse.location / LEASE_FOLDER) as confirm_lease:
         for wave in WAVES:
             confirm_lease()
@@ -128,7 +129,7 @@ def scheduled_cycle(
 class _Cycle:
     """What has become of the tasks of one run."""
 
-    inputs: Inputs
+    marts: SharedMarts
     warehouse: Warehouse
     as_of: datetime
     row_counts: dict[str, int] = field(default_factory=dict)
@@ -156,9 +157,8 @@ class _Cycle:
         if record.content:
             log.info("%s was finished by an earlier run", task.name)
             return record.content["row_count"]
-        stored = with_stored_marts(self.inputs, self.warehouse, task.reads)
-        marts = Marts(stored.spark, stored.supplying(**self.unpublished), self.as_of)
-        rows = task.run(marts, self.warehouse)
+        self.marts.supply(self.warehouse, task.reads, self.unpublished)
+        rows = task.run(self.marts, self.warehouse)
         row_count = rows.count()
         log.info("%s built %d rows", task.name, row_count)
         if task.writes.name in self.warehouse.blocked:

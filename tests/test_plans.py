@@ -74,6 +74,12 @@ def test_a_swap_build_scans_the_messages_twice_and_the_other_tables_once(plan_of
     assert [scans(plan, table) for table in tables] == [2, 1, 1, 1]
 
 
+def test_the_tasks_of_a_cycle_share_their_scans_and_prices(plan_of):
+    plan = plan_of(jobs.scheduled_cycle)
+    assert [scans(plan, table) for table in ("chain_messages", "jetton_wallets")] == [3, 4]
+    assert len(re.findall("AS significant#", plan)) == 1
+
+
 def test_a_window_takes_only_its_own_traces_and_the_reserves_only_pool_wallets(spark):
     folder, start = sample_folder("sf0.001"), DEFAULT_AS_OF - DAY
     marts = Marts(spark, folder)
