pool_volume_24h: walk the chain once instead of three times

Symptom: The query scanned all messages 13 times and the transactions 4 times.
Evidence: It detected swaps for the last day and again for the liquidity period, each time with freshly aggregated wallet tokens, and then walked the messages a third time to find the pools behind routers.
Fix: One detection over the longer period serves both, on wallet tokens that are stored once. The last day's router transfers go along in its walk, and one scan fetches the messages at the ends of all walks. Supplied swaps are walked as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1324 -> 1162 s, shuffle 2.93 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 6.30 -> 4.59 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 289 -> 289 MB; at 6 GB of input CPU 4163 -> 3274 s, shuffle 25.23 -> 15.26 GB, spill 0.00 -> 0.00 GB, read 37.85 -> 28.59 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 721 -> 721 MB; with hot keys, at 1 GB of input CPU 1429 -> 1167 s, shuffle 2.72 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 5.90 -> 4.30 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -6,13 +6,19 @@ from pyspark.sql import functions as F
 from ledgermart.constants import COIN, NANO
 from ledgermart.functions.amounts import or_zero, ratio
 from ledgermart.operators.routing import TRACE
-from ledgermart.operators.walks import walk_messages
+from ledgermart.operators.walks import onward_messages, walk_messages
 from ledgermart.relational.frames import union_all
-from ledgermart.relational.joins import skew_join
+from ledgermart.relational.joins import sifted, skew_join
 from ledgermart.sinks.scratch import materialize
 from ledgermart.sources.registry import entries, swap_pools
 
 
+def router_transfers(transfers: DataFrame, registry: DataFrame) -> DataFrame:
+    """The `msg_id` of the transfers to or from a router, and of a few others."""
+    party = F.explode(F.array("source_owner", "destination_owner")).alias("party")
+    return sifted(transfers.select("msg_id", party), _routers(registry), ["party"]).drop("party")
+
+
 def pools_of_swaps(
     swaps: DataFrame,
     transfers: DataFrame,
@@ -20,27 +26,30 @@ def pools_of_swaps(
     transactions: DataFrame,
     masters: DataFrame,
     registry: DataFrame,
+    onward: DataFrame | None = None,
 ) -> DataFrame:
     """msg_id, address: the pool of each swap, which is the other party of its transfer.
 
     A router passes a swap on to one of the pools that it administers. That pool counts instead, if
-    the messages lead to one.
+    the messages lead to one. They are walked here, unless `onward` comes from a `Detection` that
+    has already followed the `router_transfers`.
     """
     is_purchase = F.col("swap_src_token") == COIN
     party = F.when(is_purchase, F.col("source_owner")).otherwise(F.col("destination_owner"))
     parties = swaps.select("msg_id", "swap_src_token").join(transfers, "msg_id")
     parties = materialize(parties.select("msg_id", party.alias("party")).distinct())
 
-    routers = entries(registry, "lp_admin").select(F.col("address").alias("party"))
-    routed = parties.join(routers, "party", "left_semi").withColumn("forward", F.lit(True))
-    orders = messages.select("out_tx_id", "msg_id", "destination").toDF("tx_id", "order", "pool")
-    administered = masters.select("address", "admin_address").toDF("pool", "party")
+    routed = parties.join(_routers(registry), "party", "left_semi")
+    if onward is None:
+        walks = walk_messages(routed.withColumn("forward", F.lit(True)), messages, transactions)
+        orders = onward_messages(walks.ends, messages)
+    else:
+        orders = routed.join(onward, "msg_id")
+    administered = masters.select("address", "admin_address").toDF("destination", "party")
     behind_routers = (
-        walk_messages(routed, messages, transactions)
-        .ends.join(orders, "tx_id")
-        .join(administered, ["pool", "party"], "left_semi")
+        orders.join(administered, ["destination", "party"], "left_semi")
         .groupBy("msg_id")
-        .agg(F.min_by("pool", "order").alias("pool"))
+        .agg(F.min_by("destination", "onward_id").alias("pool"))
     )
     return parties.join(behind_routers, "msg_id", "left").select(
         "msg_id", F.coalesce("pool", "party").alias("address")
@@ -114,3 +123,7 @@ def pool_candidates(answered: DataFrame, paired: DataFrame, registry: DataFrame)
         .join(entered, "address", "left")
         .fillna(False, ["registered"])
     )
+
+
+def _routers(registry: DataFrame) -> DataFrame:
+    return entries(registry, "lp_admin").select(F.col("address").alias("party"))

@@ -16,9 +16,15 @@ from ledgermart.functions.amounts import AMOUNT, as_column
 from ledgermart.functions.times import instant
 from ledgermart.operators.routing import TRACE, adjacent_pairs
 from ledgermart.operators.transfers import happened_after, successful_transfers, with_token
-from ledgermart.operators.walks import Walks, message_links, walk_messages
+from ledgermart.operators.walks import (
+    Walks,
+    message_links,
+    messages_at,
+    onward_messages,
+    walk_messages,
+)
 from ledgermart.parallel import side_by_side
-from ledgermart.relational.frames import one_row_each
+from ledgermart.relational.frames import one_row_each, union_all
 from ledgermart.relational.joins import sifted, sifted_join
 from ledgermart.relational.keys import KeyChecked, check_key
 from ledgermart.rules import Rules
@@ -34,10 +40,13 @@ class Detection:
 
     These are the direct legs that gave no single swap or whose walk got stuck. A transaction is
     taken to reach the index together with the messages that it emits.
+
+    If transfers were `followed`, `onward` has their `onward_messages` among others, by `msg_id`.
     """
 
     swaps: KeyChecked
     open_traces: DataFrame
+    onward: DataFrame | None = None
 
 
 def detect_swaps(
@@ -47,22 +56,33 @@ def detect_swaps(
     transactions: DataFrame,
     registry: DataFrame,
     purchase_fee: int = Rules.purchase_fee,
+    followed: DataFrame | None = None,
 ) -> Detection:
-    """The swaps of some `pool_legs`, one per message, and the messages that gave differing ones."""
+    """The swaps of some `pool_legs`, one per message, and the messages that gave differing ones.
+
+    `followed` has the `msg_id` of transfers to follow to their receivers if they could be swaps.
+    They share the scans of the chain that the direct swaps need.
+    """
     routed, walks = side_by_side(
         legs.sparkSession,
         [
             lambda: materialize(routed_swaps(legs).drop("out_msg_id")),
-            lambda: _walk(legs, links, transactions),
+            lambda: _walk(legs, links, transactions, followed),
         ],
     )
-    direct = _paid(walks.ends, messages, registry, purchase_fee)
+    ends, onward = walks.ends, None
+    if followed is not None:
+        all_ends = materialize(ends)
+        messages = materialize(messages_at(all_ends, messages))
+        onward = onward_messages(all_ends.where("followed").select("msg_id", "tx_id"), messages)
+        ends = all_ends.where("NOT followed")
+    direct = _paid(ends, messages, registry, purchase_fee)
     checked = check_key(routed.unionByName(direct), "msg_id")
     settled = checked.rows.join(walks.stuck, "msg_id", "left_anti")
     conflicts = checked.conflicts.select(F.col("key").cast("bigint").alias("msg_id"))
     unsettled = _direct_legs(legs).join(settled, "msg_id", "left_anti")
     unsettled = unsettled.unionByName(legs.join(conflicts, "msg_id", "left_semi"))
-    return Detection(checked, traces_of(unsettled))
+    return Detection(checked, traces_of(unsettled), onward)
 
 
 def traces_of(rows: DataFrame) -> DataFrame:
@@ -151,10 +171,16 @@ def _direct_legs(legs: DataFrame) -> DataFrame:
     return legs.where(F.col("role").isin(_SALE, _PURCHASE))
 
 
-def _walk(legs: DataFrame, links: DataFrame, transactions: DataFrame) -> Walks:
+def _walk(
+    legs: DataFrame, links: DataFrame, transactions: DataFrame, followed: DataFrame | None = None
+) -> Walks:
     """Walk from each direct leg to the pool's transaction: on from a sale, back from a purchase."""
     terms = ["msg_id", TRACE, "platform", "transfer_time", "trader", "token", "amount"]
     starts = _direct_legs(legs).select(*terms, (F.col("role") == _SALE).alias("forward"))
+    if followed is not None:
+        others = sifted(legs.where(F.col("role") != "out").select("msg_id"), followed, ["msg_id"])
+        others = others.distinct().withColumns({"forward": F.lit(True), "followed": F.lit(True)})
+        starts = materialize(union_all([starts.withColumn("followed", F.lit(False)), others]))
     return walk_messages(starts, links, transactions)
 
 

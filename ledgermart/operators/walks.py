@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermart.relational.frames import union_all
-from ledgermart.relational.joins import sifted_join
+from ledgermart.relational.joins import sifted_join, with_sieve_flag
 from ledgermart.sinks.scratch import materialize
 
 # Messages between a transfer request and its receiver: to the receiver's wallet, to the receiver.
@@ -63,3 +63,17 @@ def walk_messages(starts: DataFrame, links: DataFrame, transactions: DataFrame)
         ends=whole.select(*starts.columns, last.alias("tx_id")),
         stuck=broken(union_all(steps)).select("msg_id"),
     )
+
+
+def messages_at(ends: DataFrame, messages: DataFrame) -> DataFrame:
+    """The next messages in the direction of some stored `Walks.ends`, and a few others."""
+    ahead, behind = (ends.where(way).select("tx_id") for way in ("forward", "NOT forward"))
+    marked = with_sieve_flag(messages, "out_tx_id", ahead, "emitted")
+    marked = with_sieve_flag(marked, "in_tx_id", behind, "consumed")
+    return marked.where("emitted OR consumed").select(*messages.columns)
+
+
+def onward_messages(ends: DataFrame, messages: DataFrame) -> DataFrame:
+    """The ends of forward walks, with `onward_id` and `destination` of each message they emit."""
+    emitted = messages.select("out_tx_id", "msg_id", "destination")
+    return ends.join(emitted.toDF("tx_id", "onward_id", "destination"), "tx_id")

@@ -155,10 +155,16 @@ class Marts:
         """All swaps, one per message."""
         return self.checked_swaps.rows
 
-    def detect_swaps(self, legs: DataFrame) -> swaps.Detection:
+    def detect_swaps(self, legs: DataFrame, followed: DataFrame | None = None) -> swaps.Detection:
         """The swaps of some stored legs. Only a full build stores the `message_links` for this."""
         links = self.message_links if self.has("message_links") else self.chain[0]
-        return swaps.detect_swaps(legs, links, *self.chain, self.registry, self.rules.purchase_fee)
+        fee = self.rules.purchase_fee
+        return swaps.detect_swaps(legs, links, *self.chain, self.registry, fee, followed)
+
+    def detect_since(self, start: datetime, followed: DataFrame | None = None) -> swaps.Detection:
+        """`detect_swaps` in the traces that reach beyond `start`."""
+        legs = swaps.legs_since(self.operations, self.wallet_tokens, self.registry, start)
+        return self.detect_swaps(materialize(legs), followed)
 
     def recent_swaps(self, period: timedelta) -> DataFrame:
         """The swaps since a period before `as_of`, including any that are ahead of it.
@@ -169,8 +175,7 @@ class Marts:
         if self.has("dex_swaps") or self.has("checked_swaps"):
             found = self.dex_swaps
         else:
-            legs = swaps.legs_since(self.operations, self.wallet_tokens, self.registry, start)
-            found = self.detect_swaps(materialize(legs)).swaps.rows
+            found = self.detect_since(start).swaps.rows
         return found.where(F.col("swap_time") > instant(start))
 
     @mart

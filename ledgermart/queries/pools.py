@@ -1,12 +1,14 @@
 """Liquidity pools: their assets, reserves, prices and value."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermart.constants import DEFAULT_AS_OF
 from ledgermart.functions.times import DAY, last_full_date
 from ledgermart.operators import pools, readings, reserves, routing, swaps, transfers, valuation
+from ledgermart.parallel import side_by_side
 from ledgermart.plans.marts import Marts
 from ledgermart.sinks.scratch import materialize
 from ledgermart.sources.inputs import Source
@@ -74,11 +76,25 @@ def pool_volume_24h(
     spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Each pool's 24-hour volume, traders and turnover, also for the pools behind a router."""
-    marts = Marts(spark, source, as_of)
-    marts.prepare("last_day_trades", "pool_values")
+    marts = Marts(spark, source, as_of, kept=("wallet_tokens", "last_day_swaps"))
     recent = transfers.happened_after(marts.operations, marts.as_of - DAY)
+
+    def detect_once() -> DataFrame | None:
+        """One detection serves the day's trades, the liquid pairs and the walk behind routers."""
+        if any(map(marts.has, ("dex_swaps", "checked_swaps", "last_day_swaps"))):
+            return None
+        start = marts.as_of - max(DAY, marts.rules.liquidity_days * DAY)
+        found = marts.detect_since(start, followed=pools.router_transfers(recent, marts.registry))
+        # Nothing here reads the swaps before `start`, so these can stand for all.
+        marts.dex_swaps = found.swaps.rows
+        return found.onward
+
+    onward, _ = side_by_side(spark, [detect_once, partial(marts.prepare, "dex_pool_balances")])
+    marts.prepare("last_day_trades", "pool_values")
     masters = marts.inputs["jetton_master"]
-    used = pools.pools_of_swaps(marts.last_day_swaps, recent, *marts.chain, masters, marts.registry)
+    used = pools.pools_of_swaps(
+        marts.last_day_swaps, recent, *marts.chain, masters, marts.registry, onward
+    )
     return pools.pool_volumes(marts.last_day_trades, used, marts.pool_values)
 
 

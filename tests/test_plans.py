@@ -80,6 +80,11 @@ def test_the_tasks_of_a_cycle_share_their_scans_and_prices(plan_of):
     assert len(re.findall("AS significant#", plan)) == 1
 
 
+def test_pool_volumes_walk_the_chain_once(plan_of):
+    plan = plan_of(queries.pool_volume_24h)
+    assert [scans(plan, table) for table in ("chain_messages", "chain_transactions")] == [5, 2]
+
+
 def test_a_window_takes_only_its_own_traces_and_the_reserves_only_pool_wallets(spark):
     folder, start = sample_folder("sf0.001"), DEFAULT_AS_OF - DAY
     marts = Marts(spark, folder)
