@@ -83,7 +83,7 @@ def key_conflict_report(
     for target, waiting in STAGED_FOR.items() if staged else ():
         loaded = conflicts.with_staged(inputs[target], inputs[waiting])
         inputs = inputs.supplying(**{target: loaded})
-    marts = Marts(spark, inputs)
+    marts = Marts(spark, inputs, keep_candidates=True)
     marts.wallet_tokens = materialize(marts.wallet_tokens)
     checks = {
         "dex_swaps": lambda: marts.checked_swaps,

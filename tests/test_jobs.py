@@ -22,7 +22,8 @@ from ledgermart.sinks import layouts
 from ledgermart.sinks.lease import RunInProgress, exclusive_run
 from ledgermart.sinks.warehouse import Warehouse
 from ledgermart.sources.inputs import Inputs
-from ledgermart.sources.schemas import SchemaMismatch
+from ledgermart.sources.schemas import INPUT_SCHEMAS, SchemaMismatch
+from tests import brute_force
 from tests.support import (
     Definitions,
     assert_matches_definition,
@@ -146,6 +147,17 @@ def test_the_three_builds_store_their_tables_unless_a_key_conflicts(spark, sampl
         assert not warehouse.conflicts(layout).read().isEmpty()
 
 
+def test_a_conflict_report_keeps_nulls_and_ignores_repeated_rows(spark, tangled, tmp_path):
+    once = {name: input_rows(tangled, name) for name in INPUT_SCHEMAS}
+    repeating = ("jetton_operations", "nft_transfers", "staged_nft_transfers", "http_responses")
+    land(tmp_path, **once)
+    folder = land(tmp_path, **{name: once[name][::-1] for name in repeating})
+    expected = brute_force.key_conflict_report(Definitions(tangled))
+    assert len({row["mart"] for row in expected}) == 3
+    assert any(None in row["differing_values"] for row in expected)
+    assert_same_rows(records(jobs.key_conflict_report(spark, folder)), expected)
+
+
 def test_a_collector_appends_each_quote_once_and_reports_the_rest(spark, tangled, tmp_path):
     answers = [row for row in input_rows(tangled, "http_responses") if row["source"] == "cex_pairs"]
     older = [row for row in answers if row["fetch_time"] < DEFAULT_AS_OF - HOUR]

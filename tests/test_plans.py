@@ -85,6 +85,12 @@ def test_pool_volumes_walk_the_chain_once(plan_of):
     assert [scans(plan, table) for table in ("chain_messages", "chain_transactions")] == [5, 2]
 
 
+def test_a_conflict_report_builds_its_candidates_once(plan_of):
+    plan = plan_of(jobs.key_conflict_report)
+    tables = ("chain_messages", "chain_transactions", "nft_contracts")
+    assert [scans(plan, table) for table in tables] == [4, 2, 2]
+
+
 def test_a_window_takes_only_its_own_traces_and_the_reserves_only_pool_wallets(spark):
     folder, start = sample_folder("sf0.001"), DEFAULT_AS_OF - DAY
     marts = Marts(spark, folder)
